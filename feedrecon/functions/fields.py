@@ -32,15 +32,19 @@ def holds(condition: Column) -> Column:
 
 
 def names_that_hold(conditions: dict[str, Column]) -> Column:
-    """An array of the names whose condition is true, in the order given."""
-    return F.array_compact(F.array(*(F.when(test, name) for name, test in conditions.items())))
+    """An array of the names whose condition is true, in the order given.
+
+    Unlike ``array_compact``, removing a filler keeps the conditions in generated code.
+    """
+    names = (F.when(test, name).otherwise("") for name, test in conditions.items())
+    return F.array_remove(F.array(*names), "")
 
 
 def computed_once(value: Column) -> Column:
-    """The value, for a ``select`` whose result is then filtered on it.
+    """The value as a column that is computed once per row, where it is added.
 
-    Spark copies an expression into every filter and join condition that uses it, which would
-    parse the same text twice or more. It cannot do so through a generator.
+    Spark copies an expression into every filter that uses it, and defers it past a join to each
+    matching pair, which would parse the same text many times. It cannot do so with a generator.
     """
     return F.explode(F.array(value))
 
@@ -50,11 +54,6 @@ def is_blank(text: Column | str) -> Column:
     return ~holds(F.trim(text) != "")
 
 
-def empty_as_null(text: Column | str) -> Column:
-    """The text, or null if it has no characters. Spaces count as characters."""
-    return F.nullif(as_column(text), F.lit(""))
-
-
 def has_key(number: Column | str) -> Column:
     """A filter for reports that bear a person number, in a form that reaches the file scan."""
     return as_column(number) != ""

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedrecon.functions.periods import month_folder, parse_month
-from feedrecon.jobs.run import Feed, Reconciler, Run
+from feedrecon.jobs.reconciler import Reconciler
+from feedrecon.jobs.run import Feed, Run
 from feedrecon.plans.deliveries import waiting
 from feedrecon.plans.ledger import with_month_token
 from feedrecon.rules import DEFAULT_RULES, Rules
@@ -37,6 +38,14 @@ class Visit:
     refused: list[RefusedFile] = field(default_factory=list)
 
 
+def run_delivery(
+    reconciler: Reconciler, delivery: Location, as_of: datetime, multiline: bool = False
+) -> Run:
+    """Reconcile one delivery, whether or not the ledger names it."""
+    reports = read_feed(delivery, multiline).withColumn("turn", F.lit(1))
+    return reconciler.reconcile(reports, [Feed(delivery.name, as_of)])
+
+
 def reconcile_feed(
     feed: Location,
     master: Master,
@@ -51,8 +60,7 @@ def reconcile_feed(
     The cleaned feed, the rejected rows and the report go under ``output``; the feed stays as it is.
     """
     reconciler = Reconciler(output, master, rules=rules, report_format=report_format)
-    reports = read_feed(feed, multiline).withColumn("turn", F.lit(1))
-    run = reconciler.reconcile(reports, [Feed(feed.name, as_of)])
+    run = run_delivery(reconciler, feed, as_of, multiline)
     return reconciler.outcomes([run]).drop("filename")
 
 

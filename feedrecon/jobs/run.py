@@ -1,43 +1,33 @@
-"""A reconciliation run, from raw reports to the published report, that can stop at any point.
+"""The steps of a reconciliation run, which can stop at any point and be taken up again.
 
-Each step stores its result in the run's folder before the next begins, and a restarted run takes
-over what is stored. Above all it keeps ``cases``, the master's state before the write; without
-it, deaths entered just before a crash would pass for already entered and go unreported.
+Each step stores its result in the run's folder, and a step that finds its result stored does
+nothing. Above all the run keeps ``cases``, the master's state before the write. Without it,
+deaths entered just before a crash would pass for already entered and go unreported.
 
-However many feeds a run takes, the master is written once.
+However many feeds a run takes, it reads each once and writes the master once.
 """
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedrecon.functions.fields import holds
 from feedrecon.functions.periods import moment
 from feedrecon.operators.joins import spread_join
 from feedrecon.plans import reconcile, report
 from feedrecon.plans.feed import best_and_keyless, finish_typing, with_route
-from feedrecon.plans.ledger import times_listed
+from feedrecon.plans.master import open_keys
 from feedrecon.rules import DEFAULT_RULES, REPORTED_OUTCOMES, Rules
 from feedrecon.session import run_together
 from feedrecon.sources.feed_csv import REPORT_COLUMNS, CleanFeeds
-from feedrecon.sources.formats import PARQUET, TableFormat
-from feedrecon.sources.ledger_store import Ledger
 from feedrecon.sources.master_store import Master
-from feedrecon.sources.report_store import Report, ReportStore
-from feedrecon.sources.storage import Location, unique_name
-from feedrecon.sources.tables import SCHEMAS, local_table
-from feedrecon.sources.versions import Notes, SnapshotTable
-
-log = logging.getLogger(__name__)
-
-OUTCOME_SCHEMA = (
-    "filename string, ss string, f_dod timestamp_ntz, q_factor double, route string, outcome string"
-)
+from feedrecon.sources.report_store import Report
+from feedrecon.sources.storage import Location
+from feedrecon.sources.tables import local_table
+from feedrecon.sources.versions import SnapshotTable
 
 
 @dataclass(frozen=True)
@@ -49,11 +39,23 @@ class Feed:
 
 
 class Run:
-    """The feeds of one run, in turn, and the tables that it leaves in its folder."""
+    """One run over ``feeds``; in its tables, ``turn`` counts through them from 1.
+
+    Attributes:
+        kept: Each person's best report per feed, and the keyless reports, as they came.
+        rejected: The keyless reports.
+        clean_feeds: The best reports as CSV.
+        cases: The best reports, routed, with what the master said before the write.
+        work_list: The deaths to enter, with their provenance.
+        outcomes: The cases with what the master said after the write.
+        audited: The records that the audits may list, and from which ``first_turn`` on.
+    """
 
-    def __init__(self, folder: Location, feeds: Sequence[Feed]):
-        self.name = folder.name
+    def __init__(self, folder: Location, feeds: Sequence[Feed], rules: Rules = DEFAULT_RULES):
+        self.folder = folder
         self.feeds = feeds
+        self._rules = rules
+        self._turns = list(range(1, len(feeds) + 1))
         self.kept = SnapshotTable(folder / "kept")
         self.rejected = SnapshotTable(folder / "rejected")
         self.clean_feeds = CleanFeeds(folder / "clean_feeds", "filename")
@@ -61,165 +63,97 @@ class Run:
         self.work_list = SnapshotTable(folder / "work_list")
         self.outcomes = SnapshotTable(folder / "outcomes")
         self.audited = SnapshotTable(folder / "audited")
-        self.finished_marker = folder / "_FINISHED"
-
 
-class Reconciler:
-    """Runs reconciliations against one master, keeping runs and reports under ``home``.
-
-    A run's last step records its feeds in the ``ledger``, which by default is kept there too.
-    """
-
-    def __init__(
-        self,
-        home: Location,
-        master: Master,
-        ledger: Ledger | None = None,
-        rules: Rules = DEFAULT_RULES,
-        report_format: TableFormat = PARQUET,
-    ):
-        self.home = home
-        self.master = master
-        self.ledger = ledger or Ledger(home / "ledger")
-        self.rules = rules
-        self.reports = ReportStore(home / "reports", report_format)
-        self._journal = Notes(home / "runs")
-
-    def reconcile(self, reports: DataFrame, feeds: Sequence[Feed]) -> Run:
-        """Reconcile raw reports whose ``turn`` counts from 1 through ``feeds``.
-
-        Each feed meets the master as the earlier ones left it. The run enters the journal once
-        its input is stored, so finishing it never needs that input again.
-        """
-        self.resume()
-        run = Run(self.home / "runs" / unique_name("run"), feeds)
-        turn = F.col("turn")
-        labels = {
-            "filename": F.element_at(F.lit([feed.name for feed in feeds]), turn),
-            "as_of": F.element_at(F.array(*(moment(feed.as_of) for feed in feeds)), turn),
-        }
+    def take(self, reports: DataFrame) -> None:
+        """Store what the run needs of the raw reports. No later step reads those again."""
+        filename = F.element_at(F.lit([feed.name for feed in self.feeds]), F.col("turn"))
         kept = best_and_keyless(reports.select("turn", *REPORT_COLUMNS), ["turn"])
-        run.kept.write(kept.withColumns(labels))
-        self._journal.add(
-            {"run": run.name, "feeds": [[feed.name, feed.as_of.isoformat()] for feed in feeds]}
-        )
-        self._finish(run, resumed=False)
-        return run
-
-    def resume(self) -> Run | None:
-        """Finish the last run from its stored state and return it, if it had stopped early."""
-        note = self._journal.latest()
-        run = self._run_of(note) if note else None
-        if run is None or run.finished_marker.exists():
-            return None
-        log.warning("Finishing %s, which had stopped", run.name)
-        self._finish(run, resumed=True)
-        return run
-
-    def finished_runs(self) -> list[Run]:
-        """All runs that came to their end, oldest first."""
-        runs = map(self._run_of, self._journal.all())
-        return [run for run in runs if run.finished_marker.exists()]
-
-    def outcomes(self, runs: Sequence[Run] | None = None) -> DataFrame:
-        """One row per feed and person for the given runs, or for all finished ones."""
-        nothing = local_table(self.home.spark, [], OUTCOME_SCHEMA)
-        stored = (run.outcomes.read() for run in (self.finished_runs() if runs is None else runs))
-        return reduce(DataFrame.union, (rows.select(*nothing.columns) for rows in stored), nothing)
-
-    def status(self) -> DataFrame:
-        """For each feed of the finished runs: its counts, and its reports and rows in the ledger."""
-        runs = self.finished_runs()
-        days = {(feed.name, feed.as_of.date()) for run in runs for feed in run.feeds}
-        published = local_table(
-            self.home.spark,
-            [(name, self.reports.times_published(day, name)) for name, day in days],
-            "filename string, n_reports bigint",
+        self.kept.write(kept.withColumn("filename", filename))
+
+    def set_keyless_aside(self) -> None:
+        """Store the reports that name nobody."""
+        keyless = self.kept.read().where(F.col("ss").isNull())
+        self.rejected.write_once(lambda: keyless.select("filename", *REPORT_COLUMNS))
+
+    def save_clean_feeds(self) -> None:
+        """Store each feed with one row per person."""
+        if not self.clean_feeds.exists():
+            self.clean_feeds.write(self.kept.read().dropna(subset="ss"))
+
+    def enter(self, master: Master) -> None:
+        """Compare the feeds with the master and enter the deaths that it lacks."""
+        tried_before = self.cases.exists()
+        cases = self.cases.write_once(lambda: self._compare(master.read()))
+        entries = self.work_list.write_once(
+            lambda: reconcile.work_list(reconcile.pending(cases), self._rules)
         )
-        counts = reconcile.count_outcomes(*REPORTED_OUTCOMES)
-        listed = times_listed(self.ledger.read()).toDF("filename", "n_ledger_rows")
-        return (
-            published.groupBy("filename")
-            .agg(F.sum("n_reports").alias("n_reports"))
-            .join(self.outcomes(runs).groupBy("filename").agg(*counts), "filename", "left")
-            .join(listed, "filename", "left")
-            .fillna(0)
-            .select("filename", *REPORTED_OUTCOMES, "n_reports", "n_ledger_rows")
-        )
-
-    def sections(self, run: Run, turn: int) -> dict[str, DataFrame]:
-        """The report sections of one feed of a run, whether or not they were published.
-
-        Its audits leave out the records that later feeds wrote, as those were not yet entered.
-        """
-        return report.sections(
-            run.outcomes.read().where(F.col("turn") == turn),
-            run.audited.read().where(~holds(F.col("turn") > turn)),
-            run.feeds[turn - 1].as_of,
-            self.rules,
-        )
-
-    def _run_of(self, note: dict) -> Run:
-        feeds = [Feed(name, datetime.fromisoformat(as_of)) for name, as_of in note["feeds"]]
-        return Run(self.home / "runs" / note["run"], feeds)
-
-    def _finish(self, run: Run, resumed: bool) -> None:
-        kept = run.kept.read()
-        best, keyless = kept.where(F.col("ss").isNotNull()), kept.where(F.col("ss").isNull())
+        if tried_before:
+            entries = entries.join(open_keys(master.read()), "ss")
+        if not self.outcomes.exists() and not entries.isEmpty():
+            master.enter(entries)
+
+    def read_back(self, master: Master) -> None:
+        """Judge the cases, and audit all records, by the master as it is after the write."""
+        cases, after = self.cases.read(), master.read()
         steps = [
-            partial(self._enter_and_report, run, best, resumed),
-            partial(run.rejected.write_once, lambda: keyless.select("filename", *REPORT_COLUMNS)),
+            partial(self.outcomes.write_once, partial(self._verify, cases, after)),
+            partial(self.audited.write_once, partial(self._audit, cases, after)),
         ]
-        if not run.clean_feeds.exists():
-            steps.append(partial(run.clean_feeds.write, best))
-        run_together(self.home.spark, steps)
-        names = [(feed.name,) for feed in run.feeds]
-        self.ledger.record(local_table(self.home.spark, names, SCHEMAS["file_ledger"]))
-        run.finished_marker.create("")
-
-    def _enter_and_report(self, run: Run, best: DataFrame, resumed: bool) -> None:
-        spark = self.home.spark
-        routed = with_route(
-            finish_typing(best.drop("remark"), self.rules), F.col("as_of"), self.rules
-        )
-        compare = reconcile.compare_in_turn if len(run.feeds) > 1 else reconcile.compare
-        cases = run.cases.write_once(lambda: compare(routed, self.master.read()))
-
-        entries = run.work_list.write_once(
-            lambda: reconcile.work_list(reconcile.pending(cases), self.rules)
+        run_together(self.folder.spark, steps)
+
+    def summaries(self) -> DataFrame:
+        """For each ``turn``: its counts, whether to ``send`` a report, and the notice for it."""
+        turns = local_table(self.folder.spark, zip(self._turns), "turn int")
+        prior = (
+            self.audited.read()
+            .withColumn("turn", F.explode(F.sequence("first_turn", F.lit(len(self.feeds)))))
+            .where(report.is_dod_prior(self._as_of(), self._rules))
+            .select("turn", F.lit(report.DOD_PRIOR).alias("outcome"))
         )
-        if resumed:
-            entries = reconcile.not_yet_entered(entries, self.master.read())
-        if run.outcomes.read() is None and not entries.isEmpty():
-            self.master.enter(entries)
-
-        after = self.master.read()
-        run_together(
-            spark,
-            [
-                partial(run.outcomes.write_once, partial(self._verified, cases, after)),
-                partial(run.audited.write_once, partial(self._audited, run, cases, after)),
-            ],
+        counts = (
+            self.outcomes.read()
+            .select("turn", "outcome")
+            .union(prior)
+            .unionByName(turns, allowMissingColumns=True)
+            .groupBy("turn")
+            .agg(*reconcile.count_outcomes(*REPORTED_OUTCOMES, report.DOD_PRIOR))
+            .withColumn("as_of", self._as_of())
         )
-        turns = range(1, len(run.feeds) + 1)
-        reports = run_together(spark, [partial(self._report, run, turn) for turn in turns])
-        self.reports.publish([each for each in reports if each.summary["send"]], run.name)
+        return report.with_notice(counts, self._rules).drop("as_of")
+
+    def reports_due(self) -> list[Report]:
+        """The report of each feed that is to have one, in turn."""
+        outcomes, audited = self.outcomes.read(), self.audited.read()
+        reports = []
+        for summary in sorted(self.summaries().where("send").collect()):
+            feed = self.feeds[summary.turn - 1]
+            sections = report.sections(
+                outcomes.where(F.col("turn") == summary.turn),
+                audited.where(F.col("first_turn") <= summary.turn),
+                feed.as_of,
+                self._rules,
+            )
+            reports.append(Report(feed.name, feed.as_of, sections, summary.asDict()))
+        return reports
+
+    def _as_of(self) -> Column:
+        return F.element_at(F.array(*(moment(feed.as_of) for feed in self.feeds)), F.col("turn"))
+
+    def _compare(self, before: DataFrame) -> DataFrame:
+        best = finish_typing(self.kept.read().dropna(subset="ss").drop("remark"), self._rules)
+        compare = reconcile.compare_in_turn if len(self.feeds) > 1 else reconcile.compare
+        return compare(with_route(best, self._as_of(), self._rules), before)
 
     @staticmethod
-    def _verified(cases: DataFrame, after: DataFrame) -> DataFrame:
+    def _verify(cases: DataFrame, after: DataFrame) -> DataFrame:
         """Clustered, so that each section of each feed reads only its own pages."""
         return reconcile.verify(cases, after).sortWithinPartitions("turn", "outcome")
 
-    def _audited(self, run: Run, cases: DataFrame, after: DataFrame) -> DataFrame:
-        """The records for all the run's audits, from one scan, with the turn that wrote each."""
-        records = report.audited_records(after, min(feed.as_of for feed in run.feeds), self.rules)
-        if len(run.feeds) == 1:
-            return records.withColumn("turn", F.lit(1))
-        writers = reconcile.pending(cases).select(F.col("ss").alias("ssn"), "turn")
-        return spread_join(records, writers, ["ssn"], "left", "rec_no")
-
-    def _report(self, run: Run, turn: int) -> Report:
-        feed, sections = run.feeds[turn - 1], self.sections(run, turn)
-        summary = report.summary(sections, feed.as_of, self.rules).first().asDict()
-        log.info("%s: %s", feed.name, "; ".join(summary["body"].splitlines()))
-        return Report(feed.name, feed.as_of, sections, summary)
+    def _audit(self, cases: DataFrame, after: DataFrame) -> DataFrame:
+        """One scan serves all feeds. A record counts from the turn that wrote it, if one did."""
+        since = min(feed.as_of for feed in self.feeds)
+        records = report.audited_records(after, since, self._rules)
+        if len(self.feeds) == 1:
+            return records.withColumn("first_turn", F.lit(1))
+        writers = reconcile.pending(cases).select("ss", "turn").toDF("ssn", "first_turn")
+        return spread_join(records, writers, ["ssn"], "left", "rec_no").fillna(1, "first_turn")

@@ -6,9 +6,9 @@ dates of death and entry are never used, as they are the outcome of the review.
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +28,9 @@ from feedrecon.sources.versions import SnapshotTable
 FEATURES = ("strength", "score_band", "source", "age_band", *FIELDS)
 
 _AGE_BANDS_IN_DAYS = (0, 60, 180, 366)
-_HASHED_FEATURES = 512
-_SHRINKAGE = 1e-3
+_HASHED_FEATURES = 2**13
+_SHRINKAGE = 0.01
+_FIT_STEPS = 20
 
 
 def _features(uncertain: DataFrame, master: DataFrame) -> DataFrame:
@@ -57,6 +58,14 @@ def _features(uncertain: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
+def _vectors(features: DataFrame) -> DataFrame:
+    """Hashing needs no vocabulary, so a source that training never saw is no error."""
+    hasher = FeatureHasher(
+        inputCols=list(FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES
+    )
+    return hasher.transform(features)
+
+
 def _uncertain(reports: DataFrame, listing: DataFrame, rules: Rules) -> DataFrame:
     return delivered(keyed(reports).where(~F.col("score").eqNullSafe(rules.certain_score)), listing)
 
@@ -67,7 +76,7 @@ def train(
     verdicts: DataFrame,
     master: DataFrame,
     rules: Rules = DEFAULT_RULES,
-) -> PipelineModel:
+) -> LogisticRegressionModel:
     """A logistic regression fitted to the judged uncertain reports of the listed deliveries.
 
     Reports with equal features are counted and fitted as one weighted row. One featureless example
@@ -83,17 +92,12 @@ def train(
         .count()
         .unionByName(prior, allowMissingColumns=True)
     )
-    hasher = FeatureHasher(
-        inputCols=list(FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES
-    )
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", predictionCol="probability", regParam=_SHRINKAGE, tol=1e-3
-    )
-    return Pipeline(stages=[hasher, regression]).fit(materialize(examples))
+    regression = LogisticRegression(weightCol="count", regParam=_SHRINKAGE, maxIter=_FIT_STEPS)
+    return regression.fit(_vectors(materialize(examples)))
 
 
 def predict(
-    model: PipelineModel,
+    model: LogisticRegressionModel,
     reports: DataFrame,
     listing: DataFrame,
     master: DataFrame,
@@ -101,7 +105,8 @@ def predict(
 ) -> DataFrame:
     """The ``probability`` of confirmation of each uncertain report of the listed deliveries."""
     features = _features(_uncertain(reports, listing, rules), master)
-    return model.transform(features).select("row_id", "ss", "score", "probability")
+    probability = vector_to_array(F.col("probability"))[1].alias("probability")
+    return model.transform(_vectors(features)).select("row_id", "ss", "score", probability)
 
 
 def evaluate(predictions: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -110,6 +115,7 @@ def evaluate(predictions: DataFrame, verdicts: DataFrame) -> DataFrame:
     Values are compared to four decimals, so that only a short histogram has to be sorted.
     """
     confirmed, refuted = F.col("confirmed"), F.col("refuted")
+    n_pairs = F.sum(confirmed).cast("double") * F.sum(refuted)
     ascending = Window.partitionBy("ranked_by").orderBy(F.asc_nulls_first("level"))
     return (
         predictions.join(labels(verdicts), "row_id")
@@ -124,9 +130,7 @@ def evaluate(predictions: DataFrame, verdicts: DataFrame) -> DataFrame:
         .agg(
             F.sum(confirmed).alias("n_confirmed"),
             F.sum(refuted).alias("n_refuted"),
-            F.try_divide(
-                F.sum(confirmed * F.col("outranked")), F.sum(confirmed).cast("double") * F.sum(refuted)
-            ).alias("area_under_roc"),
+            F.try_divide(F.sum(confirmed * F.col("outranked")), n_pairs).alias("area_under_roc"),
         )
     )
 
@@ -148,6 +152,6 @@ def backtest(
     saved = (output / "model").path
     train(reports, listing.where(early), verdicts, master).save(saved)
     predictions = SnapshotTable(output / "predictions").write(
-        predict(PipelineModel.load(saved), reports, listing.where(~early), master)
+        predict(LogisticRegressionModel.load(saved), reports, listing.where(~early), master)
     )
     return predictions, SnapshotTable(output / "quality").write(evaluate(predictions, verdicts))

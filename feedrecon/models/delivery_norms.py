@@ -122,9 +122,9 @@ class Norms:
             value, usual = F.coalesce(value, F.lit(0.0)), F.coalesce(norm[0], F.lit(0.0))
             between = (value + usual) / 2
             noise = F.sqrt(F.try_divide(between * (1 - between), "n_rows"))
-            spread = F.when(trait == SIZE, F.greatest(norm[1], F.lit(_LEAST_SIZE_SPREAD))).otherwise(
-                F.hypot(F.greatest(norm[1], F.lit(_LEAST_SHARE_SPREAD)), noise)
-            )
+            size_spread = F.greatest(norm[1], F.lit(_LEAST_SIZE_SPREAD))
+            share_spread = F.hypot(F.greatest(norm[1], F.lit(_LEAST_SHARE_SPREAD)), noise)
+            spread = F.when(trait == SIZE, size_spread).otherwise(share_spread)
             return F.coalesce((value - usual) / spread, F.lit(0.0))
 
         return self._verdicts(candidates, F.map_zip_with("traits", norms, strays_by))

@@ -47,6 +47,7 @@ def expected_deaths(
         of_one_month = F.sum(F.when(observed & (delay <= months), F.col("count")))
         return F.sum(of_one_month).over(Window.partitionBy(step))
 
+    death_month = month_of(F.add_months(F.lit(first_month), month)).alias("death_month")
     still_to_grow = F.product(F.when(~observed, F.col("factor")))
     return (
         triangle.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(n_months - 1))))
@@ -55,6 +56,6 @@ def expected_deaths(
             F.sum("count").alias("n_reported"),
             (reported_within(step + 1) / reported_within(step)).alias("factor"),
         )
-        .groupBy(month_of(F.add_months(F.lit(first_month), month)).alias("death_month"), "n_reported")
+        .groupBy(death_month, "n_reported")
         .agg((F.col("n_reported") * F.coalesce(still_to_grow, F.lit(1.0))).alias("expected"))
     )

@@ -136,10 +136,10 @@ def _candidates(reported: DataFrame, recorded: DataFrame) -> DataFrame:
         records = (
             _in_sub_blocks(records, "recorded", crowded, "rec_no")
             .groupBy("block", gaps, F.when(F.col("crowded").isNull(), F.col("rec_no")))
-            .agg(F.min(F.struct("rec_no", "recorded")).alias("one"), F.count("*").alias("stands_for"))
-            .select("block", "one.*", "stands_for")
+            .agg(F.min(F.struct("rec_no", "recorded")).alias("one"), F.count("*").alias("n"))
+            .select("block", "one.*", F.col("n").alias("stands_for"))
         )
-    person = F.coalesce("recorded.number", F.concat(F.lit("record "), F.col("rec_no").cast("string")))
+    person = F.coalesce("recorded.number", F.format_string("record %d", "rec_no"))
     return (
         spread_join(reports, records, ["block"], "inner", "report_no")
         .withColumns({"person": F.xxhash64(person), **agreement("reported", "recorded")})
@@ -169,9 +169,10 @@ class RecordLinkage:
     def __init__(self, reports: DataFrame, master: DataFrame):
         self._spark = reports.sparkSession
         self._reports = reports.select("row_id", reported_identity().alias("reported"))
+        records = master.select("rec_no", recorded_identity().alias("recorded"))
         self._reported, recorded = materialize_all(
             self._reports.groupBy("reported").agg(F.min("row_id").alias("report_no")),
-            master.groupBy(recorded_identity().alias("recorded")).agg(F.min("rec_no").alias("rec_no")),
+            records.groupBy("recorded").agg(F.min("rec_no").alias("rec_no")),
         )
         n_reported, n_recorded = run_together(self._spark, [self._reported.count, recorded.count])
         self._pairs, strangers = run_together(
@@ -200,6 +201,7 @@ class RecordLinkage:
         without any candidate has no record and probability 0.
         """
         odds = self.weights.prior_odds * F.pow(2.0, "best.match_weight")
+        all_odds = F.sum(odds * F.col("best.stands_for"))
         ranked = F.struct("match_weight", F.bitwise_not("rec_no"), "rec_no", "stands_for")
         likeliest = (
             self._pairs.withColumn("match_weight", self.weights.total())
@@ -207,7 +209,7 @@ class RecordLinkage:
             .groupBy("report_no", "person")
             .agg(F.max(ranked).alias("best"))
             .groupBy("report_no")
-            .agg(F.max("best").alias("best"), F.sum(odds * F.col("best.stands_for")).alias("all_odds"))
+            .agg(F.max("best").alias("best"), all_odds.alias("all_odds"))
             .join(self._reported, "report_no")
             .withColumn("probability", odds / (1 + F.col("all_odds")))
         )

@@ -37,7 +37,7 @@ def _vote(contests: DataFrame, weights: dict[str, int]) -> DataFrame:
 
     support = F.transform("sides", lambda side: F.aggregate(side, F.lit(0).cast("long"), add))
     first_strongest = F.array_position("support", F.array_max("support")) - 1
-    won = (F.col("place") == F.col("winner")).cast("int")
+    won = F.when(F.col("place") == F.col("winner"), F.col("n_persons")).otherwise(0)
     earned = F.call_function("div", FULL_WEIGHT * (F.col("n_winning") + 1), F.col("n_claims") + 2)
     return (
         contests.withColumn("support", support)
@@ -45,7 +45,7 @@ def _vote(contests: DataFrame, weights: dict[str, int]) -> DataFrame:
         .select("n_persons", "winner", F.posexplode("sides").alias("place", "side"))
         .withColumn("source", F.explode("side"))
         .groupBy("source")
-        .agg(F.sum("n_persons").alias("n_claims"), F.sum(won * F.col("n_persons")).alias("n_winning"))
+        .agg(F.sum("n_persons").alias("n_claims"), F.sum(won).alias("n_winning"))
         .withColumn("weight", earned.cast("int"))
     )
 

@@ -61,12 +61,13 @@ def reporting_lag(
             F.percentile_approx("lag", shares, _RANK_ACCURACY).alias("lags"),
         )
         .select("*", F.posexplode("lags").alias("place", "lag_days"))
-        .select("source", F.lit(list(percents))[F.col("place")].alias("percent"), "n_rows", "lag_days")
+        .withColumn("percent", F.lit(list(percents))[F.col("place")])
+        .select("source", "percent", "n_rows", "lag_days")
     )
 
 
 def flooding_keys(reports: DataFrame, min_share: float = 0.015) -> DataFrame:
-    """Per file, the keys that a frequent-items sketch puts above ``min_share`` of the keyed rows."""
+    """Per file, the keys that a frequent-items sketch puts above ``min_share`` of keyed rows."""
     at_most = F.lit(int(2 / min_share))
     commonest = F.call_function("approx_top_k", F.col("ss"), at_most, F.lit(_KEYS_TRACKED))
     return (

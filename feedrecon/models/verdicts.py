@@ -29,7 +29,5 @@ def calibrate_scores(reports: DataFrame, verdicts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_labelled"), F.count_if(F.col("label") == 1).alias("n_confirmed"))
         .withColumn("share", F.col("n_confirmed") / F.col("n_labelled"))
     ).where(F.col("q_factor").between(*SCORE_RANGE))
-    regression = IsotonicRegression(
-        featuresCol="q_factor", labelCol="share", weightCol="n_labelled", predictionCol="probability"
-    )
-    return regression.fit(points).transform(points).drop("share")
+    isotonic = IsotonicRegression(featuresCol="q_factor", labelCol="share", weightCol="n_labelled")
+    return isotonic.fit(points).setPredictionCol("probability").transform(points).drop("share")

@@ -88,9 +88,14 @@ def dimension_join(
 
 
 def pair_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    left_id: str,
+    right_id: str,
+    hint: str | None = None,
 ) -> DataFrame:
-    """An inner join in which a key may be heavy on either side, or on both."""
+    """An inner join in which a key may be heavy on either side; ``hint`` is Spark's join hint."""
     heavy_left, heavy_right = heavy_keys(left, on), heavy_keys(right, on)
     salts = []
     if heavy_left:
@@ -99,4 +104,4 @@ def pair_join(
     if heavy_right:
         right, left = _split_keys(right, left, on, heavy_right, right_id, "_right_salt")
         salts.append("_right_salt")
-    return left.join(right, [*on, *salts]).drop(*salts)
+    return left.join(right.hint(hint) if hint else right, [*on, *salts]).drop(*salts)

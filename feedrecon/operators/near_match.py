@@ -49,4 +49,5 @@ def one_edit_candidates(
     changes = (0,) if same_length else (-1, 0, 1)
     probes = _with_signatures(probes.dropna(subset=[*block, texts[0]]), texts[0], windows, changes)
     known = _with_signatures(known.dropna(subset=[*block, texts[1]]), texts[1], windows, (0,))
-    return pair_join(probes, known, ["_signature", *block], *ids).drop("_signature")
+    # Spark's size estimates ignore that the rows were multiplied, so it must not broadcast by them.
+    return pair_join(probes, known, ["_signature", *block], *ids, hint="merge").drop("_signature")

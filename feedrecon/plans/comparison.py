@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedrecon.functions.fields import has_key, source_code
+from feedrecon.functions.fields import computed_once, source_code
 from feedrecon.functions.periods import calendar_days
 from feedrecon.operators.diff import key_diff, with_key_in
 from feedrecon.operators.joins import pair_join
-from feedrecon.plans.feed import best_reports, keyed, typed
+from feedrecon.plans.feed import best_reports, death_date, keyed
 from feedrecon.plans.master import by_feed_key, entered_records, entered_status, master_dates
 from feedrecon.plans.reconcile import not_yet_entered
 
@@ -23,10 +23,10 @@ def persons_by_side(master: DataFrame, reports: DataFrame) -> DataFrame:
 
 def report_record_pairs(reports: DataFrame, master: DataFrame) -> DataFrame:
     """Every report with every record of its key."""
-    pairs = pair_join(
-        typed(reports.where(has_key("ss"))), by_feed_key(master), ["ss"], "row_id", "rec_no"
-    )
-    return pairs.select("row_id", "rec_no", "ss", "f_dod", "q_factor", "died", "entered_date")
+    facts = F.struct(death_date().alias("f_dod"), F.col("score").alias("q_factor"))
+    parsed = keyed(reports).withColumn("facts", computed_once(facts))
+    pairs = pair_join(parsed, by_feed_key(master), ["ss"], "row_id", "rec_no")
+    return pairs.select("row_id", "rec_no", "ss", "facts.*", "died", "entered_date")
 
 
 def entries_of_reported(master: DataFrame, reports: DataFrame) -> DataFrame:

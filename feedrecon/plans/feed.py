@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedrecon.functions.fields import has_key, pad_key, parse_date, parse_score
+from feedrecon.functions.fields import computed_once, has_key, pad_key, parse_date, parse_score
 from feedrecon.functions.periods import event_age, moment
 from feedrecon.functions.routing import is_eligible, needs_review, route
 from feedrecon.operators.ordering import first_per_group
@@ -65,9 +65,11 @@ def best_and_keyless(reports: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def finish_typing(scored_reports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Turn scored reports into typed ones. Dates cost most to read, so they are read last."""
-    return scored_reports.withColumns(
-        {"f_dod": death_date(rules), "q_factor": F.col("score")}
-    ).drop("score")
+    return (
+        scored_reports.withColumn("q_factor", F.col("score"))
+        .drop("score")
+        .withColumn("f_dod", computed_once(death_date(rules)))
+    )
 
 
 def best_reports(
@@ -87,7 +89,9 @@ def best_reports(
     return finish_typing(best_per_key(candidates, by), rules)
 
 
-def with_route(best: DataFrame, as_of: datetime | Column, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def with_route(
+    best: DataFrame, as_of: datetime | Column, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Typed reports with the run time ``as_of`` and the ``route`` that they take at that time."""
     return best.withColumns({"as_of": moment(as_of), "route": route(as_of, rules)})
 

@@ -50,6 +50,11 @@ def entered_status(master: DataFrame) -> DataFrame:
     return key_status(master.where(is_entered())).drop("n_records")
 
 
+def open_keys(master: DataFrame) -> DataFrame:
+    """The numbers ``ss`` that have records, none of which is entered."""
+    return key_status(master).where(~is_entered()).select("ss")
+
+
 def master_dates(master: DataFrame) -> DataFrame:
     """``ss`` and ``master_dod`` of the persons whose entry has a date."""
     return entered_status(master.where(F.col("died").isNotNull())).select("ss", "master_dod")

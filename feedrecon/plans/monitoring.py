@@ -13,7 +13,7 @@ from feedrecon.operators.ordering import with_position
 from feedrecon.operators.summaries import subtotals
 from feedrecon.plans.deliveries import delivered, first_arrivals
 from feedrecon.plans.feed import best_of_group, best_reports, finish_typing, keyed
-from feedrecon.plans.master import entered_status, is_entered, key_status
+from feedrecon.plans.master import entered_status, key_status, open_keys
 from feedrecon.plans.reconcile import compare
 from feedrecon.rules import DEFAULT_RULES, REVIEW, Rules
 from feedrecon.sources.tables import local_table
@@ -93,7 +93,7 @@ def aged_review_queue(
     queue = (
         finish_typing(persons, rules)
         .where(route(as_of, rules) == REVIEW)
-        .join(key_status(master).where(~is_entered()), "ss")
+        .join(open_keys(master), "ss")
         .withColumn("days_open", calendar_days("first_seen", moment(as_of)))
         .select("ss", "q_factor", "first_seen", "days_open", "n_files")
     )

@@ -6,17 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedrecon.functions.periods import lookback_cutoff, moment, period_labels
+from feedrecon.functions.periods import lookback_cutoff, period_labels
 from feedrecon.plans.master import is_entered
-from feedrecon.rules import (
-    ALREADY_ENTERED,
-    AUTO_ENTERED,
-    DEFAULT_RULES,
-    FAILED,
-    NOT_ENTERED,
-    REPORTED_OUTCOMES,
-    Rules,
-)
+from feedrecon.rules import ALREADY_ENTERED, AUTO_ENTERED, DEFAULT_RULES, FAILED, NOT_ENTERED, Rules
 
 DOD_PRIOR = "dod_prior"
 MISMATCHES = "mismatches"
@@ -54,7 +46,8 @@ def outcome_section(outcomes: DataFrame, outcome: str) -> DataFrame:
     return outcomes.where(F.col("outcome") == outcome).select(*OUTCOME_COLUMNS[outcome])
 
 
-def _is_dod_prior(as_of: datetime, rules: Rules) -> Column:
+def is_dod_prior(as_of: datetime | Column, rules: Rules = DEFAULT_RULES) -> Column:
+    """Whether a record was entered lately with a death before the completion of its file."""
     entered_lately = F.col("entered_date") > lookback_cutoff(as_of, rules.audit_lookback)
     return entered_lately & (F.col("died") < F.col("inactive_file_date"))
 
@@ -65,14 +58,14 @@ def _is_mismatch() -> Column:
 
 def audited_records(master: DataFrame, since: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """All records that either audit could list for a run at ``since`` or later."""
-    return master.where(_is_dod_prior(since, rules) | _is_mismatch()).select(
+    return master.where(is_dod_prior(since, rules) | _is_mismatch()).select(
         "rec_no", "ssn", "died", "entered_date", "inactive_file_date"
     )
 
 
 def dod_prior(master: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Records entered lately whose person was already dead when their file was completed."""
-    return master.where(_is_dod_prior(as_of, rules)).select("rec_no", "ssn")
+    return master.where(is_dod_prior(as_of, rules)).select("rec_no", "ssn")
 
 
 def mismatches(master: DataFrame) -> DataFrame:
@@ -95,24 +88,15 @@ def sections(
     }
 
 
-def summary(
-    report: dict[str, DataFrame], as_of: datetime, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """One row: the sizes of the counted sections, whether to ``send`` the report, and its notice."""
-    counted = (*REPORTED_OUTCOMES, DOD_PRIOR)
-    tagged = [report[name].select(F.lit(name).alias("section")) for name in counted]
+def with_notice(counts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """To a feed's ``as_of`` and counts, add whether to ``send`` a report, and the notice."""
     body = "".join(f"{label}: %d\n" for label in NOTICE_LABELS.values())
-    subject_date = period_labels(moment(as_of))["subject_date"]
-    return (
-        reduce(DataFrame.union, tagged)
-        .agg(*(F.count_if(F.col("section") == name).alias(name) for name in counted))
-        .withColumns(
-            {
-                "send": (F.col(AUTO_ENTERED) > 0) | F.lit(rules.always_publish),
-                "subject": F.concat(F.lit(NOTICE_SUBJECT), subject_date),
-                "body": F.format_string(body, *NOTICE_LABELS),
-            }
-        )
+    return counts.withColumns(
+        {
+            "send": (F.col(AUTO_ENTERED) > 0) | F.lit(rules.always_publish),
+            "subject": F.concat(F.lit(NOTICE_SUBJECT), period_labels("as_of")["subject_date"]),
+            "body": F.format_string(body, *NOTICE_LABELS),
+        }
     )
 
 

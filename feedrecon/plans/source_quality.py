@@ -33,7 +33,7 @@ def ballots(reports: DataFrame) -> DataFrame:
 
 
 def date_consensus(reports: DataFrame) -> DataFrame:
-    """Per person, the day that most sources claim (the earliest on ties) and how contested it is."""
+    """Per person, the day most sources claim (the earliest on ties) and how contested it is."""
     votes = F.size("sources").cast("long")
     all_sources = F.array_distinct(F.flatten(F.collect_list("sources")))
     return (

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrecon.jobs.entry import enter_eligible
-from feedrecon.jobs.run import Feed, Reconciler, Run
+from feedrecon.jobs.reconciler import Reconciler
+from feedrecon.jobs.run import Feed, Run
 from feedrecon.plans import feed, reconcile, report
 from feedrecon.plans.deliveries import deliveries, rows_of
 from feedrecon.plans.master import apply_entries
@@ -70,7 +71,7 @@ def manual_review_queue(
 def already_entered_deaths(
     spark: SparkSession, folder: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """The section 'Already Entered': deaths the master has, with its date beside the reported one."""
+    """The section 'Already Entered': deaths the master has, with both dates side by side."""
     return _forecast_section(spark, folder, as_of, ALREADY_ENTERED)
 
 
@@ -134,5 +135,5 @@ def run_summary_notice(
     spark: SparkSession, folder: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """Do a run and return its counts and notice. The notice is stored with the report, not sent."""
-    reconciler, run = _run(spark, folder, as_of)
-    return report.summary(reconciler.sections(run, turn=1), as_of)
+    _, run = _run(spark, folder, as_of)
+    return run.summaries().drop("turn")

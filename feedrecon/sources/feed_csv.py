@@ -17,7 +17,7 @@ from feedrecon.sources.storage import Location
 from feedrecon.sources.versions import SnapshotTable
 
 REQUIRED_HEADER = tuple(name.upper() for name in FEED_COLUMNS)
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # The columns of a raw report. The first and the last are optional in a delivery.
 REPORT_COLUMNS = ("row_id", *FEED_COLUMNS, "remark")
@@ -64,8 +64,10 @@ def text_schema(header: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def report_columns(header: Sequence[str], block_start: Column) -> list[Column]:
-    """The :data:`REPORT_COLUMNS` of rows read under :func:`text_schema`.
+def report_columns(
+    header: Sequence[str], block_start: Column, wanted: Sequence[str] = REPORT_COLUMNS
+) -> list[Column]:
+    """The ``wanted`` columns of a raw report, from a row read under :func:`text_schema`.
 
     Without ``ROW_ID``, a row's id is the byte offset of its block plus its place in the task.
     A block has fewer rows than bytes, so the ids rise through the file, on every retry alike.
@@ -73,13 +75,13 @@ def report_columns(header: Sequence[str], block_start: Column) -> list[Column]:
     place_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
     row_id = F.col("ROW_ID").try_cast("long") if "ROW_ID" in header else block_start + place_in_task
     remark = F.col("REMARK") if "REMARK" in header else F.lit(None).cast("string")
-    fields = (F.col(name.upper()).alias(name) for name in FEED_COLUMNS)
-    return [row_id.alias("row_id"), *fields, remark.alias("remark")]
+    optional = {"row_id": row_id, "remark": remark}
+    return [optional.get(name, F.col(name.upper())).alias(name) for name in wanted]
 
 
 def is_header_line() -> Column:
-    """Whether a row read under :func:`text_schema` only repeats the required column names."""
-    return F.array(*REQUIRED_HEADER).eqNullSafe(F.lit(list(REQUIRED_HEADER)))
+    """Whether a row read under :func:`text_schema` holds column names in place of key and score."""
+    return F.col("SS").eqNullSafe("SS") & F.col("Q_FACTOR").eqNullSafe("Q_FACTOR")
 
 
 def read_feed(delivery: Location, multiline: bool = False) -> DataFrame:
@@ -114,7 +116,7 @@ class CleanFeeds:
 
     def exists(self) -> bool:
         """Whether feeds have been saved here."""
-        return bool(self._table.notes.numbers())
+        return self._table.exists()
 
     def write(self, best: DataFrame) -> None:
         """Save scored reports. A long feed spans several parts, which follow in order of name."""

@@ -54,16 +54,15 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     ``accepted`` files have no ``missing_columns``. ``places`` are the positions of the required
     columns among ``width`` fields; the other columns serve to recognise the header again.
     """
-    header = F.regexp_replace("first_line", f"^{BYTE_ORDER_MARK}", "")
+    header = F.regexp_replace(F.min_by("line_text", "line_no"), f"^{BYTE_ORDER_MARK}", "")
     places = [F.coalesce(F.array_position("names", name), F.lit(0)) for name in REQUIRED_HEADER]
     missing = (F.when(place == 0, name) for place, name in zip(places, REQUIRED_HEADER))
     # A header that is broken further on may still name its columns.
     fields = F.coalesce(split_fields(F.col("header")), F.split("header", ","))
     return (
         lines.groupBy("filename")
-        .agg(F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("first_line"))
-        .withColumn("header", header)
-        .withColumn("names", F.transform(fields, unquote))
+        .agg(F.min("line_no").alias("header_no"), header.alias("header"))
+        .withColumn("names", computed_once(F.transform(fields, unquote)))
         .select(
             "filename",
             F.concat_ws(",", *missing).alias("missing_columns"),

@@ -83,6 +83,10 @@ class _VersionedTable:
 class SnapshotTable(_VersionedTable):
     """A table that each write replaces as a whole."""
 
+    def exists(self) -> bool:
+        """Whether any version has been written."""
+        return bool(self.notes.numbers())
+
     def read(self) -> DataFrame | None:
         """The newest version, or None if there is none yet."""
         note = self.notes.latest()

@@ -65,7 +65,7 @@ class WatchedFolder:
         )
 
     def read_month(self, day: date) -> DataFrame:
-        """The raw reports of all deliveries in the folder of that day's month, with ``filename``."""
+        """The raw reports of all deliveries in that day's month folder, with ``filename``."""
         feeds = [
             read_feed(entry.location, self.multiline).withColumn(
                 "filename", F.lit(entry.location.name)

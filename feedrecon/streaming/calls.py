@@ -140,13 +140,14 @@ class ReviewFollowUp:
         )
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        reports = delivered(batch.dropna(subset="row_id"), self._listing())
-        calls = batch.dropna(subset="entry_id")
+        arrived = delivered(batch.dropna(subset="row_id"), self._listing())
+        reports = arrived.withColumnRenamed("arrived_at", "at")
+        calls = batch.dropna(subset="entry_id").withColumnRenamed("called_at", "at")
         new_reports, new_calls = run_together(
             batch.sparkSession,
             [
-                partial(self._reports.append, reports.withColumnRenamed("arrived_at", "at"), number),
-                partial(self._calls.append, calls.withColumnRenamed("called_at", "at"), number),
+                partial(self._reports.append, reports, number),
+                partial(self._calls.append, calls, number),
             ],
         )
         at, patience = F.col("at"), span(self._patience)

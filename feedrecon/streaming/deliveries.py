@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedrecon.jobs.run import Feed, Reconciler
+from feedrecon.jobs.reconciler import Reconciler
+from feedrecon.jobs.run import Feed
 from feedrecon.plans.deliveries import waiting
 from feedrecon.plans.feed import typed
 from feedrecon.rules import DEFAULT_RULES, Rules
 from feedrecon.sources.feed_csv import (
+    REPORT_COLUMNS,
     REQUIRED_HEADER,
     RefusedFile,
     is_header_line,
@@ -47,11 +49,14 @@ class _Admitted:
 class _Arrivals:
     """The stream of CSV lines, and the choice of the deliveries to take from each batch."""
 
-    def __init__(self, folder: WatchedFolder, layout: Sequence[str], home: Location):
+    def __init__(
+        self, folder: WatchedFolder, layout: Sequence[str], home: Location, wanted: Sequence[str]
+    ):
         if not set(REQUIRED_HEADER) <= set(layout):
             raise ValueError(f"A layout must name {', '.join(REQUIRED_HEADER)}")
         self._folder = folder
         self._layout = tuple(layout)
+        self._wanted = wanted
         self._refusals = Notes(home / "refused")
 
     def lines(self, taken: DataFrame) -> DataFrame:
@@ -69,9 +74,15 @@ class _Arrivals:
                 f"{root.pattern}/{ALL_MONTHS}/{DELIVERY_PATTERN}",
                 text_schema(self._layout),
                 multiLine=self._folder.multiline,
+                # Without it, one name with brackets makes Spark read a batch's other files twice.
+                recursiveFileLookup=True,
             )
             .where(~delivery.isin([Location(root.spark, file.path).uri for file in done]))
-            .withColumns({"_delivery": delivery, "_block": F.col("_metadata.file_block_start")})
+            .select(
+                *(name.upper() for name in self._wanted if name.upper() in self._layout),
+                delivery.alias("_delivery"),
+                F.col("_metadata.file_block_start").alias("_block"),
+            )
         )
 
     def admit(self, batch: DataFrame, number: int, taken: DataFrame) -> _Admitted | None:
@@ -89,7 +100,7 @@ class _Arrivals:
         in_turn = F.lit([Location(batch.sparkSession, file.path).uri for file in files])
         reports = batch.where(~is_header_line()).select(
             F.array_position(in_turn, F.col("_delivery")).cast("int").alias("turn"),
-            *report_columns(self._layout, F.col("_block")),
+            *report_columns(self._layout, F.col("_block"), self._wanted),
         )
         return _Admitted(files, reports.where(F.col("turn") > 0))
 
@@ -120,7 +131,7 @@ class FolderWatcher:
     ):
         self._reconciler = reconciler
         self._home = reconciler.home / "watcher"
-        self._arrivals = _Arrivals(folder, layout, self._home)
+        self._arrivals = _Arrivals(folder, layout, self._home, REPORT_COLUMNS)
         self._clock = clock
 
     def start(self, every: str | None = None) -> StreamingQuery:
@@ -154,7 +165,7 @@ class DeliveryLanding:
         rules: Rules = DEFAULT_RULES,
     ):
         self._home = home
-        self._arrivals = _Arrivals(folder, layout, home)
+        self._arrivals = _Arrivals(folder, layout, home, ("row_id", "ss", "f_dod", "q_factor"))
         self._rules = rules
         self._table = AppendTable(home / "reports", self.SCHEMA)
 
@@ -178,5 +189,6 @@ class DeliveryLanding:
         admitted = self._arrivals.admit(batch, number, self._landed())
         if admitted:
             names = [file.filename for file in admitted.files]
-            rows = admitted.reports.withColumn("filename", F.element_at(F.lit(names), F.col("turn")))
-            self._table.append(typed(rows, self._rules), filenames=names)
+            filename = F.element_at(F.lit(names), F.col("turn"))
+            rows = typed(admitted.reports, self._rules).withColumn("filename", filename)
+            self._table.append(rows, filenames=names)

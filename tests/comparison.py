@@ -3,6 +3,8 @@
 import os
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -42,3 +44,16 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     expected, actual = bag(cursor.fetchall()), bag(result.collect())
     missing, surplus = list(expected - actual), list(actual - expected)
     assert not missing and not surplus, f"missing {missing[:3]}, surplus {surplus[:3]}"
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The result, or some of its columns, as sorted tuples with nulls first."""
+    rows = (result.select(*columns) if columns else result).collect()
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The text of the plan that Spark runs for the result."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue()
