@@ -14,6 +14,7 @@ from feedrecon.functions.periods import parse_month
 from feedrecon.jobs import folder as jobs
 from feedrecon.jobs.intake import ingest_files, preview_files
 from feedrecon.jobs.reconciler import Reconciler
+from feedrecon.models.delivery_norms import DeliveryScreen
 from feedrecon.plans.ledger import requested_names
 from feedrecon.queries.catalog import catalog
 from feedrecon.rules import DEFAULT_RULES, Rules
@@ -22,9 +23,9 @@ from feedrecon.sources.feed_csv import REQUIRED_HEADER, RefusedFile
 from feedrecon.sources.formats import CSV, PARQUET
 from feedrecon.sources.ledger_store import Ledger
 from feedrecon.sources.master_store import Master, ParquetMaster
-from feedrecon.sources.raw_csv import file_layouts, read_lines, validation_report
+from feedrecon.sources.raw_csv import file_layouts, read_headers, read_lines, validation_report
 from feedrecon.sources.sql_master import SqlMaster
-from feedrecon.sources.storage import Location, materialize
+from feedrecon.sources.storage import Location
 from feedrecon.sources.tables import local_table
 from feedrecon.sources.watched_folder import WatchedFolder
 from feedrecon.streaming.deliveries import FolderWatcher
@@ -34,8 +35,9 @@ log = logging.getLogger(__name__)
 FORMATS = {"parquet": PARQUET, "csv": CSV}
 ROWS_SHOWN = 50
 
-# The exit status of a job that ran but had to leave a delivery out.
+# Exit statuses: the job had to leave a delivery out, or it could not start at all.
 SOME_REFUSED = 1
+NOT_STARTED = 2
 
 
 def _show(rows: DataFrame) -> None:
@@ -56,7 +58,10 @@ def _master(spark: SparkSession, args: argparse.Namespace) -> Master:
     if args.database:
         return SqlMaster(spark, **json.loads(args.database.read_text()))
     initial = spark.read.parquet(args.master) if args.master else None
-    return ParquetMaster(Location(spark, args.home) / "master", initial)
+    master = ParquetMaster(Location(spark, args.home) / "master", initial)
+    if not master.exists():
+        raise argparse.ArgumentError(None, f"{args.home} has no master yet; give --master")
+    return master
 
 
 def _ledger(spark: SparkSession, args: argparse.Namespace) -> Ledger:
@@ -79,6 +84,11 @@ def _watched(spark: SparkSession, args: argparse.Namespace) -> WatchedFolder:
     return WatchedFolder(Location(spark, args.root), arrival_log, args.multiline)
 
 
+def _raw_files(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    folder = Location(spark, args.folder)
+    return read_lines(folder), file_layouts(read_headers(folder))
+
+
 def _conclude(reconciler: Reconciler, visit: jobs.Visit) -> int:
     _show(reconciler.status(visit.runs).orderBy("filename"))
     return SOME_REFUSED if visit.refused else 0
@@ -94,7 +104,9 @@ def reconcile(spark: SparkSession, args: argparse.Namespace) -> int:
 def visit(spark: SparkSession, args: argparse.Namespace) -> int:
     """Reconcile the unprocessed deliveries in this month's folder."""
     reconciler = _reconciler(spark, args)
-    return _conclude(reconciler, jobs.visit_month(_watched(spark, args), reconciler, args.as_of))
+    screen = DeliveryScreen(reconciler.home / "profiles").objection if args.hold_unusual else None
+    visited = jobs.visit_month(_watched(spark, args), reconciler, args.as_of, screen=screen)
+    return _conclude(reconciler, visited)
 
 
 def replay(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -124,16 +136,15 @@ def reset(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check the columns, lines and values of each CSV file in a folder."""
-    lines = read_lines(Location(spark, args.folder))
-    layouts = materialize(file_layouts(lines))
+    lines, layouts = _raw_files(spark, args)
     _show(validation_report(lines, layouts).orderBy("accepted", "filename"))
     return 0 if layouts.where("NOT accepted").isEmpty() else SOME_REFUSED
 
 
 def preview(spark: SparkSession, args: argparse.Namespace) -> int:
     """Count what each CSV file in a folder would do to the master, without writing."""
-    lines = read_lines(Location(spark, args.folder))
-    outcomes = preview_files(lines, _master(spark, args).read(), args.as_of, _rules(args))
+    lines, layouts = _raw_files(spark, args)
+    outcomes = preview_files(lines, layouts, _master(spark, args).read(), args.as_of, _rules(args))
     _show(outcomes.orderBy("filename", "outcome"))
     return 0
 
@@ -200,6 +211,7 @@ def build_parser() -> argparse.ArgumentParser:
     for job in (reconcile, visit, replay, watch, reset, validate, preview, ingest, query):
         sub[job] = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         sub[job].set_defaults(job=job)
+        sub[job].add_argument("--spark-log", default="ERROR", choices=("ERROR", "WARN", "INFO"))
 
     sub[reconcile].add_argument("feed", help="a CSV file, or a folder of its parts")
     for job in (visit, replay, watch):
@@ -209,6 +221,9 @@ def build_parser() -> argparse.ArgumentParser:
     for job in (reconcile, visit, replay, watch, preview):
         _add_run_options(sub[job], timed=job is not watch)
 
+    sub[visit].add_argument(
+        "--hold-unusual", action="store_true", help="leave out deliveries unlike the earlier ones"
+    )
     sub[replay].add_argument("month", type=_month, help="MM/YYYY")
     sub[watch].add_argument("--layout", default=",".join(REQUIRED_HEADER), help="the exact header")
     sub[watch].add_argument("--every", default="10 minutes", help="how often to look")
@@ -229,8 +244,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("feedrecon").setLevel(logging.INFO)
+    spark = build_session()
+    spark.sparkContext.setLogLevel(args.spark_log)
     try:
-        return args.job(build_session(), args)
+        return args.job(spark, args)
     except RefusedFile as refusal:
         log.error("Refused %s", refusal)
         return SOME_REFUSED
+    except argparse.ArgumentError as error:
+        log.error("%s", error)
+        return NOT_STARTED

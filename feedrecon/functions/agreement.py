@@ -1,5 +1,6 @@
 """How closely a report and a master record describe the same person, field by field."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -9,6 +10,7 @@ from feedrecon.functions.fields import clean_name, parse_day, personal_key
 from feedrecon.functions.periods import day_of
 
 SAME, CLOSE, DIFFERENT, MISSING = "same", "close", "different", "missing"
+LEVELS = (SAME, CLOSE, DIFFERENT, MISSING)
 
 # The fields of an identity, with the number of edits up to which two values count as close.
 CLOSE_WITHIN = {"number": 2, "last": 2, "first": 1, "born": 1, "gender": 0}
@@ -39,16 +41,17 @@ def recorded_identity() -> Column:
     return _identity("ssn", "last_name", "first_name", day_of("born"), "gender")
 
 
-def agreement(left: str, right: str) -> dict[str, Column]:
-    """The level of agreement of two identity columns on each field.
+def agreement(left: str, right: str, labels: Sequence = LEVELS) -> dict[str, Column]:
+    """How two identity columns agree on each field, as the label of one of the :data:`LEVELS`.
 
     Besides a few edits, it counts as close if one value begins with the other, as with an initial
     or a name that has a suffix.
     """
+    same, close, different, missing = labels
 
     def level(field: str) -> Column:
         a, b = F.col(left)[field], F.col(right)[field]
-        close = a.startswith(b) | b.startswith(a) | (F.levenshtein(a, b, CLOSE_WITHIN[field]) >= 0)
-        return F.when(a == b, SAME).when(close, CLOSE).when(a != b, DIFFERENT).otherwise(MISSING)
+        near = a.startswith(b) | b.startswith(a) | (F.levenshtein(a, b, CLOSE_WITHIN[field]) >= 0)
+        return F.when(a == b, same).when(near, close).when(a != b, different).otherwise(missing)
 
     return {field: level(field) for field in FIELDS}

@@ -13,12 +13,22 @@ KEY_WIDTH = 9
 # The number that the supplier fills in when a person's own is unknown.
 PLACEHOLDER_KEY = "999999999"
 
+# What a blank source or user name is counted under.
+UNKNOWN = "UNKNOWN"
+
 _DECIMAL = r"^[+-]?[0-9]+(?:\.[0-9]+)?\z"
+
 _YEAR = r"(?!0000)[0-9]{4}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_SLASHED_DATE = rf"^(?:0?[1-9]|1[0-2])/[0-9]{{1,2}}/{_YEAR}\z"
-_COMPACT_DATE = rf"^{_YEAR}[0-9]{{4}}\z"
-_ISO_DATE = rf"^{_YEAR}-(?:0[1-9]|1[0-2])-[0-9]{{2}}(?:[ T]{_TIME})?\z"
+_SLASHED_DATE = rf"(0?[1-9]|1[0-2])/([0-9]{{1,2}})/({_YEAR})"
+_COMPACT_DATE = rf"({_YEAR})(0[1-9]|1[0-2])([0-9]{{2}})"
+_ISO_DATE = rf"({_YEAR})-(0[1-9]|1[0-2])-([0-9]{{2}}(?:[ T]{_TIME})?)"
+
+# One pass turns any of the three forms into year-month-day, since the groups of the other two stay
+# empty. Any other text leaves just the hyphens.
+_DATE_OR_OTHER = rf"(?s)^(?: *(?:{_SLASHED_DATE}|{_COMPACT_DATE}|{_ISO_DATE}) *|.*)\z"
+_YEAR_MONTH_DAY = "$3$4$7-$1$5$8-$2$6$9"
+_NO_DATE = "--"
 
 
 def as_column(value: Column | str) -> Column:
@@ -96,16 +106,7 @@ def parse_date(
     give null, or with ``strict`` an error. Blank text always gives null.
     """
     trimmed = F.trim(text)
-    month_and_day = F.replace(F.substring_index(trimmed, "/", 2), F.lit("/"), F.lit("-"))
-    from_slashed = F.concat_ws("-", F.substring_index(trimmed, "/", -1), month_and_day)
-    from_compact = F.concat_ws(
-        "-", trimmed.substr(1, 4), trimmed.substr(5, 2), trimmed.substr(7, 2)
-    )
-    iso = (
-        F.when(trimmed.rlike(_SLASHED_DATE), from_slashed)
-        .when(trimmed.rlike(_COMPACT_DATE), from_compact)
-        .when(trimmed.rlike(_ISO_DATE), trimmed)
-    )
+    iso = F.nullif(F.regexp_replace(text, _DATE_OR_OTHER, _YEAR_MONTH_DAY), F.lit(_NO_DATE))
     parsed = F.coalesce(
         iso.try_cast("timestamp_ntz"),
         *(F.try_to_date(trimmed, pattern).cast("timestamp_ntz") for pattern in extra_formats),
@@ -118,7 +119,7 @@ def parse_date(
 
 def parse_day(text: Column | str) -> Column:
     """The calendar day of :func:`parse_date`."""
-    return parse_date(text).cast("date")
+    return F.try_to_date(F.regexp_replace(text, _DATE_OR_OTHER, _YEAR_MONTH_DAY))
 
 
 def clean_name(text: Column | str) -> Column:
@@ -128,4 +129,4 @@ def clean_name(text: Column | str) -> Column:
 
 def source_code(text: Column | str) -> Column:
     """The origin of a report, free of stray case and spaces; ``UNKNOWN`` if blank."""
-    return F.coalesce(clean_name(text), F.lit("UNKNOWN"))
+    return F.coalesce(clean_name(text), F.lit(UNKNOWN))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedrecon.functions.periods import month_folder, parse_month
 from feedrecon.jobs.reconciler import Reconciler
 from feedrecon.jobs.run import Feed, Run
-from feedrecon.plans.deliveries import waiting
+from feedrecon.plans.deliveries import ARRIVAL_ORDER, waiting
 from feedrecon.plans.ledger import with_month_token
 from feedrecon.rules import DEFAULT_RULES, Rules
 from feedrecon.sources.feed_csv import RefusedFile, read_feed
@@ -26,8 +26,8 @@ from feedrecon.sources.watched_folder import WatchedFolder
 
 log = logging.getLogger(__name__)
 
-# Looks at a delivery's raw reports at a run time; returns why to hold it back, or None.
-Screen = Callable[[DataFrame, datetime], str | None]
+# Takes a delivery's raw reports, its name and the run time; returns why to hold it back, or None.
+Screen = Callable[[DataFrame, str, datetime], str | None]
 
 
 @dataclass
@@ -81,11 +81,11 @@ def visit_month(
     visit = Visit([resumed] if resumed else [])
     listing = folder.listing(folder.find(month_folder(month or as_of)))
     feeds, reports = [], []
-    for file in waiting(listing, reconciler.ledger.read()).orderBy("turn").collect():
+    for file in waiting(listing, reconciler.ledger.read()).orderBy(*ARRIVAL_ORDER).collect():
         delivery = Location(folder.root.spark, file.path)
         try:
             rows = read_feed(delivery, folder.multiline)
-            if screen and (objection := screen(rows, as_of)):
+            if screen and (objection := screen(rows, file.filename, as_of)):
                 raise RefusedFile(delivery, objection)
         except RefusedFile as refusal:
             log.error("Refused %s", refusal)

@@ -33,11 +33,12 @@ class FeedArchive:
         check is by row, so it also completes a load that broke off.
         """
         files = deliveries(listing).withColumn("arrival_month", month_of("arrived_at"))
-        rows = typed(rows_of(reports, files, "arrival_month"), self._rules).select(
+        months, file_ids = files.agg(*map(F.collect_set, ["arrival_month", "file_id"])).first()
+        listed = rows_of(reports.where(F.col("file_id").isin(file_ids)), files, "arrival_month")
+        rows = typed(listed, self._rules).select(
             "row_id", "file_id", "ss", "f_dod", "q_factor", "arrival_month"
         )
         if self._folder.exists():
-            months = files.agg(F.collect_set("arrival_month")).first()[0]
             stored = self.read().where(F.col("arrival_month").isin(months))
             rows = rows.join(stored, "row_id", "left_anti")
         rows.write.parquet(self._folder.path, mode="append", partitionBy="arrival_month")
@@ -80,7 +81,8 @@ class BestReports:
         if note and not new_ids:
             return
         arrival = F.col("arrived_at")
-        sightings = rows_of(keyed(reports), files, "arrived_at").withColumns(
+        new_reports = keyed(reports.where(F.col("file_id").isin(new_ids)))
+        sightings = rows_of(new_reports, files, "arrived_at").withColumns(
             {"first_seen": arrival, "last_seen": arrival}
         )
         n_files = F.size(F.collect_set("file_id")).cast("long")

@@ -10,7 +10,13 @@ from feedrecon.plans.feed import FEED_COLUMNS, routed_reports, typed
 from feedrecon.plans.quality import with_faults
 from feedrecon.plans.reconcile import compare, forecast
 from feedrecon.rules import DEFAULT_RULES, Rules
-from feedrecon.sources.raw_csv import file_layouts, parse_lines, read_lines, sound_reports
+from feedrecon.sources.raw_csv import (
+    file_layouts,
+    parse_lines,
+    read_headers,
+    read_lines,
+    sound_reports,
+)
 from feedrecon.sources.storage import Location
 from feedrecon.sources.versions import SnapshotTable
 
@@ -40,7 +46,7 @@ def _store_apart(rows: DataFrame, faulty: Column, folder: Location) -> list[Data
 def ingest_files(folder: Location, output: Location, rules: Rules = DEFAULT_RULES) -> Intake:
     """Read every CSV file of a folder by its own header into one typed table."""
     lines = read_lines(folder)
-    layouts = SnapshotTable(output / "files").write(file_layouts(lines))
+    layouts = SnapshotTable(output / "files").write(file_layouts(read_headers(folder)))
     malformed = F.col("malformed")
     rows = typed(parse_lines(lines, layouts), rules).select(
         "filename", *FEED_COLUMNS, F.when(malformed, F.col("line_text")).alias("line_text")
@@ -54,10 +60,14 @@ def ingest_files(folder: Location, output: Location, rules: Rules = DEFAULT_RULE
 
 
 def preview_files(
-    lines: DataFrame, master: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES
+    lines: DataFrame,
+    layouts: DataFrame,
+    master: DataFrame,
+    as_of: datetime,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Count the outcomes that each file would have if it ran alone. Nothing is written."""
-    reports = sound_reports(parse_lines(lines, file_layouts(lines)))
+    reports = sound_reports(parse_lines(lines, layouts))
     cases = compare(routed_reports(reports, as_of, ["filename"], rules), master)
     return forecast(cases).groupBy("filename", "outcome").agg(F.count("*").alias("n_keys"))
 

@@ -119,7 +119,7 @@ class Reconciler:
         spark, names = self.home.spark, [feed.name for feed in run.feeds]
         steps = [partial(self._enter_and_report, run), run.set_keyless_aside, run.save_clean_feeds]
         run_together(spark, steps)
-        self.ledger.record(local_table(spark, zip(names), SCHEMAS["file_ledger"]))
+        self.ledger.record(local_table(spark, zip(names), SCHEMAS["file_ledger"]).coalesce(1))
         (run.folder / _FINISHED).create("")
         log.info("Finished %s: %s", run.folder.name, ", ".join(names))
 

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedrecon.functions.periods import moment
-from feedrecon.operators.joins import spread_join
+from feedrecon.operators.joins import dimension_join
 from feedrecon.plans import reconcile, report
 from feedrecon.plans.feed import best_and_keyless, finish_typing, with_route
-from feedrecon.plans.master import open_keys
+from feedrecon.plans.master import narrowed_to, open_keys
 from feedrecon.rules import DEFAULT_RULES, REPORTED_OUTCOMES, Rules
 from feedrecon.session import run_together
 from feedrecon.sources.feed_csv import REPORT_COLUMNS, CleanFeeds
@@ -29,6 +29,14 @@ from feedrecon.sources.storage import Location
 from feedrecon.sources.tables import local_table
 from feedrecon.sources.versions import SnapshotTable
 
+# A task that writes a report section reads about this many rows or more.
+ROWS_PER_REPORT_TASK = 250_000
+
+
+def _in_few_parts(stored: DataFrame) -> DataFrame:
+    """Keeps a report of ordinary size to one file per section, as its readers want it."""
+    return stored.coalesce(stored.count() // ROWS_PER_REPORT_TASK + 1)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -88,7 +96,7 @@ class Run:
             lambda: reconcile.work_list(reconcile.pending(cases), self._rules)
         )
         if tried_before:
-            entries = entries.join(open_keys(master.read()), "ss")
+            entries = entries.join(open_keys(narrowed_to(master.read(), entries)), "ss")
         if not self.outcomes.exists() and not entries.isEmpty():
             master.enter(entries)
 
@@ -123,9 +131,14 @@ class Run:
 
     def reports_due(self) -> list[Report]:
         """The report of each feed that is to have one, in turn."""
-        outcomes, audited = self.outcomes.read(), self.audited.read()
+        steps = [
+            self.summaries().where("send").collect,
+            partial(_in_few_parts, self.outcomes.read()),
+            partial(_in_few_parts, self.audited.read()),
+        ]
+        summaries, outcomes, audited = run_together(self.folder.spark, steps)
         reports = []
-        for summary in sorted(self.summaries().where("send").collect()):
+        for summary in sorted(summaries):
             feed = self.feeds[summary.turn - 1]
             sections = report.sections(
                 outcomes.where(F.col("turn") == summary.turn),
@@ -140,9 +153,10 @@ class Run:
         return F.element_at(F.array(*(moment(feed.as_of) for feed in self.feeds)), F.col("turn"))
 
     def _compare(self, before: DataFrame) -> DataFrame:
-        best = finish_typing(self.kept.read().dropna(subset="ss").drop("remark"), self._rules)
+        best = self.kept.read().dropna(subset="ss").drop("remark")
+        routed = with_route(finish_typing(best, self._rules), self._as_of(), self._rules)
         compare = reconcile.compare_in_turn if len(self.feeds) > 1 else reconcile.compare
-        return compare(with_route(best, self._as_of(), self._rules), before)
+        return compare(routed, narrowed_to(before, best))
 
     @staticmethod
     def _verify(cases: DataFrame, after: DataFrame) -> DataFrame:
@@ -156,4 +170,4 @@ class Run:
         if len(self.feeds) == 1:
             return records.withColumn("first_turn", F.lit(1))
         writers = reconcile.pending(cases).select("ss", "turn").toDF("ssn", "first_turn")
-        return spread_join(records, writers, ["ssn"], "left", "rec_no").fillna(1, "first_turn")
+        return dimension_join(records, writers, ["ssn"], "left", "rec_no").fillna(1, "first_turn")

@@ -18,7 +18,7 @@ from feedrecon.functions.periods import calendar_days, moment
 from feedrecon.models.verdicts import labels
 from feedrecon.operators.joins import spread_join
 from feedrecon.plans.deliveries import delivered
-from feedrecon.plans.feed import keyed
+from feedrecon.plans.feed import FEED_COLUMNS, keyed
 from feedrecon.plans.quality import SCORE_RANGE
 from feedrecon.rules import DEFAULT_RULES, Rules
 from feedrecon.sources.storage import Location, materialize
@@ -67,7 +67,8 @@ def _vectors(features: DataFrame) -> DataFrame:
 
 
 def _uncertain(reports: DataFrame, listing: DataFrame, rules: Rules) -> DataFrame:
-    return delivered(keyed(reports).where(~F.col("score").eqNullSafe(rules.certain_score)), listing)
+    uncertain = keyed(reports).where(~F.col("score").eqNullSafe(rules.certain_score))
+    return delivered(uncertain, listing).select("row_id", "arrived_at", "score", *FEED_COLUMNS)
 
 
 def train(
@@ -82,7 +83,7 @@ def train(
     Reports with equal features are counted and fitted as one weighted row. One featureless example
     of each kind is added, so that the fit exists even if the verdicts are few or all alike.
     """
-    judged = _uncertain(reports, listing, rules).join(labels(verdicts), "row_id")
+    judged = materialize(_uncertain(reports, listing, rules).join(labels(verdicts), "row_id"))
     prior = local_table(
         reports.sparkSession, [(0.0, 0, 1), (0.0, 1, 1)], "strength double, label int, count bigint"
     )

@@ -1,13 +1,10 @@
 """What deliveries normally look like, and which ones stray so far that they should be held back.
 
-A delivery is described by its size and by the share of its reports in each class of source,
-score, age and number. Normal is the median over past deliveries, and the usual spread is their
-median absolute deviation; neither is misled by the odd deliveries in that history.
+A delivery's traits are its size and the share of its reports in each class of source, score, age
+and number. Normal is the median over the deliveries just before it, and the usual spread is their
+median absolute deviation. Both follow slow drift, and neither is misled by a few odd deliveries.
 """
 
-from __future__ import annotations
-
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,12 +13,18 @@ from pyspark.sql import functions as F
 from feedrecon.functions.fields import PLACEHOLDER_KEY, is_wellformed_key, source_code
 from feedrecon.functions.periods import calendar_days
 from feedrecon.functions.routing import is_certain
-from feedrecon.plans.deliveries import rows_of
+from feedrecon.plans.deliveries import ARRIVAL_ORDER, deliveries, rows_of
 from feedrecon.plans.feed import typed
+from feedrecon.sources.storage import Location, Scratch, materialize
 from feedrecon.sources.tables import local_table
+from feedrecon.sources.versions import AppendTable
 
 SIZE = "size"
 
+# A delivery is compared with this many before it, and passes if too few of those have rows.
+HISTORY = 26
+LEAST_HISTORY = 5
+
 # A delivery is held back if a trait lies more than this many spreads from normal.
 HOLD_BEYOND = 5.0
 
@@ -35,6 +38,8 @@ _LEAST_SHARE = 0.001
 
 _DEVIATION_TO_SIGMA = 1.4826
 
+_FILE_SCHEMA = "file_id bigint, filename string, arrived_at timestamp_ntz"
+
 
 def _classes() -> dict[str, Column]:
     key, score, age = F.col("ss"), F.col("q_factor"), F.col("age")
@@ -77,7 +82,7 @@ def profiles(reports: DataFrame, files: DataFrame) -> DataFrame:
     )
     size = F.create_map(F.lit(SIZE), F.log1p("n_rows"))
     return (
-        files.select("file_id", "filename")
+        files.select("file_id", "filename", "arrived_at")
         .join(shares, "file_id", "left")
         .fillna(0, "n_rows")
         .withColumn("traits", F.coalesce(F.map_concat("shares", size), size))
@@ -85,79 +90,88 @@ def profiles(reports: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Norms:
-    """The usual value and the spread of each trait that most deliveries show."""
-
-    traits: dict[str, tuple[float, float]]
-
-    @classmethod
-    def learn(cls, history: DataFrame) -> Norms:
-        """Learn from the :func:`profiles` of past deliveries, leaving out the empty ones."""
-        filled = history.where(F.col("n_rows") > 0)
-        deviation = F.abs(F.col("value") - F.col("usual"))
-        rows = (
-            filled.select(F.explode("traits").alias("trait", "value"))
-            .withColumn("usual", F.median("value").over(Window.partitionBy("trait")))
-            .groupBy("trait", "usual")
-            .agg(F.median(deviation).alias("deviation"), F.count("*").alias("n_files"))
-            .where(2 * F.col("n_files") > filled.count())
-            .collect()
-        )
-        return cls({row.trait: (row.usual, _DEVIATION_TO_SIGMA * row.deviation) for row in rows})
-
-    def judge(self, candidates: DataFrame) -> DataFrame:
-        """For each of these :func:`profiles`, how far it strays and whether to ``hold`` it.
-
-        ``deviation`` is that of the ``oddest_trait``, in spreads; ``reasons`` names every trait
-        beyond the limit. A short file is allowed the noise of a small sample.
-        """
-        if not self.traits:
-            return self._verdicts(candidates, F.create_map(F.lit(SIZE), F.lit(0.0)))
-        norms = F.map_from_arrays(
-            F.lit(list(self.traits)), F.lit([list(norm) for norm in self.traits.values()])
-        )
+def _median(values: Column) -> Column:
+    """The middle value of an array, the upper one of two; null if it is empty."""
+    return F.get(F.sort_array(values), F.floor(F.size(values) / 2).cast("int"))
+
+
+def _with_norms(profiled: DataFrame) -> DataFrame:
+    """One row per delivery and trait: its ``value``, and the ``usual`` one with its ``spread``."""
+    just_before = Window.orderBy(*ARRIVAL_ORDER).rowsBetween(-HISTORY, -1)
+    past = F.collect_list(F.when(F.col("n_rows") > 0, F.col("traits"))).over(just_before)
+    every_trait = F.array_union(F.map_keys("traits"), F.flatten(F.transform("past", F.map_keys)))
+
+    def value_in(traits: Column) -> Column:
+        return F.coalesce(traits[F.col("trait")], F.lit(0.0))
 
-        def strays_by(trait: Column, value: Column, norm: Column) -> Column:
-            value, usual = F.coalesce(value, F.lit(0.0)), F.coalesce(norm[0], F.lit(0.0))
-            between = (value + usual) / 2
-            noise = F.sqrt(F.try_divide(between * (1 - between), "n_rows"))
-            size_spread = F.greatest(norm[1], F.lit(_LEAST_SIZE_SPREAD))
-            share_spread = F.hypot(F.greatest(norm[1], F.lit(_LEAST_SHARE_SPREAD)), noise)
-            spread = F.when(trait == SIZE, size_spread).otherwise(share_spread)
-            return F.coalesce((value - usual) / spread, F.lit(0.0))
-
-        return self._verdicts(candidates, F.map_zip_with("traits", norms, strays_by))
-
-    def objection(self, reports: DataFrame, as_of: datetime) -> str | None:
-        """Why to hold back a delivery of these raw reports, or None; a screen for folder visits."""
-        file = local_table(
-            reports.sparkSession,
-            [(0, "", as_of)],
-            "file_id bigint, filename string, arrived_at timestamp_ntz",
+    past_values = F.when(F.size("past") >= LEAST_HISTORY, F.transform("past", value_in))
+    distances = F.transform("past_values", lambda value: F.abs(value - F.col("usual")))
+    return (
+        profiled.withColumn("past", past)
+        .withColumn("trait", F.explode(every_trait))
+        .withColumns({"value": value_in(F.col("traits")), "past_values": past_values})
+        .withColumn("usual", _median(F.col("past_values")))
+        .withColumn("spread", _DEVIATION_TO_SIGMA * _median(distances))
+    )
+
+
+def judge(profiled: DataFrame) -> DataFrame:
+    """For each of these :func:`profiles`, how far it strays and whether to ``hold`` it.
+
+    ``deviation`` is that of the ``oddest_trait``, in spreads; both are null while there is too
+    little history. ``reasons`` names every trait beyond the limit. A short file is allowed the
+    noise of a small sample. Later deliveries have no say, so a verdict never changes.
+    """
+    value, usual = F.col("value"), F.col("usual")
+    midway = (value + usual) / 2
+    noise = F.sqrt(F.try_divide(midway * (1 - midway), "n_rows"))
+    size_spread = F.greatest("spread", F.lit(_LEAST_SIZE_SPREAD))
+    share_spread = F.hypot(F.greatest("spread", F.lit(_LEAST_SHARE_SPREAD)), noise)
+    spread = F.when(F.col("trait") == SIZE, size_spread).otherwise(share_spread)
+    direction = F.when(value < usual, " too low").otherwise(" too high")
+    reason = F.when(F.col("deviation") > HOLD_BEYOND, F.concat("trait", direction))
+    return (
+        _with_norms(profiled)
+        .withColumn("deviation", F.abs(value - usual) / spread)
+        .groupBy("file_id", "filename", "n_rows")
+        .agg(
+            F.max(F.when(F.isnotnull("deviation"), F.struct("deviation", "trait"))).alias("oddest"),
+            F.array_join(F.sort_array(F.collect_list(reason)), "; ").alias("reasons"),
         )
-        verdict = self.judge(profiles(reports.withColumn("file_id", F.lit(0)), file)).first()
-        return f"unusual: {verdict.reasons}" if verdict.hold else None
-
-    @staticmethod
-    def _verdicts(candidates: DataFrame, deviations: Column) -> DataFrame:
-        def described(entry: Column) -> Column:
-            direction = F.when(entry["value"] < 0, " too low").otherwise(" too high")
-            return F.struct(
-                F.abs(entry["value"]).alias("deviation"),
-                entry["key"].alias("trait"),
-                F.concat(entry["key"], direction).alias("reason"),
-            )
-
-        ranked = F.sort_array(F.transform(F.map_entries(deviations), described), asc=False)
-        oddest = F.col("ranked")[0]
-        beyond = F.filter("ranked", lambda each: each["deviation"] > HOLD_BEYOND)
-        return candidates.withColumn("ranked", ranked).select(
+        .select(
             "file_id",
             "filename",
             "n_rows",
-            oddest["trait"].alias("oddest_trait"),
-            oddest["deviation"].alias("deviation"),
-            (oddest["deviation"] > HOLD_BEYOND).alias("hold"),
-            F.array_join(beyond["reason"], "; ").alias("reasons"),
+            F.col("oddest.trait").alias("oddest_trait"),
+            "oddest.deviation",
+            (F.col("reasons") != "").alias("hold"),
+            "reasons",
         )
+    )
+
+
+class DeliveryScreen:
+    """Objects to deliveries that stray from those it has let through, whose profiles it keeps."""
+
+    def __init__(self, folder: Location):
+        schema = f"{_FILE_SCHEMA}, n_rows bigint, traits map<string, double>"
+        self._passed = AppendTable(folder, schema)
+
+    def learn(self, reports: DataFrame, listing: DataFrame) -> None:
+        """Take past deliveries as history, so that the very next one can be judged."""
+        self._passed.append(profiles(reports, deliveries(listing)))
+
+    def objection(self, reports: DataFrame, filename: str, as_of: datetime) -> str | None:
+        """Why to hold back a delivery of these raw reports; if None, it has joined the history."""
+        spark = reports.sparkSession
+        history = self._passed.read().where(F.col("filename") != filename)
+        file_id = (history.agg(F.max("file_id")).first()[0] or 0) + 1
+        file = local_table(spark, [(file_id, filename, as_of)], _FILE_SCHEMA)
+        numbered = reports.withColumn("file_id", F.lit(file_id))
+        with Scratch(spark) as scratch:
+            profile = materialize(profiles(numbered, file), scratch)
+            verdict = judge(history.unionByName(profile)).where(F.col("file_id") == file_id).first()
+            if verdict.hold:
+                return f"unusual: {verdict.reasons}"
+            self._passed.append(profile)
+        return None

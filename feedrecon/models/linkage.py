@@ -4,13 +4,15 @@ This is the model of Fellegi and Sunter, "A Theory for Record Linkage" (1969). E
 agreement on a field is worth the logarithm of how much more often it occurs between a report and
 its own record (``m``) than between strangers (``u``). ``u`` is measured on arbitrary pairs, and
 ``m`` is fitted by expectation-maximisation to the counts of the candidates' agreement patterns.
-There are at most 768 such patterns, however large the tables.
+There are only 1,024 such patterns, however large the tables.
 """
 
+import json
 import math
 from collections import Counter
 from dataclasses import dataclass
-from itertools import combinations
+from functools import reduce
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from feedrecon.functions.agreement import (
     CLOSE,
     DIFFERENT,
     FIELDS,
+    LEVELS,
     MISSING,
     SAME,
     agreement,
@@ -37,6 +40,9 @@ BLOCKINGS = (("number",), ("last", "born"), ("first", "born"), ("last", "first")
 # A block with more different records than this is searched through sub-blocks instead.
 CROWDED_BLOCK = 16
 
+# Every way in which two identities can agree. Rows refer to a pattern by its place in this list.
+PATTERNS = list(product(LEVELS, repeat=len(FIELDS)))
+
 _FIRST_GUESS = {SAME: 0.9, CLOSE: 0.05, DIFFERENT: 0.05}
 _EM_STEPS = 50
 
@@ -62,11 +68,9 @@ class Weights:
         return odds / (1 + odds)
 
     def total(self) -> Column:
-        """The sum of :meth:`bits` over a row's levels of agreement."""
-        return sum(
-            F.when(F.col(field) == level, self.bits(field, level)).otherwise(0.0)
-            for field, level in self.m
-        )
+        """The sum of :meth:`bits` over the levels of a row's ``pattern``."""
+        totals = json.dumps([sum(map(self.bits, FIELDS, pattern)) for pattern in PATTERNS])
+        return F.from_json(F.lit(totals), "array<double>")[F.col("pattern")]
 
 
 def _rates(patterns: Patterns) -> Rates:
@@ -94,6 +98,18 @@ def fit_weights(candidates: Patterns, strangers: Patterns, n_pairs: int, n_repor
     return weights
 
 
+def _pattern() -> Column:
+    """The place in :data:`PATTERNS` of how ``reported`` and ``recorded`` agree."""
+    places = agreement("reported", "recorded", range(len(LEVELS))).values()
+    return reduce(lambda number, place: number * len(LEVELS) + place, places)
+
+
+def _report_no() -> Column:
+    """A hash that stands for a reported identity, so that its text need not travel with it."""
+    values = (F.coalesce(F.col("reported")[field], F.lit("")) for field in FIELDS)
+    return F.xxhash64(*values).alias("report_no")
+
+
 def _block_key(identity: str, fields: tuple[str, ...]) -> Column:
     """A hash of these fields of an identity; null if one of them is missing."""
     values = [F.col(identity)[field] for field in fields]
@@ -106,10 +122,10 @@ def _in_blocks(rows: DataFrame, identity: str) -> DataFrame:
 
 
 def _in_sub_blocks(blocked: DataFrame, identity: str, crowded: DataFrame, row_id: str) -> DataFrame:
-    """Replace each crowded block by one sub-block for every set of the remaining fields."""
+    """Replace each crowded block by one sub-block for every set of the other blocking fields."""
     keys = F.when(F.col("crowded").isNull(), F.array("block"))
     for number, fields in enumerate(BLOCKINGS):
-        others = [field for field in FIELDS if field not in fields]
+        others = [field for field in FIELDS if field not in (*fields, "gender")]
         sets = [more for size in range(len(others) + 1) for more in combinations(others, size)]
         finer = (_block_key(identity, fields + more) for more in sets)
         keys = keys.when(F.col("blocking") == number, F.array(*finer))
@@ -118,11 +134,12 @@ def _in_sub_blocks(blocked: DataFrame, identity: str, crowded: DataFrame, row_id
 
 
 def _candidates(reported: DataFrame, recorded: DataFrame) -> DataFrame:
-    """The candidate pairs with their levels of agreement; a bounded number for each report.
+    """The candidate pairs with their ``pattern``; a bounded number for each report.
 
-    In a sub-block one record ``stands_for`` all that lack the same fields. Whichever record of a
-    crowded block agrees with a report on some fields, the stand-in of that sub-block agrees on
-    them too. So the best exact agreement is always found, without pairing the whole block.
+    In a sub-block one record ``stands_for`` all that have its gender and lack the same fields.
+    Whichever record of a crowded block agrees with a report on some fields, the stand-in of that
+    sub-block agrees on them too. So the best exact agreement is always found, without pairing the
+    whole block.
     """
     records = _in_blocks(recorded, "recorded")
     reports = _in_blocks(reported, "reported")
@@ -132,35 +149,42 @@ def _candidates(reported: DataFrame, recorded: DataFrame) -> DataFrame:
         records = records.withColumn("stands_for", F.lit(1))
     else:
         reports = _in_sub_blocks(reports, "reported", crowded, "report_no")
-        gaps = F.array(*(F.col("recorded")[field].isNull() for field in FIELDS))
+        gaps = (F.col("recorded")[field].isNull() for field in FIELDS)
+        kind = F.when(F.isnull("crowded"), F.col("rec_no")).otherwise(
+            F.xxhash64("recorded.gender", *gaps)
+        )
         records = (
             _in_sub_blocks(records, "recorded", crowded, "rec_no")
-            .groupBy("block", gaps, F.when(F.col("crowded").isNull(), F.col("rec_no")))
-            .agg(F.min(F.struct("rec_no", "recorded")).alias("one"), F.count("*").alias("n"))
-            .select("block", "one.*", F.col("n").alias("stands_for"))
+            .groupBy("block", kind.alias("kind"))
+            .agg(
+                F.min("rec_no").alias("rec_no"),
+                F.min_by("recorded", "rec_no").alias("recorded"),
+                F.count("*").alias("stands_for"),
+            )
         )
-    person = F.coalesce("recorded.number", F.format_string("record %d", "rec_no"))
+    person = F.when(F.isnull("recorded.number"), F.col("rec_no")).otherwise(
+        F.xxhash64("recorded.number")
+    )
     return (
         spread_join(reports, records, ["block"], "inner", "report_no")
-        .withColumns({"person": F.xxhash64(person), **agreement("reported", "recorded")})
-        .groupBy("report_no", "rec_no", "person", *FIELDS)
+        .groupBy("report_no", "rec_no", person.alias("person"), _pattern().alias("pattern"))
         .agg(F.min("stands_for").alias("stands_for"))
     )
 
 
 def _strangers(reported: DataFrame, recorded: DataFrame, n_recorded: int) -> DataFrame:
-    """The levels of agreement of each report with at most one arbitrary record."""
+    """The ``pattern`` of each report with at most one arbitrary record."""
 
     def seat(number: str) -> Column:
         return F.pmod(F.xxhash64(F.lit(number), number), F.lit(n_recorded // 2 + 1))
 
     seated = first_per_group(recorded.withColumn("seat", seat("rec_no")), ["seat"], ["rec_no"])
     pairs = reported.withColumn("seat", seat("report_no")).join(seated, "seat")
-    return pairs.withColumns(agreement("reported", "recorded"))
+    return pairs.select(_pattern().alias("pattern"))
 
 
 def _count_patterns(pairs: DataFrame) -> Patterns:
-    return {tuple(row[:-1]): row[-1] for row in sorted(pairs.groupBy(*FIELDS).count().collect())}
+    return {PATTERNS[place]: n for place, n in sorted(pairs.groupBy("pattern").count().collect())}
 
 
 class RecordLinkage:
@@ -168,18 +192,19 @@ class RecordLinkage:
 
     def __init__(self, reports: DataFrame, master: DataFrame):
         self._spark = reports.sparkSession
-        self._reports = reports.select("row_id", reported_identity().alias("reported"))
+        identified = reports.select("row_id", reported_identity().alias("reported"))
         records = master.select("rec_no", recorded_identity().alias("recorded"))
-        self._reported, recorded = materialize_all(
-            self._reports.groupBy("reported").agg(F.min("row_id").alias("report_no")),
+        self._reports = identified.select("row_id", _report_no())
+        reported, recorded = materialize_all(
+            identified.select("reported").distinct().select("reported", _report_no()),
             records.groupBy("recorded").agg(F.min("rec_no").alias("rec_no")),
         )
-        n_reported, n_recorded = run_together(self._spark, [self._reported.count, recorded.count])
+        n_reported, n_recorded = run_together(self._spark, [reported.count, recorded.count])
         self._pairs, strangers = run_together(
             self._spark,
             [
-                lambda: materialize(_candidates(self._reported, recorded)),
-                lambda: _count_patterns(_strangers(self._reported, recorded, n_recorded)),
+                lambda: materialize(_candidates(reported, recorded)),
+                lambda: _count_patterns(_strangers(reported, recorded, n_recorded)),
             ],
         )
         self.weights = fit_weights(
@@ -210,11 +235,10 @@ class RecordLinkage:
             .agg(F.max(ranked).alias("best"))
             .groupBy("report_no")
             .agg(F.max("best").alias("best"), all_odds.alias("all_odds"))
-            .join(self._reported, "report_no")
             .withColumn("probability", odds / (1 + F.col("all_odds")))
         )
         return (
-            spread_join(self._reports, likeliest, ["reported"], "left", "row_id")
+            spread_join(self._reports, likeliest, ["report_no"], "left", "row_id")
             .select("row_id", "best.rec_no", "best.match_weight", "probability")
             .fillna(0.0, "probability")
         )

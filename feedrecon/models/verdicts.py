@@ -1,13 +1,19 @@
 """The clerks' verdicts as labels, and what they say about the supplier's match score."""
 
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedrecon.functions.fields import parse_score
+from feedrecon.functions.fields import parse_score, source_code
+from feedrecon.operators.ordering import first_per_group
+from feedrecon.plans.feed import keyed
 from feedrecon.plans.quality import SCORE_RANGE
+from feedrecon.rules import DEFAULT_RULES, Rules
 from feedrecon.sources.storage import materialize
 
+# The normal quantile of a one-sided 95% bound.
+_Z = 1.645
+
 
 def labels(verdicts: DataFrame) -> DataFrame:
     """Each judged report's ``label``: its last decided verdict, a confirmation winning ties."""
@@ -31,3 +37,39 @@ def calibrate_scores(reports: DataFrame, verdicts: DataFrame) -> DataFrame:
     ).where(F.col("q_factor").between(*SCORE_RANGE))
     isotonic = IsotonicRegression(featuresCol="q_factor", labelCol="share", weightCol="n_labelled")
     return isotonic.fit(points).setPredictionCol("probability").transform(points).drop("share")
+
+
+def _least_rate(successes: Column, trials: Column) -> Column:
+    """Wilson's lower bound for a rate, which few trials keep low; null without any."""
+    margin = _Z * F.sqrt(successes * F.try_divide(trials - successes, trials) + _Z**2 / 4)
+    return (successes + _Z**2 / 2 - margin) / (trials + _Z**2)
+
+
+def safe_limits(
+    reports: DataFrame, verdicts: DataFrame, target: float, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Per source, the lowest whole score from which clerks confirm at least ``target`` of reports.
+
+    The counts cover the source's uncertain reports from ``min_score`` up; ``n_reports`` is the
+    review that entering them automatically would save. A limit is a score that clerks have judged,
+    and a source whose verdicts support none gets no row.
+    """
+    score, label = F.col("score"), F.col("label")
+    counts = {
+        "n_reports": F.count("*"),
+        "n_labelled": F.count(label),
+        "n_confirmed": F.count_if(label == 1),
+    }
+    from_the_top = Window.partitionBy("source").orderBy(F.desc("min_score"))
+    limits = (
+        keyed(reports)
+        .where((score >= SCORE_RANGE[0]) & (score < rules.certain_score))
+        .join(labels(verdicts), "row_id", "left")
+        .groupBy(source_code("src").alias("source"), F.floor(score).cast("int").alias("min_score"))
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .withColumn("judged", F.col("n_labelled") > 0)
+        .withColumns({name: F.sum(name).over(from_the_top) for name in counts})
+        .withColumn("least_rate", _least_rate(F.col("n_confirmed"), F.col("n_labelled")))
+    )
+    safe = limits.where(F.col("judged") & (F.col("least_rate") >= target)).drop("judged")
+    return first_per_group(safe, ["source"], ["min_score"])

@@ -10,7 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 16 * 2**20
+
+# What a field takes in a broadcast table besides its text.
+_FIELD_BYTES = 32
 
 # A key is split if a look at this share of the rows meets it at least this often.
 PROBE_SHARE = 0.01
@@ -21,8 +24,17 @@ MAX_SPLIT_KEYS = 200
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether a table of short rows may be sent to every executor. Counts no further than that."""
-    return table.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+    """Whether a table of text and fixed-size fields may be sent to every executor.
+
+    This measures the table, so it should be stored or cheap to compute.
+    """
+    lengths = (
+        F.coalesce(F.octet_length(name), F.lit(0))
+        for name, kind in table.dtypes
+        if kind == "string"
+    )
+    row_bytes = sum(lengths, F.lit(_FIELD_BYTES * len(table.columns)).cast("long"))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def heavy_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
@@ -80,7 +92,7 @@ def dimension_join(
 ) -> DataFrame:
     """Join rows to a table that is expected to be small, such as one row per delivery.
 
-    It is broadcast once a count has confirmed that. Otherwise this is a :func:`spread_join`.
+    It is broadcast once :func:`is_small` has confirmed that. Else this is a :func:`spread_join`.
     """
     if is_small(dimension):
         return rows.join(F.broadcast(dimension), list(on), how)

@@ -7,7 +7,7 @@ call that was sent twice is repeated exactly. A later call corrects an earlier o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedrecon.functions.fields import clean_name, computed_once, holds, names_that_hold
+from feedrecon.functions.fields import UNKNOWN, clean_name, computed_once, holds, names_that_hold
 from feedrecon.functions.periods import month_of
 from feedrecon.operators.joins import pair_join, spread_join
 from feedrecon.operators.ordering import carry_forward, with_run_number
@@ -27,13 +27,13 @@ def with_number(calls: DataFrame) -> DataFrame:
     return calls.where(F.col("ssn").isNotNull())
 
 
-def latest_call() -> Column:
-    """An aggregate: ``called_at``, ``entry_id`` and ``died`` of a group's latest call."""
-    return F.max(F.struct(*CALL_ORDER, "died"))
+def latest_call(*more: str) -> Column:
+    """An aggregate: ``called_at``, ``entry_id``, ``died`` and ``more`` of a group's latest call."""
+    return F.max(F.struct(*CALL_ORDER, "died", *more))
 
 
-def _latest_calls(calls: DataFrame) -> DataFrame:
-    return with_number(calls).groupBy("ssn").agg(latest_call().alias("call"))
+def _latest_calls(calls: DataFrame, *more: str) -> DataFrame:
+    return with_number(calls).groupBy("ssn").agg(latest_call(*more).alias("call"))
 
 
 def merge_calls(master: DataFrame, calls: DataFrame) -> DataFrame:
@@ -187,6 +187,28 @@ def channel_summary(calls: DataFrame, reports: DataFrame, listing: DataFrame) ->
     )
 
 
+def overruled_calls(calls: DataFrame) -> DataFrame:
+    """Per clerk, how many calls gave no date, and how many the person's latest call overruled.
+
+    A call is overruled if the latest one gives another date; ``n_by_others`` counts those where
+    somebody else had to make the correction.
+    """
+    clerk = F.coalesce(clean_name("usr_name"), F.lit(UNKNOWN))
+    signed = with_number(calls).select("ssn", *CALL_ORDER, "died", clerk.alias("clerk"))
+    overruled = ~F.col("died").eqNullSafe(F.col("call.died"))
+    return (
+        spread_join(signed.distinct(), _latest_calls(signed, "clerk"), ["ssn"], "inner", "entry_id")
+        .groupBy("clerk")
+        .agg(
+            F.count("*").alias("n_calls"),
+            F.count_if(F.col("died").isNull()).alias("n_undated"),
+            F.count_if(overruled).alias("n_overruled"),
+            F.count_if(overruled & (F.col("clerk") != F.col("call.clerk"))).alias("n_by_others"),
+        )
+        .withColumn("share_overruled", F.col("n_overruled") / F.col("n_calls"))
+    )
+
+
 def audit_alerts(calls: DataFrame, master: DataFrame) -> DataFrame:
     """The two audits of the report, applied to each distinct call and each record of its person."""
     alert = (

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from feedrecon.functions.fields import as_column, has_key, pad_key
 from feedrecon.functions.periods import period_labels
-from feedrecon.operators.diff import without_key_in
 from feedrecon.operators.joins import dimension_join
 from feedrecon.operators.ordering import first_per_group
 
@@ -41,8 +40,8 @@ def with_turn(files: DataFrame) -> DataFrame:
 
 
 def waiting(listing: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The deliveries that the ledger does not name, with their ``turn``."""
-    return with_turn(first_of_each_name(without_key_in(deliveries(listing), ledger, "filename")))
+    """The deliveries that the ledger does not name, one of each name."""
+    return first_of_each_name(deliveries(listing).join(ledger, "filename", "left_anti"))
 
 
 def rows_of(reports: DataFrame, files: DataFrame, *file_columns: str) -> DataFrame:
@@ -71,7 +70,7 @@ def waiting_overview(
     """The waiting deliveries with their size; ``stranded`` ones lie outside the current folder."""
     sizes = reports.groupBy("file_id").agg(F.count("*").alias("n_rows"))
     return (
-        waiting(listing, ledger)
+        with_turn(waiting(listing, ledger))
         .join(sizes, "file_id", "left")
         .select(
             "file_id",

@@ -18,7 +18,7 @@ from feedrecon.plans.deliveries import (
     with_turn,
 )
 from feedrecon.plans.feed import FEED_COLUMNS, best_reports, eligible_reports, routed_reports
-from feedrecon.plans.master import apply_entries
+from feedrecon.plans.master import apply_entries, open_keys
 from feedrecon.plans.reconcile import (
     compare,
     compare_in_turn,
@@ -27,17 +27,23 @@ from feedrecon.plans.reconcile import (
     not_yet_entered,
 )
 from feedrecon.rules import AUTO_ENTERED, DEFAULT_RULES, OUTCOMES, Rules
+from feedrecon.sources.storage import materialize
+
+
+def _eligible_on_arrival(reports: DataFrame, files: DataFrame, rules: Rules) -> DataFrame:
+    """Each file's best reports that were eligible when it arrived."""
+    arrived = rows_of(reports, files, "arrived_at")
+    return eligible_reports(arrived, F.col("arrived_at"), ["file_id"], rules)
 
 
 def replayed_master(
     reports: DataFrame, files: DataFrame, extract: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The extract after all ``files`` have run on arrival, with the ``file_id`` that wrote each."""
-    eligible = eligible_reports(
-        rows_of(reports, files, "arrived_at"), F.col("arrived_at"), ["file_id"], rules
-    )
-    deciding = first_per_group(eligible, ["ss"], ARRIVAL_ORDER)
-    return apply_entries(extract, not_yet_entered(deciding, extract), "file_id").drop("changed")
+    eligible = _eligible_on_arrival(reports, files, rules)
+    deciding = not_yet_entered(first_per_group(eligible, ["ss"], ARRIVAL_ORDER), extract)
+    entries = materialize(deciding.select("ss", "f_dod", "as_of", "file_id"))
+    return apply_entries(extract, entries, "file_id").drop("changed")
 
 
 def outcome_history(
@@ -57,6 +63,35 @@ def outcome_history(
     )
 
 
+def withdrawal_effects(
+    reports: DataFrame, listing: DataFrame, extract: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """For each death that a delivery entered, what would hold had that delivery never come.
+
+    The person's next eligible report would have decided, so one pass answers for all deliveries.
+    ``effect`` is ``lost`` without such a report, ``redated`` if its day differs, else ``delayed``.
+    """
+    eligible = _eligible_on_arrival(reports, first_of_each_name(deliveries(listing)), rules)
+    in_order = Window.partitionBy("ss").orderBy(*ARRIVAL_ORDER)
+    effect = (
+        F.when(F.col("next_file_id").isNull(), "lost")
+        .when(calendar_days("f_dod", "next_dod") == 0, "delayed")
+        .otherwise("redated")
+    )
+    return (
+        eligible.join(open_keys(extract), "ss")
+        .withColumns(
+            {
+                "next_file_id": F.lead("file_id").over(in_order),
+                "next_dod": F.lead("f_dod").over(in_order),
+                "place": F.row_number().over(in_order),
+            }
+        )
+        .where(F.col("place") == 1)
+        .select("file_id", "ss", "f_dod", "next_file_id", "next_dod", effect.alias("effect"))
+    )
+
+
 def unfinished(
     reports: DataFrame,
     listing: DataFrame,
@@ -66,9 +101,7 @@ def unfinished(
 ) -> DataFrame:
     """For each delivery in the ledger, how many of its eligible deaths the master still lacks."""
     files = first_of_each_name(deliveries(listing).join(ledger, "filename", "left_semi"))
-    eligible = eligible_reports(
-        rows_of(reports, files, "arrived_at"), F.col("arrived_at"), ["file_id"], rules
-    )
+    eligible = _eligible_on_arrival(reports, files, rules)
     known = F.col("n_records") > 0
     counts = (
         compare(eligible, master)

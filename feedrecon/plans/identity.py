@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedrecon.functions.agreement import recorded_identity
 from feedrecon.functions.fields import clean_name, holds, parse_day, personal_key
 from feedrecon.functions.periods import day_of
 from feedrecon.operators.components import connected_components
@@ -10,7 +11,7 @@ from feedrecon.operators.diff import without_key_in
 from feedrecon.operators.joins import spread_join
 from feedrecon.operators.near_match import one_edit_candidates
 from feedrecon.plans.feed import best_per_key, keyed
-from feedrecon.plans.master import by_feed_key
+from feedrecon.plans.master import by_feed_key, is_entered
 from feedrecon.sources.storage import materialize, materialize_all
 
 # Two texts become candidates when about three quarters of their characters are the same.
@@ -108,6 +109,39 @@ def keyless_links(reports: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
+def open_twins(master: DataFrame) -> DataFrame:
+    """The records of persons not entered who have the names and birth day of an entered death.
+
+    Such a person is probably on file under two numbers, and a feed names only one. Each record
+    comes with the first of those deaths (``twin_rec_no``, ``twin_ssn``, ``died``) and their count.
+    """
+    fields = ["last", "first", "born"]
+    identified = master.select(
+        "rec_no",
+        "ssn",
+        "died",
+        "entered_date",
+        *(recorded_identity()[field].alias(field) for field in fields),
+    )
+    deaths = (
+        identified.dropna(subset=["died", "entered_date"])
+        .groupBy(*fields)
+        .agg(F.min(F.struct("rec_no", "ssn", "died")).alias("twin"), F.count("*").alias("n_twins"))
+    )
+    twins = materialize(
+        spread_join(identified.where(~is_entered()), deaths, fields, "inner", "rec_no").select(
+            "rec_no",
+            "ssn",
+            F.col("twin.rec_no").alias("twin_rec_no"),
+            F.col("twin.ssn").alias("twin_ssn"),
+            "twin.died",
+            "n_twins",
+        )
+    )
+    entered = master.where(is_entered()).select("ssn").distinct()
+    return spread_join(twins, entered, ["ssn"], "left_anti", "rec_no").select(*twins.columns)
+
+
 def clusters(reports: DataFrame) -> DataFrame:
     """For each report, the cluster that shared numbers and shared identities chain it into.
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedrecon.functions.periods import month_token
-from feedrecon.operators.diff import without_key_in
 
 _EVERY_SIX_DIGITS = "(?=([0-9]{6}))"
 
@@ -16,7 +15,7 @@ def times_listed(ledger: DataFrame) -> DataFrame:
 
 def unlisted_names(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """The names of the files that the ledger lacks, once each."""
-    return without_key_in(files.select("filename").distinct(), ledger, "filename")
+    return files.select("filename").subtract(ledger)
 
 
 def with_month_token(requests: DataFrame) -> DataFrame:
@@ -45,7 +44,7 @@ def requested_names(ledger: DataFrame, requests: DataFrame) -> DataFrame:
 def without_months(ledger: DataFrame, months: DataFrame) -> DataFrame:
     """The ledger less all names that contain a ``month_token`` of ``months``."""
     forgotten = names_by_month(ledger).join(months, "month_token", "left_semi")
-    return without_key_in(ledger, forgotten, "filename")
+    return ledger.join(forgotten, "filename", "left_anti")
 
 
 def greatest_names(ledger: DataFrame, count: int) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from feedrecon.functions.fields import holds, source_code
 from feedrecon.functions.periods import calendar_days, day_of, event_age, moment, month_of, span
 from feedrecon.functions.routing import route
-from feedrecon.operators.ordering import with_position
+from feedrecon.operators.ordering import first_per_group, with_position
 from feedrecon.operators.summaries import subtotals
-from feedrecon.plans.deliveries import delivered, first_arrivals
-from feedrecon.plans.feed import best_of_group, best_reports, finish_typing, keyed
+from feedrecon.plans.deliveries import ARRIVAL_ORDER, delivered, first_arrivals
+from feedrecon.plans.feed import best_first, best_of_group, best_reports, finish_typing, keyed
 from feedrecon.plans.master import entered_status, key_status, open_keys
 from feedrecon.plans.reconcile import compare
 from feedrecon.rules import DEFAULT_RULES, REVIEW, Rules
@@ -100,6 +100,12 @@ def aged_review_queue(
     return with_position(queue, ["first_seen", F.desc_nulls_last("q_factor"), "ss"])
 
 
+def _cases(first_reported: DataFrame, master: DataFrame) -> DataFrame:
+    """The known persons who were not yet entered when ``first_seen``, with any later entry."""
+    entered_earlier = holds(F.col("entered_date") < F.col("first_seen"))
+    return first_reported.join(key_status(master), "ss").where(~entered_earlier)
+
+
 def daily_backlog(
     reports: DataFrame, listing: DataFrame, master: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
@@ -107,11 +113,7 @@ def daily_backlog(
 
     A case opens when a known person who is not yet entered is first reported, and closes on entry.
     """
-    cases = (
-        first_arrivals(reports, listing)
-        .join(key_status(master), "ss")
-        .where(~holds(F.col("entered_date") < F.col("first_seen")))
-    )
+    cases = _cases(first_arrivals(reports, listing), master)
     day = F.col("backlog_day")
     events = cases.select(
         day_of("first_seen").alias("opened"), day_of("entered_date").alias("closed")
@@ -133,6 +135,40 @@ def daily_backlog(
     )
 
 
+def entry_curves(
+    reports: DataFrame,
+    listing: DataFrame,
+    master: DataFrame,
+    as_of: datetime,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """By the route of a case's first delivery, the share of cases entered within so many days.
+
+    This is the Kaplan-Meier estimate: a case that is still open at ``as_of`` counts as waiting for
+    as long as it has been observed. Leaving such cases out would make the clerks look fast.
+    """
+    firsts = first_per_group(
+        delivered(keyed(reports), listing.where(F.col("arrived_at") <= moment(as_of))),
+        ["ss"],
+        [*ARRIVAL_ORDER, *best_first()],
+    ).withColumnRenamed("arrived_at", "first_seen")
+    waited = calendar_days("first_seen", F.least("entered_date", moment(as_of)))
+    of_route = Window.partitionBy("route")
+    left_waiting = F.product(1 - F.col("n_entered") / F.col("n_waiting"))
+    return (
+        finish_typing(_cases(firsts, master), rules)
+        .groupBy(route(F.col("first_seen"), rules).alias("route"), waited.alias("days_waited"))
+        .agg(
+            F.count("*").alias("n_ending"),
+            F.count_if(F.col("entered_date") <= moment(as_of)).alias("n_entered"),
+        )
+        .withColumn("n_waiting", F.sum("n_ending").over(of_route.orderBy(F.desc("days_waited"))))
+        .where(F.col("n_entered") > 0)
+        .withColumn("share_entered", 1 - left_waiting.over(of_route.orderBy("days_waited")))
+        .select("route", "days_waited", "n_waiting", "n_entered", "share_entered")
+    )
+
+
 def coverage(reports: DataFrame, listing: DataFrame, master: DataFrame) -> DataFrame:
     """Per month of death, the master's deaths that the supplier reported, and reported in time."""
     return (

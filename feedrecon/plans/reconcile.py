@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from feedrecon.functions.fields import holds
 from feedrecon.operators.diff import without_key_in
-from feedrecon.plans.master import entered_records, entered_status, is_entered, key_status
+from feedrecon.plans.master import (
+    entered_records,
+    entered_status,
+    is_entered,
+    key_status,
+    narrowed_to,
+)
 from feedrecon.rules import (
     ALREADY_ENTERED,
     AUTO_ENTERED,
@@ -96,12 +102,12 @@ def forecast(cases: DataFrame) -> DataFrame:
 
 
 def verify(cases: DataFrame, master_after: DataFrame) -> DataFrame:
-    """The cases with the ``outcome`` that the master shows when it is read back after the write.
+    """Stored cases with the ``outcome`` that the master shows when read back after the write.
 
     ``n_entered_after`` counts the person's entered records, and ``master_dod`` becomes the date
     that was read back.
     """
-    after = entered_status(master_after).select(
+    after = entered_status(narrowed_to(master_after, cases)).select(
         "ss", F.col("n_entered").alias("n_entered_after"), F.col("master_dod").alias("dod_after")
     )
     return (

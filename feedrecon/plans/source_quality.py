@@ -5,16 +5,19 @@ code from a short list; what is gathered per person is bounded by that list and
 not by the number of reports.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedrecon.functions.fields import PLACEHOLDER_KEY, computed_once, parse_day, source_code
-from feedrecon.functions.periods import calendar_days
+from feedrecon.functions.periods import calendar_days, day_of
 from feedrecon.functions.routing import is_certain
 from feedrecon.plans.deliveries import delivered
 from feedrecon.plans.feed import best_of_group, finish_typing, keyed
 from feedrecon.plans.master import master_dates
 
+# The days of the month that a source fills in when it knows only the month.
+FILLER_DAYS = (1, 15)
+
 
 def _sourced(reports: DataFrame) -> DataFrame:
     personal = keyed(reports.where(F.col("ss") != PLACEHOLDER_KEY))
@@ -76,6 +79,41 @@ def scorecard(reports: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
+def _kind_of_error(claimed: Column, known: Column) -> Column:
+    """The first explanation that fits the difference between two days."""
+    days_off = F.abs(F.datediff(claimed, known))
+    same_year, same_month, same_day = (
+        part(claimed) == part(known) for part in (F.year, F.month, F.day)
+    )
+    swapped = (F.day(claimed) == F.month(known)) & (F.month(claimed) == F.day(known))
+    return (
+        F.when(days_off == 0, "none")
+        .when(days_off == 1, "off_by_one")
+        .when(same_month & same_day, "wrong_year")
+        .when(same_year & swapped, "day_month_swapped")
+        .when(same_year & same_month & F.day(claimed).isin(*FILLER_DAYS), "filler_day")
+        .when(days_off <= 7, "within_a_week")
+        .otherwise("other")
+    )
+
+
+def date_errors(reports: DataFrame, master: DataFrame) -> DataFrame:
+    """Per source, in what ways its days of death differ from the master's, and how often.
+
+    A claim is a distinct person, source and day; ``share`` is of the source's checked claims.
+    """
+    error = _kind_of_error(F.col("day"), day_of("master_dod"))
+    n_checked = F.sum("n_claims").over(Window.partitionBy("source"))
+    return (
+        ballots(reports)
+        .join(master_dates(master), "ss")
+        .select(F.explode("sources").alias("source"), error.alias("error"))
+        .groupBy("source", "error")
+        .agg(F.count("*").alias("n_claims"))
+        .withColumn("share", F.col("n_claims") / n_checked)
+    )
+
+
 def overlap(reports: DataFrame, listing: DataFrame) -> DataFrame:
     """Per pair of sources, the persons they share and how often each reported first.
 

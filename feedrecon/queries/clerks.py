@@ -37,3 +37,8 @@ def clerk_channel_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Through which channels clerks learn of deaths, and how often ahead of the feed."""
     names = ("clerk_entries", "audit_rows", "audit_files")
     return clerks.channel_summary(*read_tables(spark, folder, *names))
+
+
+def clerk_correction_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each clerk's dates were corrected later, and whether by a colleague."""
+    return clerks.overruled_calls(read_table(spark, folder, "clerk_entries"))

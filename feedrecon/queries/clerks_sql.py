@@ -71,3 +71,17 @@ SELECT strftime(called_at, '%Y-%m') AS entry_month, coalesce(channel, 'none') AS
        count(DISTINCT {clean("usr_name")}) AS n_clerks, count(*) FILTER (ahead) AS n_ahead
 FROM entries LEFT JOIN flags USING (entry_id) GROUP BY ALL
 """
+
+CLERK_CORRECTION_RATES = f"""
+WITH {CALLS},
+judged AS (
+    SELECT coalesce({clean("c.usr_name")}, 'UNKNOWN') AS clerk, c.died,
+           coalesce({clean("l.usr_name")}, 'UNKNOWN') AS last_clerk,
+           c.died IS DISTINCT FROM l.died AS overruled
+    FROM calls c JOIN latest l USING (ssn))
+SELECT clerk, count(*) AS n_calls, count(*) - count(died) AS n_undated,
+       count(*) FILTER (overruled) AS n_overruled,
+       count(*) FILTER (overruled AND clerk <> last_clerk) AS n_by_others,
+       n_overruled / n_calls AS share_overruled
+FROM judged GROUP BY clerk
+"""

@@ -4,13 +4,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedrecon.models import confirmation, sketches
-from feedrecon.models.delivery_norms import Norms, profiles
+from feedrecon.models import confirmation, delivery_norms, sketches
 from feedrecon.models.late_reports import expected_deaths
 from feedrecon.models.reliability import source_weights
-from feedrecon.models.verdicts import calibrate_scores
+from feedrecon.models.verdicts import calibrate_scores, safe_limits
 from feedrecon.plans.deliveries import deliveries
-from feedrecon.sources.storage import Scratch, materialize
+from feedrecon.sources.storage import Scratch
 from feedrecon.sources.tables import read_table, read_tables
 
 
@@ -54,6 +53,11 @@ def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return calibrate_scores(*read_tables(spark, folder, "audit_rows", "review_verdicts"))
 
 
+def safe_score_limits(spark: SparkSession, folder: str, target: float = 0.9) -> DataFrame:
+    """From which score each source's reports could skip the review, going by past verdicts."""
+    return safe_limits(*read_tables(spark, folder, "audit_rows", "review_verdicts"), target)
+
+
 def review_confirmation_model(
     spark: SparkSession, folder: str, cutoff: datetime = datetime(2021, 4, 1)
 ) -> DataFrame:
@@ -71,7 +75,6 @@ def unreported_deaths_estimate(
 
 
 def unusual_delivery_detection(spark: SparkSession, folder: str) -> DataFrame:
-    """How far each delivery strays from the norms of them all, and whether to hold it back."""
+    """How far each delivery strays from those before it, and whether to hold it back."""
     reports, listing = _deliveries(spark, folder)
-    history = materialize(profiles(reports, deliveries(listing)))
-    return Norms.learn(history).judge(history)
+    return delivery_norms.judge(delivery_norms.profiles(reports, deliveries(listing)))

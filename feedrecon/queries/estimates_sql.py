@@ -44,6 +44,24 @@ SELECT score AS q_factor, n AS n_labelled, yes AS n_confirmed, max(mean) AS prob
 FROM points JOIN least_means USING (score) GROUP BY ALL
 """
 
+SAFE_SCORE_LIMITS = f"""
+WITH {REPORTS}, {_LABELS},
+uncertain AS (
+    FROM reports LEFT JOIN labels USING (row_id)
+    WHERE k IS NOT NULL AND score >= 0 AND score < 100),
+limits AS (
+    SELECT DISTINCT source, floor(score)::INT AS min_score FROM uncertain WHERE label IS NOT NULL),
+counted AS (
+    SELECT source, min_score, count(*) AS n_reports, count(label) AS n,
+           count(*) FILTER (label = 1) AS yes, yes / n AS p, 1.645::DOUBLE AS z
+    FROM limits JOIN uncertain USING (source) WHERE score >= min_score GROUP BY source, min_score)
+SELECT source, min_score, n_reports, n AS n_labelled, yes AS n_confirmed,
+       (p + z * z / (2 * n) - z * sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+       AS least_rate
+FROM counted WHERE least_rate >= 0.9
+QUALIFY row_number() OVER (PARTITION BY source ORDER BY min_score) = 1
+"""
+
 UNREPORTED_DEATHS_ESTIMATE = f"""
 WITH {DELIVERED},
 firsts AS (

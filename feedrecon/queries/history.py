@@ -43,6 +43,11 @@ def file_outcome_history(spark: SparkSession, folder: str) -> DataFrame:
     return delivery_history.outcome_history(*_deliveries(spark, folder, "person_records_prior"))
 
 
+def delivery_withdrawal_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Which deaths would be lost, delayed or redated if the supplier took a delivery back."""
+    return delivery_history.withdrawal_effects(*_deliveries(spark, folder, "person_records_prior"))
+
+
 def rebuild_master_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """Restore master and ledger from the old extract and the whole history of deliveries."""
     output = Scratch(spark, "rebuild").folder

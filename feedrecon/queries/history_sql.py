@@ -75,6 +75,15 @@ SELECT file_id, count(*) FILTER (outcome = 'auto_entered') AS auto_entered,
 FROM taken LEFT JOIN outcomes USING (file_id) GROUP BY file_id
 """
 
+DELIVERY_WITHDRAWAL_EFFECTS = f"""
+WITH {_BACKFILL}
+SELECT w.file_id, w.k AS ss, w.dod AS f_dod, r.file_id AS next_file_id, r.dod AS next_dod,
+       CASE WHEN r.dod IS NULL THEN 'lost' WHEN r.dod::DATE = w.dod::DATE THEN 'delayed'
+            ELSE 'redated' END AS effect
+FROM writes w LEFT JOIN routed r ON r.k = w.k AND r.route = 'eligible' AND r.file_id <> w.file_id
+QUALIFY row_number() OVER (PARTITION BY w.k ORDER BY r.turn) = 1
+"""
+
 REBUILD_MASTER_FROM_FILES = f"""
 WITH {_BACKFILL}
 SELECT rec_no, ssn, coalesce(dod, died) AS died, coalesce(as_of, entered_date) AS entered_date,

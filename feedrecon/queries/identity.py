@@ -34,6 +34,11 @@ def link_keyless_reports(spark: SparkSession, folder: str) -> DataFrame:
     return identity.keyless_links(*_feed_and_master(spark, folder))
 
 
+def deaths_under_other_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Open master records whose person seems to be entered as dead under another number."""
+    return identity.open_twins(read_table(spark, folder, "person_records"))
+
+
 def report_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Reports grouped into cases through shared numbers or shared identities."""
     return identity.clusters(read_table(spark, folder, "audit_rows"))

@@ -48,6 +48,19 @@ SELECT row_id, first(rec_no ORDER BY d, rec_no) AS rec_no, min(d) AS distance,
 FROM measured WHERE d <= 1 GROUP BY row_id
 """
 
+DEATHS_UNDER_OTHER_NUMBERS = f"""
+WITH named AS (
+    SELECT *, {clean("last_name")} AS l, {clean("first_name")} AS f,
+           nullif(born::DATE, DATE '1900-01-01') AS b
+    FROM person_records)
+SELECT o.rec_no, o.ssn, min(d.rec_no) AS twin_rec_no, first(d.ssn ORDER BY d.rec_no) AS twin_ssn,
+       first(d.died ORDER BY d.rec_no) AS died, count(*) AS n_twins
+FROM named o JOIN named d USING (l, f, b)
+WHERE d.died IS NOT NULL AND d.entered_date IS NOT NULL AND o.entered_date IS NULL
+  AND NOT EXISTS (FROM named e WHERE e.ssn = o.ssn AND e.entered_date IS NOT NULL)
+GROUP BY o.rec_no, o.ssn
+"""
+
 REPORT_CLUSTERS = f"""
 WITH RECURSIVE {REPORTS},
 named AS (

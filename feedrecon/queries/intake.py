@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedrecon.jobs.intake import preview_files, quarantine_reports
 from feedrecon.plans.quality import column_profile
-from feedrecon.sources.raw_csv import file_layouts, validation_report
+from feedrecon.sources.raw_csv import file_layouts, first_lines, validation_report
 from feedrecon.sources.storage import Scratch, materialize
 from feedrecon.sources.tables import EXTRACT_TIME, read_table, read_tables
 
@@ -15,14 +15,15 @@ from feedrecon.sources.tables import EXTRACT_TIME, read_table, read_tables
 def validate_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """For each raw CSV file: missing columns, broken lines, missing keys and unreadable values."""
     lines = read_table(spark, folder, "csv_lines")
-    return validation_report(lines, materialize(file_layouts(lines)))
+    return validation_report(lines, materialize(file_layouts(first_lines(lines))))
 
 
 def dry_run_csv_files(
     spark: SparkSession, folder: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """What each raw CSV file would do to the master, without writing anything."""
-    return preview_files(*read_tables(spark, folder, "csv_lines", "person_records"), as_of)
+    lines, master = read_tables(spark, folder, "csv_lines", "person_records")
+    return preview_files(lines, file_layouts(first_lines(lines)), master, as_of)
 
 
 def quarantine_feed_rows(

@@ -50,6 +50,11 @@ def backlog_by_day(
     return monitoring.daily_backlog(*_deliveries_and_master(spark, folder), first_day, last_day)
 
 
+def time_to_entry(spark: SparkSession, folder: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
+    """How soon reported deaths are entered on each route, allowing for those that still wait."""
+    return monitoring.entry_curves(*_deliveries_and_master(spark, folder), as_of)
+
+
 def feed_coverage_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """The share of the master's deaths that the supplier reported, and reported in time."""
     return monitoring.coverage(*_deliveries_and_master(spark, folder))
@@ -65,6 +70,11 @@ def source_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return source_quality.scorecard(*read_tables(spark, folder, "audit_rows", "person_records"))
 
 
+def source_date_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """The typical mistakes in each source's dates, such as a wrong year or a filled-in day."""
+    return source_quality.date_errors(*read_tables(spark, folder, "audit_rows", "person_records"))
+
+
 def source_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many persons each two sources share, and which of them reports first."""
     return source_quality.overlap(*read_tables(spark, folder, "audit_rows", "audit_files"))

@@ -109,3 +109,41 @@ SELECT a.source AS source_a, b.source AS source_b, count(*) AS n_shared,
 FROM firsts a JOIN firsts b ON a.k = b.k AND a.source < b.source
 GROUP BY a.source, b.source, a.n_keys, b.n_keys
 """
+
+SOURCE_DATE_ERRORS = f"""
+WITH {REPORTS}, {status()},
+claims AS (
+    SELECT DISTINCT k, source, dod::DATE AS a, master_dod::DATE AS b
+    FROM reports JOIN status USING (k)
+    WHERE k <> {PLACEHOLDER} AND dod IS NOT NULL AND master_dod IS NOT NULL),
+counted AS (
+    SELECT source,
+           CASE WHEN a = b THEN 'none' WHEN abs(a - b) = 1 THEN 'off_by_one'
+                WHEN strftime(a, '%m%d') = strftime(b, '%m%d') THEN 'wrong_year'
+                WHEN strftime(a, '%Y%m%d') = strftime(b, '%Y%d%m') THEN 'day_month_swapped'
+                WHEN last_day(a) = last_day(b) AND day(a) IN (1, 15) THEN 'filler_day'
+                WHEN abs(a - b) <= 7 THEN 'within_a_week' ELSE 'other' END AS error,
+           count(*) AS n_claims
+    FROM claims GROUP BY ALL)
+SELECT *, n_claims / sum(n_claims) OVER (PARTITION BY source) AS share FROM counted
+"""
+
+TIME_TO_ENTRY = f"""
+WITH {DELIVERED}, {status()},
+firsts AS (
+    FROM delivered
+    QUALIFY row_number() OVER (PARTITION BY k ORDER BY turn, {BEST_FIRST}) = 1),
+cases AS (
+    SELECT {route("arrived_at")} AS route, coalesce(first_entered <= {AS_OF}, false) AS entered,
+           if(entered, first_entered, {AS_OF})::DATE - arrived_at::DATE AS waited
+    FROM firsts JOIN status USING (k)
+    WHERE arrived_at <= {AS_OF} AND (first_entered IS NULL OR first_entered >= arrived_at)),
+steps AS (
+    SELECT route, CAST(step AS INT) AS days_waited, count(*) AS n_waiting,
+           count(*) FILTER (entered AND waited = step) AS n_entered
+    FROM (SELECT DISTINCT route, waited AS step FROM cases) JOIN cases USING (route)
+    WHERE waited >= step GROUP BY ALL)
+SELECT *, 1 - product(1 - n_entered / n_waiting) OVER (PARTITION BY route ORDER BY days_waited)
+          AS share_entered
+FROM steps WHERE n_entered > 0
+"""

@@ -14,7 +14,7 @@ from feedrecon.plans.master import apply_entries
 from feedrecon.rules import ALREADY_ENTERED, AUTO_ENTERED, DEFAULT_RULES, FAILED, NOT_ENTERED
 from feedrecon.sources.feed_csv import CleanFeeds
 from feedrecon.sources.master_store import ParquetMaster
-from feedrecon.sources.storage import Scratch
+from feedrecon.sources.storage import Scratch, materialize
 from feedrecon.sources.tables import EXTRACT_TIME, local_table, read_table, read_tables
 
 
@@ -112,7 +112,8 @@ def audit_death_before_completion(
     """The section 'DOD Prior to Completed', on the master as the feed's entries leave it."""
     reports, master = _feed_and_master(spark, folder)
     pending = reconcile.not_yet_entered(feed.eligible_reports(reports, as_of), master)
-    return report.dod_prior(apply_entries(master, pending), as_of)
+    entries = materialize(pending.select("ss", "f_dod", "as_of"))
+    return report.dod_prior(apply_entries(master, entries), as_of)
 
 
 def audit_entered_without_date(spark: SparkSession, folder: str) -> DataFrame:

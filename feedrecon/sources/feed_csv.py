@@ -5,7 +5,10 @@ each part then repeats the header and has a ``ROW_ID`` column that gives the ord
 """
 
 import csv
+import operator
 from collections.abc import Sequence
+from fnmatch import fnmatchcase
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +25,8 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # The columns of a raw report. The first and the last are optional in a delivery.
 REPORT_COLUMNS = ("row_id", *FEED_COLUMNS, "remark")
 
-_HIDDEN = ("_", ".")
+# Spark's readers skip names that start with an underscore or a dot.
+VISIBLE_NAMES = "[!_.]*"
 
 
 class RefusedFile(ValueError):
@@ -34,16 +38,22 @@ class RefusedFile(ValueError):
         self.reason = reason
 
 
+def header_line(delivery: Location) -> str:
+    """The first line of a delivery, without a byte-order mark; empty if it has no lines."""
+    parts = [delivery]
+    if delivery.is_folder():
+        parts = [entry.location for entry in delivery.find(VISIBLE_NAMES)]
+    return parts[0].first_line().removeprefix(BYTE_ORDER_MARK) if parts else ""
+
+
 def read_header(delivery: Location) -> tuple[str, ...]:
     """The column names of a delivery. Raises :class:`RefusedFile` if it lacks a required one."""
-    if delivery.name.startswith(_HIDDEN):
+    if not delivery.exists():
+        raise RefusedFile(delivery, "no such file")
+    if not fnmatchcase(delivery.name, VISIBLE_NAMES):
         raise RefusedFile(delivery, "Spark skips files whose name starts with '_' or '.'")
-    required, parts = REQUIRED_HEADER, [delivery]
-    if delivery.is_folder():
-        required = ("ROW_ID", *REQUIRED_HEADER)
-        parts = [entry.location for entry in delivery.find("[!_.]*")]
-    line = parts[0].first_line().removeprefix(BYTE_ORDER_MARK) if parts else ""
-    header = tuple(next(csv.reader([line])))
+    required = ("ROW_ID", *REQUIRED_HEADER) if delivery.is_folder() else REQUIRED_HEADER
+    header = tuple(next(csv.reader([header_line(delivery)])))
     missing = [name for name in required if name not in header]
     if missing:
         raise RefusedFile(delivery, f"missing columns {','.join(missing)}")
@@ -79,9 +89,10 @@ def report_columns(
     return [optional.get(name, F.col(name.upper())).alias(name) for name in wanted]
 
 
-def is_header_line() -> Column:
-    """Whether a row read under :func:`text_schema` holds column names in place of key and score."""
-    return F.col("SS").eqNullSafe("SS") & F.col("Q_FACTOR").eqNullSafe("Q_FACTOR")
+def is_header_line(header: Sequence[str]) -> Column:
+    """Whether a row read under :func:`text_schema` has column names for its id, key and score."""
+    telling = [name for name in ("ROW_ID", "SS", "Q_FACTOR") if name in header]
+    return reduce(operator.and_, (F.col(name).eqNullSafe(name) for name in telling))
 
 
 def read_feed(delivery: Location, multiline: bool = False) -> DataFrame:
@@ -99,7 +110,7 @@ def read_feed(delivery: Location, multiline: bool = False) -> DataFrame:
         multiLine=multiline,
         enforceSchema=not check_each_part,
     )
-    return lines.where(~is_header_line()).select(
+    return lines.where(~is_header_line(header)).select(
         *report_columns(header, F.col("_metadata.file_block_start"))
     )
 

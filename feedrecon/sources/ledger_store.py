@@ -1,5 +1,7 @@
 """The stored ledger of processed deliveries."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from feedrecon.plans.ledger import unlisted_names, without_months
@@ -27,15 +29,16 @@ class Ledger:
 
     def record(self, files: DataFrame) -> None:
         """Append the names that the ledger lacks. If it lacks none, nothing is written."""
-        ledger = self.read()
-        names = unlisted_names(files, ledger)
-        if not names.isEmpty():
-            self._table.write(ledger.union(names))
+        if not unlisted_names(files, self.read()).isEmpty():
+            self._update(lambda ledger: ledger.union(unlisted_names(files, ledger)))
 
     def forget(self, months: DataFrame) -> None:
         """Remove every name that contains a ``month_token`` of ``months``."""
-        self._table.write(without_months(self.read(), months))
+        self._update(lambda ledger: without_months(ledger, months))
 
     def start_over(self, files: DataFrame) -> None:
         """Replace the ledger by the names of these files."""
         self._table.write(files.select("filename").distinct())
+
+    def _update(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        self._table.update(lambda: change(self.read()))

@@ -1,5 +1,6 @@
 """The master as a run sees it: something to read, and something to enter deaths into."""
 
+from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -29,6 +30,10 @@ class ParquetMaster:
         self._table = SnapshotTable(folder)
         self._initial = initial
 
+    def exists(self) -> bool:
+        """Whether there are records to read."""
+        return self._initial is not None or self._table.exists()
+
     def read(self) -> DataFrame:
         """The records as they are now."""
         note = self._table.notes.latest()
@@ -46,6 +51,10 @@ class ParquetMaster:
         """Store a new version and read it back. Its ``marks`` are left out by :meth:`read`."""
         return self._table.write(records, marks=marks)
 
+    def update(self, change: Callable[[DataFrame], DataFrame], *marks: str) -> DataFrame:
+        """:meth:`replace` the records by a change of them, unless another job gets there first."""
+        return self._table.update(lambda: change(self.read()), marks=marks)
+
     def enter(self, entries: DataFrame) -> None:
         """Enter a work list; the mark ``changed`` is true for the records written."""
-        self.replace(apply_entries(self.read(), entries), "changed")
+        self.update(lambda records: apply_entries(records, entries), "changed")

@@ -4,6 +4,7 @@ Spark's CSV reader binds all files of a scan to one header and mends broken quot
 Here each file is read by its own header, and a line that breaks RFC 4180 is reported as it is.
 
 *Lines* have ``filename``, ``line_text`` and a ``line_no`` of any type that sorts in file order.
+*Headers* are the first line of each file, in the same form.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,12 +13,15 @@ from pyspark.sql import functions as F
 from feedrecon.functions.fields import computed_once, is_blank, parse_date, parse_score
 from feedrecon.operators.joins import dimension_join
 from feedrecon.plans.feed import FEED_COLUMNS
-from feedrecon.sources.feed_csv import BYTE_ORDER_MARK, REQUIRED_HEADER
+from feedrecon.sources.feed_csv import BYTE_ORDER_MARK, REQUIRED_HEADER, VISIBLE_NAMES, header_line
 from feedrecon.sources.storage import Location
+from feedrecon.sources.tables import local_table
 
 # One field and its comma, right after the last match. Possessive, so that no length overflows.
 _NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
 
+_PLACE = "struct<part: string, block: bigint, line: bigint>"
+
 
 def read_lines(folder: Location) -> DataFrame:
     """The lines of all files in a folder. A subfolder is one file, made of its parts in order."""
@@ -26,7 +30,7 @@ def read_lines(folder: Location) -> DataFrame:
     top_name = F.substring_index(F.substring_index(path, "/", folder.uri.count("/") + 2), "/", -1)
     place = F.struct(
         "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id()
-    )
+    ).cast(_PLACE)
     return lines.select(
         F.url_decode(F.replace(top_name, F.lit("+"), F.lit("%2B"))).alias("filename"),
         place.alias("line_no"),
@@ -34,6 +38,24 @@ def read_lines(folder: Location) -> DataFrame:
     )
 
 
+def read_headers(folder: Location) -> DataFrame:
+    """The headers of :func:`read_lines`, without reading the rest of each file.
+
+    They need no ``line_no``: Spark drops a file's byte-order mark, so the text alone tells them.
+    """
+    files = (entry.location for entry in folder.find(VISIBLE_NAMES))
+    headers = [(file.name, None, header_line(file)) for file in files]
+    schema = f"filename string, line_no {_PLACE}, line_text string"
+    return local_table(folder.spark, headers, schema)
+
+
+def first_lines(lines: DataFrame) -> DataFrame:
+    """The headers of a table of lines."""
+    return lines.groupBy("filename").agg(
+        F.min("line_no").alias("line_no"), F.min_by("line_text", "line_no").alias("line_text")
+    )
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a line, still quoted; null if its quoting is broken."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
@@ -48,27 +70,29 @@ def unquote(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def file_layouts(lines: DataFrame) -> DataFrame:
+def _without_mark(line: Column) -> Column:
+    return F.regexp_replace(line, f"^{BYTE_ORDER_MARK}", "")
+
+
+def file_layouts(headers: DataFrame) -> DataFrame:
     """One short row per file that says what its header holds.
 
     ``accepted`` files have no ``missing_columns``. ``places`` are the positions of the required
     columns among ``width`` fields; the other columns serve to recognise the header again.
     """
-    header = F.regexp_replace(F.min_by("line_text", "line_no"), f"^{BYTE_ORDER_MARK}", "")
     places = [F.coalesce(F.array_position("names", name), F.lit(0)) for name in REQUIRED_HEADER]
     missing = (F.when(place == 0, name) for place, name in zip(places, REQUIRED_HEADER))
     # A header that is broken further on may still name its columns.
     fields = F.coalesce(split_fields(F.col("header")), F.split("header", ","))
     return (
-        lines.groupBy("filename")
-        .agg(F.min("line_no").alias("header_no"), header.alias("header"))
+        headers.withColumn("header", _without_mark(F.col("line_text")))
         .withColumn("names", computed_once(F.transform(fields, unquote)))
         .select(
             "filename",
             F.concat_ws(",", *missing).alias("missing_columns"),
             F.array(*places).cast("array<int>").alias("places"),
             F.size("names").alias("width"),
-            "header_no",
+            F.col("line_no").alias("header_no"),
             F.octet_length("header").alias("header_length"),
             F.sha2("header", 256).alias("header_digest"),
         )
@@ -76,6 +100,16 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     )
 
 
+def _is_header() -> Column:
+    """Whether a line, joined to its file's layout, is the header or an exact repeat of it."""
+    text = F.col("line_text")
+    is_first = F.col("line_no") == F.col("header_no")
+    bare = F.when(is_first, _without_mark(text)).otherwise(text)
+    return F.when(
+        F.octet_length(bare) == F.col("header_length"), F.sha2(bare, 256) == F.col("header_digest")
+    ).otherwise(False)
+
+
 def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The data lines of the accepted files, with ``malformed`` and the raw feed columns.
 
@@ -83,9 +117,6 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     or another number of fields than its header; its feed columns are null.
     """
     text = F.col("line_text")
-    repeats_header = F.when(
-        F.octet_length(text) == F.col("header_length"), F.sha2(text, 256) == F.col("header_digest")
-    ).otherwise(False)
     sound = F.array_size("fields").eqNullSafe(F.col("width"))
     picked = {
         name: F.when(sound, F.element_at("fields", F.col("places")[number]))
@@ -93,12 +124,10 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     }
     return (
         dimension_join(lines.where(text != ""), layouts, ["filename"], "inner", "line_no")
-        .where(F.col("accepted") & (F.col("line_no") != F.col("header_no")) & ~repeats_header)
+        .where(F.col("accepted") & ~_is_header())
         .withColumn("fields", computed_once(split_fields(text)))
         .withColumns({"malformed": ~sound, **picked})
-        .select(
-            *lines.columns, "malformed", *(unquote(F.col(name)).alias(name) for name in picked)
-        )
+        .select(*lines.columns, "malformed", *(unquote(F.col(name)).alias(name) for name in picked))
     )
 
 

@@ -86,10 +86,14 @@ class Location:
         return sorted(entries, key=lambda entry: entry.location.path)
 
     def first_line(self) -> str:
-        """The first line of a UTF-8 file, without reading the rest."""
+        """The first line of a UTF-8 file, which may be compressed, without reading the rest."""
         jvm = self.spark._jvm
+        codecs = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self.file_system.getConf()).getCodec(self.hadoop_path)
         stream = self.file_system.open(self.hadoop_path)
         try:
+            if codec:
+                stream = codec.createInputStream(stream)
             decoded = getattr(jvm, "java.io.InputStreamReader")(stream, "UTF-8")
             return getattr(jvm, "java.io.BufferedReader")(decoded).readLine() or ""
         finally:

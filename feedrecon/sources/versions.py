@@ -2,25 +2,31 @@
 
 Every write goes to a new folder and counts only once a small numbered note names it. Readers
 follow the notes, so they never see half a write, and nothing is ever overwritten or deleted.
-Each table expects one writer at a time.
 """
 
 import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedrecon.operators.ordering import first_per_group
 from feedrecon.sources.formats import PARQUET, TableFormat
 from feedrecon.sources.storage import Location, unique_name
 from feedrecon.sources.tables import local_table
 
 
+class ConcurrentChange(RuntimeError):
+    """Another job changed a table while this one was working from the version before."""
+
+
 class Notes:
     """The numbered JSON notes of a folder, each written once."""
 
     def __init__(self, folder: Location):
         self._folder = folder / "_versions"
+        self._read_so_far: dict[int, dict] = {}
 
     def numbers(self, before: int | None = None) -> list[int]:
         """The numbers in use, in rising order; with ``before``, only the lower ones."""
@@ -30,7 +36,9 @@ class Notes:
 
     def read(self, number: int) -> dict:
         """The note of that number."""
-        return json.loads(self._file(number).first_line())
+        if number not in self._read_so_far:
+            self._read_so_far[number] = json.loads(self._file(number).first_line())
+        return self._read_so_far[number]
 
     def all(self, before: int | None = None) -> list[dict]:
         """Every note, oldest first."""
@@ -41,13 +49,17 @@ class Notes:
         numbers = self.numbers(before)
         return self.read(numbers[-1]) if numbers else None
 
+    def next_number(self) -> int:
+        """The number after the highest in use."""
+        return max(self.numbers(), default=0) + 1
+
     def add(self, note: dict, number: int | None = None) -> dict:
         """Store a note under the next number, or under a given one, and return the stored note.
 
         A number that is taken keeps its first note, which makes a repeated step harmless.
         """
         if number is None:
-            number = max(self.numbers(), default=0) + 1
+            number = self.next_number()
         elif self._file(number).exists():
             return self.read(number)
         self._file(number).create(json.dumps(note))
@@ -69,11 +81,11 @@ class _VersionedTable:
         self._format = table_format
         self._partition_by = partition_by
 
-    def _store(self, rows: DataFrame, number: int | None, details: dict) -> DataFrame:
+    def _draft(self, rows: DataFrame, **details: object) -> dict:
+        """Write the rows, and return the note that would make them count."""
         name = unique_name("data")
         self._format.write(rows, self.folder / name, self._partition_by)
-        note = {"data": name, "schema": rows.schema.jsonValue(), **details}
-        return self._load([self.notes.add(note, number)])
+        return {"data": name, "schema": rows.schema.jsonValue(), **details}
 
     def _load(self, notes: list[dict]) -> DataFrame:
         schema = StructType.fromJson(notes[-1]["schema"])
@@ -94,7 +106,18 @@ class SnapshotTable(_VersionedTable):
 
     def write(self, rows: DataFrame, **details: object) -> DataFrame:
         """Store the rows as a new version, with ``details`` in its note, and read it back."""
-        return self._store(rows, None, details)
+        return self._load([self.notes.add(self._draft(rows, **details))])
+
+    def update(self, build: Callable[[], DataFrame], **details: object) -> DataFrame:
+        """:meth:`write` rows that are built from the newest version.
+
+        Raises :class:`ConcurrentChange` rather than undo what another job has written meanwhile.
+        """
+        number = self.notes.next_number()
+        note = self._draft(build(), **details)
+        if self.notes.add(note, number) != note:
+            raise ConcurrentChange(f"{self.folder} has changed; run the job again")
+        return self._load([note])
 
     def write_once(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored rows; they are built and written only if an earlier attempt has not."""
@@ -109,24 +132,46 @@ class _DeclaredTable(_VersionedTable):
         super().__init__(folder)
         self._empty = local_table(folder.spark, [], schema)
 
-    def _store(self, rows: DataFrame, number: int | None, details: dict) -> DataFrame:
-        return super()._store(rows.select(*self._empty.columns), number, details)
+    def _draft(self, rows: DataFrame, **details: object) -> dict:
+        return super()._draft(rows.select(*self._empty.columns), **details)
 
     def _load(self, notes: list[dict]) -> DataFrame:
         return super()._load(notes) if notes else self._empty
 
 
-class StateTable(_DeclaredTable):
-    """The state of a stream, which each numbered batch replaces as a whole."""
+class KeyedTable(_DeclaredTable):
+    """A table of one row per ``key``, in which numbered batches insert or replace rows.
+
+    A batch stores only its own rows, and a read takes each key's newest. So that reads stay cheap,
+    the table is stored whole again once it would have more than ``max_parts`` parts.
+    """
+
+    def __init__(self, folder: Location, schema: str, key: Sequence[str], max_parts: int = 16):
+        super().__init__(folder, f"{schema}, _batch bigint")
+        self._key = key
+        self._max_parts = max_parts
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The newest state (below ``before``)."""
-        note = self.notes.latest(before)
-        return self._load([note] if note else [])
+        """The table after all batches (below ``before``)."""
+        parts = self._parts(before)
+        rows = self._load(parts)
+        return (self._newest(rows) if len(parts) > 1 else rows).drop("_batch")
+
+    def upsert(self, rows: DataFrame, number: int) -> None:
+        """Store a batch that has at most one row per key."""
+        rows = rows.withColumn("_batch", F.lit(number).cast("long")).select(*self._empty.columns)
+        parts = self._parts(before=number)
+        if len(parts) >= self._max_parts:
+            rows, parts = self._newest(rows.union(self._load(parts))), []
+        self.notes.add(self._draft(rows, parts=len(parts) + 1), number)
+
+    def _parts(self, before: int | None) -> list[dict]:
+        numbers = self.notes.numbers(before)
+        n_parts = self.notes.read(numbers[-1])["parts"] if numbers else 0
+        return [self.notes.read(number) for number in numbers[-n_parts:]]
 
-    def write(self, rows: DataFrame, number: int) -> DataFrame:
-        """Store the state after a batch and read it back."""
-        return self._store(rows, number, {})
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, self._key, [F.desc("_batch")])
 
 
 class AppendTable(_DeclaredTable):
@@ -138,4 +183,4 @@ class AppendTable(_DeclaredTable):
 
     def append(self, rows: DataFrame, number: int | None = None, **details: object) -> DataFrame:
         """Add a batch, with ``details`` in its note, and read that batch back."""
-        return self._store(rows, number, details)
+        return self._load([self.notes.add(self._draft(rows, **details), number)])

@@ -48,7 +48,7 @@ class WatchedFolder:
             self.root.spark,
             rows,
             "file_id bigint, folder string, filename string, arrived_at timestamp_ntz, path string",
-        )
+        ).coalesce(1)
         if self.arrival_log is None:
             return found.withColumn("logged_at", F.lit(None).cast("timestamp_ntz"))
         logged = self.arrival_log().select(

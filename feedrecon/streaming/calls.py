@@ -13,14 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from feedrecon.functions.fields import PLACEHOLDER_KEY
 from feedrecon.functions.periods import moment, span
 from feedrecon.operators.joins import spread_join
-from feedrecon.operators.ordering import carry_forward, first_per_group
+from feedrecon.operators.ordering import carry_forward
 from feedrecon.plans.clerks import CALL_ORDER, audit_alerts, latest_call, with_number
 from feedrecon.plans.deliveries import delivered
 from feedrecon.plans.feed import keyed
 from feedrecon.rules import DEFAULT_RULES, Rules
 from feedrecon.session import run_together
 from feedrecon.sources.storage import Location, Scratch, materialize
-from feedrecon.sources.versions import AppendTable, StateTable
+from feedrecon.sources.versions import AppendTable, KeyedTable
 from feedrecon.streaming.service import Current, start, state_on_disk
 
 
@@ -37,7 +37,7 @@ class LatestEntries:
 
     def __init__(self, home: Location):
         self._home = home
-        self._table = StateTable(home / "latest", self.SCHEMA)
+        self._table = KeyedTable(home / "latest", self.SCHEMA, ["ssn"])
 
     def start(self, calls: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start updating the table, from where an earlier start left off."""
@@ -48,16 +48,12 @@ class LatestEntries:
             .select("ssn", "call.*", "n_entries")
         )
         with state_on_disk(calls.sparkSession):
-            return start(updates, self._upsert, self._home, every, "update")
+            return start(updates, self._table.upsert, self._home, every, "update")
 
     def read(self) -> DataFrame:
         """One row per person."""
         return self._table.read()
 
-    def _upsert(self, updates: DataFrame, number: int) -> None:
-        both = updates.unionByName(self._table.read(before=number))
-        self._table.write(first_per_group(both, ["ssn"], [F.desc("n_entries")]), number)
-
 
 class EntryAlerts:
     """Audits each call against the master as it comes. A later correction withdraws no alert."""

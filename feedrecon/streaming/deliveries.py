@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedrecon.jobs.reconciler import Reconciler
 from feedrecon.jobs.run import Feed
-from feedrecon.plans.deliveries import waiting
+from feedrecon.plans.deliveries import ARRIVAL_ORDER, waiting
 from feedrecon.plans.feed import typed
 from feedrecon.rules import DEFAULT_RULES, Rules
 from feedrecon.sources.feed_csv import (
@@ -94,11 +94,11 @@ class _Arrivals:
             log.error("Refused %s", refusals)
             self._refusals.add(refusals, number)
         fitting = self._folder.listing(e for e in entries if e.location.path not in refusals)
-        files = waiting(fitting, taken).orderBy("turn").collect()
+        files = waiting(fitting, taken).orderBy(*ARRIVAL_ORDER).collect()
         if not files:
             return None
         in_turn = F.lit([Location(batch.sparkSession, file.path).uri for file in files])
-        reports = batch.where(~is_header_line()).select(
+        reports = batch.where(~is_header_line(self._layout)).select(
             F.array_position(in_turn, F.col("_delivery")).cast("int").alias("turn"),
             *report_columns(self._layout, F.col("_block"), self._wanted),
         )

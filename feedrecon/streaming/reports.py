@@ -1,8 +1,8 @@
 """Services on a stream of raw reports.
 
-Those that judge a delivery by its best reports need each delivery whole within one batch, and the
-deliveries in order of arrival. None uses a watermark: an old date is a reason for review, never
-for dropping a report.
+A delivery must be in the listing before its reports arrive. Services that judge a delivery by its
+best reports need it whole within one batch, and the deliveries in order of arrival. None uses a
+watermark: an old date is a reason for review, never for dropping a report.
 """
 
 from functools import partial
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedrecon.functions.fields import PLACEHOLDER_KEY, computed_once, source_code
+from feedrecon.functions.fields import PLACEHOLDER_KEY, source_code
 from feedrecon.functions.periods import day_of
 from feedrecon.functions.routing import route
 from feedrecon.operators.diff import without_key_in
@@ -23,7 +23,7 @@ from feedrecon.plans.reconcile import not_yet_entered
 from feedrecon.rules import DEFAULT_RULES, REJECTED, REVIEW, Rules
 from feedrecon.session import run_together
 from feedrecon.sources.storage import Location, Scratch, materialize
-from feedrecon.sources.versions import AppendTable, StateTable
+from feedrecon.sources.versions import AppendTable, KeyedTable
 from feedrecon.streaming.service import Current, start
 
 
@@ -36,7 +36,7 @@ class WeeklyRouteCounts:
         self._home = home
         self._listing = listing
         self._rules = rules
-        self._counts = StateTable(home / "counts", self.SCHEMA)
+        self._counts = KeyedTable(home / "counts", self.SCHEMA, ["week_start", "source", "route"])
 
     def start(self, reports: DataFrame) -> StreamingQuery:
         """Count what has arrived since the last start, and stop.
@@ -55,7 +55,7 @@ class WeeklyRouteCounts:
             )
             .agg(F.count("*").alias("n_rows"))
         )
-        return start(counts, self._counts.write, self._home, None, "complete")
+        return start(counts, self._counts.upsert, self._home, None, "update")
 
     def read(self) -> DataFrame:
         """The counts so far."""
@@ -98,14 +98,14 @@ class DateRevisions:
     """Raises an alert when a delivery changes the day of death last reported for a person."""
 
     SCHEMA = "ss string, file_id bigint, previous_file_id bigint, old_day date, new_day date"
-    STATE = "ss string, file_id bigint, arrived_at timestamp_ntz, new_day date"
+    STATE = "ss string, file_id bigint, new_day date"
 
     def __init__(self, home: Location, listing: Current, rules: Rules = DEFAULT_RULES):
         self._home = home
         self._listing = listing
         self._rules = rules
         self._alerts = AppendTable(home / "alerts", self.SCHEMA)
-        self._last_dates = StateTable(home / "last_dates", self.STATE)
+        self._last_dates = KeyedTable(home / "last_dates", self.STATE, ["ss"])
 
     def start(self, reports: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start alerting, from the dates that earlier starts have stored."""
@@ -120,17 +120,19 @@ class DateRevisions:
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         best = best_reports(delivered(batch, self._listing()), ["file_id"], self._rules)
         in_order = Window.partitionBy("ss").orderBy(*ARRIVAL_ORDER)
+        stored = self._last_dates.read(before=number).toDF("ss", "stored_file", "stored_day")
         dates = (
-            best.select("ss", *ARRIVAL_ORDER, computed_once(day_of("f_dod")).alias("new_day"))
+            best.select("ss", *ARRIVAL_ORDER, day_of("f_dod").alias("new_day"))
             .dropna(subset="new_day")
-            .unionByName(self._last_dates.read(before=number))
+            .join(stored, "ss", "left")
             .withColumns(
                 {
-                    "old_day": F.lag("new_day").over(in_order),
-                    "previous_file_id": F.lag("file_id").over(in_order),
+                    "previous_file_id": F.coalesce(F.lag("file_id").over(in_order), "stored_file"),
+                    "old_day": F.coalesce(F.lag("new_day").over(in_order), "stored_day"),
                     "is_last": F.lead("file_id").over(in_order).isNull(),
                 }
             )
+            .select("ss", "file_id", "previous_file_id", "old_day", "new_day", "is_last")
         )
         with Scratch(batch.sparkSession) as scratch:
             dates = materialize(dates, scratch)
@@ -139,6 +141,6 @@ class DateRevisions:
                 batch.sparkSession,
                 [
                     partial(self._alerts.append, revised, number),
-                    partial(self._last_dates.write, dates.where("is_last"), number),
+                    partial(self._last_dates.upsert, dates.where("is_last"), number),
                 ],
             )

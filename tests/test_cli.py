@@ -27,12 +27,20 @@ def test_visit_then_reset(spark, home, capsys):
     assert ledger.read().isEmpty()
 
 
-def test_a_refused_file_shows_in_the_exit_status(home):
+def test_a_refused_file_shows_in_the_exit_status(spark, home):
     drop(home, "in/good.csv", FEED)
     assert main(["validate", f"{home}/in"]) == 0
     bad = drop(home, "in/bad.csv", "SS,LN\n")
     assert main(["validate", f"{home}/in"]) == 1
-    assert main(["reconcile", bad.path, "--home", f"{home}/state"]) == 1
+    records(spark).write.parquet(f"{home}/persons")
+    state = ["--home", f"{home}/state", "--master", f"{home}/persons"]
+    assert main(["reconcile", bad.path, *state]) == 1
+    assert main(["reconcile", f"{home}/in/absent.csv", *state]) == 1
+
+
+def test_no_run_begins_without_a_master(home):
+    assert main(["reconcile", drop(home, "feed.csv", FEED).path, "--home", f"{home}/state"]) == 2
+    assert not (home / "state").exists()
 
 
 def test_a_query_is_written_whole(spark, home):

@@ -1,5 +1,6 @@
 """Reading and writing deliveries as CSV. The broken lines are made up for the tests."""
 
+import gzip
 from datetime import datetime
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from feedrecon.jobs.intake import ingest_files, preview_files, quarantine_reports
 from feedrecon.plans.feed import FEED_COLUMNS, best_per_key, keyed
 from feedrecon.sources.feed_csv import CleanFeeds, RefusedFile, read_feed
-from feedrecon.sources.raw_csv import read_lines
+from feedrecon.sources.raw_csv import file_layouts, read_headers, read_lines
 from feedrecon.sources.tables import read_table
 from feedrecon.sources.watched_folder import WatchedFolder
 from tests.comparison import rows_of
@@ -42,11 +43,21 @@ def test_unreadable_deliveries_are_refused(home, name, text, reason):
         read_feed(drop(home, name, text))
 
 
+def test_a_compressed_file_is_read_by_its_header_too(home):
+    Path(home.path, "a.csv.gz").write_bytes(gzip.compress(feed_of("1 5/1/2021 90").encode()))
+    assert rows_of(read_feed(home / "a.csv.gz"), "ss", "q_factor") == [("1", "90")]
+
+
 def test_line_breaks_in_values_on_request(home):
     delivery = drop(home, "a.csv", f'{HEADER}\n1,"two\nlines",,,,,,90\n{HEADER}\n')
     assert rows_of(read_feed(delivery, multiline=True), "ln") == [("two\nlines",)]
 
 
+def test_a_numbered_row_is_kept_even_if_it_holds_column_names(home):
+    delivery = drop(home, "a.csv", f"ROW_ID,{HEADER}\n7,{HEADER}\nROW_ID,{HEADER}\n")
+    assert rows_of(read_feed(delivery, multiline=True), "row_id", "ss") == [(7, "SS")]
+
+
 def test_row_ids_follow_the_file_through_many_splits(home, configure):
     configure({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"})
     reports = read_feed(drop(home, "a.csv", feed_of(*(f"{n} 5/1/2021 90" for n in range(900)))))
@@ -114,6 +125,7 @@ def test_ingest_sets_bad_files_and_lines_aside(home):
     drop(home, "in/b.csv/part-0", "Q_FACTOR,SRC,F_DOD,G,DB,FN,LN,SS\n90,,,,,,B,5\n")
     drop(home, "in/b.csv/part-1", "80,,,,,,C,6\n")
     drop(home, "in/c.csv", "SS,LN,FN,DB,G,SRC\n7,,,,,\n")
+    drop(home, "in/d.csv", "")
     intake = ingest_files(home / "in", home / "out")
     assert rows_of(intake.feed, "filename", "ss", "ln", "f_dod", "q_factor") == [
         ("a +1%.csv", None, long_name, None, None),
@@ -122,14 +134,15 @@ def test_ingest_sets_bad_files_and_lines_aside(home):
         ("b.csv", "000000006", "C", None, 80.0),
     ]
     assert rows_of(intake.quarantine) == [("a +1%.csv", line) for line in broken]
-    assert rows_of(intake.refused) == [("c.csv", "F_DOD,Q_FACTOR")]
+    assert rows_of(intake.refused) == [("c.csv", "F_DOD,Q_FACTOR"), ("d.csv", HEADER)]
 
 
 def test_preview_tries_each_file_alone(spark, home):
     drop(home, "a.csv", FEED)
     drop(home, "b.csv", FEED)
     outcomes = [outcome for _, outcome in EXPECTED_OUTCOMES]
-    assert rows_of(preview_files(read_lines(home), records(spark), AS_OF)) == [
+    layouts = file_layouts(read_headers(home))
+    assert rows_of(preview_files(read_lines(home), layouts, records(spark), AS_OF)) == [
         (name, outcome, outcomes.count(outcome))
         for name in ("a.csv", "b.csv")
         for outcome in sorted(set(outcomes))

@@ -94,7 +94,7 @@ def test_refused_and_held_deliveries_wait_while_the_others_run(home, folder):
     drop(folder.root, "2021/Jun-21/death_audit_d.csv", "SS,LN\n1,Made\n")
     reconciler = reconciler_at(home)
     visit = visit_month(
-        folder, reconciler, AS_OF, screen=lambda reports, _: "empty" if reports.isEmpty() else None
+        folder, reconciler, AS_OF, screen=lambda reports, *_: "empty" if reports.isEmpty() else None
     )
     assert [refusal.reason[:15] for refusal in visit.refused] == ["empty", "missing columns"]
     assert rows_of(reconciler.ledger.read()) == [("death_audit_a.csv",), ("death_audit_c.csv",)]

@@ -52,9 +52,12 @@ def test_dates_in_each_form(spark, configure, ansi):
         *("2/29/2021", "4/31/2021", "13/1/2021", "0/1/2021", "5/0/2021", "5/1/21", "1/1/0000"),
         *("20211301", "2021051", "2021-5-1", "2021-05", "2021", "2021-05-01 24:00:00"),
         *("2021-05-01 10:00", "2021-05-01T10:00:00Z", "2021-05-01\n", "today", "", None),
+        *("\n2021-05-01", "\t5/1/2021", "20210501 10:00:00", "2021-0501", "--", "$1"),
     ]
     expected |= dict.fromkeys(unreadable)
     assert applied(spark, fields.parse_date("x"), expected) == expected
+    days = {text: value and value.date() for text, value in expected.items()}
+    assert applied(spark, fields.parse_day("x"), days) == days
 
 
 def test_extra_date_formats(spark):

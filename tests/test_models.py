@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedrecon.models import confirmation
-from feedrecon.models.delivery_norms import Norms, profiles
+from feedrecon.models.delivery_norms import LEAST_HISTORY, DeliveryScreen, judge, profiles
 from feedrecon.models.linkage import CROWDED_BLOCK, RecordLinkage
+from feedrecon.models.verdicts import safe_limits
 from feedrecon.plans.deliveries import deliveries
 from feedrecon.queries import estimates, estimates_sql
-from feedrecon.sources.storage import materialize
 from feedrecon.sources.tables import read_tables
 from tests.comparison import data_folder, rows_of, run_sql
 from tests.invented import write_tables
@@ -54,6 +54,18 @@ def test_confirmation_model_ignores_later_verdicts_and_recorded_deaths(spark, ho
     assert dict(rows_of(blind, "row_id", "probability")) == pytest.approx(expected, abs=1e-6)
 
 
+def test_a_safe_limit_needs_enough_verdicts(spark, tmp_path):
+    judged = [("MANY", "95", 1)] * 60 + [("MANY", "80.5", 1)] * 9 + [("MANY", "70", 0)] * 9
+    judged += [("FEW", "99", 1)] * 9 + [("MANY", "75", None), ("MANY", "90", None)]
+    folder = write_tables(
+        tmp_path,
+        audit_rows=[(n, 1, "1", *[None] * 5, *row[:2]) for n, row in enumerate(judged)],
+        review_verdicts=[(n, CUTOFF, row[2]) for n, row in enumerate(judged)],
+    )
+    limits = safe_limits(*read_tables(spark, folder, "audit_rows", "review_verdicts"), target=0.9)
+    assert rows_of(limits) == [("MANY", 80, 70, 69, 69, pytest.approx(69 / (69 + 1.645**2)))]
+
+
 def population_and_reports(seed):
     """Records, noisy reports, and each report's true record: None for persons unknown."""
     dice = random.Random(seed)
@@ -121,17 +133,27 @@ def test_only_the_odd_deliveries_are_held(spark):
     assert "score certain too low" in held["death_audit_20210611_weak.csv"]
 
 
-def test_norms_object_to_a_damaged_delivery_they_have_not_seen(spark):
+def test_a_verdict_rests_on_earlier_deliveries_alone(spark, odd_folder):
+    reports, listing = read_tables(spark, odd_folder, "audit_rows", "audit_files")
+    earlier = listing.where("arrived_at < TIMESTAMP_NTZ '2021-06-08'")
+    then, now = (judge(profiles(reports, deliveries(files))) for files in (earlier, listing))
+    assert set(rows_of(then)) < set(rows_of(now))
+    assert then.where("deviation IS NULL").count() == LEAST_HISTORY < then.count()
+
+
+def test_the_screen_objects_to_a_damaged_delivery_it_has_not_seen(spark, home):
     reports, listing = read_tables(spark, data_folder("sf0.01"), "audit_rows", "audit_files")
     new = listing.where("filename = 'death_audit_20210405.csv'").first()
-    past = deliveries(listing).where("arrived_at < TIMESTAMP_NTZ '2021-04-01'")
-    norms = Norms.learn(materialize(profiles(reports, past)))
-    delivery = reports.where(F.col("file_id") == new.file_id)
-    assert norms.objection(delivery, new.arrived_at) is None
+    delivery, arrival = reports.where(F.col("file_id") == new.file_id), new.arrived_at
+    assert DeliveryScreen(home / "untrained").objection(delivery, new.filename, arrival) is None
+
+    screen = DeliveryScreen(home / "trained")
+    screen.learn(reports, listing.where("arrived_at < TIMESTAMP_NTZ '2021-04-01'"))
+    assert screen.objection(delivery, new.filename, arrival) is None
     for column, value, reason in [
         ("q_factor", "100", "score certain too high"),
         ("f_dod", "31.12.2020", "date missing too high"),
         ("src", "novel", "source NOVEL too high"),
     ]:
-        assert reason in norms.objection(delivery.withColumn(column, F.lit(value)), new.arrived_at)
-    assert Norms({}).objection(delivery, new.arrived_at) is None
+        damaged = delivery.withColumn(column, F.lit(value))
+        assert reason in screen.objection(damaged, "death_audit_damaged.csv", arrival)

@@ -64,13 +64,19 @@ def test_spread_join_refuses_joins_that_would_repeat_lookup_rows(spark, lookup):
 def test_dimension_is_broadcast_only_while_it_is_small(spark, lookup, monkeypatch):
     rows = skewed(spark, 900)
     small = joins.dimension_join(rows, lookup, ["key"], "inner", "id")
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 249)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
     large = joins.dimension_join(rows, lookup, ["key"], "inner", "id")
     assert "Broadcast" in physical_plan(small)
     assert "Broadcast" not in physical_plan(large)
     assert rows_of(small) == rows_of(large)
 
 
+def test_a_few_long_rows_are_not_small(spark):
+    texts = spark.range(20).select(F.repeat(F.lit("x"), 2**20).alias("text"))
+    assert not joins.is_small(texts)
+    assert joins.is_small(texts.limit(2)) and joins.is_small(texts.limit(0))
+
+
 def test_pair_join_with_a_key_that_is_heavy_on_both_sides(spark, monkeypatch):
     monkeypatch.setattr(joins, "PROBE_SHARE", 1.0)
     left, right = skewed(spark, 600), skewed(spark, 300).toDF("other", "key")

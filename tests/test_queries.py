@@ -4,6 +4,7 @@ import importlib
 
 import pytest
 
+from feedrecon.operators import joins
 from feedrecon.queries.catalog import catalog
 from tests.comparison import assert_matches_sql, data_folder, physical_plan
 
@@ -14,6 +15,28 @@ STATEMENTS = {
     if (statement := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), ""))
 }
 
+# These take other paths once keys are heavy, tables too large to broadcast, or slices many.
+SIZE_DEPENDENT = (
+    "clerk_channel_summary",
+    "clerk_correction_rates",
+    "death_date_history",
+    "deaths_under_other_numbers",
+    "enter_pending_deaths",
+    "feed_master_matches",
+    "identity_check_before_entry",
+    "link_keyless_reports",
+    "lookup_entered_for_feed",
+    "merge_clerk_entries",
+    "near_key_candidates",
+    "publish_report_bundle",
+    "rebuild_master_from_files",
+    "report_clusters",
+    "review_queue_aging",
+    "trace_entered_deaths",
+    "validate_csv_files",
+    "write_clean_feeds",
+)
+
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_on_given_tables(spark, name):
@@ -29,6 +52,15 @@ def test_query_on_odd_rows(spark, name, odd_folder):
     assert_matches_sql(QUERIES[name](spark, odd_folder), STATEMENTS[name], odd_folder)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_query_with_keys_split_and_nothing_broadcast(spark, name, odd_folder, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "PROBE_SHARE", 1.0)
+    monkeypatch.setattr(joins, "MIN_PROBE_HITS", 3)
+    assert_matches_sql(QUERIES[name](spark, odd_folder), STATEMENTS[name], odd_folder)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_on_empty_tables(spark, name, empty_folder):
     result = QUERIES[name](spark, empty_folder)

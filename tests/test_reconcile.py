@@ -11,12 +11,13 @@ from feedrecon.functions.periods import moment
 from feedrecon.jobs.entry import enter_eligible
 from feedrecon.jobs.folder import reconcile_feed, run_delivery
 from feedrecon.jobs.reconciler import Reconciler
+from feedrecon.plans.master import apply_entries, narrowed_to
 from feedrecon.rules import Rules
 from feedrecon.sources.formats import CSV
 from feedrecon.sources.master_store import ParquetMaster
 from feedrecon.sources.storage import Location
 from feedrecon.sources.versions import SnapshotTable
-from tests.comparison import rows_of
+from tests.comparison import physical_plan, rows_of
 from tests.scenario import AS_OF, EXPECTED_OUTCOMES, FEED, WRITTEN_RECORDS, drop, feed_of, records
 
 
@@ -112,6 +113,15 @@ def test_an_empty_feed_can_be_reported_with_empty_sections(spark, home):
     assert master.read_marked() is None
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_short_feed_does_not_shuffle_the_master(done):
+    master, entries = done.master.read(), done.run.work_list.read()
+    looked_up = narrowed_to(master, entries)
+    assert rows_of(looked_up, "rec_no") == WRITTEN_RECORDS
+    for result in (looked_up, apply_entries(master, entries)):
+        assert "hashpartitioning" not in physical_plan(result)
+
+
 class ForgetfulMaster(ParquetMaster):
     def enter(self, entries):
         super().enter(entries.where("ss <> '900000002'"))

@@ -10,7 +10,7 @@ from feedrecon.sources.formats import CSV
 from feedrecon.sources.ledger_store import Ledger
 from feedrecon.sources.storage import Scratch, materialize, shared_root
 from feedrecon.sources.tables import local_table
-from feedrecon.sources.versions import AppendTable, SnapshotTable, StateTable
+from feedrecon.sources.versions import AppendTable, ConcurrentChange, KeyedTable, SnapshotTable
 from tests.comparison import rows_of
 
 
@@ -50,6 +50,20 @@ def test_a_failed_write_leaves_the_last_version(spark, home):
     assert first.count() == 3
 
 
+def test_an_update_does_not_undo_a_write_made_meanwhile(spark, home):
+    table = SnapshotTable(home)
+    table.write(spark.range(1))
+
+    def overtaken():
+        stale = table.read()
+        SnapshotTable(home).write(spark.range(2))
+        return stale
+
+    with pytest.raises(ConcurrentChange):
+        table.update(overtaken)
+    assert rows_of(table.update(lambda: table.read().where("id > 0"))) == [(1,)]
+
+
 def test_csv_tables_keep_every_character(spark, home):
     texts = [" padded ", 'a "quoted", word', "two\nlines", "back\\", "#hash", "007", "é😀", None]
     rows = local_table(spark, enumerate(texts), "id bigint, text string").select("text", "id")
@@ -57,14 +71,27 @@ def test_csv_tables_keep_every_character(spark, home):
 
 
 def test_a_repeated_batch_counts_once_and_sees_the_state_before_it(spark, home):
-    log, state = AppendTable(home / "log", "id bigint"), StateTable(home / "state", "id bigint")
+    log = AppendTable(home / "log", "id bigint")
+    state = KeyedTable(home / "state", "key string, id bigint", ["key"])
     assert log.read().isEmpty() and state.read().isEmpty()
     for number, value in [(0, 10), (1, 11), (1, 99)]:
-        log.append(spark.range(value, value + 1), number)
-        state.write(spark.range(value, value + 1), number)
+        batch = local_table(spark, [("a", value)], "key string, id bigint")
+        log.append(batch, number)
+        state.upsert(batch, number)
     assert rows_of(log.read()) == [(10,), (11,)]
-    assert rows_of(state.read()) == [(11,)]
-    assert rows_of(log.read(before=1)) == rows_of(state.read(before=1)) == [(10,)]
+    assert rows_of(state.read()) == [("a", 11)]
+    assert rows_of(log.read(before=1)) == rows_of(state.read(before=1), "id") == [(10,)]
+
+
+def test_an_upsert_stores_only_its_own_rows_until_the_parts_are_merged(spark, home):
+    schema, expected, files_read = "key string, value int", {}, []
+    for number, keys in [(0, "abc"), (1, "a"), (4, ""), (5, "bd"), (6, "a")]:
+        table = KeyedTable(home, schema, ["key"], max_parts=3)
+        table.upsert(local_table(spark, [(key, number) for key in keys], schema), number)
+        expected |= dict.fromkeys(keys, number)
+        assert rows_of(table.read()) == sorted(expected.items())
+        files_read.append(table.read().inputFiles())
+    assert [spark.read.parquet(*files).count() for files in files_read] == [3, 4, 4, 4, 5]
 
 
 def test_recording_known_names_writes_nothing(spark, home):
