@@ -1,241 +1,254 @@
 """The command line: ``python -m feedrecon <command> --help`` describes each job."""
 
-import argparse
-import json
 import logging
-from collections.abc import Sequence
-from datetime import datetime, timedelta
+from argparse import ArgumentError, ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from functools import partial
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedrecon.functions.periods import parse_month
+from feedrecon import options
 from feedrecon.jobs import folder as jobs
+from feedrecon.jobs.entry import merge_clerk_calls
+from feedrecon.jobs.history import rebuild_master
 from feedrecon.jobs.intake import ingest_files, preview_files
 from feedrecon.jobs.reconciler import Reconciler
 from feedrecon.models.delivery_norms import DeliveryScreen
+from feedrecon.options import Options, option
 from feedrecon.plans.ledger import requested_names
 from feedrecon.queries.catalog import catalog
-from feedrecon.rules import DEFAULT_RULES, Rules
 from feedrecon.session import build_session
-from feedrecon.sources.feed_csv import REQUIRED_HEADER, RefusedFile
-from feedrecon.sources.formats import CSV, PARQUET
-from feedrecon.sources.ledger_store import Ledger
-from feedrecon.sources.master_store import Master, ParquetMaster
+from feedrecon.sources.feed_csv import RefusedFile
+from feedrecon.sources.formats import FORMATS
 from feedrecon.sources.raw_csv import file_layouts, read_headers, read_lines, validation_report
-from feedrecon.sources.sql_master import SqlMaster
 from feedrecon.sources.storage import Location
-from feedrecon.sources.tables import local_table
-from feedrecon.sources.watched_folder import WatchedFolder
-from feedrecon.streaming.deliveries import FolderWatcher
+from feedrecon.sources.tables import local_table, read_table, read_tables
+from feedrecon.streaming.calls import EntryAlerts, LatestEntries, ReviewFollowUp
+from feedrecon.streaming.deliveries import DeliveryLanding, FolderWatcher
+from feedrecon.streaming.reports import DateRevisions, ReviewCaseQueue, WeeklyRouteCounts
+from feedrecon.streaming.service import arriving_table
 
 log = logging.getLogger(__name__)
 
-FORMATS = {"parquet": PARQUET, "csv": CSV}
 ROWS_SHOWN = 50
 
-# Exit statuses: the job had to leave a delivery out, or it could not start at all.
+# Exit statuses: all was done, a delivery had to be left out, or the job could not start.
+DONE = 0
 SOME_REFUSED = 1
 NOT_STARTED = 2
 
+# Each service with the tables that it looks things up in, and those that it reads as streams.
+SERVICES = {
+    "weekly-counts": (WeeklyRouteCounts, ["audit_files"], ["audit_rows"]),
+    "review-cases": (ReviewCaseQueue, ["audit_files", "person_records"], ["audit_rows"]),
+    "date-revisions": (DateRevisions, ["audit_files"], ["audit_rows"]),
+    "latest-entries": (LatestEntries, [], ["clerk_entries"]),
+    "entry-alerts": (EntryAlerts, ["person_records"], ["clerk_entries"]),
+    "follow-up": (ReviewFollowUp, ["audit_files"], ["audit_rows", "clerk_entries"]),
+}
 
-def _show(rows: DataFrame) -> None:
-    rows.show(ROWS_SHOWN, truncate=False)
+Job = Callable[[SparkSession, Namespace], int]
 
+_COMMANDS: dict[Job, Sequence[Options]] = {}
 
-def _rules(args: argparse.Namespace) -> Rules:
-    return Rules(
-        certain_score=args.certain_score,
-        max_age=timedelta(days=args.max_age_days),
-        extra_date_formats=tuple(args.date_format),
-        strict_dates=args.strict_dates,
-        always_publish=args.always_publish,
-    )
 
+def command(*its_options: Options) -> Callable[[Job], Job]:
+    """Offer a function as the command of its name, with its docstring as the help."""
 
-def _master(spark: SparkSession, args: argparse.Namespace) -> Master:
-    if args.database:
-        return SqlMaster(spark, **json.loads(args.database.read_text()))
-    initial = spark.read.parquet(args.master) if args.master else None
-    master = ParquetMaster(Location(spark, args.home) / "master", initial)
-    if not master.exists():
-        raise argparse.ArgumentError(None, f"{args.home} has no master yet; give --master")
-    return master
+    def register(job: Job) -> Job:
+        _COMMANDS[job] = its_options
+        return job
 
+    return register
 
-def _ledger(spark: SparkSession, args: argparse.Namespace) -> Ledger:
-    initial = spark.read.parquet(args.ledger) if args.ledger else None
-    return Ledger(Location(spark, args.home) / "ledger", initial)
+
+def _show(rows: DataFrame) -> None:
+    rows.show(ROWS_SHOWN, truncate=False)
 
 
-def _reconciler(spark: SparkSession, args: argparse.Namespace) -> Reconciler:
-    return Reconciler(
-        Location(spark, args.home),
-        _master(spark, args),
-        _ledger(spark, args),
-        _rules(args),
-        FORMATS[args.report_format],
-    )
+def _hand_over(result: DataFrame, args: Namespace) -> int:
+    if args.output:
+        FORMATS[args.format].write(result, Location(result.sparkSession, args.output))
+    else:
+        _show(result)
+    return DONE
 
 
-def _watched(spark: SparkSession, args: argparse.Namespace) -> WatchedFolder:
-    arrival_log = partial(spark.read.parquet, args.arrival_log) if args.arrival_log else None
-    return WatchedFolder(Location(spark, args.root), arrival_log, args.multiline)
+def _conclude(reconciler: Reconciler, visited: jobs.Visit) -> int:
+    _show(reconciler.status(visited.runs).orderBy("filename"))
+    return SOME_REFUSED if visited.refused else DONE
 
 
-def _raw_files(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+def _take_arrivals(service: FolderWatcher | DeliveryLanding, every: str | None) -> int:
+    refused_before = service.refused()
+    service.start(every).awaitTermination()
+    return DONE if service.refused() == refused_before else SOME_REFUSED
+
+
+def _raw_files(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
     folder = Location(spark, args.folder)
     return read_lines(folder), file_layouts(read_headers(folder))
 
 
-def _conclude(reconciler: Reconciler, visit: jobs.Visit) -> int:
-    _show(reconciler.status(visit.runs).orderBy("filename"))
-    return SOME_REFUSED if visit.refused else 0
+_CSV_FOLDER = option("folder", help="a folder of CSV files")
+_TABLES = option("tables", help="a folder of <table>.parquet")
 
 
-def reconcile(spark: SparkSession, args: argparse.Namespace) -> int:
+@command(
+    option("feed", help="a CSV file, or a folder of its parts"),
+    options.add_multiline,
+    options.add_reconciler,
+    options.add_as_of,
+)
+def reconcile(spark: SparkSession, args: Namespace) -> int:
     """Reconcile one CSV feed, whatever the ledger says."""
-    reconciler = _reconciler(spark, args)
+    reconciler = options.reconciler(spark, args)
     run = jobs.run_delivery(reconciler, Location(spark, args.feed), args.as_of, args.multiline)
     return _conclude(reconciler, jobs.Visit([run]))
 
 
-def visit(spark: SparkSession, args: argparse.Namespace) -> int:
+@command(
+    options.add_watched_folder,
+    options.add_reconciler,
+    options.add_as_of,
+    option("--hold-unusual", action="store_true", help="leave out deliveries unlike earlier ones"),
+)
+def visit(spark: SparkSession, args: Namespace) -> int:
     """Reconcile the unprocessed deliveries in this month's folder."""
-    reconciler = _reconciler(spark, args)
+    folder, reconciler = options.watched_folder(spark, args), options.reconciler(spark, args)
     screen = DeliveryScreen(reconciler.home / "profiles").objection if args.hold_unusual else None
-    visited = jobs.visit_month(_watched(spark, args), reconciler, args.as_of, screen=screen)
-    return _conclude(reconciler, visited)
+    return _conclude(reconciler, jobs.visit_month(folder, reconciler, args.as_of, screen=screen))
 
 
-def replay(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Forget a month's deliveries and reconcile its folder again."""
-    reconciler = _reconciler(spark, args)
-    replayed = jobs.replay_month(_watched(spark, args), reconciler, args.month, args.as_of)
-    return _conclude(reconciler, replayed)
-
-
-def watch(spark: SparkSession, args: argparse.Namespace) -> int:
+@command(options.add_watched_folder, options.add_stream, options.add_reconciler)
+def watch(spark: SparkSession, args: Namespace) -> int:
     """Keep reconciling deliveries as they arrive in any month's folder."""
-    watcher = FolderWatcher(_watched(spark, args), _reconciler(spark, args), args.layout.split(","))
-    known = watcher.refused()
-    watcher.start(None if args.once else args.every).awaitTermination()
-    return SOME_REFUSED if watcher.refused() != known else 0
+    folder, reconciler = options.watched_folder(spark, args), options.reconciler(spark, args)
+    return _take_arrivals(FolderWatcher(folder, reconciler, args.layout), args.every)
 
 
-def reset(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Forget the deliveries of some months, so that they are taken again."""
-    ledger = _ledger(spark, args)
+@command(
+    options.add_watched_folder,
+    option("month", type=options.typed_month, help="MM/YYYY"),
+    options.add_reconciler,
+    options.add_as_of,
+)
+def replay(spark: SparkSession, args: Namespace) -> int:
+    """Forget a month's deliveries and reconcile its folder again."""
+    folder, reconciler = options.watched_folder(spark, args), options.reconciler(spark, args)
+    return _conclude(reconciler, jobs.replay_month(folder, reconciler, args.month, args.as_of))
+
+
+@command(
+    option("months", nargs="+", type=options.typed_month, help="MM/YYYY"),
+    options.add_home,
+    options.add_ledger,
+    option("--dry-run", action="store_true", help="only list the names"),
+)
+def reset(spark: SparkSession, args: Namespace) -> int:
+    """Forget the deliveries of some months, so that a visit takes them again."""
+    ledger = options.ledger(spark, args)
     requests = local_table(spark, enumerate(args.months), "request_id bigint, month_text string")
     _show(requested_names(ledger.read(), requests).drop("request_id").orderBy("filename"))
     if not args.dry_run:
         jobs.reset_months(ledger, requests, Location(spark, args.home))
-    return 0
-
-
-def validate(spark: SparkSession, args: argparse.Namespace) -> int:
+    return DONE
+
+
+@command(
+    option("calls", help="Parquet table of the clerks' calls"),
+    options.add_home,
+    option("--master", help="Parquet table that the master starts from"),
+)
+def merge(spark: SparkSession, args: Namespace) -> int:
+    """Merge the deaths and corrections that clerks entered into the home's master."""
+    master = options.parquet_master(spark, args)
+    merged = merge_clerk_calls(spark.read.parquet(args.calls), master, Location(spark, args.home))
+    print(f"{merged.dropna(subset='entry_id').count()} records written")
+    return DONE
+
+
+@command(_TABLES, options.add_home, options.add_rules)
+def rebuild(spark: SparkSession, args: Namespace) -> int:
+    """Restore the home's master and ledger from an old extract and all deliveries since."""
+    tables = read_tables(spark, args.tables, "audit_rows", "audit_files", "person_records_prior")
+    master = options.parquet_master(spark, args, must_exist=False)
+    rebuilt = rebuild_master(*tables, master, options.ledger(spark, args), options.rules(args))
+    print(f"{rebuilt.dropna(subset='file_id').count()} records written")
+    return DONE
+
+
+@command(_CSV_FOLDER)
+def validate(spark: SparkSession, args: Namespace) -> int:
     """Check the columns, lines and values of each CSV file in a folder."""
     lines, layouts = _raw_files(spark, args)
     _show(validation_report(lines, layouts).orderBy("accepted", "filename"))
-    return 0 if layouts.where("NOT accepted").isEmpty() else SOME_REFUSED
+    return DONE if layouts.where("NOT accepted").isEmpty() else SOME_REFUSED
 
 
-def preview(spark: SparkSession, args: argparse.Namespace) -> int:
+@command(_CSV_FOLDER, options.add_home, options.add_master, options.add_rules, options.add_as_of)
+def preview(spark: SparkSession, args: Namespace) -> int:
     """Count what each CSV file in a folder would do to the master, without writing."""
-    lines, layouts = _raw_files(spark, args)
-    outcomes = preview_files(lines, layouts, _master(spark, args).read(), args.as_of, _rules(args))
+    records = options.master(spark, args).read()
+    outcomes = preview_files(*_raw_files(spark, args), records, args.as_of, options.rules(args))
     _show(outcomes.orderBy("filename", "outcome"))
-    return 0
+    return DONE
 
 
-def ingest(spark: SparkSession, args: argparse.Namespace) -> int:
+@command(_CSV_FOLDER, option("output", help="where the typed table and the quarantine go"))
+def ingest(spark: SparkSession, args: Namespace) -> int:
     """Read the CSV files of a folder into one typed table, setting bad files and lines aside."""
     intake = ingest_files(Location(spark, args.folder), Location(spark, args.output))
     print(f"{intake.feed.count()} reports stored, {intake.quarantine.count()} lines quarantined")
     if intake.refused.isEmpty():
-        return 0
+        return DONE
     _show(intake.refused)
     return SOME_REFUSED
 
 
-def query(spark: SparkSession, args: argparse.Namespace) -> int:
+@command(options.add_watched_folder, options.add_stream, options.add_home)
+def land(spark: SparkSession, args: Namespace) -> int:
+    """Keep appending the rows of arriving deliveries to a typed table, each delivery once."""
+    folder, home = options.watched_folder(spark, args), Location(spark, args.home) / "landing"
+    return _take_arrivals(DeliveryLanding(folder, home, args.layout), args.every)
+
+
+@command(
+    option("service", choices=SERVICES),
+    _TABLES,
+    option("inbox", help="holds audit_rows/ and clerk_entries/, where Parquet files arrive"),
+    options.add_home,
+    options.add_output,
+)
+def update(spark: SparkSession, args: Namespace) -> int:
+    """Let a streaming service take what has arrived since it last ran, and give its table."""
+    service_type, looked_up, streamed = SERVICES[args.service]
+    home, inbox = Location(spark, args.home) / args.service, Location(spark, args.inbox)
+    service = service_type(home, *(partial(read_table, spark, args.tables, t) for t in looked_up))
+    service.start(*(arriving_table(inbox / table, table) for table in streamed)).awaitTermination()
+    return _hand_over(service.read(), args)
+
+
+@command(
+    option("name", choices=catalog(), metavar="name", help="one of %(choices)s"),
+    _TABLES,
+    options.add_output,
+)
+def query(spark: SparkSession, args: Namespace) -> int:
     """Run a ready-made query over a folder of Parquet tables."""
-    result = catalog()[args.name](spark, args.tables)
-    if args.output:
-        FORMATS[args.format].write(result, Location(spark, args.output))
-    else:
-        _show(result)
-    return 0
-
-
-def _month(typed: str) -> str:
-    try:
-        parse_month(typed)
-    except ValueError as error:
-        raise argparse.ArgumentTypeError(str(error)) from error
-    return typed
-
-
-def _add_home(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--home", required=True, help="keeps master, ledger, runs and reports")
-    parser.add_argument("--ledger", help="Parquet table that the ledger starts from")
-
-
-def _add_run_options(parser: argparse.ArgumentParser, timed: bool = True) -> None:
-    _add_home(parser)
-    master = parser.add_mutually_exclusive_group()
-    master.add_argument("--master", help="Parquet table that the master starts from")
-    master.add_argument("--database", type=Path, help="JSON file that describes a SQL master")
-    if timed:
-        parser.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now())
-    parser.add_argument("--certain-score", type=float, default=DEFAULT_RULES.certain_score)
-    parser.add_argument("--max-age-days", type=int, default=DEFAULT_RULES.max_age.days)
-    parser.add_argument("--date-format", action="append", default=[], help="a further date pattern")
-    parser.add_argument("--strict-dates", action="store_true", help="fail on an unreadable date")
-    parser.add_argument("--always-publish", action="store_true", help="report without entries too")
-    parser.add_argument("--report-format", choices=FORMATS, default="csv")
-    parser.add_argument("--multiline", action="store_true", help="values may hold line breaks")
-
-
-def _add_watched_folder(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("root", help="the watched folder, which holds <yyyy>/<MMM-yy>/")
-    parser.add_argument("--arrival-log", help="Parquet table of when each file arrived")
+    return _hand_over(catalog()[args.name](spark, args.tables), args)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser() -> ArgumentParser:
     """The parser of all commands. Each sets ``job`` to the function that does it."""
-    parser = argparse.ArgumentParser(prog="feedrecon", description="Reconcile death audits.")
+    parser = ArgumentParser(prog="feedrecon", description="Reconcile death audits.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    sub = {}
-    for job in (reconcile, visit, replay, watch, reset, validate, preview, ingest, query):
-        sub[job] = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
-        sub[job].set_defaults(job=job)
-        sub[job].add_argument("--spark-log", default="ERROR", choices=("ERROR", "WARN", "INFO"))
-
-    sub[reconcile].add_argument("feed", help="a CSV file, or a folder of its parts")
-    for job in (visit, replay, watch):
-        _add_watched_folder(sub[job])
-    for job in (validate, preview, ingest):
-        sub[job].add_argument("folder", help="a folder of CSV files")
-    for job in (reconcile, visit, replay, watch, preview):
-        _add_run_options(sub[job], timed=job is not watch)
-
-    sub[visit].add_argument(
-        "--hold-unusual", action="store_true", help="leave out deliveries unlike the earlier ones"
-    )
-    sub[replay].add_argument("month", type=_month, help="MM/YYYY")
-    sub[watch].add_argument("--layout", default=",".join(REQUIRED_HEADER), help="the exact header")
-    sub[watch].add_argument("--every", default="10 minutes", help="how often to look")
-    sub[watch].add_argument("--once", action="store_true", help="take what is there and stop")
-    _add_home(sub[reset])
-    sub[reset].add_argument("months", nargs="+", type=_month, help="MM/YYYY")
-    sub[reset].add_argument("--dry-run", action="store_true", help="only list the names")
-    sub[ingest].add_argument("output", help="where the typed table and the quarantine go")
-    sub[query].add_argument("name", choices=catalog(), metavar="name", help="one of %(choices)s")
-    sub[query].add_argument("tables", help="a folder of <table>.parquet")
-    sub[query].add_argument("--output", help="write the whole result to this new folder")
-    sub[query].add_argument("--format", choices=FORMATS, default="parquet")
+    for job, its_options in _COMMANDS.items():
+        its_parser = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
+        its_parser.set_defaults(job=job)
+        for add in its_options:
+            add(its_parser)
+        its_parser.add_argument("--spark-log", default="ERROR", choices=("ERROR", "WARN", "INFO"))
     return parser
 
 
@@ -251,6 +264,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     except RefusedFile as refusal:
         log.error("Refused %s", refusal)
         return SOME_REFUSED
-    except argparse.ArgumentError as error:
+    except ArgumentError as error:
         log.error("%s", error)
         return NOT_STARTED

@@ -77,6 +77,10 @@ class Reconciler:
         self._finish(run)
         return run
 
+    def publish_again(self, run: Run) -> None:
+        """Issue a finished run's reports anew, say in another format, in place of the old ones."""
+        self.reports.publish(run.reports_due(), unique_name(run.folder.name))
+
     def finished_runs(self) -> list[Run]:
         """All runs that came to their end, oldest first."""
         return list(filter(self._is_finished, map(self._run_of, self._journal.all())))

@@ -39,9 +39,11 @@ def distinct_persons(reports: DataFrame, listing: DataFrame, store: Location) ->
         .groupBy(source_code("src").alias("source"), "arrival_month")
         .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("ss", _HLL_PRECISION).alias("keys"))
     )
+    # Until a sketch has been merged with a large one, its estimate depends on the order of rows.
+    keys = F.hll_union_agg("keys")
     measures = [
         F.sum("n_rows").alias("n_rows"),
-        F.hll_sketch_estimate(F.hll_union_agg("keys")).alias("approx_keys"),
+        F.hll_sketch_estimate(F.hll_union(keys, keys)).alias("approx_keys"),
     ]
     return subtotals(sketches, {"source": "source", "month": "arrival_month"}, measures)
 
@@ -108,7 +110,8 @@ def file_overlap(reports: DataFrame, listing: DataFrame) -> DataFrame:
     only_a = F.theta_sketch_estimate(F.theta_difference("a", "b"))
     only_b = F.theta_sketch_estimate(F.theta_difference("b", "a"))
     return (
-        pairs.join(sketches.toDF("file_a", "a"), "file_a")
+        pairs.repartition(reports.sparkSession.sparkContext.defaultParallelism, "file_a")
+        .join(sketches.toDF("file_a", "a"), "file_a")
         .join(sketches.toDF("file_b", "b"), "file_b")
         .select("file_a", "file_b", (shared / (shared + only_a + only_b)).alias("approx_jaccard"))
     )

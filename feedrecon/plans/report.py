@@ -7,8 +7,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedrecon.functions.periods import lookback_cutoff, period_labels
-from feedrecon.plans.master import is_entered
-from feedrecon.rules import ALREADY_ENTERED, AUTO_ENTERED, DEFAULT_RULES, FAILED, NOT_ENTERED, Rules
+from feedrecon.plans.master import is_entered, master_dates
+from feedrecon.plans.reconcile import not_yet_entered
+from feedrecon.rules import (
+    ALREADY_ENTERED,
+    AUTO_ENTERED,
+    DEFAULT_RULES,
+    FAILED,
+    NOT_ENTERED,
+    REVIEW,
+    UNROUTED,
+    Rules,
+)
 
 DOD_PRIOR = "dod_prior"
 MISMATCHES = "mismatches"
@@ -46,6 +56,18 @@ def outcome_section(outcomes: DataFrame, outcome: str) -> DataFrame:
     return outcomes.where(F.col("outcome") == outcome).select(*OUTCOME_COLUMNS[outcome])
 
 
+def review_queue(routed: DataFrame, master: DataFrame) -> DataFrame:
+    """The section for the clerks, without a run: it needs only the entered records."""
+    waiting = not_yet_entered(routed.where(F.col("route") == REVIEW), master)
+    return waiting.select(*OUTCOME_COLUMNS[NOT_ENTERED])
+
+
+def known_deaths(routed: DataFrame, master: DataFrame) -> DataFrame:
+    """The section of deaths already entered, without a run."""
+    known = routed.where(F.col("route") != UNROUTED).join(master_dates(master), "ss")
+    return known.select(*OUTCOME_COLUMNS[ALREADY_ENTERED])
+
+
 def is_dod_prior(as_of: datetime | Column, rules: Rules = DEFAULT_RULES) -> Column:
     """Whether a record was entered lately with a death before the completion of its file."""
     entered_lately = F.col("entered_date") > lookback_cutoff(as_of, rules.audit_lookback)

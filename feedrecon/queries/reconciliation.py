@@ -11,7 +11,7 @@ from feedrecon.jobs.run import Feed, Run
 from feedrecon.plans import feed, reconcile, report
 from feedrecon.plans.deliveries import deliveries, rows_of
 from feedrecon.plans.master import apply_entries
-from feedrecon.rules import ALREADY_ENTERED, AUTO_ENTERED, DEFAULT_RULES, FAILED, NOT_ENTERED
+from feedrecon.rules import AUTO_ENTERED, DEFAULT_RULES, FAILED
 from feedrecon.sources.feed_csv import CleanFeeds
 from feedrecon.sources.master_store import ParquetMaster
 from feedrecon.sources.storage import Scratch, materialize
@@ -22,13 +22,6 @@ def _feed_and_master(spark: SparkSession, folder: str) -> list[DataFrame]:
     return read_tables(spark, folder, "audit_rows", "person_records")
 
 
-def _forecast_section(spark: SparkSession, folder: str, as_of: datetime, outcome: str) -> DataFrame:
-    """A section that does not depend on the write, so that none is made."""
-    reports, master = _feed_and_master(spark, folder)
-    cases = reconcile.compare(feed.routed_reports(reports, as_of), master)
-    return report.outcome_section(reconcile.forecast(cases), outcome)
-
-
 def _enter(spark: SparkSession, folder: str, as_of: datetime) -> tuple[DataFrame, ParquetMaster]:
     """Enter the feed into a scratch version of the master; returns the verified cases and that."""
     reports, records = _feed_and_master(spark, folder)
@@ -65,14 +58,16 @@ def manual_review_queue(
     spark: SparkSession, folder: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """The section 'Not Entered': reported deaths that a clerk has to look at."""
-    return _forecast_section(spark, folder, as_of, NOT_ENTERED)
+    reports, master = _feed_and_master(spark, folder)
+    return report.review_queue(feed.routed_reports(reports, as_of), master)
 
 
 def already_entered_deaths(
     spark: SparkSession, folder: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """The section 'Already Entered': deaths the master has, with both dates side by side."""
-    return _forecast_section(spark, folder, as_of, ALREADY_ENTERED)
+    reports, master = _feed_and_master(spark, folder)
+    return report.known_deaths(feed.routed_reports(reports, as_of), master)
 
 
 def entry_payload(spark: SparkSession, folder: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
@@ -124,8 +119,12 @@ def audit_entered_without_date(spark: SparkSession, folder: str) -> DataFrame:
 def publish_report_bundle(
     spark: SparkSession, folder: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """Do a run and list the lines of the month's latest report; none if nothing was published."""
-    reconciler, _ = _run(spark, folder, as_of)
+    """Do a run, issue its report a second time, and list the lines of the month's latest report.
+
+    There are none if nothing was entered automatically.
+    """
+    reconciler, run = _run(spark, folder, as_of)
+    reconciler.publish_again(run)
     published = reconciler.reports.read_latest(as_of)
     if published is None:
         return local_table(spark, [], "section string, ss string, rec_no bigint")

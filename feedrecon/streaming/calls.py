@@ -119,8 +119,9 @@ class ReviewFollowUp:
         )
         return start(events, self._on_batch, self._home, every)
 
-    def read(self, as_of: datetime) -> DataFrame:
+    def read(self, as_of: datetime | None = None) -> DataFrame:
         """Each uncertain report with its answer, and its status: answered, overdue or waiting."""
+        now = moment(as_of or datetime.now())
         answers = (
             self._answers.read()
             .groupBy("ss", "at")
@@ -128,7 +129,7 @@ class ReviewFollowUp:
         )
         status = (
             F.when(F.col("entry_id").isNotNull(), "answered")
-            .when(F.col("at") + span(self._patience) < moment(as_of), "overdue")
+            .when(F.col("at") + span(self._patience) < now, "overdue")
             .otherwise("waiting")
         )
         return spread_join(self._reports.read(), answers, ["ss", "at"], "left", "row_id").select(

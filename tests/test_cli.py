@@ -2,9 +2,11 @@
 
 import pytest
 
-from feedrecon.cli import main
+from feedrecon.cli import SERVICES, main
 from feedrecon.sources.ledger_store import Ledger
+from feedrecon.sources.master_store import ParquetMaster
 from feedrecon.sources.report_store import ReportStore
+from feedrecon.sources.tables import read_table
 from tests.comparison import data_folder, rows_of
 from tests.scenario import AS_OF, FEED, drop, records
 
@@ -27,6 +29,40 @@ def test_visit_then_reset(spark, home, capsys):
     assert ledger.read().isEmpty()
 
 
+def test_preview_then_watch_and_land(spark, home, capsys):
+    records(spark).write.parquet(f"{home}/persons")
+    drop(home, "in/2021/Jun-21/death_audit_202106.csv", FEED)
+    state = ["--home", f"{home}/state"]
+    run = [*state, "--master", f"{home}/persons", "--max-age-days", "36500"]
+
+    assert main(["preview", f"{home}/in/2021/Jun-21", *run]) == 0
+    assert "auto_entered" in capsys.readouterr().out and not (home / "state").exists()
+    layout = ["--layout", FEED.splitlines()[0]]
+    assert main(["watch", f"{home}/in", "--once", *layout, *run]) == 0
+    assert ParquetMaster(home / "state/master").read_marked().where("changed").count() == 7
+
+    assert main(["land", f"{home}/in", "--once", *state]) == 1
+    assert main(["land", f"{home}/in", "--once", *layout, "--home", f"{home}/other"]) == 0
+
+
+def test_rebuild_then_merge(home, odd_folder, capsys):
+    assert main(["rebuild", odd_folder, "--home", home.path]) == 0
+    assert not Ledger(home / "ledger").read().isEmpty()
+    merge = ["merge", f"{odd_folder}/clerk_entries.parquet", "--home", home.path]
+    assert main(merge) == main(merge) == 0
+    rebuilt, merged, merged_again = map(int, capsys.readouterr().out.split()[::3])
+    assert rebuilt > 0 and merged > 0 and merged_again == 0
+
+
+@pytest.mark.parametrize("service", SERVICES)
+def test_each_service_can_be_updated(spark, home, odd_folder, service):
+    for table in ("audit_rows", "clerk_entries"):
+        read_table(spark, odd_folder, table).write.parquet(f"{home}/in/{table}")
+    places = ["--home", f"{home}/state", "--output", f"{home}/out"]
+    assert main(["update", service, odd_folder, f"{home}/in", *places]) == 0
+    assert not spark.read.parquet(f"{home}/out").isEmpty()
+
+
 def test_a_refused_file_shows_in_the_exit_status(spark, home):
     drop(home, "in/good.csv", FEED)
     assert main(["validate", f"{home}/in"]) == 0

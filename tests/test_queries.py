@@ -1,6 +1,7 @@
 """Each exact query against its statement in SQL."""
 
 import importlib
+import re
 
 import pytest
 
@@ -37,6 +38,22 @@ SIZE_DEPENDENT = (
     "write_clean_feeds",
 )
 
+# These rely on each task reducing its rows per person, so that a heavy key needs no splitting.
+REDUCED_FIRST = (
+    "already_entered_deaths",
+    "backlog_by_day",
+    "delivery_withdrawal_effects",
+    "entry_payload",
+    "file_outcome_history",
+    "manual_review_queue",
+    "newly_entered_since_snapshot",
+    "outcome_rollup",
+    "route_transitions",
+    "source_scorecard",
+    "time_to_entry",
+    "verify_clerk_entries",
+)
+
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_on_given_tables(spark, name):
@@ -61,6 +78,15 @@ def test_query_with_keys_split_and_nothing_broadcast(spark, name, odd_folder, mo
     assert_matches_sql(QUERIES[name](spark, odd_folder), STATEMENTS[name], odd_folder)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", REDUCED_FIRST)
+def test_no_raw_rows_are_shuffled_by_person(spark, name, odd_folder):
+    plan = physical_plan(QUERIES[name](spark, odd_folder))
+    down_to_the_scans = re.findall(r"(?s)(?=hashpartitioning\(ssn?#(.*?)FileScan)", plan)
+    assert down_to_the_scans
+    assert all(re.search("Aggregate|WindowGroupLimit", steps) for steps in down_to_the_scans)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_on_empty_tables(spark, name, empty_folder):
     result = QUERIES[name](spark, empty_folder)

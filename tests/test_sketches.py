@@ -30,6 +30,14 @@ def test_distinct_persons_are_within_five_percent(spark, folder):
     assert found == pytest.approx(truth(estimates_sql.TRUE_DISTINCT_PERSONS, folder), 0.05, 2)
 
 
+def test_neither_repeats_nor_order_change_a_distinct_count(spark, home):
+    reports, listing = read_tables(spark, data_folder("sf0.1"), "audit_rows", "audit_files")
+    repeated = reports.union(reports).repartition(5)
+    once = sketches.distinct_persons(reports, listing, home / "once").drop("n_rows")
+    twice = sketches.distinct_persons(repeated, listing, home / "twice").drop("n_rows")
+    assert rows_of(once) == rows_of(twice)
+
+
 def test_lag_percentiles_are_within_half_a_percent_of_their_rank(spark, folder):
     true_lags = truth(estimates_sql.TRUE_REPORTING_LAGS, folder)
     found = rows_of(estimates.approx_reporting_lag(spark, folder))
