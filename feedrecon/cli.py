@@ -155,6 +155,14 @@ def reset(spark: SparkSession, args: Namespace) -> int:
     return DONE
 
 
+@command(options.add_home, options.add_output)
+def status(spark: SparkSession, args: Namespace) -> int:
+    """Give the counts of every delivery that the home has finished."""
+    master = options.parquet_master(spark, args, must_exist=False)
+    finished = Reconciler(Location(spark, args.home), master).status()
+    return _hand_over(finished.orderBy("filename", ascending=False), args)
+
+
 @command(
     option("calls", help="Parquet table of the clerks' calls"),
     options.add_home,

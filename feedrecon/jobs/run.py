@@ -19,7 +19,7 @@ from feedrecon.functions.periods import moment
 from feedrecon.operators.joins import dimension_join
 from feedrecon.plans import reconcile, report
 from feedrecon.plans.feed import best_and_keyless, finish_typing, with_route
-from feedrecon.plans.master import narrowed_to, open_keys
+from feedrecon.plans.master import open_keys
 from feedrecon.rules import DEFAULT_RULES, REPORTED_OUTCOMES, Rules
 from feedrecon.session import run_together
 from feedrecon.sources.feed_csv import REPORT_COLUMNS, CleanFeeds
@@ -91,21 +91,21 @@ class Run:
     def enter(self, master: Master) -> None:
         """Compare the feeds with the master and enter the deaths that it lacks."""
         tried_before = self.cases.exists()
-        cases = self.cases.write_once(lambda: self._compare(master.read()))
+        cases = self.cases.write_once(partial(self._compare, master))
         entries = self.work_list.write_once(
             lambda: reconcile.work_list(reconcile.pending(cases), self._rules)
         )
         if tried_before:
-            entries = entries.join(open_keys(narrowed_to(master.read(), entries)), "ss")
+            entries = entries.join(open_keys(master.look_up(entries)), "ss")
         if not self.outcomes.exists() and not entries.isEmpty():
             master.enter(entries)
 
     def read_back(self, master: Master) -> None:
         """Judge the cases, and audit all records, by the master as it is after the write."""
-        cases, after = self.cases.read(), master.read()
+        cases = self.cases.read()
         steps = [
-            partial(self.outcomes.write_once, partial(self._verify, cases, after)),
-            partial(self.audited.write_once, partial(self._audit, cases, after)),
+            partial(self.outcomes.write_once, partial(self._verify, cases, master)),
+            partial(self.audited.write_once, partial(self._audit, cases, master)),
         ]
         run_together(self.folder.spark, steps)
 
@@ -152,21 +152,22 @@ class Run:
     def _as_of(self) -> Column:
         return F.element_at(F.array(*(moment(feed.as_of) for feed in self.feeds)), F.col("turn"))
 
-    def _compare(self, before: DataFrame) -> DataFrame:
+    def _compare(self, master: Master) -> DataFrame:
         best = self.kept.read().dropna(subset="ss").drop("remark")
         routed = with_route(finish_typing(best, self._rules), self._as_of(), self._rules)
         compare = reconcile.compare_in_turn if len(self.feeds) > 1 else reconcile.compare
-        return compare(routed, narrowed_to(before, best))
+        return compare(routed, master.look_up(best))
 
     @staticmethod
-    def _verify(cases: DataFrame, after: DataFrame) -> DataFrame:
+    def _verify(cases: DataFrame, master: Master) -> DataFrame:
         """Clustered, so that each section of each feed reads only its own pages."""
-        return reconcile.verify(cases, after).sortWithinPartitions("turn", "outcome")
+        verified = reconcile.verify(cases, master.look_up(cases))
+        return verified.sortWithinPartitions("turn", "outcome")
 
-    def _audit(self, cases: DataFrame, after: DataFrame) -> DataFrame:
+    def _audit(self, cases: DataFrame, master: Master) -> DataFrame:
         """One scan serves all feeds. A record counts from the turn that wrote it, if one did."""
         since = min(feed.as_of for feed in self.feeds)
-        records = report.audited_records(after, since, self._rules)
+        records = report.audited_records(master.read(), since, self._rules)
         if len(self.feeds) == 1:
             return records.withColumn("first_turn", F.lit(1))
         writers = reconcile.pending(cases).select("ss", "turn").toDF("ssn", "first_turn")

@@ -5,7 +5,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from feedrecon.plans.master import apply_entries
+from feedrecon.plans.master import apply_entries, narrowed_to
 from feedrecon.sources.storage import Location
 from feedrecon.sources.versions import SnapshotTable
 
@@ -16,6 +16,9 @@ class Master(Protocol):
     def read(self) -> DataFrame:
         """The records as they are now."""
 
+    def look_up(self, persons: DataFrame) -> DataFrame:
+        """The records of the ``ss`` in a stored table of persons, and possibly others."""
+
     def enter(self, entries: DataFrame) -> None:
         """Enter a work list, all or nothing, into the records of its keys that are not entered."""
 
@@ -43,6 +46,10 @@ class ParquetMaster:
             raise FileNotFoundError(f"No master at {self._table.folder}, and no initial records")
         return self._initial
 
+    def look_up(self, persons: DataFrame) -> DataFrame:
+        """At least the records of these persons."""
+        return narrowed_to(self.read(), persons)
+
     def read_marked(self) -> DataFrame | None:
         """The last version written, with the columns that mark what that write changed."""
         return self._table.read()

@@ -20,7 +20,9 @@ def test_visit_then_reset(spark, home, capsys):
     visit = ["visit", f"{home}/in", "--master", f"{home}/persons", "--as-of", "2021-06-15"]
     assert main([*visit, *state, "--max-age-days", "60"]) == 0
     assert ReportStore(home / "state/reports").read_latest(AS_OF).summary["auto_entered"] == 3
-    capsys.readouterr()
+    shown = capsys.readouterr().out
+    assert main(["status", *state]) == 0
+    assert capsys.readouterr().out == shown
 
     assert main(["reset", "6/2021", "--dry-run", *state]) == 0
     assert "death_audit_202106.csv" in capsys.readouterr().out
