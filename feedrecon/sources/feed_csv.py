@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from feedrecon.functions.fields import holds
 from feedrecon.plans.feed import FEED_COLUMNS, best_first
 from feedrecon.sources.formats import CSV, CSV_DIALECT
 from feedrecon.sources.storage import Location
@@ -90,9 +91,12 @@ def report_columns(
 
 
 def is_header_line(header: Sequence[str]) -> Column:
-    """Whether a row read under :func:`text_schema` has column names for its id, key and score."""
+    """Whether a row read under :func:`text_schema` has column names for its id, key and score.
+
+    Where files were strung together, the first name may still carry a byte-order mark.
+    """
     telling = [name for name in ("ROW_ID", "SS", "Q_FACTOR") if name in header]
-    return reduce(operator.and_, (F.col(name).eqNullSafe(name) for name in telling))
+    return reduce(operator.and_, (holds(F.col(name).contains(name)) for name in telling))
 
 
 def read_feed(delivery: Location, multiline: bool = False) -> DataFrame:

@@ -208,6 +208,15 @@ def test_each_delivery_lands_once(home, run):
     assert [os.path.basename(path) for path in landing.refused()] == ["death_audit_turned.csv"]
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_header_with_a_byte_order_mark_does_not_land(home, multiline):
+    text = "\N{BYTE ORDER MARK}" + feed_of("1 5/1/2021 90").replace("\n", "\r\n")
+    drop(home, "in/2021/May-21/death_audit_two_in_one.csv", text * 2)
+    landing = DeliveryLanding(WatchedFolder(home / "in", multiline=multiline), home / "landing")
+    landing.start().awaitTermination()
+    assert rows_of(landing.read(), "ss", "q_factor") == [("000000001", 90.0)] * 2
+
+
 class MasterThatDiesAfterWriting(ParquetMaster):
     def enter(self, entries):
         super().enter(entries)
