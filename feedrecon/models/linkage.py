@@ -9,10 +9,11 @@ There are only 1,024 such patterns, however large the tables.
 
 import json
 import math
+import operator
 from collections import Counter
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations, product
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,14 +29,18 @@ from feedrecon.functions.agreement import (
     recorded_identity,
     reported_identity,
 )
-from feedrecon.operators.joins import spread_join
+from feedrecon.operators.joins import dimension_join, spread_join
 from feedrecon.operators.ordering import first_per_group
 from feedrecon.session import run_together
 from feedrecon.sources.storage import materialize, materialize_all
 from feedrecon.sources.tables import local_table
 
-# A record is a candidate for a report if the two agree on all fields of one of these.
-BLOCKINGS = (("number",), ("last", "born"), ("first", "born"), ("last", "first"))
+# The fields by which candidates are found, as bits, so that a number can stand for a set of them.
+NUMBER, LAST, FIRST, BORN = 1, 2, 4, 8
+_FIELD_BITS = {"number": NUMBER, "last": LAST, "first": FIRST, "born": BORN}
+
+# A record is a candidate for a report if the two agree on all fields of one of these sets.
+BLOCKINGS = [NUMBER, LAST | BORN, FIRST | BORN, LAST | FIRST]
 
 # A block with more different records than this is searched through sub-blocks instead.
 CROWDED_BLOCK = 16
@@ -110,27 +115,30 @@ def _report_no() -> Column:
     return F.xxhash64(*values).alias("report_no")
 
 
-def _block_key(identity: str, fields: tuple[str, ...]) -> Column:
-    """A hash of these fields of an identity; null if one of them is missing."""
-    values = [F.col(identity)[field] for field in fields]
-    return F.when(F.concat(*values).isNotNull(), F.xxhash64(F.lit(",".join(fields)), *values))
+def _divided(rows: DataFrame, identity: str, blockings: Column) -> DataFrame:
+    """Divide each ``block`` by the values of each ``blocking`` whose fields the identity has."""
+    values = [
+        F.when(F.col("blocking").bitwiseAND(bit) > 0, F.col(identity)[field]).otherwise("")
+        for field, bit in _FIELD_BITS.items()
+    ]
+    return (
+        rows.withColumn("blocking", F.explode(blockings))
+        .where(reduce(operator.and_, map(F.isnotnull, values)))
+        .withColumn("block", F.xxhash64("block", *values))
+    )
 
 
 def _in_blocks(rows: DataFrame, identity: str) -> DataFrame:
-    keys = F.array(*(_block_key(identity, fields) for fields in BLOCKINGS))
-    return rows.select("*", F.posexplode(keys).alias("blocking", "block")).dropna(subset="block")
+    return _divided(rows.withColumn("block", F.lit(0)), identity, F.lit(BLOCKINGS))
 
 
 def _in_sub_blocks(blocked: DataFrame, identity: str, crowded: DataFrame, row_id: str) -> DataFrame:
-    """Replace each crowded block by one sub-block for every set of the other blocking fields."""
-    keys = F.when(F.col("crowded").isNull(), F.array("block"))
-    for number, fields in enumerate(BLOCKINGS):
-        others = [field for field in FIELDS if field not in (*fields, "gender")]
-        sets = [more for size in range(len(others) + 1) for more in combinations(others, size)]
-        finer = (_block_key(identity, fields + more) for more in sets)
-        keys = keys.when(F.col("blocking") == number, F.array(*finer))
-    marked = spread_join(blocked, crowded, ["block"], "left", row_id)
-    return marked.withColumn("block", F.explode(keys)).dropna(subset="block").drop("blocking")
+    """Replace each crowded block by one sub-block for every set of fields that includes its own."""
+    finer = F.when(F.col("crowded").isNull(), F.array("blocking"))
+    for blocking in BLOCKINGS:
+        supersets = sorted({blocking | more for more in range(2 ** len(_FIELD_BITS))})
+        finer = finer.when(F.col("blocking") == blocking, F.lit(supersets))
+    return _divided(dimension_join(blocked, crowded, ["block"], "left", row_id), identity, finer)
 
 
 def _candidates(reported: DataFrame, recorded: DataFrame) -> DataFrame:
