@@ -99,14 +99,14 @@ class Location:
         finally:
             stream.close()
 
-    def create(self, text: str) -> None:
+    def create(self, content: str | bytes) -> None:
         """Write a small new file so that it appears whole or not at all."""
         if self.exists():
             raise FileExistsError(self.path)
         draft = Location(self.spark, f"{self.path}.{unique_name('draft')}")
         stream = self.file_system.create(draft.hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if not self.file_system.rename(draft.hadoop_path, self.hadoop_path):
