@@ -9,8 +9,9 @@ import json
 import os
 import re
 import string
+from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -33,7 +34,6 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 # Bounds on a worker's memory: the text encoded at a time, and the words it remembers.
 _SLICE_BYTES = 4 * 2**20
 _REMEMBERED_BYTES = 8 * 2**20
-_WORDS_PER_CALL = 512
 
 # Steps of a vocabulary file that never look across the places where texts are cut here.
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -51,18 +51,19 @@ _LOCAL_SPLITTERS = (
     ],
 )
 
+# Classes of bytes, as bits. Punctuation leaves out the characters of contractions and of special
+# tokens like <|name|>. In UTF-8, white space beyond ASCII starts with C2, E1, E2 or E3.
+_LETTER, _PUNCTUATION, _DIGIT, _STARTS_OTHER_PRINTED = 1, 2, 4, 8
+_CLASS_OF_BYTE = bytes(
+    _LETTER * (chr(byte) in string.ascii_letters)
+    + _PUNCTUATION * (chr(byte) in string.punctuation and chr(byte) not in "'<|>_")
+    + _DIGIT * (chr(byte) in string.digits)
+    + _STARTS_OTHER_PRINTED * (byte >= 0xC3 and byte not in (0xE1, 0xE2, 0xE3))
+    for byte in range(256)
+)
 
-def _byte_class(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
-
-
-# Punctuation leaves out the characters of contractions and of special tokens like <|name|>.
-_PUNCTUATION = _byte_class(string.punctuation.encode().translate(None, b"'<|>_"))
-_LETTER = _byte_class(string.ascii_letters.encode())
-_PRINTED = _PUNCTUATION | _LETTER | _byte_class(string.digits.encode())
-
-# In UTF-8, white space beyond ASCII starts with C2, E1, E2 or E3.
-_STARTS_PRINTED = _PRINTED | _byte_class(bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)]))
+# Those steps never split a run of Latin letters after a space, and rewrite it letter by letter.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ž]+")
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -92,11 +93,12 @@ def _works_word_by_word(definition: dict) -> bool:
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Where to cut: before a word's space, after a lone line break, and before its punctuation."""
+    classes = np.frombuffer(data.tobytes().translate(_CLASS_OF_BYTE), np.uint8)
+    printed_follows = classes[1:] != 0
     cut = np.zeros(len(data) + 1, bool)
-    printed_follows = _STARTS_PRINTED[data[1:]]
     cut[:-2] = (data[:-1] == ord(" ")) & printed_follows
-    cut[2:-1] |= _PRINTED[data[:-2]] & (data[1:-1] == ord("\n")) & printed_follows[1:]
-    cut[1:-1] |= _LETTER[data[:-1]] & _PUNCTUATION[data[1:]]
+    cut[2:-1] |= (classes[:-2] != 0) & (data[1:-1] == ord("\n")) & printed_follows[1:]
+    cut[1:-1] |= (classes[:-1] == _LETTER) & (classes[1:] == _PUNCTUATION)
     cut[text_bounds] = True
     return np.flatnonzero(cut)
 
@@ -135,16 +137,31 @@ class Encoder:
         self._learn(coded.dictionary.take(unseen))
         return places[coded.indices.to_numpy()]
 
+    def _spelled(self, word: str) -> str:
+        """A plain word as the tokenizer hands it to its model."""
+        normalizer = self._tokenizer.normalizer
+        normal = normalizer.normalize_str(word) if normalizer else word
+        return self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)[0][0]
+
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(ord("ž") + 1)))
+        spelling = {ord(letter): self._spelled(letter) for letter in letters}
+        return spelling | {ord(" "): self._spelled(" a")[:-1]}
+
     def _learn(self, words: pa.Array) -> None:
-        ids, lengths = [self._ids], [self._lengths]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(start, _WORDS_PER_CALL).cast(pa.string()).to_pylist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
+        """Encode new words. Plain ones go straight to the model, which is several times faster."""
+        model, ids, lengths = self._tokenizer.model, array("I"), array("i")
+        for word in words.cast(pa.string()).to_numpy(zero_copy_only=False):
+            if self._word_by_word and _PLAIN_WORD.fullmatch(word):
+                found = [token.id for token in model.tokenize(word.translate(self._spelling))]
+            else:
+                found = self._tokenizer.encode(word, add_special_tokens=False).ids
+            ids.extend(found)
+            lengths.append(len(found))
         self._words = pa.concat_arrays([self._words, words])
-        self._ids = np.concatenate(ids)
-        self._lengths = np.concatenate(lengths, dtype=np.int32)
+        self._ids = np.concatenate([self._ids, ids])
+        self._lengths = np.concatenate([self._lengths, lengths])
 
     def _forget_latest(self) -> None:
         """Keep the words that came first, among which the common ones are."""
