@@ -1,15 +1,15 @@
 """A small convolutional network over bytes, with its training, in numpy.
 
-A text is covered by overlapping chunks. In each chunk, learned filters slide over the bytes and are
-max-pooled, and a hidden layer turns the pooled responses into the chunk's log-odds. The mean over
-all chunks is the text's log-odds, so its length does not matter and no part of it is ignored.
+A text is covered by overlapping chunks. Learned filters slide over a chunk's bytes and are
+max-pooled over each half of it. A hidden layer sees the greater of the two peaks, and whether they
+are equal, as they are where a text repeats itself. It gives the chunk's log-odds. The mean over all
+chunks is the text's log-odds, so its length does not matter and no part of it is ignored.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
-CHUNK_BYTES = 64
 FILTER_WIDTH = 4
 N_FILTERS = 32
 N_HIDDEN = 32
@@ -18,7 +18,8 @@ N_HIDDEN = 32
 PADDING = 256
 
 # Chunks overlap so that every run of FILTER_WIDTH bytes lies within one of them.
-_STRIDE = CHUNK_BYTES - FILTER_WIDTH + 1
+_STRIDE = 64
+CHUNK_BYTES = _STRIDE + FILTER_WIDTH - 1
 
 _CHUNKS_AT_A_TIME = 32
 
@@ -42,6 +43,11 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
+def _pooled(responses: np.ndarray) -> np.ndarray:
+    halves = responses.reshape(2, _STRIDE // 2, -1, N_FILTERS).max(axis=1)
+    return np.hstack([np.maximum(*halves), halves[0] == halves[1]])
+
+
 class ByteNetwork(NamedTuple):
     """The weights. ``filters[i, b]`` is each filter's response to byte ``b`` at place ``i``."""
 
@@ -56,7 +62,7 @@ class ByteNetwork(NamedTuple):
         """Random filters under an output layer that gives every text 0.5."""
         weights = (
             random.normal(0, 0.1, (FILTER_WIDTH, PADDING + 1, N_FILTERS)),
-            random.normal(0, N_FILTERS**-0.5, (N_FILTERS, N_HIDDEN)),
+            random.normal(0, 0.1, (2 * N_FILTERS, N_HIDDEN)),
             np.zeros(N_HIDDEN),
             np.zeros(N_HIDDEN),
             np.zeros(1),
@@ -83,7 +89,7 @@ class ByteNetwork(NamedTuple):
         """The chance that the text has label 1."""
         chunks, total = chunks_of(data), 0.0
         for start in range(0, len(chunks), _CHUNKS_AT_A_TIME):
-            pooled = self._responses(chunks[start : start + _CHUNKS_AT_A_TIME]).max(axis=0)
+            pooled = _pooled(self._responses(chunks[start : start + _CHUNKS_AT_A_TIME]))
             total += float((self._features(pooled) @ self.output).sum())
         return float(_sigmoid(total / len(chunks) + float(self.output_bias[0])))
 
@@ -92,17 +98,17 @@ class ByteNetwork(NamedTuple):
         n_texts, n_chunks, _ = texts.shape
         chunks = texts.reshape(-1, CHUNK_BYTES)
         responses = self._responses(chunks)
-        pooled, peaks = responses.max(axis=0), responses.argmax(axis=0)
+        pooled, peaks = _pooled(responses), responses.argmax(axis=0)
         features = self._features(pooled)
         log_odds = (features @ self.output).reshape(n_texts, -1).mean(axis=1) + self.output_bias
 
         errors = np.repeat((_sigmoid(log_odds) - labels) / len(chunks), n_chunks)
         at_hidden = errors[:, None] * self.output * (1 - features**2)
-        at_pooled = at_hidden @ self.hidden.T
+        at_peaks = at_hidden @ self.hidden[:N_FILTERS].T
         at_filters = np.zeros_like(self.filters)
         for place, table in enumerate(at_filters):
             cells = np.take_along_axis(chunks, peaks + place, 1) * N_FILTERS + np.arange(N_FILTERS)
-            table.flat = np.bincount(cells.ravel(), at_pooled.ravel(), table.size)
+            table.flat = np.bincount(cells.ravel(), at_peaks.ravel(), table.size)
         return ByteNetwork(
             at_filters,
             pooled.T @ at_hidden,

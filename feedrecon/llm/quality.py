@@ -61,7 +61,7 @@ def learn_quality(
     """Fit a network to the documents that ``labels`` marks with 0 or 1.
 
     The sample has at most ``max_documents`` documents, chosen by a hash of their id, and at most
-    ``max_chunks`` chunks of each, spread evenly over the text: 25 MB with the defaults. The same
+    ``max_chunks`` chunks of each, spread evenly over the text: 26 MB with the defaults. The same
     rows give the same network, however they are partitioned.
 
     Null ids, other labels and labels of absent documents are ignored. A repeated id counts once,
