@@ -63,7 +63,8 @@ _CLASS_OF_BYTE = bytes(
 )
 
 # Those steps never split a run of Latin letters after a space, and rewrite it letter by letter.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ž]+")
+# İ is left out, as its lower case ends in a mark.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-įı-ž]+")
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
