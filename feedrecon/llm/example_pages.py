@@ -1,8 +1,8 @@
 """A small labelled table of pages, for users who have none of their own.
 
-The pages are made up. They arrange the usual parts of a site around articles of varied build, in
-three styles of markup: semantic elements, named ``div`` elements, and bare ones. Only the shape of
-a block is learned, so its words are numbered fillers, which also makes each block's text unique.
+The pages are made up. They arrange the usual parts of a site around articles of varied build. Parts
+and article each come in three styles of markup: semantic elements, named ``div`` elements, and bare
+ones. Only the shape of a block is learned, so its words are numbered fillers.
 """
 
 from itertools import count
@@ -31,7 +31,7 @@ _PARTS = {
 class _Page:
     def __init__(self, seed: int):
         self._random = Random(seed)
-        self._style = seed % 3
+        self._article_style, self._style = divmod(seed % 9, 3)
         self._numbers = count()
         self.main_blocks: list[str] = []
 
@@ -46,14 +46,17 @@ class _Page:
         return f"<ul>{''.join(items)}</ul>"
 
     def _line(self, least: int, most: int) -> str:
-        tag = self._random.choice(["div", "p"]) if self._style != _BARE else "div"
-        return f"<{tag}>{self._words(least, most)}</{tag}>"
+        """Plain text in the furniture. Where markup sets it apart, it may look just like prose."""
+        if self._style == self._article_style == _BARE:
+            return f"<div>{self._words(least, most)}</div>"
+        tag, stretch = self._random.choice(["div", "p"]), self._random.choice([1, 6])
+        return f"<{tag}>{self._words(least, stretch * most)}</{tag}>"
 
     def _part(self, name: str, inner: str) -> str:
-        if self._style == _SEMANTIC and _PARTS[name]:
+        style = self._article_style if name == "article" else self._style
+        if style == _SEMANTIC and _PARTS[name]:
             return f"<{_PARTS[name]}>{inner}</{_PARTS[name]}>"
-        is_named = self._style != _BARE and (name == "article" or self._random.random() < 0.8)
-        return f'<div class="{name}">{inner}</div>' if is_named else f"<div>{inner}</div>"
+        return f"<div>{inner}</div>" if style == _BARE else f'<div class="{name}">{inner}</div>'
 
     def _some_parts(self, **parts: str) -> str:
         chosen = (name for name in parts if self._random.random() < 0.7)
@@ -95,7 +98,7 @@ class _Page:
         )
         passages = (self._passage() for _ in range(self._random.randint(0, 10)))
         article = self._main("h1", 1, 14) + self._main("p", 1, 120) + "".join(passages)
-        remarks = (f"<div>{self._link(1, 2)} said</div>{self._line(3, 45)}" for _ in range(3))
+        remarks = (f"<div>{self._link(1, 2)} said</div>{self._line(3, 30)}" for _ in range(3))
         below = self._some_parts(
             comments="".join(remarks),
             sidebar=f"<h3>{self._words(1, 3)}</h3>{self._link_list(9)}{self._line(4, 30)}",
@@ -105,7 +108,7 @@ class _Page:
         return f"<html><body>{above}{self._part('article', article)}{below}</body></html>"
 
 
-def example_pages(spark: SparkSession, seeds: range = range(240)) -> DataFrame:
+def example_pages(spark: SparkSession, seeds: range = range(270)) -> DataFrame:
     """One page per seed: its ``html``, and as ``main_blocks`` the texts of its article."""
     pages = map(_Page, seeds)
     rows = [(page.html(), page.main_blocks) for page in pages]

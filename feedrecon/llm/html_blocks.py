@@ -7,7 +7,7 @@ a reader's comment or a long notice from the article, so what the markup says is
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 import numpy as np
@@ -30,16 +30,24 @@ def _names(listed: str) -> frozenset[str]:
     return frozenset(listed.split())
 
 
+# A comment, a tag or a declaration, any of which the end of the page may cut off.
+_MARKUP = re.compile(
+    r"""<!(?=--).*?(?:--!?>|\Z)
+      | <(?P<closing>/?)(?P<tag>[a-zA-Z][^\s/>]*+)
+         (?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
+      | <[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+
 # HTML elements by the part they play. Any element that is not inline ends a block.
 _INLINE = _names(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr q ruby"
-    " s samp script small span strike strong style sub sup time tt u var wbr"
+    " s samp small span strike strong sub sup time tt u var wbr"
 )
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
-_UNSEEN = _names(
-    "audio button canvas datalist iframe noembed noframes noscript object script select style svg"
-    " template textarea title video"
-)
+_RAW_TEXT = _names("iframe noembed noframes noscript script style textarea title")
+_UNSEEN = _names("audio button canvas datalist object select svg template video")
 _FURNITURE = _names("aside dialog footer header menu nav")
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _PROSE = _names("blockquote p pre")
@@ -96,18 +104,23 @@ class Block(NamedTuple):
     scope: int
 
 
-def _hint_words(attributes: dict[str, str | None]) -> set[str]:
+def _decoded(source: str) -> str:
+    """The text with its character references replaced. Python refuses numbers that are too long."""
+    return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", source))
+
+
+def _hint_words(attributes: dict[str, str]) -> set[str]:
     """The words of an element's names, but not of those like ``has-sidebar``."""
     found = set()
     for attribute in ("class", "id", "role", "itemprop"):
-        for name in (attributes.get(attribute) or "").split():
+        for name in attributes.get(attribute, "").split():
             words = {word.lower() for word in _WORD.findall(name)}
             if not words & _LAYOUT_WORDS:
                 found |= words
     return found
 
 
-def _entered(outer: _Context, tag: str, attributes: dict[str, str | None]) -> _Context:
+def _entered(outer: _Context, tag: str, attributes: dict[str, str]) -> _Context:
     hints = _hint_words(attributes) if attributes and tag not in ("html", "body") else set()
     if tag in _FURNITURE:
         hints.add(tag)
@@ -119,7 +132,7 @@ def _entered(outer: _Context, tag: str, attributes: dict[str, str | None]) -> _C
         scope = _ARTICLE
     elif is_main or (hints & _CONTENT_WORDS and not marks and tag not in _INLINE):
         scope = _MAIN
-    hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+    hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     return _Context(
         tag=tag,
         element=outer.element if tag in _INLINE else tag,
@@ -132,37 +145,37 @@ def _entered(outer: _Context, tag: str, attributes: dict[str, str | None]) -> _C
     )
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     """Collects blocks in one pass. Unclosed elements end with their parent or next sibling."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self._open = [_Context()]
         self._open_tags: Counter[str] = Counter()
         self._runs: list[tuple[str, _Context]] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in _INLINE and tag not in _UNSEEN:
+    def start_element(self, tag: str, attributes: str) -> None:
+        if tag not in _INLINE and tag not in _UNSEEN and not self._open_tags["svg"]:
             self.end_block()
-            if not self._open[-1].unseen or self._open[-1].element == "p":
-                self._close("p")
+            self._close("p")
         while self._open[-1].tag in _ENDED_BY_SIBLING.get(tag, ()):
             self._close(self._open[-1].tag)
         if tag == "br":
-            self.handle_data(" ")
-        if tag not in _VOID:
-            self._open.append(_entered(self._open[-1], tag, dict(attrs)))
+            self.add_text(" ")
+        if tag not in _VOID and not (tag in _UNSEEN and attributes.endswith("/")):
+            pairs = _ATTRIBUTE.findall(attributes)
+            values = {name.lower(): value.strip("\"'") for name, value in pairs}
+            self._open.append(_entered(self._open[-1], tag, values))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag not in _INLINE and tag not in _UNSEEN:
+    def end_element(self, tag: str) -> None:
+        if tag not in _INLINE and tag not in _UNSEEN and not self._open_tags["svg"]:
             self.end_block()
         self._close(tag)
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
-            self._runs.append((data, self._open[-1]))
+    def add_text(self, source: str) -> None:
+        if source and not self._open[-1].unseen:
+            self._runs.append((_decoded(source), self._open[-1]))
 
     def _close(self, tag: str) -> None:
         remaining = self._open_tags[tag] - 1
@@ -189,9 +202,18 @@ class _BlockReader(HTMLParser):
 
 def text_blocks(html: str) -> list[Block]:
     """The visible text in page order, with references decoded and white space collapsed."""
-    reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
+    reader, position = _BlockReader(), 0
+    while markup := _MARKUP.search(html, position):
+        reader.add_text(html[position : markup.start()])
+        tag, position = (markup["tag"] or "").lower(), markup.end()
+        if tag in _RAW_TEXT and not markup["closing"]:
+            end = re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE)
+            position = end.search(html, position).end()
+        elif markup["closing"]:
+            reader.end_element(tag)
+        elif tag:
+            reader.start_element(tag, markup["attributes"])
+    reader.add_text(html[position:])
     reader.end_block()
     return reader.blocks
 
