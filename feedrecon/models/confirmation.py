@@ -4,6 +4,7 @@ It looks at the report and at the identity that the master holds for the number.
 dates of death and entry are never used, as they are the outcome of the review.
 """
 
+import logging
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -25,12 +26,14 @@ from feedrecon.sources.storage import Location, materialize
 from feedrecon.sources.tables import local_table
 from feedrecon.sources.versions import SnapshotTable
 
+log = logging.getLogger(__name__)
+
 FEATURES = ("strength", "score_band", "source", "age_band", *FIELDS)
 
 _AGE_BANDS_IN_DAYS = (0, 60, 180, 366)
 _HASHED_FEATURES = 2**13
 _SHRINKAGE = 0.01
-_FIT_STEPS = 20
+_FIT_STEPS = 100
 
 
 def _features(uncertain: DataFrame, master: DataFrame) -> DataFrame:
@@ -94,7 +97,10 @@ def train(
         .unionByName(prior, allowMissingColumns=True)
     )
     regression = LogisticRegression(weightCol="count", regParam=_SHRINKAGE, maxIter=_FIT_STEPS)
-    return regression.fit(_vectors(materialize(examples)))
+    model = regression.fit(_vectors(materialize(examples)))
+    if model.summary.totalIterations >= _FIT_STEPS:
+        log.warning("The confirmation model has not converged after %d steps", _FIT_STEPS)
+    return model
 
 
 def predict(

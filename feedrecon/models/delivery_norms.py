@@ -1,8 +1,8 @@
 """What deliveries normally look like, and which ones stray so far that they should be held back.
 
 A delivery's traits are its size and the share of its reports in each class of source, score, age
-and number. Normal is the median over the deliveries just before it, and the usual spread is their
-median absolute deviation. Both follow slow drift, and neither is misled by a few odd deliveries.
+and number. Normal is the median over all deliveries before it, and the usual spread is their median
+absolute deviation. Neither is misled by a few odd deliveries.
 """
 
 from datetime import datetime
@@ -21,8 +21,7 @@ from feedrecon.sources.versions import AppendTable
 
 SIZE = "size"
 
-# A delivery is compared with this many before it, and passes if too few of those have rows.
-HISTORY = 26
+# A delivery passes if fewer than this many before it have rows.
 LEAST_HISTORY = 5
 
 # A delivery is held back if a trait lies more than this many spreads from normal.
@@ -33,8 +32,9 @@ HOLD_BEYOND = 5.0
 _LEAST_SIZE_SPREAD = 0.35
 _LEAST_SHARE_SPREAD = 0.02
 
-# Rarer classes count as absent, which bounds a profile whatever junk the source column holds.
-_LEAST_SHARE = 0.001
+# Rarer classes are pooled, which bounds a profile whatever junk the source column holds.
+_POOLED_BELOW = 0.001
+POOLED = "other"
 
 _DEVIATION_TO_SIGMA = 1.4826
 
@@ -62,21 +62,25 @@ def _classes() -> dict[str, Column]:
 
 
 def profiles(reports: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per file, empty ones too: ``n_rows`` and the map ``traits``."""
+    """One row per file, empty ones too: ``n_rows`` and the map ``traits``.
+
+    The shares of each aspect's classes add up to 1.
+    """
     classes = _classes()
-    names = F.array(*(F.concat_ws(" ", F.lit(aspect), aspect) for aspect in classes))
-    n_rows = (F.sum("n").over(Window.partitionBy("file_id")) / len(classes)).cast("long")
+    pairs = F.create_map(*(part for aspect in classes for part in (F.lit(aspect), F.col(aspect))))
+    n_rows = F.sum("n").over(Window.partitionBy("file_id", "aspect"))
+    shown = F.when(F.col("n") < _POOLED_BELOW * F.col("n_rows"), POOLED).otherwise(F.col("class"))
     shares = (
         typed(rows_of(reports, files, "arrived_at"))
         .withColumn("age", calendar_days("f_dod", "arrived_at"))
         .groupBy("file_id", *(value.alias(aspect) for aspect, value in classes.items()))
         .count()
-        .withColumn("trait", F.explode(names))
-        .groupBy("file_id", "trait")
+        .select("file_id", "count", F.explode(pairs).alias("aspect", "class"))
+        .groupBy("file_id", "aspect", "class")
         .agg(F.sum("count").alias("n"))
         .withColumn("n_rows", n_rows)
-        .withColumn("share", F.col("n") / F.col("n_rows"))
-        .where(F.col("share") >= _LEAST_SHARE)
+        .groupBy("file_id", "n_rows", "aspect", F.concat_ws(" ", "aspect", shown).alias("trait"))
+        .agg((F.sum("n") / F.col("n_rows")).alias("share"))
         .groupBy("file_id", "n_rows")
         .agg(F.map_from_entries(F.collect_list(F.struct("trait", "share"))).alias("shares"))
     )
@@ -95,10 +99,11 @@ def _median(values: Column) -> Column:
     return F.get(F.sort_array(values), F.floor(F.size(values) / 2).cast("int"))
 
 
-def _with_norms(profiled: DataFrame) -> DataFrame:
+def _with_norms(profiled: DataFrame, history: int | None) -> DataFrame:
     """One row per delivery and trait: its ``value``, and the ``usual`` one with its ``spread``."""
-    just_before = Window.orderBy(*ARRIVAL_ORDER).rowsBetween(-HISTORY, -1)
-    past = F.collect_list(F.when(F.col("n_rows") > 0, F.col("traits"))).over(just_before)
+    first = Window.unboundedPreceding if history is None else -history
+    earlier = Window.orderBy(*ARRIVAL_ORDER).rowsBetween(first, -1)
+    past = F.collect_list(F.when(F.col("n_rows") > 0, F.col("traits"))).over(earlier)
     every_trait = F.array_union(F.map_keys("traits"), F.flatten(F.transform("past", F.map_keys)))
 
     def value_in(traits: Column) -> Column:
@@ -115,12 +120,13 @@ def _with_norms(profiled: DataFrame) -> DataFrame:
     )
 
 
-def judge(profiled: DataFrame) -> DataFrame:
+def judge(profiled: DataFrame, history: int | None = None) -> DataFrame:
     """For each of these :func:`profiles`, how far it strays and whether to ``hold`` it.
 
     ``deviation`` is that of the ``oddest_trait``, in spreads; both are null while there is too
     little history. ``reasons`` names every trait beyond the limit. A short file is allowed the
-    noise of a small sample. Later deliveries have no say, so a verdict never changes.
+    noise of a small sample. Later deliveries have no say, so a verdict never changes. To follow a
+    drifting supplier, ``history`` limits the comparison to that many deliveries.
     """
     value, usual = F.col("value"), F.col("usual")
     midway = (value + usual) / 2
@@ -131,7 +137,7 @@ def judge(profiled: DataFrame) -> DataFrame:
     direction = F.when(value < usual, " too low").otherwise(" too high")
     reason = F.when(F.col("deviation") > HOLD_BEYOND, F.concat("trait", direction))
     return (
-        _with_norms(profiled)
+        _with_norms(profiled, history)
         .withColumn("deviation", F.abs(value - usual) / spread)
         .groupBy("file_id", "filename", "n_rows")
         .agg(

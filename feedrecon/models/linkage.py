@@ -5,11 +5,14 @@ agreement on a field is worth the logarithm of how much more often it occurs bet
 its own record (``m``) than between strangers (``u``). ``u`` is measured on arbitrary pairs, and
 ``m`` is fitted by expectation-maximisation to the counts of the candidates' agreement patterns.
 There are only 1,024 such patterns, however large the tables.
+
+One rule finds the candidates at every size. A record is one if it has the report's number; or its
+birth date and one of its names; or both names and a number or birth date one typing error away.
 """
 
 import json
+import logging
 import math
-import operator
 from collections import Counter
 from dataclasses import dataclass
 from functools import reduce
@@ -20,36 +23,45 @@ from pyspark.sql import functions as F
 
 from feedrecon.functions.agreement import (
     CLOSE,
+    CLOSE_WITHIN,
     DIFFERENT,
     FIELDS,
     LEVELS,
-    MISSING,
     SAME,
     agreement,
     recorded_identity,
     reported_identity,
 )
-from feedrecon.operators.joins import dimension_join, spread_join
-from feedrecon.operators.ordering import first_per_group
+from feedrecon.operators.joins import pair_join, spread_join
+from feedrecon.operators.ordering import with_position
 from feedrecon.session import run_together
 from feedrecon.sources.storage import materialize, materialize_all
 from feedrecon.sources.tables import local_table
 
-# The fields by which candidates are found, as bits, so that a number can stand for a set of them.
-NUMBER, LAST, FIRST, BORN = 1, 2, 4, 8
-_FIELD_BITS = {"number": NUMBER, "last": LAST, "first": FIRST, "born": BORN}
-
-# A record is a candidate for a report if the two agree on all fields of one of these sets.
-BLOCKINGS = [NUMBER, LAST | BORN, FIRST | BORN, LAST | FIRST]
+log = logging.getLogger(__name__)
 
-# A block with more different records than this is searched through sub-blocks instead.
-CROWDED_BLOCK = 16
+# Spans of a number and of a yyyy-MM-dd date, as first and last position. A wrong digit, and in a
+# number also two swapped ones, fall within one span, and the rest of the text then agrees.
+_TYPO_SPANS = {
+    "number": [(1, 3), (3, 6), (6, 9)],
+    "born": [(1, 3), (4, 4), (6, 7), (9, 9), (10, 10)],
+}
 
 # Every way in which two identities can agree. Rows refer to a pattern by its place in this list.
 PATTERNS = list(product(LEVELS, repeat=len(FIELDS)))
 
 _FIRST_GUESS = {SAME: 0.9, CLOSE: 0.05, DIFFERENT: 0.05}
-_EM_STEPS = 50
+
+# The levels that a known value can have. Two genders are never close.
+_WEIGHED = [
+    (field, level)
+    for field, level in product(FIELDS, _FIRST_GUESS)
+    if level != CLOSE or CLOSE_WITHIN[field]
+]
+
+# The fit has converged once no rate moves by more than this.
+_EM_TOLERANCE = 1e-9
+_MAX_EM_STEPS = 1_000
 
 Patterns = dict[tuple[str, ...], float]
 Rates = dict[tuple[str, str], float]
@@ -65,7 +77,8 @@ class Weights:
 
     def bits(self, field: str, level: str) -> float:
         """What a level of agreement is worth; a missing value says nothing."""
-        return 0.0 if level == MISSING else math.log2(self.m[field, level] / self.u[field, level])
+        key = field, level
+        return math.log2(self.m[key] / self.u[key]) if key in self.m else 0.0
 
     def probability(self, pattern: tuple[str, ...]) -> float:
         """The chance that a pair with these levels is a match."""
@@ -80,14 +93,13 @@ class Weights:
 
 def _rates(patterns: Patterns) -> Rates:
     """How often each level occurs where its field is known, smoothed so that none is zero."""
-    seen = Counter({(field, level): 0.5 for field in FIELDS for level in _FIRST_GUESS})
+    seen = Counter(dict.fromkeys(_WEIGHED, 0.5))
     for pattern, count in patterns.items():
         for field_and_level in zip(FIELDS, pattern):
             seen[field_and_level] += count
     return {
         (field, level): seen[field, level] / sum(seen[field, other] for other in _FIRST_GUESS)
-        for field in FIELDS
-        for level in _FIRST_GUESS
+        for field, level in _WEIGHED
     }
 
 
@@ -96,10 +108,14 @@ def fit_weights(candidates: Patterns, strangers: Patterns, n_pairs: int, n_repor
     u = _rates(strangers)
     m = {(field, level): _FIRST_GUESS[level] for field, level in u}
     weights = Weights(m, u, n_reports / 2 / max(n_pairs, 1))
-    for _ in range(_EM_STEPS):
+    for _ in range(_MAX_EM_STEPS):
         matches = {pattern: n * weights.probability(pattern) for pattern, n in candidates.items()}
-        n_matches = sum(matches.values())
+        n_matches, before = sum(matches.values()), weights.m
         weights = Weights(_rates(matches), u, (n_matches + 0.5) / (n_pairs - n_matches + 0.5))
+        if all(abs(weights.m[key] - before[key]) <= _EM_TOLERANCE for key in before):
+            break
+    else:
+        log.warning("The linkage weights have not converged after %d steps", _MAX_EM_STEPS)
     return weights
 
 
@@ -115,79 +131,80 @@ def _report_no() -> Column:
     return F.xxhash64(*values).alias("report_no")
 
 
-def _divided(rows: DataFrame, identity: str, blockings: Column) -> DataFrame:
-    """Divide each ``block`` by the values of each ``blocking`` whose fields the identity has."""
-    values = [
-        F.when(F.col("blocking").bitwiseAND(bit) > 0, F.col(identity)[field]).otherwise("")
-        for field, bit in _FIELD_BITS.items()
+def _search_key(label: str, *values: Column) -> Column:
+    """A hash of the values; null if one of them is missing."""
+    joined = F.concat(F.lit(label), *(F.concat(F.lit("\0"), value) for value in values))
+    return F.when(joined.isNotNull(), F.xxhash64(joined))
+
+
+def _by_search_keys(rows: DataFrame, row_id: str, identity: str) -> DataFrame:
+    """Each row's id once per ``search_key``. Keys are selective, so few strangers share one."""
+    fields = {field: F.col(identity)[field] for field in FIELDS}
+    names = fields["last"], fields["first"]
+    keys = [
+        _search_key("number", fields["number"]),
+        *(_search_key(name, fields[name], fields["born"]) for name in ("last", "first")),
+        *(
+            _search_key(field, *names, F.overlay(fields[field], F.lit("?" * (end - at + 1)), at))
+            for field, spans in _TYPO_SPANS.items()
+            for at, end in spans
+        ),
     ]
-    return (
-        rows.withColumn("blocking", F.explode(blockings))
-        .where(reduce(operator.and_, map(F.isnotnull, values)))
-        .withColumn("block", F.xxhash64("block", *values))
-    )
+    return rows.select(row_id, F.explode(F.array(*keys)).alias("search_key")).dropna()
 
 
-def _in_blocks(rows: DataFrame, identity: str) -> DataFrame:
-    return _divided(rows.withColumn("block", F.lit(0)), identity, F.lit(BLOCKINGS))
+def _namesakes(reported: DataFrame, recorded: DataFrame) -> DataFrame:
+    """For each report, the records that have just its names, as the first of each kind.
 
+    Those of one gender that lack the same fields weigh the same, so the first ``stands_for`` all.
+    They compete for the report as a crowd, without being paired with it one by one.
+    """
 
-def _in_sub_blocks(blocked: DataFrame, identity: str, crowded: DataFrame, row_id: str) -> DataFrame:
-    """Replace each crowded block by one sub-block for every set of fields that includes its own."""
-    finer = F.when(F.col("crowded").isNull(), F.array("blocking"))
-    for blocking in BLOCKINGS:
-        supersets = sorted({blocking | more for more in range(2 ** len(_FIELD_BITS))})
-        finer = finer.when(F.col("blocking") == blocking, F.lit(supersets))
-    return _divided(dimension_join(blocked, crowded, ["block"], "left", row_id), identity, finer)
+    def names(identity: str) -> Column:
+        return _search_key("", F.col(identity)["last"], F.col(identity)["first"]).alias("names")
 
+    gaps = (F.col("recorded")[field].isNull() for field in _TYPO_SPANS)
+    kinds = (
+        recorded.groupBy(names("recorded"), "recorded.gender", *gaps)
+        .agg(F.min("rec_no").alias("rec_no"), F.count("*").alias("stands_for"))
+        .select("names", "rec_no", "stands_for")
+    )
+    named = reported.select("report_no", names("reported")).dropna()
+    return spread_join(named, kinds, ["names"], "inner", "report_no").drop("names")
 
-def _candidates(reported: DataFrame, recorded: DataFrame) -> DataFrame:
-    """The candidate pairs with their ``pattern``; a bounded number for each report.
 
-    In a sub-block one record ``stands_for`` all that have its gender and lack the same fields.
-    Whichever record of a crowded block agrees with a report on some fields, the stand-in of that
-    sub-block agrees on them too. So the best exact agreement is always found, without pairing the
-    whole block.
-    """
-    records = _in_blocks(recorded, "recorded")
-    reports = _in_blocks(reported, "reported")
-    sizes = records.groupBy("block").agg(F.count("*").alias("crowded"))
-    crowded = materialize(sizes.where(F.col("crowded") > CROWDED_BLOCK))
-    if crowded.isEmpty():
-        records = records.withColumn("stands_for", F.lit(1))
-    else:
-        reports = _in_sub_blocks(reports, "reported", crowded, "report_no")
-        gaps = (F.col("recorded")[field].isNull() for field in FIELDS)
-        kind = F.when(F.isnull("crowded"), F.col("rec_no")).otherwise(
-            F.xxhash64("recorded.gender", *gaps)
-        )
-        records = (
-            _in_sub_blocks(records, "recorded", crowded, "rec_no")
-            .groupBy("block", kind.alias("kind"))
-            .agg(
-                F.min("rec_no").alias("rec_no"),
-                F.min_by("recorded", "rec_no").alias("recorded"),
-                F.count("*").alias("stands_for"),
-            )
-        )
+def _candidates(reported: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The candidate pairs with their ``pattern``. Only ids are shuffled to find them."""
+    reports = _by_search_keys(reported, "report_no", "reported")
+    records = _by_search_keys(recorded, "rec_no", "recorded")
+    # Spark's size estimates ignore that the rows were multiplied, so it must not broadcast by them.
+    found = pair_join(reports, records, ["search_key"], "report_no", "rec_no", hint="merge")
+    pairs = materialize(
+        found.select("report_no", "rec_no", F.lit(1).alias("stands_for"))
+        .unionByName(_namesakes(reported, recorded))
+        .groupBy("report_no", "rec_no")
+        .agg(F.min("stands_for").alias("stands_for"))
+    )
+    with_record = spread_join(pairs, recorded, ["rec_no"], "inner", "report_no")
     person = F.when(F.isnull("recorded.number"), F.col("rec_no")).otherwise(
         F.xxhash64("recorded.number")
     )
-    return (
-        spread_join(reports, records, ["block"], "inner", "report_no")
-        .groupBy("report_no", "rec_no", person.alias("person"), _pattern().alias("pattern"))
-        .agg(F.min("stands_for").alias("stands_for"))
+    return with_record.join(reported, "report_no").select(
+        "report_no", "rec_no", person.alias("person"), _pattern().alias("pattern"), "stands_for"
     )
 
 
-def _strangers(reported: DataFrame, recorded: DataFrame, n_recorded: int) -> DataFrame:
-    """The ``pattern`` of each report with at most one arbitrary record."""
+def _strangers(reported: DataFrame, recorded: DataFrame, n_seats: int) -> DataFrame:
+    """The ``pattern`` of arbitrary pairs in which every report and every record takes part.
+
+    Both sides are shuffled and dealt onto ``n_seats``, the size of the shorter one.
+    """
 
-    def seat(number: str) -> Column:
-        return F.pmod(F.xxhash64(F.lit(number), number), F.lit(n_recorded // 2 + 1))
+    def seated(rows: DataFrame, number: str) -> DataFrame:
+        shuffled = with_position(rows, [F.xxhash64(F.lit(number), number), number])
+        return shuffled.withColumn("seat", F.col("position") % max(n_seats, 1))
 
-    seated = first_per_group(recorded.withColumn("seat", seat("rec_no")), ["seat"], ["rec_no"])
-    pairs = reported.withColumn("seat", seat("report_no")).join(seated, "seat")
+    pairs = seated(reported, "report_no").join(seated(recorded, "rec_no"), "seat")
     return pairs.select(_pattern().alias("pattern"))
 
 
@@ -196,7 +213,7 @@ def _count_patterns(pairs: DataFrame) -> Patterns:
 
 
 class RecordLinkage:
-    """Learns the :attr:`weights` from reports and master. Equal identities are handled once."""
+    """Learns the :attr:`weights` from the candidate :attr:`pairs` of distinct identities."""
 
     def __init__(self, reports: DataFrame, master: DataFrame):
         self._spark = reports.sparkSession
@@ -208,15 +225,16 @@ class RecordLinkage:
             records.groupBy("recorded").agg(F.min("rec_no").alias("rec_no")),
         )
         n_reported, n_recorded = run_together(self._spark, [reported.count, recorded.count])
-        self._pairs, strangers = run_together(
+        n_seats = min(n_reported, n_recorded)
+        self.pairs, strangers = run_together(
             self._spark,
             [
                 lambda: materialize(_candidates(reported, recorded)),
-                lambda: _count_patterns(_strangers(reported, recorded, n_recorded)),
+                lambda: _count_patterns(_strangers(reported, recorded, n_seats)),
             ],
         )
         self.weights = fit_weights(
-            _count_patterns(self._pairs), strangers, n_reported * n_recorded, n_reported
+            _count_patterns(self.pairs), strangers, n_reported * n_recorded, n_reported
         )
 
     def weight_table(self) -> DataFrame:
@@ -237,7 +255,7 @@ class RecordLinkage:
         all_odds = F.sum(odds * F.col("best.stands_for"))
         ranked = F.struct("match_weight", F.bitwise_not("rec_no"), "rec_no", "stands_for")
         likeliest = (
-            self._pairs.withColumn("match_weight", self.weights.total())
+            self.pairs.withColumn("match_weight", self.weights.total())
             .repartition("report_no")
             .groupBy("report_no", "person")
             .agg(F.max(ranked).alias("best"))

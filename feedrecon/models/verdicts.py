@@ -1,19 +1,26 @@
 """The clerks' verdicts as labels, and what they say about the supplier's match score."""
 
+from datetime import datetime
+
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedrecon.functions.fields import parse_score, source_code
+from feedrecon.functions.fields import PLACEHOLDER_KEY, parse_score, source_code
+from feedrecon.functions.periods import event_age, span
 from feedrecon.operators.ordering import first_per_group
-from feedrecon.plans.feed import keyed
+from feedrecon.plans.feed import keyed, routed_reports
 from feedrecon.plans.quality import SCORE_RANGE
+from feedrecon.plans.report import review_queue
 from feedrecon.rules import DEFAULT_RULES, Rules
 from feedrecon.sources.storage import materialize
 
 # The normal quantile of a one-sided 95% bound.
 _Z = 1.645
 
+# A score is judged by the verdicts on it and on the next scores, this many in all.
+BAND_WIDTH = 10
+
 
 def labels(verdicts: DataFrame) -> DataFrame:
     """Each judged report's ``label``: its last decided verdict, a confirmation winning ties."""
@@ -45,31 +52,72 @@ def _least_rate(successes: Column, trials: Column) -> Column:
     return (successes + _Z**2 / 2 - margin) / (trials + _Z**2)
 
 
+def _per_source_and_score(
+    reports: DataFrame, verdicts: DataFrame, master: DataFrame, as_of: datetime, rules: Rules
+) -> DataFrame:
+    """The verdicts, and the open review cases that only their score keeps from being entered."""
+    personal = reports.where(F.col("ss") != PLACEHOLDER_KEY)
+    judged = keyed(personal).join(labels(verdicts), "row_id").select("src", "score", "label")
+    open_cases = (
+        review_queue(routed_reports(personal, as_of, rules=rules), master)
+        .where(event_age("f_dod", as_of) <= span(rules.max_age))
+        .select("src", F.col("q_factor").alias("score"))
+    )
+    score, label = F.col("score"), F.col("label")
+    return (
+        judged.unionByName(open_cases, allowMissingColumns=True)
+        .where((score >= SCORE_RANGE[0]) & (score < rules.certain_score))
+        .groupBy(source_code("src").alias("source"), F.floor(score).cast("int").alias("min_score"))
+        .agg(
+            F.count_if(label.isNull()).alias("cases"),
+            F.count(label).alias("labelled"),
+            F.count_if(label == 1).alias("confirmed"),
+        )
+    )
+
+
 def safe_limits(
-    reports: DataFrame, verdicts: DataFrame, target: float, rules: Rules = DEFAULT_RULES
+    reports: DataFrame,
+    verdicts: DataFrame,
+    master: DataFrame,
+    as_of: datetime,
+    target: float,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Per source, the lowest whole score from which clerks confirm at least ``target`` of reports.
+    """Per source, the lowest whole score at which clerks confirm at least ``target`` of reports.
+
+    Strong scores cannot carry weak ones. The band of :data:`BAND_WIDTH` scores that starts at the
+    limit must reach the target with 95% confidence, as ``least_rate`` shows from its ``n_labelled``
+    and ``n_confirmed``. Every span of scores that starts at the limit, and every higher band, must
+    reach it as observed. A source whose verdicts support no limit gets no row.
 
-    The counts cover the source's uncertain reports from ``min_score`` up; ``n_reports`` is the
-    review that entering them automatically would save. A limit is a score that clerks have judged,
-    and a source whose verdicts support none gets no row.
+    ``n_cases_saved`` counts the cases in today's review queue that the limit would take out of it.
     """
-    score, label = F.col("score"), F.col("label")
-    counts = {
-        "n_reports": F.count("*"),
-        "n_labelled": F.count(label),
-        "n_confirmed": F.count_if(label == 1),
-    }
-    from_the_top = Window.partitionBy("source").orderBy(F.desc("min_score"))
+    by_score = Window.partitionBy("source").orderBy("min_score")
+    band = by_score.rangeBetween(0, BAND_WIDTH - 1)
+    from_here = by_score.rowsBetween(0, Window.unboundedFollowing)
+    # In millionths, so that sums are exact.
+    surplus = 10**6 * F.col("confirmed") - round(10**6 * target) * F.col("labelled")
     limits = (
-        keyed(reports)
-        .where((score >= SCORE_RANGE[0]) & (score < rules.certain_score))
-        .join(labels(verdicts), "row_id", "left")
-        .groupBy(source_code("src").alias("source"), F.floor(score).cast("int").alias("min_score"))
-        .agg(*(count.alias(name) for name, count in counts.items()))
-        .withColumn("judged", F.col("n_labelled") > 0)
-        .withColumns({name: F.sum(name).over(from_the_top) for name in counts})
-        .withColumn("least_rate", _least_rate(F.col("n_confirmed"), F.col("n_labelled")))
+        _per_source_and_score(reports, verdicts, master, as_of, rules)
+        .withColumns(
+            {
+                "n_cases_saved": F.sum("cases").over(from_here),
+                "n_labelled": F.sum("labelled").over(band),
+                "n_confirmed": F.sum("confirmed").over(band),
+                "band_surplus": F.sum(surplus).over(band),
+                "surplus": F.sum(surplus).over(from_here),
+            }
+        )
+        .withColumns(
+            {
+                "least_rate": _least_rate(F.col("n_confirmed"), F.col("n_labelled")),
+                "bands_reach": F.min("band_surplus").over(from_here) >= 0,
+                "spans_reach": F.col("surplus") >= F.max("surplus").over(from_here),
+            }
+        )
+        .where("labelled > 0 AND bands_reach AND spans_reach")
+        .where(F.col("least_rate") >= target)
+        .select("source", "min_score", "n_cases_saved", "n_labelled", "n_confirmed", "least_rate")
     )
-    safe = limits.where(F.col("judged") & (F.col("least_rate") >= target)).drop("judged")
-    return first_per_group(safe, ["source"], ["min_score"])
+    return first_per_group(limits, ["source"], ["min_score"])

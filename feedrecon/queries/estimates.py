@@ -10,7 +10,7 @@ from feedrecon.models.reliability import source_weights
 from feedrecon.models.verdicts import calibrate_scores, safe_limits
 from feedrecon.plans.deliveries import deliveries
 from feedrecon.sources.storage import Scratch
-from feedrecon.sources.tables import read_table, read_tables
+from feedrecon.sources.tables import EXTRACT_TIME, read_table, read_tables
 
 
 def _deliveries(spark: SparkSession, folder: str, *more: str) -> list[DataFrame]:
@@ -53,9 +53,12 @@ def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return calibrate_scores(*read_tables(spark, folder, "audit_rows", "review_verdicts"))
 
 
-def safe_score_limits(spark: SparkSession, folder: str, target: float = 0.9) -> DataFrame:
-    """From which score each source's reports could skip the review, going by past verdicts."""
-    return safe_limits(*read_tables(spark, folder, "audit_rows", "review_verdicts"), target)
+def safe_score_limits(
+    spark: SparkSession, folder: str, as_of: datetime = EXTRACT_TIME, target: float = 0.9
+) -> DataFrame:
+    """From which score each source's reports could skip the review, and the cases saved."""
+    tables = read_tables(spark, folder, "audit_rows", "review_verdicts", "person_records")
+    return safe_limits(*tables, as_of, target)
 
 
 def review_confirmation_model(

@@ -1,6 +1,6 @@
 """In DuckDB's SQL, the results of ``estimates.py`` or the true values that they estimate."""
 
-from feedrecon.queries.terms_sql import DELIVERED, PLACEHOLDER, REPORTS, status
+from feedrecon.queries.terms_sql import DELIVERED, PLACEHOLDER, REPORTS, RUN, status, within_days
 
 _LABELS = """labels AS (
     SELECT row_id, first(confirmed ORDER BY decided_at DESC, confirmed DESC) AS label
@@ -45,21 +45,33 @@ FROM points JOIN least_means USING (score) GROUP BY ALL
 """
 
 SAFE_SCORE_LIMITS = f"""
-WITH {REPORTS}, {_LABELS},
-uncertain AS (
-    FROM reports LEFT JOIN labels USING (row_id)
-    WHERE k IS NOT NULL AND score >= 0 AND score < 100),
-limits AS (
-    SELECT DISTINCT source, floor(score)::INT AS min_score FROM uncertain WHERE label IS NOT NULL),
-counted AS (
-    SELECT source, min_score, count(*) AS n_reports, count(label) AS n,
-           count(*) FILTER (label = 1) AS yes, yes / n AS p, 1.645::DOUBLE AS z
-    FROM limits JOIN uncertain USING (source) WHERE score >= min_score GROUP BY source, min_score)
-SELECT source, min_score, n_reports, n AS n_labelled, yes AS n_confirmed,
+WITH {RUN}, {_LABELS},
+judged AS (
+    SELECT source, floor(score)::INT AS s, count(*) AS n, count(*) FILTER (label = 1) AS yes
+    FROM reports JOIN labels USING (row_id)
+    WHERE k <> {PLACEHOLDER} AND score >= 0 AND score < 100 GROUP BY ALL),
+queue AS (
+    SELECT source, floor(score)::INT AS s FROM outcomes
+    WHERE outcome = 'not_entered' AND k <> {PLACEHOLDER} AND score >= 0 AND score < 100
+      AND {within_days(365)}),
+spans AS (
+    SELECT source, a.s AS low, b.s AS high, sum(n) OVER w AS n, sum(yes) OVER w AS yes
+    FROM (SELECT source, s FROM judged UNION FROM queue) a JOIN judged b USING (source)
+    WHERE a.s <= b.s WINDOW w AS (PARTITION BY source, a.s ORDER BY b.s)),
+bands AS (
+    SELECT source, low, max(n)::BIGINT AS n, max(yes)::BIGINT AS yes, max(yes) / max(n) AS p,
+           min(high) = low AS is_judged, 1.645::DOUBLE AS z
+    FROM spans WHERE high < low + 10 GROUP BY source, low)
+SELECT source, low AS min_score,
+       (SELECT count(*) FROM queue q WHERE q.source = b.source AND s >= low) AS n_cases_saved,
+       n AS n_labelled, yes AS n_confirmed,
        (p + z * z / (2 * n) - z * sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n)
        AS least_rate
-FROM counted WHERE least_rate >= 0.9
-QUALIFY row_number() OVER (PARTITION BY source ORDER BY min_score) = 1
+FROM bands b
+WHERE is_judged AND least_rate >= 0.9
+  AND NOT EXISTS (FROM spans o WHERE o.source = b.source AND o.low = b.low AND 10 * o.yes < 9 * o.n)
+  AND NOT EXISTS (FROM bands o WHERE o.source = b.source AND o.low > b.low AND 10 * o.yes < 9 * o.n)
+QUALIFY row_number() OVER (PARTITION BY source ORDER BY low) = 1
 """
 
 UNREPORTED_DEATHS_ESTIMATE = f"""

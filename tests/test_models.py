@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from feedrecon.models import confirmation
 from feedrecon.models.delivery_norms import LEAST_HISTORY, DeliveryScreen, judge, profiles
-from feedrecon.models.linkage import CROWDED_BLOCK, RecordLinkage
+from feedrecon.models.linkage import RecordLinkage
 from feedrecon.models.verdicts import safe_limits
 from feedrecon.plans.deliveries import deliveries
+from feedrecon.plans.feed import routed_reports
+from feedrecon.plans.report import review_queue
 from feedrecon.queries import estimates, estimates_sql
 from feedrecon.sources.tables import read_tables
 from tests.comparison import data_folder, rows_of, run_sql
 from tests.invented import write_tables
 
 CUTOFF = datetime(2021, 4, 1)
+CROWD = 64
 MODEL_TABLES = ("audit_rows", "audit_files", "review_verdicts", "person_records")
 
 
@@ -54,16 +57,48 @@ def test_confirmation_model_ignores_later_verdicts_and_recorded_deaths(spark, ho
     assert dict(rows_of(blind, "row_id", "probability")) == pytest.approx(expected, abs=1e-6)
 
 
-def test_a_safe_limit_needs_enough_verdicts(spark, tmp_path):
-    judged = [("MANY", "95", 1)] * 60 + [("MANY", "80.5", 1)] * 9 + [("MANY", "70", 0)] * 9
-    judged += [("FEW", "99", 1)] * 9 + [("MANY", "75", None), ("MANY", "90", None)]
+def limits_of(spark, tmp_path, judged, entered=()):
+    """Reports are given as number, date, source, score and verdict."""
     folder = write_tables(
         tmp_path,
-        audit_rows=[(n, 1, "1", *[None] * 5, *row[:2]) for n, row in enumerate(judged)],
-        review_verdicts=[(n, CUTOFF, row[2]) for n, row in enumerate(judged)],
+        audit_rows=[(n, 1, row[0], *[None] * 4, *row[1:4]) for n, row in enumerate(judged)],
+        review_verdicts=[(n, CUTOFF, row[4]) for n, row in enumerate(judged)],
+        person_records=[(n, ssn, CUTOFF, CUTOFF) for n, ssn in enumerate(entered)],
     )
-    limits = safe_limits(*read_tables(spark, folder, "audit_rows", "review_verdicts"), target=0.9)
-    assert rows_of(limits) == [("MANY", 80, 70, 69, 69, pytest.approx(69 / (69 + 1.645**2)))]
+    tables = read_tables(spark, folder, "audit_rows", "review_verdicts", "person_records")
+    return rows_of(safe_limits(*tables, CUTOFF, target=0.9))
+
+
+def test_a_safe_limit_needs_enough_verdicts_at_the_limit_itself(spark, tmp_path):
+    verdicts = [("MANY", "95", 1)] * 2_000 + [("MANY", "80.5", 1)] * 40
+    verdicts += [("MANY", "79", n % 2) for n in range(4)]
+    verdicts += [("MANY", "60", n % 2) for n in range(100)] + [("MANY", "40", 1)] * 200
+    verdicts += [("FEW", "99", 1)] * 9 + [("MANY", "75", None)]
+    limits = limits_of(spark, tmp_path, [(each[0], "3/1/2021", *each) for each in verdicts])
+    assert limits == [("MANY", 80, 1, 40, 40, pytest.approx(40 / (40 + 1.645**2)))]
+
+
+def test_only_open_cases_that_would_be_entered_count_as_saved(spark, tmp_path):
+    judged = [("1", "3/1/2021", "S", "90", 1)] * 40 + [("2", "3/1/2021", "S", "95", None)]
+    for number, day, score in [
+        ("999999999", "3/1/2021", "95"),
+        ("3", "3/1/2021", "95"),
+        ("4", "3/1/2019", "95"),
+        ("5", None, "95"),
+        ("6", "3/1/2021", "89"),
+        ("7", "3/1/2021", "95"),
+        ("7", "3/1/2021", "100"),
+    ]:
+        judged.append((number, day, "S", score, None))
+    assert limits_of(spark, tmp_path, judged, entered=["000000003"])[0][:3] == ("S", 90, 2)
+
+
+def test_the_saving_is_a_part_of_the_review_queue(spark):
+    names = ("audit_rows", "review_verdicts", "person_records")
+    reports, verdicts, master = read_tables(spark, data_folder("sf0.01"), *names)
+    limits = safe_limits(reports, verdicts, master, CUTOFF, 0.9)
+    saved = sum(row.n_cases_saved for row in limits.collect())
+    assert 0 < saved < review_queue(routed_reports(reports, CUTOFF), master).count()
 
 
 def population_and_reports(seed):
@@ -88,9 +123,8 @@ def population_and_reports(seed):
         for _ in range(1200)
     ]
     # A crowd of namesakes, and a crowd under one filler number.
-    crowd = 4 * CROWDED_BLOCK
-    persons[:crowd] = [(number, "smith", "jo", *rest) for number, _, _, *rest in persons[:crowd]]
-    persons[crowd : 2 * crowd] = [("111111111", *rest) for _, *rest in persons[crowd : 2 * crowd]]
+    persons[:CROWD] = [(number, "smith", "jo", *rest) for number, _, _, *rest in persons[:CROWD]]
+    persons[CROWD : 2 * CROWD] = [("111111111", *rest) for _, *rest in persons[CROWD : 2 * CROWD]]
     records = [(n, p[0], None, None, None, *p[1:]) for n, p in enumerate(persons[:1000])]
 
     reports, true_record = [], {}
@@ -115,7 +149,7 @@ def test_linkage_finds_the_true_records_without_labels(spark, tmp_path):
     claimed = {row_id: rec_no for row_id, rec_no, chance in links if chance > 0.5}
     right = {row_id for row_id, rec_no in claimed.items() if rec_no == true_record[row_id]}
     known = {row_id for row_id, rec_no in true_record.items() if rec_no is not None}
-    in_crowds = {row_id for row_id in known if true_record[row_id] < 8 * CROWDED_BLOCK}
+    in_crowds = {row_id for row_id in known if true_record[row_id] < 2 * CROWD}
     assert len(right) / len(claimed) > 0.99
     assert len(right) / len(known) > 0.95
     assert len(right & in_crowds) / len(in_crowds) > 0.9
@@ -125,6 +159,39 @@ def test_linkage_finds_the_true_records_without_labels(spark, tmp_path):
     assert bits("last", "close") > 0 > bits("last", "different")
 
 
+def test_a_mistyped_report_finds_its_record_among_any_number_of_namesakes(spark, tmp_path):
+    dice = random.Random(4)
+    records, reports, _ = population_and_reports(seed=3)
+    first_added = 10_000
+    crowds = [f"crowd of {size}" for size in (16, 17, 5_000) for _ in range(size)]
+    for n, last in enumerate(crowds, start=first_added):
+        number, born = str(dice.randrange(10**8, 10**9)), datetime(1920, 1, 1)
+        born += timedelta(dice.randrange(25_000))
+        records.append((n, number, None, None, None, last, "jo", born, "F"))
+        if n < first_added + 33 or n % 10 == 0:
+            wrong_number = f"{number[:4]}{int(number[4]) ^ 1}{number[5:]}"
+            wrong_day = f"{born:%Y%m}{born.day + (10 if born.day < 19 else -10):02d}"
+            reports.append((n, 1, wrong_number, last, "jo", wrong_day, "F"))
+    folder = write_tables(tmp_path, person_records=records, audit_rows=reports)
+    linkage = RecordLinkage(*read_tables(spark, folder, "audit_rows", "person_records"))
+    mistyped = linkage.links().where(F.col("row_id") >= first_added).collect()
+    assert len(mistyped) == 533
+    assert all(link.rec_no == link.row_id and link.probability > 0.9 for link in mistyped)
+    assert linkage.pairs.count() < 5 * len(reports)
+
+
+def test_rare_classes_are_pooled_so_that_each_aspect_adds_up(spark, tmp_path):
+    sources = [f"junk {n}" for n in range(1_200)] + ["OBIT"] * 800
+    folder = write_tables(
+        tmp_path,
+        audit_rows=[(n, 1, "1", *[None] * 5, source) for n, source in enumerate(sources)],
+        audit_files=[(1, "2021/Apr-21", "death_audit.csv", CUTOFF, CUTOFF)],
+    )
+    traits = profiles(*read_tables(spark, folder, "audit_rows", "audit_files")).first().traits
+    whole = dict.fromkeys(["score missing", "date missing", "number sound"], 1.0)
+    assert traits == {"size": traits["size"], "source other": 0.6, "source OBIT": 0.4, **whole}
+
+
 def test_only_the_odd_deliveries_are_held(spark):
     verdicts = estimates.unusual_delivery_detection(spark, data_folder("sf0.01"))
     held = dict(rows_of(verdicts.where("hold"), "filename", "reasons"))
