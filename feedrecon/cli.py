@@ -3,22 +3,24 @@
 import logging
 from argparse import ArgumentError, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedrecon import options
 from feedrecon.jobs import folder as jobs
-from feedrecon.jobs.entry import merge_clerk_calls
+from feedrecon.jobs.entry import merge_clerk_calls, settle_reviews
 from feedrecon.jobs.history import rebuild_master
 from feedrecon.jobs.intake import ingest_files, preview_files
 from feedrecon.jobs.reconciler import Reconciler
+from feedrecon.jobs.retention import Retention, clean_up
 from feedrecon.models.delivery_norms import DeliveryScreen
 from feedrecon.options import Options, option
 from feedrecon.plans.ledger import requested_names
 from feedrecon.queries.catalog import catalog
 from feedrecon.session import build_session
-from feedrecon.sources.feed_csv import RefusedFile
+from feedrecon.sources.feed_csv import REQUIRED_HEADER, RefusedFile
 from feedrecon.sources.formats import FORMATS
 from feedrecon.sources.raw_csv import file_layouts, read_headers, read_lines, validation_report
 from feedrecon.sources.storage import Location
@@ -80,9 +82,8 @@ def _conclude(reconciler: Reconciler, visited: jobs.Visit) -> int:
 
 
 def _take_arrivals(service: FolderWatcher | DeliveryLanding, every: str | None) -> int:
-    refused_before = service.refused()
     service.start(every).awaitTermination()
-    return DONE if service.refused() == refused_before else SOME_REFUSED
+    return SOME_REFUSED if service.refused() else DONE
 
 
 def _raw_files(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
@@ -120,11 +121,17 @@ def visit(spark: SparkSession, args: Namespace) -> int:
     return _conclude(reconciler, jobs.visit_month(folder, reconciler, args.as_of, screen=screen))
 
 
-@command(options.add_watched_folder, options.add_stream, options.add_reconciler)
+@command(
+    options.add_watched_folder,
+    options.add_stream,
+    options.add_reconciler,
+    option("--keep-days", type=options.retention_days, help="for its own reports and runs"),
+)
 def watch(spark: SparkSession, args: Namespace) -> int:
     """Keep reconciling deliveries as they arrive in any month's folder."""
     folder, reconciler = options.watched_folder(spark, args), options.reconciler(spark, args)
-    return _take_arrivals(FolderWatcher(folder, reconciler, args.layout), args.every)
+    watcher = FolderWatcher(folder, reconciler, args.layout, retention=args.keep_days)
+    return _take_arrivals(watcher, args.every)
 
 
 @command(
@@ -146,7 +153,7 @@ def replay(spark: SparkSession, args: Namespace) -> int:
     option("--dry-run", action="store_true", help="only list the names"),
 )
 def reset(spark: SparkSession, args: Namespace) -> int:
-    """Forget the deliveries of some months, so that a visit takes them again."""
+    """Forget the deliveries of some months, so that a visit or the watcher takes them again."""
     ledger = options.ledger(spark, args)
     requests = local_table(spark, enumerate(args.months), "request_id bigint, month_text string")
     _show(requested_names(ledger.read(), requests).drop("request_id").orderBy("filename"))
@@ -158,15 +165,54 @@ def reset(spark: SparkSession, args: Namespace) -> int:
 @command(options.add_home, options.add_output)
 def status(spark: SparkSession, args: Namespace) -> int:
     """Give the counts of every delivery that the home has finished."""
-    master = options.parquet_master(spark, args, must_exist=False)
-    finished = Reconciler(Location(spark, args.home), master).status()
+    finished = options.stored_reconciler(spark, args).status()
     return _hand_over(finished.orderBy("filename", ascending=False), args)
 
 
+@command(options.add_home, options.add_output)
+def failures(spark: SparkSession, args: Namespace) -> int:
+    """Give the notice of every delivery that has failed, newest first."""
+    notices = options.stored_reconciler(spark, args).failures.read()
+    return _hand_over(notices.orderBy("notice_no", ascending=False), args)
+
+
+@command(options.add_home, options.add_master)
+def abandon(spark: SparkSession, args: Namespace) -> int:
+    """Give up a stopped run that has entered nothing, so that its deliveries wait again."""
+    run = Reconciler(Location(spark, args.home), options.master(spark, args)).abandon()
+    print(f"Abandoned {run.folder.name}" if run else "No run had stopped")
+    return DONE
+
+
+@command(options.add_home, option("--keep-days", type=options.retention_days, default=Retention()))
+def expired(spark: SparkSession, args: Namespace) -> int:
+    """List the home's folders whose retention has passed, for you to remove."""
+    for folder in clean_up(options.stored_reconciler(spark, args), datetime.now(), args.keep_days):
+        print(folder)
+    return DONE
+
+
+@command(options.add_home, option("--master", required=True, help="Parquet table of the extract"))
+def refresh(spark: SparkSession, args: Namespace) -> int:
+    """Copy a newer extract into the home, keeping the deaths that were entered there."""
+    options.parquet_master(spark, args).take_in()
+    return DONE
+
+
+@command(_TABLES, options.add_home, options.add_master, options.add_rules, options.add_as_of)
+def settle(spark: SparkSession, args: Namespace) -> int:
+    """Enter the deaths that clerks have confirmed in the review."""
+    tables = read_tables(spark, args.tables, "audit_rows", "review_verdicts")
+    master, output = options.master(spark, args), Location(spark, args.home) / "settled"
+    cases = settle_reviews(*tables, master, output, args.as_of, options.rules(args))
+    _show(cases.groupBy("action").count().orderBy("action"))
+    return DONE
+
+
 @command(
     option("calls", help="Parquet table of the clerks' calls"),
     options.add_home,
-    option("--master", help="Parquet table that the master starts from"),
+    option("--master", help="Parquet table of the current extract; it is remembered"),
 )
 def merge(spark: SparkSession, args: Namespace) -> int:
     """Merge the deaths and corrections that clerks entered into the home's master."""
@@ -218,7 +264,8 @@ def ingest(spark: SparkSession, args: Namespace) -> int:
 def land(spark: SparkSession, args: Namespace) -> int:
     """Keep appending the rows of arriving deliveries to a typed table, each delivery once."""
     folder, home = options.watched_folder(spark, args), Location(spark, args.home) / "landing"
-    return _take_arrivals(DeliveryLanding(folder, home, args.layout), args.every)
+    landing = DeliveryLanding(folder, home, args.layout or REQUIRED_HEADER)
+    return _take_arrivals(landing, args.every)
 
 
 @command(

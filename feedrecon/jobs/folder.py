@@ -1,21 +1,19 @@
 """The entry points for deliveries that lie as CSV: one feed, a month's folder, and a replay."""
 
-import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedrecon.functions.periods import month_folder, parse_month
+from feedrecon.jobs.failures import Objection, take_deliveries
 from feedrecon.jobs.reconciler import Reconciler
 from feedrecon.jobs.run import Feed, Run
-from feedrecon.plans.deliveries import ARRIVAL_ORDER, waiting
-from feedrecon.plans.ledger import with_month_token
-from feedrecon.rules import DEFAULT_RULES, Rules
-from feedrecon.sources.feed_csv import RefusedFile, read_feed
+from feedrecon.plans.ledger import times_listed, with_month_token
+from feedrecon.rules import DEFAULT_RULES, REPORTED_OUTCOMES, Rules
+from feedrecon.sources.feed_csv import Delivery, RefusedFile, read_deliveries
 from feedrecon.sources.formats import PARQUET, TableFormat
 from feedrecon.sources.ledger_store import Ledger
 from feedrecon.sources.master_store import Master
@@ -24,8 +22,6 @@ from feedrecon.sources.tables import local_table
 from feedrecon.sources.versions import SnapshotTable
 from feedrecon.sources.watched_folder import WatchedFolder
 
-log = logging.getLogger(__name__)
-
 # Takes a delivery's raw reports, its name and the run time; returns why to hold it back, or None.
 Screen = Callable[[DataFrame, str, datetime], str | None]
 
@@ -38,12 +34,30 @@ class Visit:
     refused: list[RefusedFile] = field(default_factory=list)
 
 
+def _take(
+    reconciler: Reconciler,
+    places: Sequence[Location],
+    as_of: datetime,
+    multiline: bool,
+    objection: Objection | None = None,
+) -> Visit:
+    runs = []
+
+    def reconcile(reports: DataFrame, feeds: Sequence[Feed]) -> None:
+        runs.append(reconciler.reconcile(reports, feeds))
+
+    files = [(place, Feed(place.name, as_of)) for place in places]
+    return Visit(runs, take_deliveries(files, reconcile, reconciler.failures, multiline, objection))
+
+
 def run_delivery(
     reconciler: Reconciler, delivery: Location, as_of: datetime, multiline: bool = False
 ) -> Run:
-    """Reconcile one delivery, whether or not the ledger names it."""
-    reports = read_feed(delivery, multiline).withColumn("turn", F.lit(1))
-    return reconciler.reconcile(reports, [Feed(delivery.name, as_of)])
+    """Reconcile one delivery, whatever the ledger says, or raise :class:`RefusedFile`."""
+    visit = _take(reconciler, [delivery], as_of, multiline)
+    if visit.refused:
+        raise visit.refused[0]
+    return visit.runs[0]
 
 
 def reconcile_feed(
@@ -57,7 +71,8 @@ def reconcile_feed(
 ) -> DataFrame:
     """Do the whole job for one CSV feed and return each person's route and outcome.
 
-    The cleaned feed, the rejected rows and the report go under ``output``; the feed stays as it is.
+    The cleaned feed, the keyless and malformed lines and the report go under ``output``. The feed
+    stays as it is.
     """
     reconciler = Reconciler(output, master, rules=rules, report_format=report_format)
     run = run_delivery(reconciler, feed, as_of, multiline)
@@ -74,30 +89,39 @@ def visit_month(
     """Reconcile, in order of arrival, the deliveries of a month that the ledger does not name.
 
     The month is that of ``as_of`` unless another is given. A run that had stopped is finished
-    first. A delivery that lacks a column, or that ``screen`` holds back, does not stop the others
-    and is tried again at the next visit.
+    first. A delivery that cannot be read or compared, or that ``screen`` holds back, leaves a
+    failure notice, does not stop the others, and is read anew at the next visit.
     """
+
+    def objection(delivery: Delivery, feed: Feed) -> str | None:
+        return screen and screen(read_deliveries([delivery], folder.multiline), feed.name, as_of)
+
     resumed = reconciler.resume()
-    visit = Visit([resumed] if resumed else [])
-    listing = folder.listing(folder.find(month_folder(month or as_of)))
-    feeds, reports = [], []
-    for file in waiting(listing, reconciler.ledger.read()).orderBy(*ARRIVAL_ORDER).collect():
-        delivery = Location(folder.root.spark, file.path)
-        try:
-            rows = read_feed(delivery, folder.multiline)
-            if screen and (objection := screen(rows, file.filename, as_of)):
-                raise RefusedFile(delivery, objection)
-        except RefusedFile as refusal:
-            log.error("Refused %s", refusal)
-            visit.refused.append(refusal)
-        else:
-            feeds.append(Feed(file.filename, as_of))
-            reports.append(rows.withColumn("turn", F.lit(len(feeds))))
-    if feeds:
-        visit.runs.append(reconciler.reconcile(reduce(DataFrame.union, reports), feeds))
+    waiting = folder.waiting(folder.find(month_folder(month or as_of)), reconciler.ledger.read())
+    visit = _take(reconciler, [place for place, _ in waiting], as_of, folder.multiline, objection)
+    if resumed:
+        visit.runs.insert(0, resumed)
     return visit
 
 
+def visit_summary(reconciler: Reconciler, visit: Visit) -> DataFrame:
+    """For each delivery that a visit has just tried: its counts, or else its ``failed_step``."""
+    spark = reconciler.home.spark
+    names = [(Location(spark, refusal.path).name,) for refusal in visit.refused]
+    failed = (
+        reconciler.failures.read()
+        .join(local_table(spark, names, "filename string"), "filename", "left_semi")
+        .groupBy("filename")
+        .agg(F.max_by("step", "notice_no").alias("failed_step"))
+    )
+    in_ledger = F.col("times_listed").isNotNull().alias("in_ledger")
+    return (
+        failed.unionByName(reconciler.counts(visit.runs), allowMissingColumns=True)
+        .join(times_listed(reconciler.ledger.read()), "filename", "left")
+        .select("filename", "failed_step", *REPORTED_OUTCOMES, in_ledger)
+    )
+
+
 def replay_month(
     folder: WatchedFolder, reconciler: Reconciler, month: str, as_of: datetime
 ) -> Visit:

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from feedrecon.functions.periods import month_of
 from feedrecon.plans.deliveries import deliveries, first_of_each_name, rows_of
-from feedrecon.plans.delivery_history import replayed_master
+from feedrecon.plans.delivery_history import deciding_reports
 from feedrecon.plans.feed import finish_typing, keyed, typed
+from feedrecon.plans.reconcile import work_list
 from feedrecon.rules import DEFAULT_RULES, Rules
 from feedrecon.sources.ledger_store import Ledger
 from feedrecon.sources.master_store import ParquetMaster
-from feedrecon.sources.storage import Location
+from feedrecon.sources.storage import Location, Scratch, materialize
 from feedrecon.sources.versions import SnapshotTable
 
 
@@ -127,6 +128,9 @@ def rebuild_master(
     Returns the master as read back, marked by the ``file_id`` that wrote each record.
     """
     files = first_of_each_name(deliveries(listing))
-    rebuilt = master.replace(replayed_master(reports, files, extract, rules), "file_id")
+    deciding = deciding_reports(reports, files, extract, rules)
+    with Scratch(reports.sparkSession) as scratch:
+        entries = materialize(work_list(deciding, rules, "file_id", "filename"), scratch)
+        master.start_over(extract, entries)
     ledger.start_over(files)
-    return rebuilt
+    return master.read_marked().withColumn("file_id", F.col("provenance.file_id"))

@@ -1,33 +1,37 @@
 """Taking runs from start to finish, and finishing one that stopped on the way."""
 
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedrecon.jobs.run import Feed, Run
+from feedrecon.jobs import failures
+from feedrecon.jobs.failures import FailureNotices, before_any_write
+from feedrecon.jobs.run import COUNTED, Feed, Run
 from feedrecon.plans.ledger import times_listed
-from feedrecon.plans.reconcile import count_outcomes
-from feedrecon.rules import DEFAULT_RULES, REPORTED_OUTCOMES, Rules
+from feedrecon.rules import DEFAULT_RULES, MALFORMED, REPORTED_OUTCOMES, Rules
 from feedrecon.session import run_together
 from feedrecon.sources.formats import PARQUET, TableFormat
 from feedrecon.sources.ledger_store import Ledger
 from feedrecon.sources.master_store import Master
 from feedrecon.sources.report_store import ReportStore
-from feedrecon.sources.storage import Location, unique_name
+from feedrecon.sources.storage import Location, new_folder, remove_own, unique_name
 from feedrecon.sources.tables import SCHEMAS, local_table
-from feedrecon.sources.versions import Notes
+from feedrecon.sources.versions import Notes, SnapshotTable
 
 log = logging.getLogger(__name__)
 
 OUTCOME_SCHEMA = (
     "filename string, ss string, f_dod timestamp_ntz, q_factor double, route string, outcome string"
 )
-
-_FINISHED = "_FINISHED"
+_ACCOUNT_SCHEMA = (
+    "filename string, ss string, outcome string, f_dod timestamp_ntz, q_factor double,"
+    " n_lines bigint"
+)
 
 
 class Reconciler:
@@ -48,51 +52,100 @@ class Reconciler:
         self.master = master
         self.ledger = ledger or Ledger(home / "ledger")
         self.reports = ReportStore(home / "reports", report_format)
+        self.failures = FailureNotices(home / "failures")
         self._rules = rules
         self._journal = Notes(home / "runs")
 
     def reconcile(self, reports: DataFrame, feeds: Sequence[Feed]) -> Run:
         """Reconcile raw reports whose ``turn`` counts from 1 through ``feeds``.
 
-        Each feed meets the master as the earlier ones left it. The run enters the journal once
-        its input is stored, so finishing it never needs that input again.
+        Each feed meets the master as the earlier ones left it. The run enters the journal, with its
+        rules, once it has read and stored both sides. Until then a fault raises
+        :class:`failures.NotTaken` and leaves nothing behind that could hold up other runs.
         """
         self.resume()
-        note = {
-            "run": unique_name("run"),
-            "feeds": [[feed.name, feed.as_of.isoformat()] for feed in feeds],
-        }
-        run = self._run_of(note)
-        run.take(reports)
-        self._journal.add(note)
+        run = Run(new_folder(self.home / "runs", "run"), feeds, self._rules)
+        try:
+            with before_any_write(failures.READ_FEED):
+                run.take(reports)
+            with before_any_write(failures.READ_MASTER):
+                run.compare(self.master)
+        except failures.NotTaken:
+            remove_own(run.folder.name)
+            raise
+        listed = [[feed.name, feed.as_of.isoformat()] for feed in feeds]
+        self._journal.add({"run": run.folder.name, "feeds": listed, "rules": self._rules.as_note()})
         self._finish(run)
         return run
 
     def resume(self) -> Run | None:
         """Finish the last run from its stored state and return it, if it had stopped early."""
-        note = self._journal.latest()
-        if note is None or self._is_finished(run := self._run_of(note)):
-            return None
-        log.warning("Taking up %s, which had stopped", run.folder.name)
-        self._finish(run)
+        if run := self._stopped_run():
+            log.warning("Taking up %s, which had stopped", run.folder.name)
+            self._finish(run)
+        return run
+
+    def abandon(self) -> Run | None:
+        """Give up a stopped run, so that its deliveries wait again, and return it if there is one.
+
+        That is refused once the run has entered a death, which would then go unreported.
+        """
+        if run := self._stopped_run():
+            if run.has_written(self.master):
+                raise RuntimeError(f"{run.folder.name} has entered deaths, so it must be finished")
+            self._end_note(run).create(json.dumps(None))
         return run
 
     def publish_again(self, run: Run) -> None:
         """Issue a finished run's reports anew, say in another format, in place of the old ones."""
         self.reports.publish(run.reports_due(), unique_name(run.folder.name))
 
+    def ended_runs(self) -> list[Run]:
+        """All runs that were finished or abandoned, oldest first."""
+        runs = map(self._run_of, self._journal.all())
+        return [run for run in runs if self._end_note(run).exists()]
+
     def finished_runs(self) -> list[Run]:
         """All runs that came to their end, oldest first."""
-        return list(filter(self._is_finished, map(self._run_of, self._journal.all())))
+        return list(filter(self._stored_counts, self.ended_runs()))
 
     def outcomes(self, runs: Sequence[Run] | None = None) -> DataFrame:
-        """One row per feed and person for the given runs, or for all finished ones."""
-        nothing = local_table(self.home.spark, [], OUTCOME_SCHEMA)
-        stored = (run.outcomes.read() for run in (self.finished_runs() if runs is None else runs))
-        return reduce(DataFrame.union, (rows.select(*nothing.columns) for rows in stored), nothing)
+        """One row per feed and person for the given runs, or all finished ones that are kept."""
+        return self._gathered(runs, lambda run: run.outcomes, OUTCOME_SCHEMA)
+
+    def line_accounts(self, runs: Sequence[Run] | None = None) -> DataFrame:
+        """What became of every line of those runs; ``n_lines`` counts the lines behind a row.
+
+        Each person has a row per feed. Keyless lines, and malformed ones, have one together.
+        """
+        schema = "filename string, outcome string, n_lines bigint"
+        rejected = self._gathered(runs, lambda run: run.rejected, schema)
+        totals = rejected.groupBy("filename", "outcome").agg(F.sum("n_lines").alias("n_lines"))
+        used = self._gathered(runs, lambda run: run.outcomes, _ACCOUNT_SCHEMA)
+        return used.unionByName(totals, allowMissingColumns=True)
+
+    def counts(self, runs: Sequence[Run] | None = None) -> DataFrame:
+        """For each name in the given or in all finished runs: its counts and its ledger rows.
+
+        They hold no personal data and outlast the runs' other tables.
+        """
+        rows = [
+            (feed.name, *(counts[name] for name in COUNTED))
+            for run in (self.finished_runs() if runs is None else runs)
+            for feed, counts in zip(run.feeds, self._stored_counts(run), strict=True)
+        ]
+        schema = ", ".join(["filename string", *(f"{name} bigint" for name in COUNTED)])
+        listed = times_listed(self.ledger.read()).toDF("filename", "n_ledger_rows")
+        return (
+            local_table(self.home.spark, rows, schema)
+            .groupBy("filename")
+            .agg(*(F.sum(name).alias(name) for name in COUNTED))
+            .join(listed, "filename", "left")
+            .fillna(0)
+        )
 
     def status(self, runs: Sequence[Run] | None = None) -> DataFrame:
-        """For each feed of the given or of all finished runs: counts, reports and ledger rows."""
+        """The :meth:`counts` that reports give, and how many reports each name has had."""
         runs = self.finished_runs() if runs is None else runs
         days = {(feed.name, feed.as_of.date()) for run in runs for feed in run.feeds}
         published = local_table(
@@ -100,34 +153,57 @@ class Reconciler:
             [(name, self.reports.times_published(day, name)) for name, day in days],
             "filename string, n_reports bigint",
         )
-        counts = self.outcomes(runs).groupBy("filename").agg(*count_outcomes(*REPORTED_OUTCOMES))
-        listed = times_listed(self.ledger.read()).toDF("filename", "n_ledger_rows")
         return (
             published.groupBy("filename")
             .agg(F.sum("n_reports").alias("n_reports"))
-            .join(counts, "filename", "left")
-            .join(listed, "filename", "left")
-            .fillna(0)
+            .join(self.counts(runs), "filename")
             .select("filename", *REPORTED_OUTCOMES, "n_reports", "n_ledger_rows")
         )
 
+    def _gathered(
+        self, runs: Sequence[Run] | None, table: Callable[[Run], SnapshotTable], schema: str
+    ) -> DataFrame:
+        nothing = local_table(self.home.spark, [], schema)
+        stored = (table(run).read() for run in (self.finished_runs() if runs is None else runs))
+        kept = (rows.select(*nothing.columns) for rows in stored if rows is not None)
+        return reduce(DataFrame.union, kept, nothing)
+
     def _run_of(self, note: dict) -> Run:
         feeds = [Feed(name, datetime.fromisoformat(as_of)) for name, as_of in note["feeds"]]
-        return Run(self.home / "runs" / note["run"], feeds, self._rules)
+        return Run(self.home / "runs" / note["run"], feeds, Rules.from_note(note["rules"]))
+
+    def _stopped_run(self) -> Run | None:
+        note = self._journal.latest()
+        if note is None or self._end_note(run := self._run_of(note)).exists():
+            return None
+        return run
 
-    @staticmethod
-    def _is_finished(run: Run) -> bool:
-        return (run.folder / _FINISHED).exists()
+    def _end_note(self, run: Run) -> Location:
+        return self.home / "runs" / "_ended" / f"{run.folder.name}.json"
+
+    def _stored_counts(self, run: Run) -> list[dict] | None:
+        return json.loads(self._end_note(run).first_line())
 
     def _finish(self, run: Run) -> None:
         spark, names = self.home.spark, [feed.name for feed in run.feeds]
-        steps = [partial(self._enter_and_report, run), run.set_keyless_aside, run.save_clean_feeds]
-        run_together(spark, steps)
-        self.ledger.record(local_table(spark, zip(names), SCHEMAS["file_ledger"]).coalesce(1))
-        (run.folder / _FINISHED).create("")
-        log.info("Finished %s: %s", run.folder.name, ", ".join(names))
 
-    def _enter_and_report(self, run: Run) -> None:
-        run.enter(self.master)
-        run.read_back(self.master)
-        self.reports.publish(run.reports_due(), run.folder.name)
+        def in_order(steps: dict[str, Callable[[], object]]) -> None:
+            for name, step in steps.items():
+                with self.failures.on_error(run.feeds, name):
+                    step()
+
+        entering = {
+            failures.WRITE_MASTER: partial(run.enter, self.master),
+            failures.READ_BACK: partial(run.read_back, self.master),
+            failures.PUBLISH: lambda: self.reports.publish(run.reports_due(), run.folder.name),
+        }
+        saving = {failures.SAVE_FEED: run.save_feeds}
+        run_together(spark, [partial(in_order, entering), partial(in_order, saving)])
+        files = local_table(spark, zip(names), SCHEMAS["file_ledger"]).coalesce(1)
+        in_order({failures.WRITE_LEDGER: partial(self.ledger.record, files)})
+
+        counts = [{name: summary[name] for name in COUNTED} for summary in run.summary_rows]
+        self._end_note(run).create(json.dumps(counts))
+        log.info("Finished %s: %s", run.folder.name, ", ".join(names))
+        if n_malformed := sum(each[MALFORMED] for each in counts):
+            log.warning("%d malformed lines lie in %s", n_malformed, run.rejected.folder)

@@ -1,8 +1,8 @@
 """The steps of a reconciliation run, which can stop at any point and be taken up again.
 
-Each step stores its result in the run's folder, and a step that finds its result stored does
-nothing. Above all the run keeps ``cases``, the master's state before the write. Without it,
-deaths entered just before a crash would pass for already entered and go unreported.
+Each step stores its result in the run's folder, and from the entry on, a step that finds its result
+stored does nothing. Above all the run keeps ``cases``, the master's state before the write. Without
+it, deaths entered just before a crash would pass for already entered and go unreported.
 
 However many feeds a run takes, it reads each once and writes the master once.
 """
@@ -10,32 +10,37 @@ However many feeds a run takes, it reads each once and writes the master once.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from feedrecon.functions.fields import is_blank
 from feedrecon.functions.periods import moment
 from feedrecon.operators.joins import dimension_join
+from feedrecon.operators.sizes import row_count
 from feedrecon.plans import reconcile, report
-from feedrecon.plans.feed import best_and_keyless, finish_typing, with_route
-from feedrecon.plans.master import open_keys
-from feedrecon.rules import DEFAULT_RULES, REPORTED_OUTCOMES, Rules
+from feedrecon.plans.feed import best_and_keyless, death_date, finish_typing, with_route
+from feedrecon.plans.master import entered_records, open_keys
+from feedrecon.rules import DEFAULT_RULES, KEYLESS, MALFORMED, OUTCOMES, Rules
 from feedrecon.session import run_together
 from feedrecon.sources.feed_csv import REPORT_COLUMNS, CleanFeeds
 from feedrecon.sources.master_store import Master
 from feedrecon.sources.report_store import Report
-from feedrecon.sources.storage import Location
+from feedrecon.sources.storage import Location, Scratch
 from feedrecon.sources.tables import local_table
 from feedrecon.sources.versions import SnapshotTable
 
+# What a run counts for each feed: its persons by outcome, and the lines that it could not use.
+COUNTED = (*OUTCOMES, KEYLESS, MALFORMED)
+
 # A task that writes a report section reads about this many rows or more.
 ROWS_PER_REPORT_TASK = 250_000
 
 
 def _in_few_parts(stored: DataFrame) -> DataFrame:
     """Keeps a report of ordinary size to one file per section, as its readers want it."""
-    return stored.coalesce(stored.count() // ROWS_PER_REPORT_TASK + 1)
+    return stored.coalesce(row_count(stored) // ROWS_PER_REPORT_TASK + 1)
 
 
 @dataclass(frozen=True)
@@ -50,8 +55,8 @@ class Run:
     """One run over ``feeds``; in its tables, ``turn`` counts through them from 1.
 
     Attributes:
-        kept: Each person's best report per feed, and the keyless reports, as they came.
-        rejected: The keyless reports.
+        kept: Each person's best report per feed, and the lines without a key, as they came.
+        rejected: The keyless reports, and the malformed lines with their ``line_text``.
         clean_feeds: The best reports as CSV.
         cases: The best reports, routed, with what the master said before the write.
         work_list: The deaths to enter, with their provenance.
@@ -64,50 +69,72 @@ class Run:
         self.feeds = feeds
         self._rules = rules
         self._turns = list(range(1, len(feeds) + 1))
-        self.kept = SnapshotTable(folder / "kept")
+        self.kept = SnapshotTable(folder / "kept", measured=True)
         self.rejected = SnapshotTable(folder / "rejected")
         self.clean_feeds = CleanFeeds(folder / "clean_feeds", "filename")
-        self.cases = SnapshotTable(folder / "cases")
-        self.work_list = SnapshotTable(folder / "work_list")
-        self.outcomes = SnapshotTable(folder / "outcomes")
-        self.audited = SnapshotTable(folder / "audited")
+        self.cases = SnapshotTable(folder / "cases", measured=True)
+        self.work_list = SnapshotTable(folder / "work_list", measured=True)
+        self.outcomes = SnapshotTable(folder / "outcomes", measured=True)
+        self.audited = SnapshotTable(folder / "audited", measured=True)
 
     def take(self, reports: DataFrame) -> None:
         """Store what the run needs of the raw reports. No later step reads those again."""
+        if "line_text" not in reports.columns:
+            reports = reports.withColumn("line_text", F.lit(None).cast("string"))
+        apart = ["turn", "line_text"]
+        kept = best_and_keyless(reports.select(*apart, *REPORT_COLUMNS), apart)
+        if self._rules.strict_dates:
+            # This keeps every row. It makes an unreadable date fail now, before anything counts.
+            is_dated = death_date(self._rules).isNotNull()
+            kept = kept.where(F.col("ss").isNull() | is_blank("f_dod") | is_dated)
         filename = F.element_at(F.lit([feed.name for feed in self.feeds]), F.col("turn"))
-        kept = best_and_keyless(reports.select("turn", *REPORT_COLUMNS), ["turn"])
         self.kept.write(kept.withColumn("filename", filename))
 
-    def set_keyless_aside(self) -> None:
-        """Store the reports that name nobody."""
-        keyless = self.kept.read().where(F.col("ss").isNull())
-        self.rejected.write_once(lambda: keyless.select("filename", *REPORT_COLUMNS))
+    def compare(self, master: Master) -> None:
+        """Route the best reports, and store them with what the master says before the write."""
+        kept = self.kept.read()
+        best = finish_typing(kept.dropna(subset="ss").drop("remark", "line_text"), self._rules)
+        routed = with_route(best, self._as_of(), self._rules)
+        compare = reconcile.compare_in_turn if len(self.feeds) > 1 else reconcile.compare
+        with Scratch(self.folder.spark) as scratch:
+            self.cases.write(compare(routed, master.look_up(kept, scratch)))
 
-    def save_clean_feeds(self) -> None:
-        """Store each feed with one row per person."""
+    def save_feeds(self) -> None:
+        """Store each feed with one row per person, and apart from that the lines without one."""
+        columns = ("filename", "outcome", *REPORT_COLUMNS, "line_text", "n_lines")
+        self.rejected.write_once(lambda: self._unused_lines().select(*columns))
         if not self.clean_feeds.exists():
             self.clean_feeds.write(self.kept.read().dropna(subset="ss"))
 
     def enter(self, master: Master) -> None:
-        """Compare the feeds with the master and enter the deaths that it lacks."""
-        tried_before = self.cases.exists()
-        cases = self.cases.write_once(partial(self._compare, master))
+        """Enter the deaths that the master lacks."""
+        tried_before = self.work_list.exists()
+        pending = reconcile.pending(self.cases.read())
         entries = self.work_list.write_once(
-            lambda: reconcile.work_list(reconcile.pending(cases), self._rules)
+            lambda: reconcile.work_list(pending, self._rules, "filename")
         )
         if tried_before:
             entries = entries.join(open_keys(master.look_up(entries)), "ss")
-        if not self.outcomes.exists() and not entries.isEmpty():
+        if not self.outcomes.exists() and row_count(entries):
             master.enter(entries)
 
+    def has_written(self, master: Master) -> bool:
+        """Whether the master holds an entry of this run."""
+        entries = self.work_list.read()
+        if entries is None:
+            return False
+        own = entries.select("ss", F.col("as_of").alias("entered_date"))
+        return not entered_records(master.look_up(entries)).join(own, own.columns).isEmpty()
+
     def read_back(self, master: Master) -> None:
         """Judge the cases, and audit all records, by the master as it is after the write."""
         cases = self.cases.read()
-        steps = [
-            partial(self.outcomes.write_once, partial(self._verify, cases, master)),
-            partial(self.audited.write_once, partial(self._audit, cases, master)),
-        ]
-        run_together(self.folder.spark, steps)
+        with Scratch(self.folder.spark) as scratch:
+            steps = [
+                partial(self.outcomes.write_once, partial(self._verify, cases, master, scratch)),
+                partial(self.audited.write_once, partial(self._audit, cases, master)),
+            ]
+            run_together(self.folder.spark, steps)
 
     def summaries(self) -> DataFrame:
         """For each ``turn``: its counts, whether to ``send`` a report, and the notice for it."""
@@ -121,47 +148,46 @@ class Run:
         counts = (
             self.outcomes.read()
             .select("turn", "outcome")
+            .union(self._unused_lines().select("turn", "outcome"))
             .union(prior)
             .unionByName(turns, allowMissingColumns=True)
             .groupBy("turn")
-            .agg(*reconcile.count_outcomes(*REPORTED_OUTCOMES, report.DOD_PRIOR))
+            .agg(*reconcile.count_outcomes(*COUNTED, report.DOD_PRIOR))
             .withColumn("as_of", self._as_of())
         )
         return report.with_notice(counts, self._rules).drop("as_of")
 
+    @cached_property
+    def summary_rows(self) -> list[Row]:
+        """The :meth:`summaries` in turn."""
+        return sorted(self.summaries().collect())
+
     def reports_due(self) -> list[Report]:
         """The report of each feed that is to have one, in turn."""
-        steps = [
-            self.summaries().where("send").collect,
-            partial(_in_few_parts, self.outcomes.read()),
-            partial(_in_few_parts, self.audited.read()),
-        ]
-        summaries, outcomes, audited = run_together(self.folder.spark, steps)
+        outcomes, audited = _in_few_parts(self.outcomes.read()), _in_few_parts(self.audited.read())
         reports = []
-        for summary in sorted(summaries):
-            feed = self.feeds[summary.turn - 1]
-            sections = report.sections(
-                outcomes.where(F.col("turn") == summary.turn),
-                audited.where(F.col("first_turn") <= summary.turn),
-                feed.as_of,
-                self._rules,
-            )
-            reports.append(Report(feed.name, feed.as_of, sections, summary.asDict()))
+        for feed, summary in zip(self.feeds, self.summary_rows, strict=True):
+            if summary.send:
+                sections = report.sections(
+                    outcomes.where(F.col("turn") == summary.turn),
+                    audited.where(F.col("first_turn") <= summary.turn),
+                    feed.as_of,
+                    self._rules,
+                )
+                reports.append(Report(feed.name, feed.as_of, sections, summary.asDict()))
         return reports
 
     def _as_of(self) -> Column:
         return F.element_at(F.array(*(moment(feed.as_of) for feed in self.feeds)), F.col("turn"))
 
-    def _compare(self, master: Master) -> DataFrame:
-        best = self.kept.read().dropna(subset="ss").drop("remark")
-        routed = with_route(finish_typing(best, self._rules), self._as_of(), self._rules)
-        compare = reconcile.compare_in_turn if len(self.feeds) > 1 else reconcile.compare
-        return compare(routed, master.look_up(best))
+    def _unused_lines(self) -> DataFrame:
+        why = F.when(F.col("line_text").isNull(), KEYLESS).otherwise(MALFORMED)
+        return self.kept.read().where(F.col("ss").isNull()).withColumn("outcome", why)
 
     @staticmethod
-    def _verify(cases: DataFrame, master: Master) -> DataFrame:
+    def _verify(cases: DataFrame, master: Master, scratch: Scratch) -> DataFrame:
         """Clustered, so that each section of each feed reads only its own pages."""
-        verified = reconcile.verify(cases, master.look_up(cases))
+        verified = reconcile.verify(cases, master.look_up(cases, scratch))
         return verified.sortWithinPartitions("turn", "outcome")
 
     def _audit(self, cases: DataFrame, master: Master) -> DataFrame:

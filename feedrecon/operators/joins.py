@@ -5,15 +5,12 @@ sub-keys, and their partners are repeated once per sub-key. The look only decide
 travel: the result is that of the plain join, whichever keys it finds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 16 * 2**20
-
-# What a field takes in a broadcast table besides its text.
-_FIELD_BYTES = 32
+from feedrecon.operators.sizes import is_small
 
 # A key is split if a look at this share of the rows meets it at least this often.
 PROBE_SHARE = 0.01
@@ -23,18 +20,16 @@ MIN_PROBE_HITS = 16
 MAX_SPLIT_KEYS = 200
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether a table of text and fixed-size fields may be sent to every executor.
+def key_filter(wanted: DataFrame, key: str) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that narrows a table to the rows whose named column holds a ``key`` of ``wanted``.
 
-    This measures the table, so it should be stored or cheap to compute.
+    If the keys can be broadcast, all other rows are dropped at the scan, so that a few keys never
+    shuffle a large table. Otherwise it leaves the table whole. ``wanted`` should be stored.
     """
-    lengths = (
-        F.coalesce(F.octet_length(name), F.lit(0))
-        for name, kind in table.dtypes
-        if kind == "string"
-    )
-    row_bytes = sum(lengths, F.lit(_FIELD_BYTES * len(table.columns)).cast("long"))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    if not is_small(wanted, [key]):
+        return lambda rows, column: rows
+    keys = F.broadcast(wanted.select(F.col(key).alias("_wanted")))
+    return lambda rows, column: rows.join(keys, F.col(column) == F.col("_wanted"), "left_semi")
 
 
 def heavy_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
@@ -88,13 +83,19 @@ def spread_join(
 
 
 def dimension_join(
-    rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str, row_id: str
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str,
+    row_id: str,
+    size_of: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a table that is expected to be small, such as one row per delivery.
 
     It is broadcast once :func:`is_small` has confirmed that. Else this is a :func:`spread_join`.
+    If it merely rearranges the columns of a stored table, ``size_of`` names that table.
     """
-    if is_small(dimension):
+    if is_small(dimension if size_of is None else size_of):
         return rows.join(F.broadcast(dimension), list(on), how)
     return spread_join(rows, dimension, on, how, row_id)
 

@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 
 from feedrecon.functions.periods import parse_month
 from feedrecon.jobs.reconciler import Reconciler
+from feedrecon.jobs.retention import Retention
 from feedrecon.rules import DEFAULT_RULES, Rules
-from feedrecon.sources.feed_csv import REQUIRED_HEADER
 from feedrecon.sources.formats import FORMATS
 from feedrecon.sources.ledger_store import Ledger
 from feedrecon.sources.master_store import Master, ParquetMaster
@@ -38,6 +38,12 @@ def typed_month(text: str) -> str:
     return text
 
 
+def retention_days(text: str) -> Retention:
+    """An argument type for how many days reports and runs are kept."""
+    period = timedelta(days=int(text))
+    return Retention(reports=period, runs=period)
+
+
 def add_as_of(parser: ArgumentParser) -> None:
     """The run time."""
     parser.add_argument(
@@ -56,7 +62,7 @@ def add_rules(parser: ArgumentParser) -> None:
     parser.add_argument("--certain-score", type=float, default=DEFAULT_RULES.certain_score)
     parser.add_argument("--max-age-days", type=int, default=DEFAULT_RULES.max_age.days)
     parser.add_argument("--date-format", action="append", default=[], help="a further date pattern")
-    parser.add_argument("--strict-dates", action="store_true", help="fail on an unreadable date")
+    parser.add_argument("--strict-dates", action="store_true", help="refuse unreadable dates")
     parser.set_defaults(always_publish=False)
 
 
@@ -74,7 +80,7 @@ def add_ledger(parser: ArgumentParser) -> None:
 def add_master(parser: ArgumentParser) -> None:
     """The options of :func:`master`, besides the home."""
     either = parser.add_mutually_exclusive_group()
-    either.add_argument("--master", help="Parquet table that the master starts from")
+    either.add_argument("--master", help="Parquet table of the current extract; it is remembered")
     either.add_argument("--database", type=Path, help="JSON file that describes a SQL master")
 
 
@@ -101,7 +107,7 @@ def add_watched_folder(parser: ArgumentParser) -> None:
 def add_stream(parser: ArgumentParser) -> None:
     """The ``layout`` of a stream of deliveries, and how often (``every``) it looks for more."""
     columns = partial(str.split, sep=",")
-    parser.add_argument("--layout", type=columns, default=REQUIRED_HEADER, help="the exact header")
+    parser.add_argument("--layout", type=columns, help="the exact header that deliveries must have")
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--every", default="10 minutes", help="how often to look")
     pace.add_argument(
@@ -128,8 +134,8 @@ def ledger(spark: SparkSession, args: Namespace) -> Ledger:
 
 def parquet_master(spark: SparkSession, args: Namespace, must_exist: bool = True) -> ParquetMaster:
     """The home's master."""
-    initial = spark.read.parquet(args.master) if args.master else None
-    stored = ParquetMaster(Location(spark, args.home) / "master", initial)
+    extract = Location(spark, args.master) if args.master else None
+    stored = ParquetMaster(Location(spark, args.home) / "master", extract)
     if must_exist and not stored.exists():
         raise ArgumentError(None, f"{args.home} has no master yet; give --master")
     return stored
@@ -153,6 +159,11 @@ def reconciler(spark: SparkSession, args: Namespace) -> Reconciler:
     )
 
 
+def stored_reconciler(spark: SparkSession, args: Namespace) -> Reconciler:
+    """The home's reconciler, for commands that only look at what it has stored."""
+    return Reconciler(Location(spark, args.home), parquet_master(spark, args, must_exist=False))
+
+
 def watched_folder(spark: SparkSession, args: Namespace) -> WatchedFolder:
     """The folder into which the supplier drops deliveries."""
     arrival_log = partial(spark.read.parquet, args.arrival_log) if args.arrival_log else None

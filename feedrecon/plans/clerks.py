@@ -14,10 +14,9 @@ from feedrecon.operators.ordering import carry_forward, with_run_number
 from feedrecon.plans.deliveries import delivered, first_arrivals
 from feedrecon.plans.feed import death_date, keyed
 from feedrecon.plans.master import is_entered
+from feedrecon.plans.provenance import CHANNELS, calls_as_writes, write_order
 from feedrecon.rules import DEFAULT_RULES, Rules
-
-# The flags of a call that tell how the death was learned.
-CHANNELS = ("ssdi", "website", "emails", "other", "dmf_matching", "com_serv")
+from feedrecon.sources.storage import materialize
 
 CALL_ORDER = ("called_at", "entry_id")
 
@@ -27,32 +26,25 @@ def with_number(calls: DataFrame) -> DataFrame:
     return calls.where(F.col("ssn").isNotNull())
 
 
-def latest_call(*more: str) -> Column:
-    """An aggregate: ``called_at``, ``entry_id``, ``died`` and ``more`` of a group's latest call."""
-    return F.max(F.struct(*CALL_ORDER, "died", *more))
+def latest_call() -> Column:
+    """An aggregate: ``called_at``, ``entry_id`` and ``died`` of a group's latest call."""
+    return F.max(F.struct(*CALL_ORDER, "died"))
 
 
-def _latest_calls(calls: DataFrame, *more: str) -> DataFrame:
-    return with_number(calls).groupBy("ssn").agg(latest_call(*more).alias("call"))
+def _latest_calls(calls: DataFrame) -> DataFrame:
+    return with_number(calls).groupBy("ssn").agg(latest_call().alias("call"))
 
 
-def merge_calls(master: DataFrame, calls: DataFrame) -> DataFrame:
-    """The master after each person's latest call, with the ``entry_id`` applied to a record.
+def latest_call_writes(master: DataFrame, calls: DataFrame) -> DataFrame:
+    """The records that each person's latest call applies to, with that call as their ``write``.
 
     A call leaves alone any record that was entered at or after the time of the call.
     """
-    call = F.col("call")
-    applies = call.isNotNull() & ~holds(F.col("entered_date") >= call["called_at"])
-    return (
-        spread_join(master, _latest_calls(calls), ["ssn"], "left", "rec_no")
-        .withColumns(
-            {
-                "died": F.when(applies, call["died"]).otherwise(F.col("died")),
-                "entered_date": F.when(applies, call["called_at"]).otherwise(F.col("entered_date")),
-                "entry_id": F.when(applies, call["entry_id"]),
-            }
-        )
-        .select(*master.drop("entry_id").columns, "entry_id")
+    write = F.col("write")
+    latest = F.max_by(write, write_order(write)).alias("write")
+    writes = calls_as_writes(calls).groupBy("ssn").agg(latest)
+    return spread_join(master, writes, ["ssn"], "inner", "rec_no").where(
+        ~holds(F.col("entered_date") >= write["entered_date"])
     )
 
 
@@ -188,24 +180,40 @@ def channel_summary(calls: DataFrame, reports: DataFrame, listing: DataFrame) ->
 
 
 def overruled_calls(calls: DataFrame) -> DataFrame:
-    """Per clerk, how many calls gave no date, and how many the person's latest call overruled.
+    """Per clerk, how many calls gave no date, and how many gave one that was overruled.
 
-    A call is overruled if the latest one gives another date; ``n_by_others`` counts those where
-    somebody else had to make the correction.
+    A date is overruled by the person's next call that gives another or none. ``n_by_others`` counts
+    the cases where a colleague made that call. ``share_overruled`` is the share of the dated calls.
     """
     clerk = F.coalesce(clean_name("usr_name"), F.lit(UNKNOWN))
-    signed = with_number(calls).select("ssn", *CALL_ORDER, "died", clerk.alias("clerk"))
-    overruled = ~F.col("died").eqNullSafe(F.col("call.died"))
+    signed = with_number(calls).select("ssn", *CALL_ORDER, "died", clerk.alias("clerk")).distinct()
+    per_version = materialize(
+        with_run_number(signed, ["ssn"], CALL_ORDER, "died")
+        .groupBy("ssn", "run", "clerk")
+        .agg(
+            F.count("*").alias("n_calls"),
+            F.count("died").alias("n_dated"),
+            F.min(F.struct(*CALL_ORDER)).alias("first_call"),
+        )
+    )
+    correctors = per_version.groupBy("ssn", (F.col("run") - 1).alias("run")).agg(
+        F.min_by("clerk", "first_call").alias("corrector")
+    )
+
+    def dated_calls(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n_dated")).otherwise(0))
+
+    n_overruled = dated_calls(F.col("corrector").isNotNull())
     return (
-        spread_join(signed.distinct(), _latest_calls(signed, "clerk"), ["ssn"], "inner", "entry_id")
+        spread_join(per_version, correctors, ["ssn", "run"], "left", "clerk")
         .groupBy("clerk")
         .agg(
-            F.count("*").alias("n_calls"),
-            F.count_if(F.col("died").isNull()).alias("n_undated"),
-            F.count_if(overruled).alias("n_overruled"),
-            F.count_if(overruled & (F.col("clerk") != F.col("call.clerk"))).alias("n_by_others"),
+            F.sum("n_calls").alias("n_calls"),
+            F.sum(F.col("n_calls") - F.col("n_dated")).alias("n_undated"),
+            n_overruled.alias("n_overruled"),
+            dated_calls(F.col("corrector") != F.col("clerk")).alias("n_by_others"),
+            F.try_divide(n_overruled, F.sum("n_dated")).alias("share_overruled"),
         )
-        .withColumn("share_overruled", F.col("n_overruled") / F.col("n_calls"))
     )
 
 

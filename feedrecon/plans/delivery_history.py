@@ -7,6 +7,7 @@ as many rows as there are deliveries.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedrecon.functions.fields import holds
 from feedrecon.functions.periods import calendar_days
 from feedrecon.operators.ordering import first_per_group
 from feedrecon.plans.deliveries import (
@@ -18,7 +19,7 @@ from feedrecon.plans.deliveries import (
     with_turn,
 )
 from feedrecon.plans.feed import FEED_COLUMNS, best_reports, eligible_reports, routed_reports
-from feedrecon.plans.master import apply_entries, open_keys
+from feedrecon.plans.master import open_keys
 from feedrecon.plans.reconcile import (
     compare,
     compare_in_turn,
@@ -27,23 +28,43 @@ from feedrecon.plans.reconcile import (
     not_yet_entered,
 )
 from feedrecon.rules import AUTO_ENTERED, DEFAULT_RULES, OUTCOMES, Rules
-from feedrecon.sources.storage import materialize
 
 
 def _eligible_on_arrival(reports: DataFrame, files: DataFrame, rules: Rules) -> DataFrame:
     """Each file's best reports that were eligible when it arrived."""
-    arrived = rows_of(reports, files, "arrived_at")
+    arrived = rows_of(reports, files, "arrived_at", "filename")
     return eligible_reports(arrived, F.col("arrived_at"), ["file_id"], rules)
 
 
-def replayed_master(
+def deciding_reports(
     reports: DataFrame, files: DataFrame, extract: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The extract after all ``files`` have run on arrival, with the ``file_id`` that wrote each."""
+    """The report that enters each person when all ``files`` run on arrival against the extract."""
     eligible = _eligible_on_arrival(reports, files, rules)
-    deciding = not_yet_entered(first_per_group(eligible, ["ss"], ARRIVAL_ORDER), extract)
-    entries = materialize(deciding.select("ss", "f_dod", "as_of", "file_id"))
-    return apply_entries(extract, entries, "file_id").drop("changed")
+    return not_yet_entered(first_per_group(eligible, ["ss"], ARRIVAL_ORDER), extract)
+
+
+def pending_between_calls(
+    reports: DataFrame,
+    files: DataFrame,
+    calls: DataFrame,
+    master: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Each file's pending cases if it runs on arrival, while clerks write to the master too.
+
+    A person's first call or eligible report enters them for good; on a tie the report does. One
+    without records is never entered, and so is pending in every file.
+    """
+    first_calls = calls.groupBy(F.col("ssn").alias("ss")).agg(F.min("called_at").alias("called_at"))
+    is_first = F.row_number().over(Window.partitionBy("ss").orderBy(*ARRIVAL_ORDER)) == 1
+    is_open = ~F.col("was_entered") & ~holds(F.col("called_at") < F.col("arrived_at"))
+    return (
+        compare(_eligible_on_arrival(reports, files, rules), master)
+        .join(first_calls, "ss", "left")
+        .withColumn("is_due", (F.col("n_records") == 0) | (is_first & is_open))
+        .where("is_due")
+    )
 
 
 def outcome_history(

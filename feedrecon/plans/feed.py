@@ -58,9 +58,17 @@ def best_per_key(scored_reports: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 
 def best_and_keyless(reports: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each person's best report and all keyless reports, :func:`scored`, from a single scan."""
-    marked = scored(reports).withColumn("_alone", F.when(F.col("ss").isNull(), F.col("row_id")))
-    return best_per_key(marked, [*by, "_alone"]).drop("_alone")
+    """Each person's best report and all keyless reports, :func:`scored`, from a single scan.
+
+    ``n_lines`` counts the reports that a row stands for.
+    """
+    rest = [name for name in reports.columns if name not in ("ss", *by)]
+    return (
+        scored(reports)
+        .groupBy("ss", *by, F.when(F.col("ss").isNull(), F.col("row_id")))
+        .agg(best_of_group(*rest).alias("best"), F.count("*").alias("n_lines"))
+        .select("ss", *by, *(f"best.{name}" for name in (*rest, "score")), "n_lines")
+    )
 
 
 def finish_typing(scored_reports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedrecon.functions.fields import holds
-from feedrecon.operators.joins import dimension_join, is_small
+from feedrecon.operators.joins import dimension_join
 
 
 def is_entered() -> Column:
@@ -27,16 +27,6 @@ def entered_records(master: DataFrame) -> DataFrame:
     return by_feed_key(master.where(is_entered()))
 
 
-def narrowed_to(master: DataFrame, persons: DataFrame) -> DataFrame:
-    """The records needed to look up the ``ss`` of a stored table of persons.
-
-    If their numbers can be broadcast, all other records are dropped at the scan, so that a short
-    delivery does not shuffle a large master. Otherwise this is the whole master.
-    """
-    numbers = persons.select(F.col("ss").alias("ssn"))
-    return master.join(F.broadcast(numbers), "ssn", "left_semi") if is_small(numbers) else master
-
-
 def key_status(master: DataFrame) -> DataFrame:
     """One row per number ``ss``, so that joining it to a feed multiplies nothing.
 
@@ -70,14 +60,14 @@ def master_dates(master: DataFrame) -> DataFrame:
     return entered_status(master.where(F.col("died").isNotNull())).select("ss", "master_dod")
 
 
-def apply_entries(master: DataFrame, entries: DataFrame, *carried: str) -> DataFrame:
-    """The master after entering deaths, with ``changed`` marking the records written.
+def apply_entries(master: DataFrame, entries: DataFrame) -> DataFrame:
+    """The master as it would be after entering deaths, with the records written as ``changed``.
 
     ``entries`` is a stored table of one row per ``ss``, with the date ``f_dod`` and the time of
-    entry ``as_of``; its ``carried`` columns are added to the records it writes. No record is
-    inserted and no entered record is touched, so applying the same entries again changes nothing.
+    entry ``as_of``. No record is inserted and no entered record is touched, so applying the same
+    entries again changes nothing.
     """
-    lookup = entries.select(F.col("ss").alias("ssn"), "f_dod", "as_of", *carried)
+    lookup = entries.select(F.col("ss").alias("ssn"), "f_dod", "as_of")
     changed = holds(F.col("as_of").isNotNull() & ~is_entered())
     return (
         dimension_join(master, lookup, ["ssn"], "left", "rec_no")
@@ -86,8 +76,7 @@ def apply_entries(master: DataFrame, entries: DataFrame, *carried: str) -> DataF
                 "died": F.when(changed, F.col("f_dod")).otherwise(F.col("died")),
                 "entered_date": F.coalesce("entered_date", "as_of"),
                 "changed": changed,
-                **{name: F.when(changed, F.col(name)) for name in carried},
             }
         )
-        .select(*master.columns, "changed", *carried)
+        .select(*master.columns, "changed")
     )

@@ -58,8 +58,11 @@ def pending(cases: DataFrame) -> DataFrame:
     return cases.where((F.col("route") == ELIGIBLE) & ~F.col("was_entered") & ~F.col("follows"))
 
 
-def work_list(pending_cases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """What the death-entry procedure is told about each pending person."""
+def work_list(pending_cases: DataFrame, rules: Rules = DEFAULT_RULES, *origin: str) -> DataFrame:
+    """What the death-entry procedure is told about each pending person.
+
+    ``origin`` names the columns that tell from which delivery a case comes.
+    """
     # How an automatic entry declares its origin: the channel "other", naming the feed.
     provenance = {
         "ssdi": 0,
@@ -75,7 +78,7 @@ def work_list(pending_cases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
         "com_serv": 0,
     }
     constants = (F.lit(value).alias(name) for name, value in provenance.items())
-    return pending_cases.select("ss", "f_dod", "as_of", *constants)
+    return pending_cases.select("ss", "f_dod", "as_of", *constants, *origin)
 
 
 def _outcome(entered_after: Column) -> Column:

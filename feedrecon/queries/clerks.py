@@ -1,12 +1,14 @@
 """The work of the clerks."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from feedrecon.jobs.entry import merge_clerk_calls
+from feedrecon.jobs.entry import merge_clerk_calls, settle_reviews, write_history
 from feedrecon.plans import clerks
 from feedrecon.sources.master_store import ParquetMaster
 from feedrecon.sources.storage import Scratch
-from feedrecon.sources.tables import read_table, read_tables
+from feedrecon.sources.tables import EXTRACT_TIME, read_table, read_tables
 
 
 def merge_clerk_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,6 +19,28 @@ def merge_clerk_entries(spark: SparkSession, folder: str) -> DataFrame:
     return merged.select("rec_no", "ssn", "died", "entered_date", "entry_id")
 
 
+def master_with_provenance(spark: SparkSession, folder: str) -> DataFrame:
+    """Write deliveries and calls into the old extract by time, and show who wrote each record."""
+    names = ("audit_rows", "audit_files", "clerk_entries", "person_records_prior")
+    *history, extract = read_tables(spark, folder, *names)
+    output = Scratch(spark, "history").folder
+    master = ParquetMaster(output / "master", extract)
+    write_history(*history, master, output)
+    columns = ("rec_no", "ssn", "died", "entered_date", "provenance.*", "n_writes")
+    return master.read_marked().select(*columns).drop("filename")
+
+
+def settle_review_cases(
+    spark: SparkSession, folder: str, as_of: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """Enter the deaths that clerks confirmed, dismiss the refuted, and flag contested entries."""
+    names = ("audit_rows", "review_verdicts", "person_records")
+    reports, verdicts, records = read_tables(spark, folder, *names)
+    output = Scratch(spark, "settle").folder
+    master = ParquetMaster(output / "master", records)
+    return settle_reviews(reports, verdicts, master, output, as_of)
+
+
 def verify_clerk_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Which calls the master confirms, and which were lost, partly written or overwritten."""
     return clerks.check_calls(*read_tables(spark, folder, "clerk_entries", "person_records"))

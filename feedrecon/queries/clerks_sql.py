@@ -1,6 +1,13 @@
 """The results of the queries in ``clerks.py``, in DuckDB's SQL."""
 
-from feedrecon.queries.terms_sql import DELIVERED, clean
+from feedrecon.queries.terms_sql import (
+    DELIVERED,
+    PLACEHOLDER,
+    REPORTS,
+    clean,
+    runs_in_turn,
+    status,
+)
 
 # The distinct `calls` that name a person, and each person's `latest`.
 CALLS = """calls AS (SELECT DISTINCT * FROM clerk_entries WHERE ssn IS NOT NULL),
@@ -74,14 +81,52 @@ FROM entries LEFT JOIN flags USING (entry_id) GROUP BY ALL
 
 CLERK_CORRECTION_RATES = f"""
 WITH {CALLS},
+signed AS (SELECT *, coalesce({clean("usr_name")}, 'UNKNOWN') AS clerk FROM calls),
 judged AS (
-    SELECT coalesce({clean("c.usr_name")}, 'UNKNOWN') AS clerk, c.died,
-           coalesce({clean("l.usr_name")}, 'UNKNOWN') AS last_clerk,
-           c.died IS DISTINCT FROM l.died AS overruled
-    FROM calls c JOIN latest l USING (ssn))
+    SELECT c.clerk, c.died, first(n.clerk ORDER BY n.called_at, n.entry_id) AS corrector
+    FROM signed c LEFT JOIN signed n
+      ON n.ssn = c.ssn AND (n.called_at, n.entry_id) > (c.called_at, c.entry_id)
+     AND c.died <> coalesce(n.died, TIMESTAMP 'infinity')
+    GROUP BY c.entry_id, c.clerk, c.died)
 SELECT clerk, count(*) AS n_calls, count(*) - count(died) AS n_undated,
-       count(*) FILTER (overruled) AS n_overruled,
-       count(*) FILTER (overruled AND clerk <> last_clerk) AS n_by_others,
-       n_overruled / n_calls AS share_overruled
+       count(corrector) AS n_overruled, count(*) FILTER (corrector <> clerk) AS n_by_others,
+       n_overruled / nullif(count(died), 0) AS share_overruled
 FROM judged GROUP BY clerk
 """
+
+_ORIGIN = """usr_name, ssdi, website, emails, other, dmf_matching, com_serv,
+    website_comment, emails_comment, other_comment, entry_comment"""
+
+MASTER_WITH_PROVENANCE = f"""
+WITH {runs_in_turn("true", "arrived_at", "person_records_prior")}, {CALLS},
+all_writes AS (
+    SELECT ssn, died, called_at AS written_at, {_ORIGIN}, NULL::BIGINT AS file_id, entry_id
+    FROM calls
+    UNION ALL
+    SELECT k, dod, as_of, 'AutoScript', 0, 0, 0, 1, 0, 0, ' ', ' ', 'death_audit', ' ',
+           file_id, NULL
+    FROM writes WHERE NOT EXISTS (FROM calls WHERE ssn = k AND called_at < as_of)),
+last_writes AS (
+    SELECT *, count(*) OVER (PARTITION BY ssn) AS n_writes FROM all_writes
+    QUALIFY row_number() OVER (
+        PARTITION BY ssn ORDER BY written_at DESC, entry_id DESC NULLS LAST) = 1)
+SELECT rec_no, ssn, if(n_writes IS NULL, p.died, w.died) AS died,
+       coalesce(written_at, entered_date) AS entered_date, {_ORIGIN}, file_id, entry_id,
+       coalesce(n_writes, 0) AS n_writes
+FROM person_records_prior p LEFT JOIN last_writes w USING (ssn)
+"""
+
+SETTLE_REVIEW_CASES = f"""
+WITH {REPORTS}, {status()},
+decided AS (
+    FROM review_verdicts JOIN reports USING (row_id)
+    WHERE confirmed IN (0, 1) AND k <> {PLACEHOLDER}
+    QUALIFY row_number() OVER (PARTITION BY k ORDER BY decided_at DESC, confirmed DESC, row_id) = 1)
+SELECT k AS ss, row_id, confirmed, dod AS f_dod,
+       CASE WHEN confirmed = 0 THEN if(first_entered IS NULL, 'dismissed', 'contested')
+            WHEN first_entered IS NOT NULL THEN 'already_entered' WHEN dod IS NULL THEN 'no_date'
+            WHEN n_records IS NULL THEN 'failed' ELSE 'written' END AS action,
+       if(action = 'written', dod, status.master_dod) AS master_dod,
+       if(action = 'written', n_records, 0) AS n_written
+FROM decided LEFT JOIN status USING (k)
+"""

@@ -23,7 +23,7 @@ def dry_run_csv_files(
 ) -> DataFrame:
     """What each raw CSV file would do to the master, without writing anything."""
     lines, master = read_tables(spark, folder, "csv_lines", "person_records")
-    return preview_files(lines, file_layouts(first_lines(lines)), master, as_of)
+    return preview_files(lines, materialize(file_layouts(first_lines(lines))), master, as_of)
 
 
 def quarantine_feed_rows(

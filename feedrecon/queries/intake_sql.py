@@ -30,8 +30,7 @@ _PICKED = ", ".join(
 # `headers` of the raw files, and the `parsed` data lines of those that lack no column.
 PARSED_LINES = f"""
 first_lines AS (
-    SELECT filename, min(line_no) AS header_no,
-           regexp_replace(arg_min(line_text, line_no), '^' || chr(65279), '') AS header
+    SELECT filename, regexp_replace(arg_min(line_text, line_no), '^' || chr(65279), '') AS header
     FROM csv_lines GROUP BY filename),
 named AS (SELECT *, {_values("header")} AS names FROM first_lines),
 headers AS (
@@ -39,7 +38,7 @@ headers AS (
     FROM named),
 data_lines AS (
     SELECT *, {_values("line_text")} AS fields FROM csv_lines JOIN headers USING (filename)
-    WHERE len(missing) = 0 AND line_no > header_no AND line_text NOT IN ('', header)),
+    WHERE len(missing) = 0 AND line_text NOT IN ('', header, chr(65279) || header)),
 picked AS (
     SELECT filename, line_no AS row_id, {_PICKED},
            regexp_full_match(line_text, '{_FIELD}(?:,{_FIELD})*')

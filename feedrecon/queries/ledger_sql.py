@@ -2,7 +2,7 @@
 
 from feedrecon.queries.terms_sql import FILES, FIRST_OF_NAME
 
-_TOKENS = """tokens AS (
+MONTH_TOKENS = """tokens AS (
     SELECT request_id, split_part(typed, '/', 2) || lpad(split_part(typed, '/', 1), 2, '0') AS token
     FROM (SELECT request_id, trim(month_text, ' ') AS typed FROM reprocess_requests)
     WHERE regexp_full_match(typed, '[0-9]{1,2}/[0-9]{4}')
@@ -36,13 +36,13 @@ FROM files WHERE folder = '2021/Jun-21' AND filename NOT IN (FROM file_ledger)
 """
 
 LEDGER_MONTH_LOOKUP = f"""
-WITH {_TOKENS}
+WITH {MONTH_TOKENS}
 SELECT request_id, filename, token AS month_token, count(*) AS times_listed
 FROM tokens JOIN file_ledger ON contains(filename, token) GROUP BY ALL
 """
 
 RESET_LEDGER_MONTHS = f"""
-WITH {_TOKENS}
+WITH {MONTH_TOKENS}
 SELECT filename, count(*) AS times_listed FROM file_ledger
 WHERE NOT EXISTS (FROM tokens WHERE contains(filename, token)) GROUP BY filename
 """

@@ -1,21 +1,25 @@
 """The parts of a reconciliation, with all of ``audit_rows`` as one feed."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedrecon.jobs.entry import enter_eligible
+from feedrecon.functions.periods import moment
+from feedrecon.jobs.entry import enter_eligible, refresh_and_enter
 from feedrecon.jobs.reconciler import Reconciler
+from feedrecon.jobs.retention import Retention, clean_up
 from feedrecon.jobs.run import Feed, Run
 from feedrecon.plans import feed, reconcile, report
-from feedrecon.plans.deliveries import deliveries, rows_of
+from feedrecon.plans.deliveries import deliveries, rows_of, waiting, with_turn
 from feedrecon.plans.master import apply_entries
-from feedrecon.rules import AUTO_ENTERED, DEFAULT_RULES, FAILED
+from feedrecon.rules import AUTO_ENTERED, DEFAULT_RULES, FAILED, REPORTED_OUTCOMES
 from feedrecon.sources.feed_csv import CleanFeeds
+from feedrecon.sources.ledger_store import Ledger
 from feedrecon.sources.master_store import ParquetMaster
 from feedrecon.sources.storage import Scratch, materialize
 from feedrecon.sources.tables import EXTRACT_TIME, local_table, read_table, read_tables
+from feedrecon.sources.versions import SnapshotTable
 
 
 def _feed_and_master(spark: SparkSession, folder: str) -> list[DataFrame]:
@@ -80,11 +84,31 @@ def entry_payload(spark: SparkSession, folder: str, as_of: datetime = EXTRACT_TI
 def enter_pending_deaths(
     spark: SparkSession, folder: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """Enter the certain, recent deaths and return the master as read back."""
+    """Enter the certain, recent deaths, write out the updated master and read it back."""
     _, master = _enter(spark, folder, as_of)
-    return master.read_marked().select(
-        "rec_no", "ssn", "died", "entered_date", "inactive_file_date", "changed"
-    )
+    updated = master.read_marked().drop("provenance", "n_writes")
+    stored = SnapshotTable(Scratch(spark, "updated").folder).write(updated)
+    return stored.select("rec_no", "ssn", "died", "entered_date", "inactive_file_date", "changed")
+
+
+def reconcile_refreshed_master(
+    spark: SparkSession,
+    folder: str,
+    first_run: datetime = datetime(2021, 6, 1),
+    as_of: datetime = EXTRACT_TIME,
+) -> DataFrame:
+    """Run against the old extract and later against the current one, and return the master.
+
+    Each run takes what was delivered before it. ``run_no`` is the run whose entry a record holds.
+    """
+    reports, listing = read_tables(spark, folder, "audit_rows", "audit_files")
+    home = Scratch(spark, "refresh").folder
+    for extract, run_time in (("person_records_prior", first_run), ("person_records", as_of)):
+        so_far = rows_of(reports, deliveries(listing).where(F.col("arrived_at") < moment(run_time)))
+        master = refresh_and_enter(so_far, read_table(spark, folder, extract), home, run_time)
+    run_no = F.when(F.col("entered_date") == moment(first_run), 1).otherwise(2)
+    marked = master.read_marked().withColumn("run_no", F.when(F.col("n_writes") > 0, run_no))
+    return marked.select("rec_no", "ssn", "died", "entered_date", "run_no")
 
 
 def auto_entered_deaths(
@@ -136,4 +160,27 @@ def run_summary_notice(
 ) -> DataFrame:
     """Do a run and return its counts and notice. The notice is stored with the report, not sent."""
     _, run = _run(spark, folder, as_of)
-    return run.summaries().drop("turn")
+    return run.summaries().select(*REPORTED_OUTCOMES, report.DOD_PRIOR, "send", "subject", "body")
+
+
+def maintain_report_archive(
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime = EXTRACT_TIME,
+    keep_reports: timedelta = timedelta(days=30),
+) -> DataFrame:
+    """Run each waiting delivery as of its arrival, clean up, and count the report lines left.
+
+    Dated reports go after ``keep_reports`` and the runs' own tables at once. Each month's latest
+    report stays at its fixed path.
+    """
+    names = ("audit_rows", "audit_files", "file_ledger", "person_records")
+    reports, listing, processed, records = read_tables(spark, folder, *names)
+    home = Scratch(spark, "archive").folder
+    ledger = Ledger(home / "ledger", processed)
+    reconciler = Reconciler(home, ParquetMaster(home / "master", records), ledger)
+    files = with_turn(waiting(listing, processed))
+    if feeds := [Feed(file.filename, file.arrived_at) for file in files.orderBy("turn").collect()]:
+        reconciler.reconcile(rows_of(reports, files, "turn"), feeds)
+    clean_up(reconciler, as_of, Retention(reports=keep_reports, runs=timedelta(0)))
+    return reconciler.reports.inventory()

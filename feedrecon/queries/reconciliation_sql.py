@@ -1,6 +1,15 @@
 """The results of the queries in ``reconciliation.py``, in DuckDB's SQL."""
 
-from feedrecon.queries.terms_sql import AS_OF, BEST_FIRST, FILE_BEST, REPORTS, RUN
+from feedrecon.queries.terms_sql import (
+    AS_OF,
+    BEST_FIRST,
+    DELIVERED,
+    FILE_BEST,
+    REPORTS,
+    RUN,
+    route,
+    runs_in_turn,
+)
 
 _DOD_PRIOR = f"died < inactive_file_date AND entered_date > {AS_OF} - INTERVAL 1 DAY"
 
@@ -64,11 +73,12 @@ SELECT ssn AS ss, CAST(NULL AS TIMESTAMP) AS master_dod, min(entered_date) AS en
 FROM person_records WHERE entered_date IS NOT NULL AND died IS NULL GROUP BY ssn
 """
 
-PUBLISH_REPORT_BUNDLE = f"""
-WITH {RUN},
-titles(outcome, section) AS (
+_TITLES = """titles(outcome, section) AS (
     VALUES ('not_entered', 'Not Entered'), ('auto_entered', 'Auto Entered'),
-           ('failed', 'Auto Enter Failed'), ('already_entered', 'Already Entered')),
+           ('failed', 'Auto Enter Failed'), ('already_entered', 'Already Entered'))"""
+
+PUBLISH_REPORT_BUNDLE = f"""
+WITH {RUN}, {_TITLES},
 lines AS (
     SELECT section, k AS ss, CAST(NULL AS BIGINT) AS rec_no
     FROM outcomes JOIN titles USING (outcome)
@@ -96,3 +106,58 @@ SELECT *, auto_entered > 0 AS send, 'Death audit 06-15-2021' AS subject,
               'Failed to automatically enter: ', failed, chr(10)) AS body
 FROM counts
 """
+
+
+def _run_against(master: str, run_no: int, as_of: str) -> str:
+    return f"""best_{run_no} AS (
+    FROM delivered WHERE k IS NOT NULL AND arrived_at < {as_of}
+    QUALIFY row_number() OVER (PARTITION BY k ORDER BY {BEST_FIRST}) = 1),
+due_{run_no} AS (
+    FROM best_{run_no} WHERE {route(as_of)} = 'eligible'
+      AND NOT EXISTS (FROM {master} WHERE ssn = k AND entered_date IS NOT NULL)),
+after_{run_no} AS (
+    SELECT rec_no, ssn, if(k IS NULL, died, dod) AS died,
+           if(k IS NULL, entered_date, {as_of}) AS entered_date,
+           if(k IS NULL, run_no, {run_no}) AS run_no
+    FROM {master} LEFT JOIN due_{run_no} ON k = ssn)"""
+
+
+RECONCILE_REFRESHED_MASTER = f"""
+WITH {DELIVERED},
+old_master AS (SELECT *, NULL::INT AS run_no FROM person_records_prior),
+{_run_against("old_master", 1, "TIMESTAMP '2021-06-01 00:00:00'")},
+refreshed AS (
+    SELECT p.rec_no, p.ssn, if(run_no IS NULL, p.died, a.died) AS died,
+           coalesce(a.entered_date, p.entered_date) AS entered_date, run_no
+    FROM person_records p LEFT JOIN (FROM after_1 WHERE run_no = 1) a
+      ON a.rec_no = p.rec_no AND a.ssn = if(p.entered_date IS NULL, p.ssn, NULL)),
+{_run_against("refreshed", 2, AS_OF)}
+FROM after_2
+"""
+
+MAINTAIN_REPORT_ARCHIVE = f"""
+WITH {runs_in_turn("filename NOT IN (FROM file_ledger)", "arrived_at")}, {_TITLES},
+published AS (
+    SELECT turn, filename, arrived_at, strftime(arrived_at, '%Y/%b-%y') AS folder
+    FROM taken WHERE turn IN (SELECT turn FROM writes)),
+copies AS (
+    SELECT 'dated' AS kind, * FROM published WHERE arrived_at >= {AS_OF} - INTERVAL 30 DAY
+    UNION ALL
+    SELECT 'latest', * FROM published QUALIFY turn = max(turn) OVER (PARTITION BY folder)),
+left_by AS (
+    SELECT p.turn, arrived_at, ssn, inactive_file_date, if(k IS NULL, died, dod) AS died,
+           coalesce(as_of, entered_date) AS entered_date
+    FROM published p CROSS JOIN person_records LEFT JOIN writes w ON k = ssn AND w.turn <= p.turn),
+sections AS (
+    SELECT turn, section, count(k) AS n_lines
+    FROM published CROSS JOIN titles LEFT JOIN outcomes USING (turn, outcome) GROUP BY ALL
+    UNION ALL
+    SELECT turn, 'DOD Prior to Completed', count(*) FILTER (
+        died < inactive_file_date AND entered_date > arrived_at - INTERVAL 1 DAY)
+    FROM left_by GROUP BY turn
+    UNION ALL
+    SELECT turn, 'Death Mismatches',
+           count(DISTINCT [ssn]) FILTER (entered_date IS NOT NULL AND died IS NULL)
+    FROM left_by GROUP BY turn)
+SELECT kind, folder, filename, section, n_lines FROM copies JOIN sections USING (turn)
+"""

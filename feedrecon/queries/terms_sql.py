@@ -106,13 +106,10 @@ updated AS (
     FROM person_records LEFT JOIN pending ON k = ssn)"""
 
 
-def runs_in_turn(taken: str, as_of: str, master: str = "person_records") -> str:
-    """``taken`` files, the ``writes`` they make one after another, and their ``outcomes``."""
-    return f"""{FILE_BEST}, {status(master)},
-taken AS (FROM files WHERE {taken} {FIRST_OF_NAME}),
-routed AS (
-    SELECT *, {as_of} AS as_of, {route(as_of)} AS route
-    FROM file_best WHERE file_id IN (SELECT file_id FROM taken)),
+def in_turn(best: str, master: str = "person_records") -> str:
+    """The ``writes`` and ``outcomes`` of the best reports of feeds with ``turn`` and ``as_of``."""
+    return f"""{status(master)},
+routed AS (SELECT *, {route("as_of")} AS route FROM ({best})),
 writes AS (
     SELECT k, turn, file_id, dod, as_of FROM routed JOIN status USING (k)
     WHERE route = 'eligible' AND first_entered IS NULL
@@ -123,3 +120,11 @@ met AS (
     FROM routed r LEFT JOIN status s ON s.k = r.k
     LEFT JOIN writes w ON w.k = r.k AND w.turn < r.turn),
 outcomes AS (SELECT *, {OUTCOME} AS outcome FROM met)"""
+
+
+def runs_in_turn(taken: str, as_of: str, master: str = "person_records") -> str:
+    """``taken`` files, the ``writes`` they make one after another, and their ``outcomes``."""
+    best = f"SELECT *, {as_of} AS as_of FROM file_best WHERE file_id IN (SELECT file_id FROM taken)"
+    return f"""{FILE_BEST},
+taken AS (FROM files WHERE {taken} {FIRST_OF_NAME}),
+{in_turn(best, master)}"""

@@ -1,6 +1,6 @@
 """The business rules of a reconciliation, and the names of its routes and outcomes."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import timedelta
 
 # Routes: what is to be done with a person's best report.
@@ -19,6 +19,13 @@ ENTERED_NO_DATE = "entered_no_date"
 REPORTED_OUTCOMES = (AUTO_ENTERED, ALREADY_ENTERED, NOT_ENTERED, FAILED)
 OUTCOMES = (*REPORTED_OUTCOMES, ENTERED_NO_DATE, UNROUTED)
 
+# Why a line of a delivery was not used.
+KEYLESS = "keyless"
+MALFORMED = "malformed"
+REFUSED = "refused"
+
+_SPANS = ("max_age", "audit_lookback")
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -29,7 +36,7 @@ class Rules:
         max_age: How far a death may lie from the run time, on either side, and still be entered.
         audit_lookback: How far back the audit of freshly entered deaths looks.
         extra_date_formats: Spark date patterns to try when none of the usual forms fits.
-        strict_dates: Fail on a death date that cannot be read instead of treating it as missing.
+        strict_dates: Refuse a delivery if the death date of a best report cannot be read.
         always_publish: Publish a report even if nothing was entered automatically.
         feed_name: How entries name the feed they came from.
         user_name: The user that automatic entries are recorded under.
@@ -44,5 +51,15 @@ class Rules:
     feed_name: str = "death_audit"
     user_name: str = "AutoScript"
 
+    def as_note(self) -> dict:
+        """The rules as values that JSON can hold."""
+        return asdict(self) | {name: getattr(self, name).total_seconds() for name in _SPANS}
+
+    @classmethod
+    def from_note(cls, note: dict) -> "Rules":
+        """The rules that :meth:`as_note` gave."""
+        spans = {name: timedelta(seconds=note[name]) for name in _SPANS}
+        return cls(**note | spans | {"extra_date_formats": tuple(note["extra_date_formats"])})
+
 
 DEFAULT_RULES = Rules()

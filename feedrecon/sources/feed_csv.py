@@ -1,27 +1,29 @@
 """Reading deliveries from CSV by their header names, and saving cleaned ones.
 
-A delivery is one CSV file. One too large for that may be a folder of parts under the same name;
-each part then repeats the header and has a ``ROW_ID`` column that gives the order of the rows.
+A delivery is one CSV file, or a folder of its parts in order of name, each of which may repeat the
+header. An optional ``ROW_ID`` column gives the order of the rows. Files are read line by line, so a
+large one is split over tasks and a broken line affects no other.
 """
 
-import csv
-import operator
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from feedrecon.functions.fields import holds
+from feedrecon.functions.csv_text import BYTE_ORDER_MARK, header_names, split_fields, unquote
+from feedrecon.functions.fields import computed_once, holds
+from feedrecon.operators.ordering import carry_forward, with_position
 from feedrecon.plans.feed import FEED_COLUMNS, best_first
-from feedrecon.sources.formats import CSV, CSV_DIALECT
-from feedrecon.sources.storage import Location
+from feedrecon.sources.formats import CSV
+from feedrecon.sources.storage import Location, materialize
+from feedrecon.sources.tables import local_table
 from feedrecon.sources.versions import SnapshotTable
 
 REQUIRED_HEADER = tuple(name.upper() for name in FEED_COLUMNS)
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # The columns of a raw report. The first and the last are optional in a delivery.
 REPORT_COLUMNS = ("row_id", *FEED_COLUMNS, "remark")
@@ -29,9 +31,15 @@ REPORT_COLUMNS = ("row_id", *FEED_COLUMNS, "remark")
 # Spark's readers skip names that start with an underscore or a dot.
 VISIBLE_NAMES = "[!_.]*"
 
+# Quotes that enclose more than this are taken for stray ones, not for a value with line breaks.
+MAX_RECORD_BYTES = 16 * 2**20
+
+# Line numbers leave this much room for each part of a delivery.
+_PART_SPAN = 2**44
+
 
 class RefusedFile(ValueError):
-    """A delivery that cannot be read as a feed."""
+    """A delivery that cannot be taken as a feed."""
 
     def __init__(self, delivery: Location, reason: str):
         super().__init__(f"{delivery.path}: {reason}")
@@ -39,84 +47,181 @@ class RefusedFile(ValueError):
         self.reason = reason
 
 
-def header_line(delivery: Location) -> str:
-    """The first line of a delivery, without a byte-order mark; empty if it has no lines."""
-    parts = [delivery]
-    if delivery.is_folder():
-        parts = [entry.location for entry in delivery.find(VISIBLE_NAMES)]
-    return parts[0].first_line().removeprefix(BYTE_ORDER_MARK) if parts else ""
+def _first_line(part: Location) -> str:
+    return part.first_line().removeprefix(BYTE_ORDER_MARK)
+
 
+@dataclass(frozen=True)
+class Delivery:
+    """The files of a delivery, and its first line without a byte-order mark."""
 
-def read_header(delivery: Location) -> tuple[str, ...]:
-    """The column names of a delivery. Raises :class:`RefusedFile` if it lacks a required one."""
-    if not delivery.exists():
-        raise RefusedFile(delivery, "no such file")
-    if not fnmatchcase(delivery.name, VISIBLE_NAMES):
-        raise RefusedFile(delivery, "Spark skips files whose name starts with '_' or '.'")
-    required = ("ROW_ID", *REQUIRED_HEADER) if delivery.is_folder() else REQUIRED_HEADER
-    header = tuple(next(csv.reader([header_line(delivery)])))
-    missing = [name for name in required if name not in header]
-    if missing:
-        raise RefusedFile(delivery, f"missing columns {','.join(missing)}")
-    return header
+    location: Location
+    parts: Sequence[Location]
+    header: str
 
+    @classmethod
+    def at(cls, location: Location) -> "Delivery":
+        """The delivery that lies there, whatever its header says."""
+        parts = [location]
+        if location.is_folder():
+            parts = [entry.location for entry in location.find(VISIBLE_NAMES)]
+        return cls(location, parts, _first_line(parts[0]) if parts else "")
 
-def text_schema(header: Sequence[str]) -> StructType:
-    """All columns as text, which keeps leading zeros; ambiguous extra columns are renamed."""
-    known = {name.upper() for name in REPORT_COLUMNS}
-    folded = [name.upper() for name in header]
+    @property
+    def names(self) -> tuple[str, ...]:
+        """The names of its columns."""
+        return header_names(self.header)
 
-    def usable(place: int, name: str) -> bool:
-        if name in known:
-            return header.index(name) == place
-        return name.isidentifier() and folded.count(name.upper()) == 1
 
-    names = [name if usable(place, name) else f"_c{place}" for place, name in enumerate(header)]
-    return StructType([StructField(name, StringType()) for name in names])
+def open_delivery(location: Location) -> Delivery:
+    """The delivery that lies there. Raises :class:`RefusedFile` if it lacks a required column."""
+    if not location.exists():
+        raise RefusedFile(location, "no such file")
+    if not fnmatchcase(location.name, VISIBLE_NAMES):
+        raise RefusedFile(location, "Spark skips files whose name starts with '_' or '.'")
+    delivery = Delivery.at(location)
+    if missing := [name for name in REQUIRED_HEADER if name not in delivery.names]:
+        raise RefusedFile(location, f"missing columns {','.join(missing)}")
+    for line in set(map(_first_line, delivery.parts[1:])) - {delivery.header}:
+        if set(REQUIRED_HEADER) <= set(header_names(line)):
+            raise RefusedFile(location, "its parts have different headers")
+    return delivery
 
 
-def report_columns(
-    header: Sequence[str], block_start: Column, wanted: Sequence[str] = REPORT_COLUMNS
-) -> list[Column]:
-    """The ``wanted`` columns of a raw report, from a row read under :func:`text_schema`.
+def _lines(by_turn: dict[int, Delivery], **options: str) -> DataFrame:
+    """``turn``, ``line_no`` and ``line_text`` of all lines of these deliveries, in one scan.
 
-    Without ``ROW_ID``, a row's id is the byte offset of its block plus its place in the task.
-    A block has fewer rows than bytes, so the ids rise through the file, on every retry alike.
+    A line's number is the byte offset of its block plus its place in the task. A block has fewer
+    lines than bytes, so the numbers rise through the file, on every retry alike.
     """
+    parts = [
+        (part, turn, number * _PART_SPAN)
+        for turn, delivery in by_turn.items()
+        for number, part in enumerate(delivery.parts)
+    ]
+    spark = parts[0][0].spark
+    text = spark.read.text([part.pattern for part, *_ in parts], **options)
     place_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    row_id = F.col("ROW_ID").try_cast("long") if "ROW_ID" in header else block_start + place_in_task
-    remark = F.col("REMARK") if "REMARK" in header else F.lit(None).cast("string")
-    optional = {"row_id": row_id, "remark": remark}
-    return [optional.get(name, F.col(name.upper())).alias(name) for name in wanted]
+    lines = text.select(
+        F.col("_metadata.file_path").alias("uri"),
+        (F.col("_metadata.file_block_start") + place_in_task).alias("line_no"),
+        F.col("value").alias("line_text"),
+    )
+    if len(parts) == 1:
+        return lines.select(F.lit(parts[0][1]).alias("turn"), "line_no", "line_text")
+    listed = [(part.uri, turn, first) for part, turn, first in parts]
+    known = local_table(spark, listed, "uri string, turn int, first bigint")
+    turn = F.coalesce("turn", F.raise_error(F.concat(F.lit("Unexpected file "), "uri")))
+    return lines.join(F.broadcast(known), "uri", "left").select(
+        turn.alias("turn"), (F.col("first") + F.col("line_no")).alias("line_no"), "line_text"
+    )
 
 
-def is_header_line(header: Sequence[str]) -> Column:
-    """Whether a row read under :func:`text_schema` has column names for its id, key and score.
+def _data_lines(lines: DataFrame, header: str) -> DataFrame:
+    """Skip empty lines and the header. Where files were strung together, it may carry a mark."""
+    return lines.where(~F.col("line_text").isin("", header, BYTE_ORDER_MARK + header))
 
-    Where files were strung together, the first name may still carry a byte-order mark.
-    """
-    telling = [name for name in ("ROW_ID", "SS", "Q_FACTOR") if name in header]
-    return reduce(operator.and_, (holds(F.col(name).contains(name)) for name in telling))
 
+def _has_width(fields: Column, delivery: Delivery) -> Column:
+    return F.array_size(fields).eqNullSafe(len(delivery.names))
 
-def read_feed(delivery: Location, multiline: bool = False) -> DataFrame:
-    """The raw reports of a delivery whose columns may come in any order; empty text is null.
 
-    ``multiline`` allows line breaks inside quoted values, but then a file is not split over tasks.
+def _records(turn: int, delivery: Delivery) -> DataFrame:
+    """As :func:`_lines`, but lines that a quoted value spans are joined into one.
+
+    Such a value starts on a line with an odd number of quotes and ends on the next such line. Stray
+    quotes would swallow the sound lines between them, so the delivery is refused if it has any.
     """
-    header = read_header(delivery)
-    schema = text_schema(header)
-    check_each_part = delivery.is_folder() and tuple(schema.names) == header
-    lines = delivery.spark.read.options(**CSV_DIALECT).csv(
-        delivery.pattern,
-        schema,
-        header=True,
-        multiLine=multiline,
-        enforceSchema=not check_each_part,
+    text, lines = F.col("line_text"), _lines({turn: delivery}, lineSep="\n")
+    without_return = {"line_text": F.regexp_replace(text, r"\r\z", "")}
+    is_odd = F.regexp_count(text, F.lit('"')) % 2 == 1
+    n_odd = lines.where(is_odd).count()
+    if n_odd == 0:
+        return lines.withColumns(without_return)
+    broken = RefusedFile(delivery.location, "a quote is left open, which would hide other lines")
+    if n_odd % 2:
+        raise broken
+
+    odd_lines = with_position(lines.where(is_odd), ["line_no"])
+    marked = odd_lines.unionByName(lines.where(~is_odd), allowMissingColumns=True)
+    marked = materialize(carry_forward(marked, ["turn"], ["line_no"], ["position"]))
+    is_spanned = is_odd | holds(F.col("position") % 2 == 1)
+    spans = marked.where(is_spanned).groupBy("turn", F.ceil(F.col("position") / 2))
+    too_long = F.sum(F.octet_length(text) + 1) > MAX_RECORD_BYTES
+    if not spans.agg(too_long.alias("too_long")).where("too_long").isEmpty():
+        raise broken
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", text)))["line_text"]
+    joined = spans.agg(
+        F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("line_text")
+    ).withColumns(without_return)
+    if not joined.where(~_has_width(split_fields(text), delivery)).isEmpty():
+        raise broken
+    plain = marked.where(~is_spanned).withColumns(without_return)
+    return plain.select(*lines.columns).union(joined.select(*lines.columns))
+
+
+def _parsed(lines: DataFrame, delivery: Delivery) -> DataFrame:
+    names, fields = delivery.names, F.col("fields")
+    is_sound = _has_width(fields, delivery)
+
+    def value(name: str) -> Column:
+        if name.upper() not in names:
+            return F.lit(None).cast("string")
+        return F.when(is_sound, unquote(F.get(fields, names.index(name.upper()))))
+
+    return (
+        _data_lines(lines, delivery.header)
+        .withColumn("fields", computed_once(split_fields(F.col("line_text"))))
+        .select(
+            "turn",
+            F.coalesce(value("row_id").try_cast("long"), "line_no").alias("row_id"),
+            *(value(name).alias(name) for name in REPORT_COLUMNS[1:]),
+            F.when(~is_sound, F.col("line_text")).alias("line_text"),
+        )
     )
-    return lines.where(~is_header_line(header)).select(
-        *report_columns(header, F.col("_metadata.file_block_start"))
+
+
+def _by_header(deliveries: Sequence[Delivery]) -> list[tuple[Delivery, dict[int, Delivery]]]:
+    """The deliveries that can share a scan, by their turn, each group after its first member."""
+    groups: dict[str, dict[int, Delivery]] = defaultdict(dict)
+    for turn, delivery in enumerate(deliveries, start=1):
+        if delivery.parts:
+            groups[delivery.header][turn] = delivery
+    return [(group[min(group)], group) for group in groups.values()]
+
+
+def read_deliveries(deliveries: Sequence[Delivery], multiline: bool = False) -> DataFrame:
+    """Every data line of the deliveries as a raw report, with the delivery's ``turn`` from 1.
+
+    Columns may come in any order, and empty text is null. A line with broken quoting, or with
+    another number of fields than its header, is *malformed*: it has null fields, and it alone has
+    a ``line_text``.
+
+    ``multiline`` allows line breaks inside quoted values, at the price of reading each file twice,
+    and of sorting one that has them. A delivery with an open quote then raises
+    :class:`RefusedFile`.
+    """
+    if multiline:
+        scans = [(each, _records(turn, each)) for turn, each in enumerate(deliveries, start=1)]
+    else:
+        scans = [(first, _lines(group)) for first, group in _by_header(deliveries)]
+    return reduce(DataFrame.union, (_parsed(lines, delivery) for delivery, lines in scans))
+
+
+def read_feed(delivery: Location, multiline: bool = False) -> DataFrame:
+    """:func:`read_deliveries` for one delivery. Its malformed lines are among the keyless ones."""
+    return read_deliveries([open_delivery(delivery)], multiline).drop("turn")
+
+
+def count_data_lines(places: Sequence[Location]) -> DataFrame:
+    """``filename`` and ``n_lines`` of those files that have data lines, whatever their header."""
+    filename = F.element_at(F.lit([place.name for place in places]), F.col("turn"))
+    lines = (
+        _data_lines(_lines(group), first.header).select("turn")
+        for first, group in _by_header(list(map(Delivery.at, places)))
     )
+    turns = reduce(DataFrame.union, lines, local_table(places[0].spark, [], "turn int"))
+    return turns.groupBy(filename.alias("filename")).agg(F.count("*").alias("n_lines"))
 
 
 class CleanFeeds:

@@ -18,6 +18,7 @@ class Ledger:
 
     def __init__(self, folder: Location, initial: DataFrame | None = None):
         self._table = SnapshotTable(folder)
+        self.notes = self._table.notes
         if initial is None:
             initial = local_table(folder.spark, [], SCHEMAS["file_ledger"])
         self._initial = initial.select("filename")

@@ -1,13 +1,33 @@
 """The master as a run sees it: something to read, and something to enter deaths into."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from feedrecon.plans.master import apply_entries, narrowed_to
-from feedrecon.sources.storage import Location
-from feedrecon.sources.versions import SnapshotTable
+from feedrecon.functions.fields import holds
+from feedrecon.operators.joins import dimension_join, key_filter, pair_join
+from feedrecon.operators.ordering import first_per_group
+from feedrecon.operators.sizes import is_small
+from feedrecon.plans.master import is_entered
+from feedrecon.plans.provenance import PROVENANCE_TYPES, entries_as_writes, write_order
+from feedrecon.sources.storage import Location, Scratch
+from feedrecon.sources.versions import VersionedTable
+
+_DATES = ("died", "entered_date")
+
+# What a stored change needs to find its record and replace its dates. ``seen_entry`` is the
+# ``entered_date`` that the extract showed when the change was made.
+_OVERLAY = ("rec_no", "ssn", *_DATES, "seen_entry", "version")
+
+_PROVENANCE = f"struct<{', '.join(map(': '.join, PROVENANCE_TYPES.items()))}>"
+
+_NOTHING_STORED = {"copy": None, "path": None, "changes": [], "log": None}
+
+# Takes marked records; returns those to be written, each with its ``write``.
+Writer = Callable[[DataFrame], DataFrame]
 
 
 class Master(Protocol):
@@ -16,52 +36,232 @@ class Master(Protocol):
     def read(self) -> DataFrame:
         """The records as they are now."""
 
-    def look_up(self, persons: DataFrame) -> DataFrame:
-        """The records of the ``ss`` in a stored table of persons, and possibly others."""
+    def look_up(self, persons: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+        """The records of the ``ss`` in a stored table of persons, and possibly others.
+
+        They stay readable for as long as ``scratch`` does.
+        """
 
     def enter(self, entries: DataFrame) -> None:
         """Enter a work list, all or nothing, into the records of its keys that are not entered."""
 
+    def superseded(self) -> list[Location]:
+        """The folders that hold only earlier states of the master."""
+
+
+def _entering(entries: DataFrame, records: DataFrame) -> DataFrame:
+    writes = entries_as_writes(entries)
+    return dimension_join(records.where(~is_entered()), writes, ["ssn"], "inner", "rec_no", entries)
+
+
+def _as_changes(written: DataFrame, version: int) -> DataFrame:
+    return written.select(
+        "rec_no",
+        "ssn",
+        *(f"write.{name}" for name in _DATES),
+        "seen_entry",
+        F.lit(version).alias("version"),
+        "write.provenance.*",
+        (F.col("n_writes") + 1).alias("n_writes"),
+    )
+
 
 class ParquetMaster:
-    """A master kept as versions of a Parquet table.
+    """An extract of the persons' records, overlaid with the changes that were written here.
+
+    A write stores only the records that it changes, so its cost follows its work list. A change
+    holds as long as the extract has its record under the same number and shows no newer entry. A
+    later extract thus brings its new, changed and deleted records, and loses no death entered here.
 
-    Until the first write it reads as ``initial``, which is thus never copied just to start with.
+    Args:
+        folder: Where the changes are kept.
+        extract: The records, or the place of a Parquet table of them. A place is read anew each
+            time and is remembered. If left out, that place serves, or the copy of :meth:`take_in`.
+        max_parts: The changes of this many writes are merged, so that reading them stays cheap.
     """
 
-    def __init__(self, folder: Location, initial: DataFrame | None = None):
-        self._table = SnapshotTable(folder)
-        self._initial = initial
+    def __init__(
+        self, folder: Location, extract: DataFrame | Location | None = None, max_parts: int = 16
+    ):
+        self._table = VersionedTable(folder, measured=True)
+        self._copies = VersionedTable(folder)
+        self._extract = extract
+        self._max_parts = max_parts
 
     def exists(self) -> bool:
         """Whether there are records to read."""
-        return self._initial is not None or self._table.exists()
+        state = self._state()
+        return self._extract is not None or bool(state["copy"] or state["path"])
 
     def read(self) -> DataFrame:
         """The records as they are now."""
-        note = self._table.notes.latest()
-        if note:
-            return self.read_marked().drop(*note["marks"])
-        if self._initial is None:
-            raise FileNotFoundError(f"No master at {self._table.folder}, and no initial records")
-        return self._initial
-
-    def look_up(self, persons: DataFrame) -> DataFrame:
+        return self._records(self._state())
+
+    def look_up(self, persons: DataFrame, scratch: Scratch | None = None) -> DataFrame:
         """At least the records of these persons."""
-        return narrowed_to(self.read(), persons)
+        return self._records(self._state(), persons)
 
     def read_marked(self) -> DataFrame | None:
-        """The last version written, with the columns that mark what that write changed."""
-        return self._table.read()
+        """The records with what was written here, or None if nothing has been stored yet.
 
-    def replace(self, records: DataFrame, *marks: str) -> DataFrame:
-        """Store a new version and read it back. Its ``marks`` are left out by :meth:`read`."""
-        return self._table.write(records, marks=marks)
+        ``provenance`` is that of a record's last write, ``n_writes`` counts its writes, and
+        ``changed`` tells whether the master's last write was among them.
+        """
+        state = self._table.notes.latest()
+        return state and self._records(state, marked=True).drop("seen_entry")
 
-    def update(self, change: Callable[[DataFrame], DataFrame], *marks: str) -> DataFrame:
-        """:meth:`replace` the records by a change of them, unless another job gets there first."""
-        return self._table.update(lambda: change(self.read()), marks=marks)
+    def write_log(self) -> DataFrame | None:
+        """Every write of every record, with its dates and provenance; None before the first."""
+        logs = [note["log"] for note in self._table.notes.all() if note["log"]]
+        return self._table.load(logs).drop("seen_entry", "n_writes") if logs else None
 
     def enter(self, entries: DataFrame) -> None:
-        """Enter a work list; the mark ``changed`` is true for the records written."""
-        self.update(lambda records: apply_entries(records, entries), "changed")
+        """Enter a stored work list into the records of its keys that are not entered."""
+        self.write(partial(_entering, entries), entries)
+
+    def write(self, writer: Writer, persons: DataFrame | None = None) -> None:
+        """Write some records once each, unless another job changes the master first.
+
+        If ``persons`` is given, the writer may be shown only their records.
+        """
+        version, state = self._next_version()
+        written = writer(self._records(state, persons, marked=True))
+        changes = self._table.draft(_as_changes(written, version))
+        self._commit(state, changes, changes, version)
+
+    def write_in_order(self, writes: DataFrame) -> None:
+        """Apply a stored table of writes to all records of their persons, entered or not.
+
+        A write that is no later than a record's last one is left out, so none is made twice.
+        """
+        version, state = self._next_version()
+        numbered = writes.withColumn("write_no", F.xxhash64(write_order(F.col("write"))))
+        records = self._records(state, marked=True)
+        last_so_far = write_order(F.struct("entered_date", "provenance"))
+        written = pair_join(records, numbered, ["ssn"], "rec_no", "write_no").where(
+            F.col("provenance").isNull() | (write_order(F.col("write")) > last_so_far)
+        )
+        log = self._table.draft(_as_changes(written, version))
+
+        logged = self._table.load([log])
+        last = F.max_by(F.struct(*logged.columns), F.struct("entered_date", "entry_id", "file_id"))
+        total = F.max("n_writes") + F.count("*") - 1
+        changes = logged.groupBy("rec_no").agg(last.withField("n_writes", total).alias("last"))
+        self._commit(state, self._table.draft(changes.select("last.*")), log, version)
+
+    def take_in(self) -> None:
+        """Store a copy of the extract to go on from, and let go of the changes it has overtaken."""
+        version = self._table.notes.next_number()
+        state = self._state()
+        copy, kept = self._copies.draft(self._extract_of(state)), []
+        if state["changes"]:
+            joined = self._with_changes(self._copies.load([copy]), state, None, marked=True)
+            kept = [self._table.draft(joined.where(F.isnotnull("_change")).select("_change.*"))]
+        self._table.commit(_NOTHING_STORED | {"copy": copy, "changes": kept}, version)
+        self._extract = None
+
+    def start_over(self, extract: DataFrame, entries: DataFrame) -> None:
+        """Replace everything by a copy of an extract with a work list entered into it."""
+        version = self._table.notes.next_number()
+        state = _NOTHING_STORED | {"copy": self._copies.draft(extract)}
+        self._extract = None
+        written = _entering(entries, self._records(state, marked=True))
+        changes = self._table.draft(_as_changes(written, version))
+        self._commit(state, changes, changes, version)
+
+    def superseded(self) -> list[Location]:
+        """Earlier copies of extracts and earlier merges of changes, but never the log."""
+        notes = self._table.notes.all()
+
+        def folders(parts: list[dict | None]) -> set[str]:
+            return {part["data"] for part in parts if part}
+
+        ever = folders([part for note in notes for part in (note["copy"], *note["changes"])])
+        state = self._state()
+        needed = folders([state["copy"], *state["changes"], *(note["log"] for note in notes)])
+        return [self._table.folder / name for name in sorted(ever - needed)]
+
+    def _state(self) -> dict:
+        return self._table.notes.latest() or _NOTHING_STORED
+
+    def _next_version(self) -> tuple[int, dict]:
+        """The number of the next write, and the state that it starts from."""
+        version, state = self._table.notes.next_number(), self._state()
+        if isinstance(self._extract, Location):
+            state = state | {"copy": None, "path": self._extract.qualified().path}
+        elif self._extract is not None and not self._extract.inputFiles():
+            # Rows that lie in no files, such as those of a query, may not be there next time.
+            state = state | {"copy": self._copies.draft(self._extract), "path": None}
+        elif self._extract is not None:
+            state = state | {"copy": None, "path": None}
+        return version, state
+
+    def _commit(self, state: dict, changes: dict, log: dict, version: int) -> None:
+        earlier = state["changes"]
+        if len(earlier) >= self._max_parts:
+            earlier = [self._table.draft(self._newest(self._table.load(earlier)))]
+        self._table.commit(state | {"changes": [*earlier, changes], "log": log}, version)
+        if state["copy"]:
+            self._extract = None
+
+    def _extract_of(self, state: dict) -> DataFrame:
+        spark, extract = self._table.folder.spark, self._extract
+        if extract is None and state["copy"]:
+            return self._copies.load([state["copy"]])
+        if extract is None and state["path"]:
+            extract = Location(spark, state["path"])
+        if extract is None:
+            raise FileNotFoundError(f"The master at {self._table.folder} needs an extract")
+        return spark.read.parquet(extract.pattern) if isinstance(extract, Location) else extract
+
+    @staticmethod
+    def _newest(changes: DataFrame) -> DataFrame:
+        return first_per_group(changes, ["rec_no"], [F.desc("version")])
+
+    def _with_changes(
+        self, records: DataFrame, state: dict, persons: DataFrame | None, marked: bool
+    ) -> DataFrame:
+        """The records with the ``_change`` that holds for each, if any."""
+        changes = self._table.load(state["changes"])
+        columns = changes.columns if marked else _OVERLAY
+        fits_broadcast = is_small(changes, columns)
+        if persons is not None and not fits_broadcast:
+            changes = key_filter(persons, "ss")(changes, "ssn")
+        if len(state["changes"]) > 1:
+            changes = self._newest(changes)
+        packed = changes.select(F.struct(*columns).alias("_change"))
+        change = F.col("_change")
+        still_holds = (
+            (F.col("rec_no") == change["rec_no"])
+            & (F.col("ssn") == change["ssn"])
+            & (~is_entered() | (F.col("entered_date") == change["seen_entry"]))
+        )
+        return records.join(F.broadcast(packed) if fits_broadcast else packed, still_holds, "left")
+
+    def _records(
+        self, state: dict, persons: DataFrame | None = None, marked: bool = False
+    ) -> DataFrame:
+        records = self._extract_of(state)
+        if persons is not None:
+            records = key_filter(persons, "ss")(records, "ssn")
+        marks = {
+            "seen_entry": F.col("entered_date"),
+            "provenance": F.lit(None).cast(_PROVENANCE),
+            "n_writes": F.lit(0).cast("long"),
+            "changed": F.lit(False),
+        }
+        if not state["changes"]:
+            return records.withColumns(marks) if marked else records
+
+        change = F.col("_change")
+        is_written = change.isNotNull()
+        values = {name: F.when(is_written, change[name]).otherwise(F.col(name)) for name in _DATES}
+        if marked:
+            origin = F.struct(*(change[name].alias(name) for name in PROVENANCE_TYPES))
+            values |= marks | {
+                "provenance": F.when(is_written, origin),
+                "n_writes": F.coalesce(change["n_writes"], marks["n_writes"]),
+                "changed": holds(change["version"] == self._table.notes.next_number() - 1),
+            }
+        joined = self._with_changes(records, state, persons, marked)
+        return joined.withColumns(values).drop("_change")

@@ -1,25 +1,22 @@
-"""Strict reading of many CSV files of varying layout, line by line.
+"""Checking many CSV files of varying layout in one scan, or their lines in a table.
 
-Spark's CSV reader binds all files of a scan to one header and mends broken quoting in silence.
-Here each file is read by its own header, and a line that breaks RFC 4180 is reported as it is.
+Each file is read by its own header, under the same rules as a run reads it.
 
 *Lines* have ``filename``, ``line_text`` and a ``line_no`` of any type that sorts in file order.
-*Headers* are the first line of each file, in the same form.
+*Headers* have ``filename`` and the ``line_text`` of each file's first line.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedrecon.functions.csv_text import BYTE_ORDER_MARK, split_fields, unquote
 from feedrecon.functions.fields import computed_once, is_blank, parse_date, parse_score
 from feedrecon.operators.joins import dimension_join
 from feedrecon.plans.feed import FEED_COLUMNS
-from feedrecon.sources.feed_csv import BYTE_ORDER_MARK, REQUIRED_HEADER, VISIBLE_NAMES, header_line
+from feedrecon.sources.feed_csv import REQUIRED_HEADER, VISIBLE_NAMES, Delivery
 from feedrecon.sources.storage import Location
 from feedrecon.sources.tables import local_table
 
-# One field and its comma, right after the last match. Possessive, so that no length overflows.
-_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
-
 _PLACE = "struct<part: string, block: bigint, line: bigint>"
 
 
@@ -39,39 +36,19 @@ def read_lines(folder: Location) -> DataFrame:
 
 
 def read_headers(folder: Location) -> DataFrame:
-    """The headers of :func:`read_lines`, without reading the rest of each file.
-
-    They need no ``line_no``: Spark drops a file's byte-order mark, so the text alone tells them.
-    """
+    """The headers of :func:`read_lines`, without reading the rest of each file."""
     files = (entry.location for entry in folder.find(VISIBLE_NAMES))
-    headers = [(file.name, None, header_line(file)) for file in files]
-    schema = f"filename string, line_no {_PLACE}, line_text string"
-    return local_table(folder.spark, headers, schema)
+    headers = [(file.name, Delivery.at(file).header) for file in files]
+    return local_table(folder.spark, headers, "filename string, line_text string")
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
     """The headers of a table of lines."""
-    return lines.groupBy("filename").agg(
-        F.min("line_no").alias("line_no"), F.min_by("line_text", "line_no").alias("line_text")
-    )
-
-
-def split_fields(line: Column) -> Column:
-    """The fields of a line, still quoted; null if its quoting is broken."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        F.array_join(fields, ",") == line, fields
-    )
-
-
-def unquote(field: Column) -> Column:
-    """The value of a field; null if it is empty, quoted or not."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return lines.groupBy("filename").agg(F.min_by("line_text", "line_no").alias("line_text"))
 
 
 def _without_mark(line: Column) -> Column:
-    return F.regexp_replace(line, f"^{BYTE_ORDER_MARK}", "")
+    return F.when(line.startswith(BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
 
 
 def file_layouts(headers: DataFrame) -> DataFrame:
@@ -92,7 +69,6 @@ def file_layouts(headers: DataFrame) -> DataFrame:
             F.concat_ws(",", *missing).alias("missing_columns"),
             F.array(*places).cast("array<int>").alias("places"),
             F.size("names").alias("width"),
-            F.col("line_no").alias("header_no"),
             F.octet_length("header").alias("header_length"),
             F.sha2("header", 256).alias("header_digest"),
         )
@@ -101,10 +77,8 @@ def file_layouts(headers: DataFrame) -> DataFrame:
 
 
 def _is_header() -> Column:
-    """Whether a line, joined to its file's layout, is the header or an exact repeat of it."""
-    text = F.col("line_text")
-    is_first = F.col("line_no") == F.col("header_no")
-    bare = F.when(is_first, _without_mark(text)).otherwise(text)
+    """Whether a line, joined to its file's layout, is the header or a repeat of it."""
+    bare = _without_mark(F.col("line_text"))
     return F.when(
         F.octet_length(bare) == F.col("header_length"), F.sha2(bare, 256) == F.col("header_digest")
     ).otherwise(False)

@@ -1,20 +1,27 @@
 """Published reports, under ``<yyyy>/<MMM-yy>/<MMM-dd>/<feed>`` and as each month's ``latest``."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedrecon.functions.periods import month_folder, report_name
+from feedrecon.plans.report import SECTION_TITLES
 from feedrecon.session import run_together
 from feedrecon.sources.formats import PARQUET, TableFormat
-from feedrecon.sources.storage import Location, unique_name
+from feedrecon.sources.storage import Location, new_folder, remove_own
+from feedrecon.sources.tables import local_table
 from feedrecon.sources.versions import Notes
 
 NOTICE_FILE = "notice.txt"
+DATED, LATEST = "dated", "latest"
+
+# A report up to this size is copied file by file. A larger one is copied by Spark.
+_PLAIN_COPY_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -27,8 +34,16 @@ class Report:
     summary: dict
 
 
+def _as_of(note: dict) -> datetime:
+    return datetime.fromisoformat(note["as_of"])
+
+
 class ReportStore:
-    """A report appears with all its sections or not at all; publishing it again supersedes it."""
+    """A report appears with all its sections or not at all; publishing it again supersedes it.
+
+    ``<yyyy>/<MMM-yy>/latest`` holds a copy of the month's last report, sections and notice, for
+    readers who want a fixed path.
+    """
 
     def __init__(self, folder: Location, table_format: TableFormat = PARQUET):
         self._folder = folder
@@ -36,63 +51,116 @@ class ReportStore:
 
     def publish(self, reports: Sequence[Report], run: str) -> None:
         """Publish reports in order, except those that this ``run`` has published before."""
-        notes, writes = [], []
+        new_notes, writes, last_of_month = [], [], {}
         for report in reports:
             home = self._home(report.as_of, report.feed)
             note = Notes(home).latest()
             if not note or note["run"] != run:
-                note = self._describe(report, run)
-                writes += self._writes(report, home / note["data"])
-            notes += [(home, note), (self._latest(report.as_of), note)]
+                data = new_folder(home, "report")
+                note = self._describe(report, run, data.name)
+                new_notes.append((home, note))
+                writes += self._writes(report, data, self._format)
+            last_of_month[month_folder(report.as_of)] = note
         run_together(self._folder.spark, writes)
-        for folder, note in notes:
-            if Notes(folder).latest() != note:
-                Notes(folder).add(note)
+        for home, note in new_notes:
+            Notes(home).add(note)
+        for month, note in last_of_month.items():
+            self._make_latest(self._folder / month, note)
 
     def read(self, day: date, feed: str) -> Report | None:
-        """That day's report on a feed, if one was published."""
-        return self._load(Notes(self._home(day, feed)).latest())
+        """That day's report on a feed, if one was published and is still kept."""
+        note = Notes(self._home(day, feed)).latest()
+        return self._load(note, self._data(note)) if note and self._data(note).exists() else None
 
     def read_latest(self, day: date) -> Report | None:
         """The report published last in that day's month, if any."""
-        return self._load(Notes(self._latest(day)).latest())
+        latest = self._folder / month_folder(day) / LATEST
+        note = Notes(latest).latest()
+        return note and self._load(note, latest)
 
     def times_published(self, day: date, feed: str) -> int:
         """How often that day's report on a feed has been published."""
         return len(Notes(self._home(day, feed)).numbers())
 
+    def expired(self, before: datetime) -> list[Location]:
+        """The dated reports of runs before a moment, and the copies that are no longer latest."""
+        notes = (note for home in self._dated_homes() for note in Notes(home).all())
+        former = (entry.location for entry in self._folder.find(f"*/*/{LATEST}-*"))
+        return [*(self._data(note) for note in notes if _as_of(note) < before), *former]
+
+    def inventory(self) -> DataFrame:
+        """The number of lines in each section of each copy that is stored."""
+        names = ("kind", "folder", "filename", "section")
+        sections = {
+            (kind, month_folder(report.as_of), report.feed, SECTION_TITLES[name]): rows
+            for kind, report in self._stored_copies()
+            for name, rows in report.sections.items()
+        }
+        schema = ", ".join([*(f"{name} string" for name in names), "n_lines int"])
+        zeros = local_table(self._folder.spark, [(*key, 0) for key in sections], schema)
+        lines = (rows.select(*map(F.lit, (*key, 1))) for key, rows in sections.items())
+        counted = reduce(DataFrame.union, lines, zeros).groupBy(*names)
+        return counted.agg(F.sum("n_lines").alias("n_lines"))
+
+    def _stored_copies(self) -> Iterator[tuple[str, Report]]:
+        for note in filter(None, (Notes(home).latest() for home in self._dated_homes())):
+            if report := self.read(_as_of(note), note["feed"]):
+                yield DATED, report
+        for entry in self._folder.find(f"*/*/{LATEST}"):
+            yield LATEST, self._load(Notes(entry.location).latest(), entry.location)
+
+    def _dated_homes(self) -> list[Location]:
+        return [entry.location for entry in self._folder.find("*/*/???-??/*")]
+
     def _home(self, day: date, feed: str) -> Location:
         return self._folder / month_folder(day) / report_name(day) / feed
 
-    def _latest(self, day: date) -> Location:
-        return self._folder / month_folder(day) / "latest"
-
-    def _describe(self, report: Report, run: str) -> dict:
+    def _data(self, note: dict) -> Location:
+        return self._home(_as_of(note), note["feed"]) / note["data"]
+
+    def _make_latest(self, month: Location, note: dict) -> None:
+        """Prepare the copy beside ``latest`` and swap the two, so that none is seen in part."""
+        latest, dated = month / LATEST, self._data(note)
+        former = Notes(latest).latest()
+        if former and former["data"] == note["data"]:
+            return
+        copy = new_folder(month, LATEST)
+        if dated.size() <= _PLAIN_COPY_BYTES:
+            dated.copy_to(copy)
+        else:
+            writes = self._writes(self._load(note, dated), copy, TableFormat(*note["format"]))
+            run_together(month.spark, writes)
+        Notes(copy).add(note | {"copy": copy.name})
+        if former:
+            latest.move_to(month / former["copy"])
+        copy.move_to(latest)
+        if former:
+            remove_own(former["copy"])
+
+    def _describe(self, report: Report, run: str, data: str) -> dict:
         return {
             "run": run,
             "feed": report.feed,
             "as_of": report.as_of.isoformat(),
-            "data": unique_name("report"),
+            "data": data,
             "format": [self._format.name, dict(self._format.options)],
             "summary": report.summary,
             "schemas": {name: rows.schema.jsonValue() for name, rows in report.sections.items()},
         }
 
-    def _writes(self, report: Report, folder: Location) -> list[partial]:
+    @staticmethod
+    def _writes(report: Report, folder: Location, table_format: TableFormat) -> list[partial]:
         notice = f"{report.summary['subject']}\n\n{report.summary['body']}"
         tables = report.sections.items()
         return [
-            *(partial(self._format.write, rows, folder / name) for name, rows in tables),
+            *(partial(table_format.write, rows, folder / name) for name, rows in tables),
             partial((folder / NOTICE_FILE).create, notice),
         ]
 
-    def _load(self, note: dict | None) -> Report | None:
-        if note is None:
-            return None
-        as_of = datetime.fromisoformat(note["as_of"])
-        folder = self._home(as_of, note["feed"]) / note["data"]
+    @staticmethod
+    def _load(note: dict, folder: Location) -> Report:
         sections = {
             name: TableFormat(*note["format"]).read([folder / name], StructType.fromJson(schema))
             for name, schema in note["schemas"].items()
         }
-        return Report(note["feed"], as_of, sections, note["summary"])
+        return Report(note["feed"], _as_of(note), sections, note["summary"])

@@ -58,11 +58,14 @@ class Location:
         """The Hadoop ``FileSystem`` that holds the path."""
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    @property
+    def qualified(self) -> Location:
+        """The same place under its full path, which does not depend on the working folder."""
+        return Location(self.spark, self.file_system.makeQualified(self.hadoop_path).toString())
+
+    @cached_property
     def uri(self) -> str:
         """The full, percent-encoded path, as Spark gives it in ``_metadata.file_path``."""
-        full = Location(self.spark, self.file_system.makeQualified(self.hadoop_path).toString())
-        return full.hadoop_path.toUri().toString()
+        return self.qualified().hadoop_path.toUri().toString()
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
@@ -72,6 +75,17 @@ class Location:
         """Whether there is a folder here."""
         return self.file_system.isDirectory(self.hadoop_path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
+    def state(self) -> list[int] | None:
+        """Numbers that change when the file, or a file in the folder, does; None if it is gone."""
+        if not self.exists():
+            return None
+        files = self.file_system.listStatus(self.hadoop_path)
+        return [self.size(), sum(status.getModificationTime() for status in files)]
+
     def find(self, pattern: str = "*") -> list[Entry]:
         """What matches a wildcard pattern below this folder, in order of path."""
         wanted = Location(self.spark, f"{self.pattern}/{pattern}")
@@ -109,8 +123,20 @@ class Location:
             stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
-        if not self.file_system.rename(draft.hadoop_path, self.hadoop_path):
-            raise FileExistsError(self.path)
+        draft.move_to(self)
+
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder a new path that is not in use."""
+        self.file_system.mkdirs(target.hadoop_path.getParent())
+        if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            raise FileExistsError(target.path)
+
+    def copy_to(self, target: Location) -> None:
+        """Copy a small file or folder to a new path, without starting any task."""
+        files = self.file_system
+        getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+            files, self.hadoop_path, target.file_system, target.hadoop_path, False, files.getConf()
+        )
 
 
 def unique_name(label: str) -> str:
@@ -118,6 +144,25 @@ def unique_name(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex[:16]}"
 
 
+# The folders that this process has made, by their unique names.
+_own_folders: dict[str, tuple[SparkSession, str]] = {}
+
+
+def new_folder(parent: Location, label: str) -> Location:
+    """A place for a folder under a :func:`unique_name`, which :func:`remove_own` may remove."""
+    folder = parent / unique_name(label)
+    _own_folders[folder.name] = folder.spark, folder.path
+    return folder
+
+
+def remove_own(name: str) -> bool:
+    """Remove the :func:`new_folder` of that name if this process made it, and tell whether so."""
+    if name not in _own_folders:
+        return False
+    folder = Location(*_own_folders.pop(name))
+    return folder.file_system.delete(folder.hadoop_path, True)
+
+
 def shared_root(spark: SparkSession) -> Location:
     """The folder that the cluster names for checkpoints, which every executor can reach.
 

@@ -1,19 +1,22 @@
 """All-or-nothing writes to plain folders of Parquet or CSV.
 
 Every write goes to a new folder and counts only once a small numbered note names it. Readers
-follow the notes, so they never see half a write, and nothing is ever overwritten or deleted.
+follow the notes, so they never see half a write, and nothing is ever overwritten.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedrecon.operators.joins import key_filter
 from feedrecon.operators.ordering import first_per_group
+from feedrecon.operators.sizes import remember_size, size_measures
 from feedrecon.sources.formats import PARQUET, TableFormat
-from feedrecon.sources.storage import Location, unique_name
+from feedrecon.sources.storage import Location, new_folder
 from feedrecon.sources.tables import local_table
 
 
@@ -28,6 +31,11 @@ class Notes:
         self._folder = folder / "_versions"
         self._read_so_far: dict[int, dict] = {}
 
+    @property
+    def pattern(self) -> str:
+        """A wildcard path that matches the notes' files."""
+        return f"{self._folder.pattern}/*.json"
+
     def numbers(self, before: int | None = None) -> list[int]:
         """The numbers in use, in rising order; with ``before``, only the lower ones."""
         names = (entry.location.name for entry in self._folder.find("*.json"))
@@ -69,30 +77,52 @@ class Notes:
         return self._folder / f"{number:08d}.json"
 
 
-class _VersionedTable:
+class VersionedTable:
+    """A folder of drafts, and of the notes that make them count.
+
+    A ``measured`` table takes the size of its rows as it writes them, so that deciding on a
+    broadcast, or counting them, does not read them again.
+    """
+
     def __init__(
         self,
         folder: Location,
         table_format: TableFormat = PARQUET,
         partition_by: Sequence[str] = (),
+        measured: bool = False,
     ):
         self.folder = folder
         self.notes = Notes(folder)
         self._format = table_format
         self._partition_by = partition_by
+        self._measured = measured
 
-    def _draft(self, rows: DataFrame, **details: object) -> dict:
+    def draft(self, rows: DataFrame, **details: object) -> dict:
         """Write the rows, and return the note that would make them count."""
-        name = unique_name("data")
-        self._format.write(rows, self.folder / name, self._partition_by)
-        return {"data": name, "schema": rows.schema.jsonValue(), **details}
-
-    def _load(self, notes: list[dict]) -> DataFrame:
+        data, size = new_folder(self.folder, "data"), Observation()
+        observed = rows.observe(size, *size_measures(rows)) if self._measured else rows
+        self._format.write(observed, data, self._partition_by)
+        note = {"data": data.name, "schema": rows.schema.jsonValue(), **details}
+        return note | {"size": size.get} if self._measured else note
+
+    def load(self, notes: list[dict]) -> DataFrame:
+        """The rows of these drafts."""
         schema = StructType.fromJson(notes[-1]["schema"])
-        return self._format.read([self.folder / note["data"] for note in notes], schema)
+        rows = self._format.read([self.folder / note["data"] for note in notes], schema)
+        if all(note.get("size") for note in notes):
+            remember_size(rows, sum((Counter(note["size"]) for note in notes), Counter()))
+        return rows
 
+    def commit(self, note: dict, number: int) -> None:
+        """Store a note that was built on the version before ``number``.
+
+        Raises :class:`ConcurrentChange` rather than undo what another job has written meanwhile.
+        """
+        if self.notes.add(note, number) != note:
+            raise ConcurrentChange(f"{self.folder} has changed; run the job again")
 
-class SnapshotTable(_VersionedTable):
+
+class SnapshotTable(VersionedTable):
     """A table that each write replaces as a whole."""
 
     def exists(self) -> bool:
@@ -102,22 +132,18 @@ class SnapshotTable(_VersionedTable):
     def read(self) -> DataFrame | None:
         """The newest version, or None if there is none yet."""
         note = self.notes.latest()
-        return self._load([note]) if note else None
+        return self.load([note]) if note else None
 
     def write(self, rows: DataFrame, **details: object) -> DataFrame:
         """Store the rows as a new version, with ``details`` in its note, and read it back."""
-        return self._load([self.notes.add(self._draft(rows, **details))])
+        return self.load([self.notes.add(self.draft(rows, **details))])
 
     def update(self, build: Callable[[], DataFrame], **details: object) -> DataFrame:
-        """:meth:`write` rows that are built from the newest version.
-
-        Raises :class:`ConcurrentChange` rather than undo what another job has written meanwhile.
-        """
+        """Write and :meth:`commit` rows that are built from the newest version."""
         number = self.notes.next_number()
-        note = self._draft(build(), **details)
-        if self.notes.add(note, number) != note:
-            raise ConcurrentChange(f"{self.folder} has changed; run the job again")
-        return self._load([note])
+        note = self.draft(build(), **details)
+        self.commit(note, number)
+        return self.load([note])
 
     def write_once(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored rows; they are built and written only if an earlier attempt has not."""
@@ -125,18 +151,18 @@ class SnapshotTable(_VersionedTable):
         return self.write(build()) if stored is None else stored
 
 
-class _DeclaredTable(_VersionedTable):
+class _DeclaredTable(VersionedTable):
     """A Parquet table that stores just its declared columns and is empty before any write."""
 
     def __init__(self, folder: Location, schema: str):
         super().__init__(folder)
         self._empty = local_table(folder.spark, [], schema)
 
-    def _draft(self, rows: DataFrame, **details: object) -> dict:
-        return super()._draft(rows.select(*self._empty.columns), **details)
+    def draft(self, rows: DataFrame, **details: object) -> dict:
+        return super().draft(rows.select(*self._empty.columns), **details)
 
-    def _load(self, notes: list[dict]) -> DataFrame:
-        return super()._load(notes) if notes else self._empty
+    def load(self, notes: list[dict]) -> DataFrame:
+        return super().load(notes) if notes else self._empty
 
 
 class KeyedTable(_DeclaredTable):
@@ -151,10 +177,15 @@ class KeyedTable(_DeclaredTable):
         self._key = key
         self._max_parts = max_parts
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table after all batches (below ``before``)."""
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table after all batches (below ``before``).
+
+        Given a stored table of ``keys``, rows whose first key column is not in it may be left out.
+        """
         parts = self._parts(before)
-        rows = self._load(parts)
+        rows = self.load(parts)
+        if parts and keys is not None:
+            rows = key_filter(keys, self._key[0])(rows, self._key[0])
         return (self._newest(rows) if len(parts) > 1 else rows).drop("_batch")
 
     def upsert(self, rows: DataFrame, number: int) -> None:
@@ -162,8 +193,8 @@ class KeyedTable(_DeclaredTable):
         rows = rows.withColumn("_batch", F.lit(number).cast("long")).select(*self._empty.columns)
         parts = self._parts(before=number)
         if len(parts) >= self._max_parts:
-            rows, parts = self._newest(rows.union(self._load(parts))), []
-        self.notes.add(self._draft(rows, parts=len(parts) + 1), number)
+            rows, parts = self._newest(rows.union(self.load(parts))), []
+        self.notes.add(self.draft(rows, parts=len(parts) + 1), number)
 
     def _parts(self, before: int | None) -> list[dict]:
         numbers = self.notes.numbers(before)
@@ -179,8 +210,8 @@ class AppendTable(_DeclaredTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """All batches (below ``before``)."""
-        return self._load(self.notes.all(before))
+        return self.load(self.notes.all(before))
 
     def append(self, rows: DataFrame, number: int | None = None, **details: object) -> DataFrame:
         """Add a batch, with ``details`` in its note, and read that batch back."""
-        return self._load([self.notes.add(self._draft(rows, **details), number)])
+        return self.load([self.notes.add(self.draft(rows, **details), number)])

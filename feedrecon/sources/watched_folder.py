@@ -2,15 +2,14 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import date
-from functools import reduce
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedrecon.functions.periods import month_folder
-from feedrecon.plans.deliveries import NAME_ENDING, NAME_PART
-from feedrecon.sources.feed_csv import REPORT_COLUMNS, read_feed
+from feedrecon.plans.deliveries import ARRIVAL_ORDER, NAME_ENDING, NAME_PART, first_of_each_name
+from feedrecon.sources.feed_csv import REPORT_COLUMNS, open_delivery, read_deliveries
 from feedrecon.sources.storage import Entry, Location
 from feedrecon.sources.tables import local_table
 
@@ -27,16 +26,23 @@ class WatchedFolder:
         arrival_log: Gives ``file_id``, ``folder``, ``filename`` and ``arrived_at`` of each file so
             far, if the transfer service keeps such a table. A file system cannot tell when a file
             was moved in, so files that are not logged are ordered by their modification time.
-        multiline: Whether quoted values may hold line breaks; see :func:`read_feed`.
+        multiline: Whether quoted values may hold line breaks; see :func:`read_deliveries`.
+        names: A wildcard pattern for the names of deliveries.
     """
 
     root: Location
     arrival_log: Callable[[], DataFrame] | None = None
     multiline: bool = False
+    names: str = DELIVERY_PATTERN
+
+    @property
+    def pattern(self) -> str:
+        """A wildcard path that matches the deliveries of all months."""
+        return f"{self.root.pattern}/{ALL_MONTHS}/{self.names}"
 
     def find(self, folder: str = ALL_MONTHS) -> list[Entry]:
         """The deliveries in one month's folder, or in all; none if the folder is not there yet."""
-        return self.root.find(f"{folder}/{DELIVERY_PATTERN}")
+        return self.root.find(f"{folder}/{self.names}")
 
     def listing(self, entries: Iterable[Entry]) -> DataFrame:
         """The deliveries as a listing, with their ``path`` and, if logged, ``logged_at``."""
@@ -64,15 +70,20 @@ class WatchedFolder:
             }
         )
 
+    def waiting(
+        self, entries: Iterable[Entry], ledger: DataFrame
+    ) -> list[tuple[Location, datetime | None]]:
+        """By arrival, the first of each name that the ledger lacks, with its logged time."""
+        unlisted = self.listing(entries).join(ledger, "filename", "left_anti")
+        files = first_of_each_name(unlisted).orderBy(*ARRIVAL_ORDER).collect()
+        return [(Location(self.root.spark, file.path), file.logged_at) for file in files]
+
     def read_month(self, day: date) -> DataFrame:
-        """The raw reports of all deliveries in that day's month folder, with ``filename``."""
-        feeds = [
-            read_feed(entry.location, self.multiline).withColumn(
-                "filename", F.lit(entry.location.name)
-            )
-            for entry in self.find(month_folder(day))
-        ]
-        if not feeds:
-            texts = ", ".join(f"{name} string" for name in (*REPORT_COLUMNS[1:], "filename"))
-            return local_table(self.root.spark, [], f"row_id bigint, {texts}")
-        return reduce(DataFrame.union, feeds)
+        """:func:`read_deliveries` for all of that day's month folder, with ``filename``."""
+        places = [entry.location for entry in self.find(month_folder(day))]
+        if not places:
+            texts = (f"{name} string" for name in (*REPORT_COLUMNS[1:], "line_text", "filename"))
+            return local_table(self.root.spark, [], f"row_id bigint, {', '.join(texts)}")
+        lines = read_deliveries(list(map(open_delivery, places)), self.multiline)
+        filename = F.element_at(F.lit([place.name for place in places]), F.col("turn"))
+        return lines.withColumn("filename", filename).drop("turn")

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedrecon.functions.fields import PLACEHOLDER_KEY
 from feedrecon.functions.periods import moment, span
-from feedrecon.operators.joins import spread_join
+from feedrecon.operators.joins import key_filter, spread_join
 from feedrecon.operators.ordering import carry_forward
 from feedrecon.plans.clerks import CALL_ORDER, audit_alerts, latest_call, with_number
 from feedrecon.plans.deliveries import delivered
@@ -84,8 +84,8 @@ class ReviewFollowUp:
 
     A join of the two streams would pair every report of a person with every call, and would need
     a watermark that a late call can miss. Instead both are stored, and each batch repeats an as-of
-    match over just the span of time that its rows can affect. Answers can only get earlier, so the
-    earliest one ever found is the right one.
+    match for just its own persons, over the span of time that its rows can affect. It stores only
+    new answers. Those can only be earlier, so the earliest one ever found is the right one.
     """
 
     def __init__(
@@ -148,17 +148,22 @@ class ReviewFollowUp:
             ],
         )
         at, patience = F.col("at"), span(self._patience)
-        affected = new_reports.select(at).union(new_calls.select(at - patience))
+        affected = new_reports.select("ss", at).union(new_calls.select("ss", at - patience))
         since = affected.agg(F.min(at)).first()[0]
         if since is None:
             return
-        arrivals = self._reports.read().where(at >= moment(since)).select("ss", "at").distinct()
-        recent_calls = self._calls.read().where(at >= moment(since))
-        events = recent_calls.withColumn("answer", F.struct("at", "entry_id")).unionByName(
-            arrivals, allowMissingColumns=True
-        )
+        narrow = key_filter(affected, "ss")
+
+        def in_reach(stored: DataFrame) -> DataFrame:
+            return narrow(stored.where(at >= moment(since)), "ss")
+
+        arrivals = in_reach(self._reports.read()).select("ss", "at").distinct()
+        replies = in_reach(self._calls.read()).withColumn("answer", F.struct("at", "entry_id"))
+        events = replies.distinct().unionByName(arrivals, allowMissingColumns=True)
         backwards = [at.desc(), F.desc_nulls_last("entry_id")]
+        known = in_reach(self._answers.read(before=number))
         with Scratch(batch.sparkSession) as scratch:
             matched = carry_forward(events, ["ss"], backwards, ["answer"], scratch)
             in_time = F.col("entry_id").isNull() & (F.col("answer.at") <= at + patience)
-            self._answers.append(matched.where(in_time), number)
+            answers = matched.where(in_time).join(known, ["ss", "at", "answer"], "left_anti")
+            self._answers.append(answers, number)

@@ -1,194 +1,227 @@
 """Services on the CSV deliveries that arrive in any month of the watched folder.
 
-A stream binds columns by position, so it declares the layout, and a delivery with another header
-is refused. A delivery is known by its bare name: neither a rewritten file nor the same name in
-another folder is taken again.
+The stream is one of arriving files. A micro-batch reads its files once, each by its own header and
+with the same strict reader as the batch jobs, so that a faulty file fails alone. A delivery is
+known by its bare name: neither a rewritten file nor the same name in another folder is taken again.
 """
 
-import logging
+import time
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from datetime import datetime
+from threading import Thread
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedrecon.jobs.failures import READ_FEED, FailureNotices, before_any_write, take_deliveries
 from feedrecon.jobs.reconciler import Reconciler
+from feedrecon.jobs.retention import Retention, clean_up
 from feedrecon.jobs.run import Feed
-from feedrecon.plans.deliveries import ARRIVAL_ORDER, waiting
 from feedrecon.plans.feed import typed
-from feedrecon.rules import DEFAULT_RULES, Rules
-from feedrecon.sources.feed_csv import (
-    REPORT_COLUMNS,
-    REQUIRED_HEADER,
-    RefusedFile,
-    is_header_line,
-    read_header,
-    report_columns,
-    text_schema,
-)
-from feedrecon.sources.formats import CSV_DIALECT
-from feedrecon.sources.storage import Entry, Location
+from feedrecon.rules import DEFAULT_RULES, REFUSED, Rules
+from feedrecon.sources.feed_csv import REQUIRED_HEADER, Delivery, count_data_lines
+from feedrecon.sources.storage import Location
 from feedrecon.sources.tables import SCHEMAS, local_table
 from feedrecon.sources.versions import AppendTable, Notes
-from feedrecon.sources.watched_folder import ALL_MONTHS, DELIVERY_PATTERN, WatchedFolder
+from feedrecon.sources.watched_folder import WatchedFolder
 from feedrecon.streaming.service import ANY_FILE_AGE, start
 
-log = logging.getLogger(__name__)
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
-
-@dataclass(frozen=True)
-class _Admitted:
-    """The new deliveries of a batch in order of arrival, and their raw reports with ``turn``."""
-
-    files: list[Row]
-    reports: DataFrame
+# How often a standing service looks whether a refused file has been corrected.
+_CORRECTION_CHECK_SECONDS = 5
 
 
 class _Arrivals:
-    """The stream of CSV lines, and the choice of the deliveries to take from each batch."""
+    """The stream of arriving files, and the choice of the deliveries that each batch takes.
+
+    Spark announces a file only once. So the announced files are stored, and each batch takes all of
+    them that are still waiting, whether new, forgotten by a reset or refused before. A new note in
+    one of the ``signals``, or the correction of a refused file, starts a batch too.
+    """
 
     def __init__(
-        self, folder: WatchedFolder, layout: Sequence[str], home: Location, wanted: Sequence[str]
+        self,
+        folder: WatchedFolder,
+        home: Location,
+        layout: Sequence[str] | None,
+        notices: FailureNotices,
+        clock: Callable[[], datetime],
+        signals: Sequence[Notes] = (),
     ):
-        if not set(REQUIRED_HEADER) <= set(layout):
+        if layout is not None and not set(REQUIRED_HEADER) <= set(layout):
             raise ValueError(f"A layout must name {', '.join(REQUIRED_HEADER)}")
         self._folder = folder
-        self._layout = tuple(layout)
-        self._wanted = wanted
+        self._home = home
+        self._layout = layout and tuple(layout)
+        self._notices = notices
+        self._clock = clock
+        self._announced = Notes(home / "announced")
+        self._retries = Notes(home / "retries")
+        self._signals = [*signals, self._retries]
         self._refusals = Notes(home / "refused")
 
-    def lines(self, taken: DataFrame) -> DataFrame:
-        """Header lines stay in, so that an empty delivery shows up in its batch too.
-
-        Deliveries that lie there and are ``taken`` already are passed over without being opened.
-        """
-        root = self._folder.root
-        listing = self._folder.listing(self._folder.find())
-        done = listing.join(taken, "filename", "left_semi").select("path").collect()
-        delivery = F.substring_index("_metadata.file_path", "/", root.uri.count("/") + 4)
-        return (
-            root.spark.readStream.options(maxFileAge=ANY_FILE_AGE, **CSV_DIALECT)
-            .csv(
-                f"{root.pattern}/{ALL_MONTHS}/{DELIVERY_PATTERN}",
-                text_schema(self._layout),
-                multiLine=self._folder.multiline,
-                # Without it, one name with brackets makes Spark read a batch's other files twice.
-                recursiveFileLookup=True,
-            )
-            .where(~delivery.isin([Location(root.spark, file.path).uri for file in done]))
-            .select(
-                *(name.upper() for name in self._wanted if name.upper() in self._layout),
-                delivery.alias("_delivery"),
-                F.col("_metadata.file_block_start").alias("_block"),
-            )
-        )
-
-    def admit(self, batch: DataFrame, number: int, taken: DataFrame) -> _Admitted | None:
-        """The batch's deliveries that fit the layout and whose name is new; None if none."""
-        present = {uri for (uri,) in batch.select("_delivery").distinct().collect()}
-        entries = [entry for entry in self._folder.find() if entry.location.uri in present]
-        refusals = {entry.location.path: why for entry in entries if (why := self._misfit(entry))}
-        if refusals:
-            log.error("Refused %s", refusals)
-            self._refusals.add(refusals, number)
-        fitting = self._folder.listing(e for e in entries if e.location.path not in refusals)
-        files = waiting(fitting, taken).orderBy(*ARRIVAL_ORDER).collect()
-        if not files:
-            return None
-        in_turn = F.lit([Location(batch.sparkSession, file.path).uri for file in files])
-        reports = batch.where(~is_header_line(self._layout)).select(
-            F.array_position(in_turn, F.col("_delivery")).cast("int").alias("turn"),
-            *report_columns(self._layout, F.col("_block"), self._wanted),
-        )
-        return _Admitted(files, reports.where(F.col("turn") > 0))
+    def start(
+        self, on_batch: Callable[[DataFrame, int], None], every: str | None
+    ) -> StreamingQuery:
+        """Start the stream. Deliveries that were refused before are tried again at once."""
+        if self.refused():
+            self._retries.add({})
+        spark, depth = self._home.spark, self._folder.root.uri.count("/")
+
+        def files(pattern: str) -> DataFrame:
+            reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True)
+            return reader.load(pattern, "binaryFile", _FILE_SCHEMA)
+
+        delivery = F.substring_index("_metadata.file_path", "/", depth + 4)
+        stream = files(self._folder.pattern).select(delivery.alias("delivery"))
+        for notes in self._signals:
+            stream = stream.union(files(notes.pattern).select(F.lit(None).cast("string")))
+        query = start(stream, on_batch, self._home, every)
+        if every:
+            Thread(target=self._signal_corrections, args=[query], daemon=True).start()
+        return query
+
+    def take(
+        self,
+        batch: DataFrame,
+        number: int,
+        taken: DataFrame,
+        take: Callable[[DataFrame, Sequence[Feed]], object],
+    ) -> None:
+        """Hand the waiting deliveries to ``take``. ``taken`` names those that are done."""
+        new = {uri for (uri,) in batch.collect() if uri}
+        if new:
+            self._announced.add({"deliveries": sorted(new)}, number)
+        known = {uri for note in self._announced.all() for uri in note["deliveries"]}
+        entries = [entry for entry in self._folder.find() if entry.location.uri in known]
+        now = self._clock()
+        files = [
+            (place, Feed(place.name, logged_at if logged_at and place.uri in new else now))
+            for place, logged_at in self._folder.waiting(entries, taken)
+        ]
+        states = {place.path: place.state() for place, _ in files}
+        refused = take_deliveries(files, take, self._notices, self._folder.multiline, self._misfit)
+        note = {each.path: {"reason": each.reason, "state": states[each.path]} for each in refused}
+        if note != (self._refusals.latest() or {}):
+            self._refusals.add(note)
 
     def refused(self) -> dict[str, str]:
-        """The path of each refused delivery, with the reason."""
-        return {path: why for note in self._refusals.all() for path, why in note.items()}
+        """The path of each delivery that the last batch had to leave out, with the reason."""
+        return {path: why["reason"] for path, why in (self._refusals.latest() or {}).items()}
+
+    def _misfit(self, delivery: Delivery, feed: Feed) -> str | None:
+        fits = self._layout in (None, delivery.names)
+        return None if fits else f"unexpected header {','.join(delivery.names)}"
 
-    def _misfit(self, entry: Entry) -> str | None:
-        try:
-            header = read_header(entry.location)
-        except RefusedFile as refusal:
-            return refusal.reason
-        return None if header == self._layout else f"unexpected header {','.join(header)}"
+    def _signal_corrections(self, query: StreamingQuery) -> None:
+        while query.isActive:
+            corrected = {
+                path: state
+                for path, refusal in (self._refusals.latest() or {}).items()
+                if (state := Location(self._home.spark, path).state()) != refusal["state"]
+            }
+            if corrected and corrected != self._retries.latest():
+                self._retries.add(corrected)
+            time.sleep(_CORRECTION_CHECK_SECONDS)
 
 
 class FolderWatcher:
     """Reconciles each arriving delivery once, against the master as earlier ones left it.
 
-    A delivery is judged as of its logged arrival or, if it is not logged, as of ``clock()``.
+    It also takes the deliveries that a reset has removed from the ledger, and refused ones once
+    they are corrected. A delivery is judged as of its logged arrival. If that is not logged, or if
+    it is taken later on, it is judged as of ``clock()``.
+
+    Args:
+        layout: The exact header that deliveries must have. By default any order will do.
+        retention: If given, what has expired is cleaned up after each batch.
     """
 
     def __init__(
         self,
         folder: WatchedFolder,
         reconciler: Reconciler,
-        layout: Sequence[str] = REQUIRED_HEADER,
+        layout: Sequence[str] | None = None,
         clock: Callable[[], datetime] = datetime.now,
+        retention: Retention | None = None,
     ):
         self._reconciler = reconciler
-        self._home = reconciler.home / "watcher"
-        self._arrivals = _Arrivals(folder, layout, self._home, REPORT_COLUMNS)
         self._clock = clock
+        self._retention = retention
+        home, resets = reconciler.home / "watcher", [reconciler.ledger.notes]
+        self._arrivals = _Arrivals(folder, home, layout, reconciler.failures, clock, resets)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Finish a run that had stopped, if any, and start watching."""
         self._reconciler.resume()
-        lines = self._arrivals.lines(self._reconciler.ledger.read())
-        return start(lines, self._on_batch, self._home, every)
+        return self._arrivals.start(self._on_batch, every)
 
     def refused(self) -> dict[str, str]:
-        """The path of each delivery that did not fit the layout, with the reason."""
+        """The path of each delivery that is left out at present, with the reason."""
         return self._arrivals.refused()
 
+    def line_accounts(self) -> DataFrame:
+        """:meth:`Reconciler.line_accounts`, and one row for the lines of each refused delivery."""
+        accounts = self._reconciler.line_accounts()
+        if places := [Location(accounts.sparkSession, path) for path in self.refused()]:
+            refused = count_data_lines(places).withColumn("outcome", F.lit(REFUSED))
+            accounts = accounts.unionByName(refused, allowMissingColumns=True)
+        return accounts
+
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        admitted = self._arrivals.admit(batch, number, self._reconciler.ledger.read())
-        if admitted:
-            now = self._clock()
-            feeds = [Feed(file.filename, file.logged_at or now) for file in admitted.files]
-            self._reconciler.reconcile(admitted.reports, feeds)
+        reconciler = self._reconciler
+        self._arrivals.take(batch, number, reconciler.ledger.read(), reconciler.reconcile)
+        if self._retention:
+            clean_up(reconciler, self._clock(), self._retention)
 
 
 class DeliveryLanding:
     """Appends the typed rows of each arriving delivery to a table, exactly once."""
 
-    SCHEMA = "row_id bigint, filename string, ss string, f_dod timestamp_ntz, q_factor double"
+    SCHEMA = (
+        "row_id bigint, filename string, ss string, f_dod timestamp_ntz, q_factor double,"
+        " line_text string"
+    )
 
     def __init__(
         self,
         folder: WatchedFolder,
         home: Location,
-        layout: Sequence[str] = REQUIRED_HEADER,
+        layout: Sequence[str] | None = REQUIRED_HEADER,
         rules: Rules = DEFAULT_RULES,
     ):
-        self._home = home
-        self._arrivals = _Arrivals(folder, layout, home, ("row_id", "ss", "f_dod", "q_factor"))
+        self.failures = FailureNotices(home / "failures")
+        self._spark = home.spark
+        self._arrivals = _Arrivals(folder, home, layout, self.failures, datetime.now)
         self._rules = rules
         self._table = AppendTable(home / "reports", self.SCHEMA)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start landing, from where an earlier start left off."""
-        return start(self._arrivals.lines(self._landed()), self._on_batch, self._home, every)
+        return self._arrivals.start(self._on_batch, every)
 
     def read(self) -> DataFrame:
         """The rows landed so far."""
-        return self._table.read()
+        return self._table.read().where(F.col("line_text").isNull()).drop("line_text")
+
+    def quarantined(self) -> DataFrame:
+        """The malformed lines of the landed deliveries."""
+        return self._table.read().select("filename", "line_text").dropna()
 
     def refused(self) -> dict[str, str]:
-        """The path of each delivery that did not fit the layout, with the reason."""
+        """The path of each delivery that is left out at present, with the reason."""
         return self._arrivals.refused()
 
-    def _landed(self) -> DataFrame:
-        names = [(name,) for note in self._table.notes.all() for name in note["filenames"]]
-        return local_table(self._home.spark, names, SCHEMAS["file_ledger"])
-
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        admitted = self._arrivals.admit(batch, number, self._landed())
-        if admitted:
-            names = [file.filename for file in admitted.files]
-            filename = F.element_at(F.lit(names), F.col("turn"))
-            rows = typed(admitted.reports, self._rules).withColumn("filename", filename)
+        names = [(name,) for note in self._table.notes.all() for name in note["filenames"]]
+        landed = local_table(self._spark, names, SCHEMAS["file_ledger"])
+        self._arrivals.take(batch, number, landed, self._land)
+
+    def _land(self, lines: DataFrame, feeds: Sequence[Feed]) -> None:
+        names = [feed.name for feed in feeds]
+        filename = F.element_at(F.lit(names), F.col("turn"))
+        with before_any_write(READ_FEED):
+            rows = typed(lines, self._rules).withColumn("filename", filename)
             self._table.append(rows, filenames=names)

@@ -15,8 +15,9 @@ from feedrecon.functions.fields import PLACEHOLDER_KEY, source_code
 from feedrecon.functions.periods import day_of
 from feedrecon.functions.routing import route
 from feedrecon.operators.diff import without_key_in
-from feedrecon.operators.joins import is_small
+from feedrecon.operators.joins import key_filter
 from feedrecon.operators.ordering import first_per_group
+from feedrecon.operators.sizes import is_small
 from feedrecon.plans.deliveries import ARRIVAL_ORDER, delivered, deliveries
 from feedrecon.plans.feed import best_reports, routed_reports, typed
 from feedrecon.plans.reconcile import not_yet_entered
@@ -26,6 +27,18 @@ from feedrecon.sources.storage import Location, Scratch, materialize
 from feedrecon.sources.versions import AppendTable, KeyedTable
 from feedrecon.streaming.service import Current, start
 
+# A listing that cannot be broadcast is repeated this often, so that a long file is spread out.
+_SALTS = 64
+
+
+def _with_arrival(reports: DataFrame, files: DataFrame) -> DataFrame:
+    """Join a stream to its files. A stream cannot be probed for heavy keys, so all are salted."""
+    if is_small(files):
+        return reports.join(F.broadcast(files), "file_id")
+    salted = reports.withColumn("salt", F.pmod(F.hash("row_id"), F.lit(_SALTS)))
+    repeated = files.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(repeated, ["file_id", "salt"])
+
 
 class WeeklyRouteCounts:
     """Running counts of reports per week of arrival, source and route, in any order of rows."""
@@ -48,8 +61,7 @@ class WeeklyRouteCounts:
         monday = F.date_sub(day_of(arrival), F.weekday(day_of(arrival))).cast("timestamp_ntz")
         taken = F.when(F.col("ss").isNull(), REJECTED).otherwise(route(arrival, self._rules))
         counts = (
-            typed(reports, self._rules)
-            .join(F.broadcast(files) if is_small(files) else files, "file_id")
+            _with_arrival(typed(reports, self._rules), files)
             .groupBy(
                 monday.alias("week_start"), source_code("src").alias("source"), taken.alias("route")
             )
@@ -90,8 +102,12 @@ class ReviewCaseQueue:
             delivered(batch, self._listing()), F.col("arrived_at"), ["file_id"], self._rules
         )
         first = first_per_group(routed.where(F.col("route") == REVIEW), ["ss"], ARRIVAL_ORDER)
-        cases = not_yet_entered(first, self._master())
-        self._queue.append(without_key_in(cases, self._queue.read(before=number), "ss"), number)
+        with Scratch(batch.sparkSession) as scratch:
+            persons = materialize(first, scratch)
+            narrow = key_filter(persons, "ss")
+            cases = not_yet_entered(persons, narrow(self._master(), "ssn"))
+            queued = narrow(self._queue.read(before=number), "ss")
+            self._queue.append(without_key_in(cases, queued, "ss"), number)
 
 
 class DateRevisions:
@@ -117,14 +133,11 @@ class DateRevisions:
         """The alerts so far."""
         return self._alerts.read()
 
-    def _on_batch(self, batch: DataFrame, number: int) -> None:
-        best = best_reports(delivered(batch, self._listing()), ["file_id"], self._rules)
+    def _with_previous(self, days: DataFrame, number: int) -> DataFrame:
         in_order = Window.partitionBy("ss").orderBy(*ARRIVAL_ORDER)
-        stored = self._last_dates.read(before=number).toDF("ss", "stored_file", "stored_day")
-        dates = (
-            best.select("ss", *ARRIVAL_ORDER, day_of("f_dod").alias("new_day"))
-            .dropna(subset="new_day")
-            .join(stored, "ss", "left")
+        stored = self._last_dates.read(before=number, keys=days)
+        return (
+            days.join(stored.toDF("ss", "stored_file", "stored_day"), "ss", "left")
             .withColumns(
                 {
                     "previous_file_id": F.coalesce(F.lag("file_id").over(in_order), "stored_file"),
@@ -134,8 +147,13 @@ class DateRevisions:
             )
             .select("ss", "file_id", "previous_file_id", "old_day", "new_day", "is_last")
         )
+
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        best = best_reports(delivered(batch, self._listing()), ["file_id"], self._rules)
+        days = best.select("ss", *ARRIVAL_ORDER, day_of("f_dod").alias("new_day"))
         with Scratch(batch.sparkSession) as scratch:
-            dates = materialize(dates, scratch)
+            days = materialize(days.dropna(subset="new_day"), scratch)
+            dates = materialize(self._with_previous(days, number), scratch)
             revised = dates.where(F.col("old_day") != F.col("new_day"))
             run_together(
                 batch.sparkSession,

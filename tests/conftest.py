@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the invented folders of tables."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from feedrecon.session import build_session
 from feedrecon.sources.storage import Location
@@ -54,6 +55,23 @@ def as_if_large(configure):
     )
 
 
+@pytest.fixture
+def stored_tables(monkeypatch):
+    """Lists every table that is written during the test, so that its plan can be looked at."""
+    tables = []
+
+    def recording(write):
+        def record_and_write(writer, *arguments, **options):
+            tables.append(writer._df)
+            return write(writer, *arguments, **options)
+
+        return record_and_write
+
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return tables
+
+
 @pytest.fixture(scope="session")
 def odd_folder(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))

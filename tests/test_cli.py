@@ -74,6 +74,19 @@ def test_a_refused_file_shows_in_the_exit_status(spark, home):
     state = ["--home", f"{home}/state", "--master", f"{home}/persons"]
     assert main(["reconcile", bad.path, *state]) == 1
     assert main(["reconcile", f"{home}/in/absent.csv", *state]) == 1
+    assert main(["abandon", *state]) == 0
+    assert main(["failures", *state[:2], "--output", f"{home}/notices"]) == 0
+    notices = spark.read.parquet(f"{home}/notices")
+    assert rows_of(notices, "notice_no", "filename") == [(1, "bad.csv"), (2, "absent.csv")]
+
+
+def test_settled_deaths_outlast_a_refresh(home, odd_folder, capsys):
+    state = ["--home", home.path]
+    refresh = ["refresh", *state, "--master", f"{odd_folder}/person_records.parquet"]
+    for is_first in (True, False):
+        assert main(refresh) == main(["settle", odd_folder, *state]) == 0
+        assert ("written" in capsys.readouterr().out) == is_first
+    assert main(["expired", *state]) == 0
 
 
 def test_no_run_begins_without_a_master(home):

@@ -53,6 +53,21 @@ def test_line_breaks_in_values_on_request(home):
     assert rows_of(read_feed(delivery, multiline=True), "ln") == [("two\nlines",)]
 
 
+def test_values_with_line_breaks_are_joined_across_splits(home, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
+    lines = (f'{n},"a\r\n\n""b""\nc","d\ne",,,,,9\r\n{n},plain,,,,,,9\r\n' for n in range(60))
+    reports = read_feed(drop(home, "a.csv", f"{HEADER}\r\n{''.join(lines)}"), multiline=True)
+    values = [row[1:] for row in rows_of(reports, "row_id", "ln", "fn", "q_factor")]
+    assert values == [('a\r\n\n"b"\nc', "d\ne", "9"), ("plain", None, "9")] * 60
+
+
+@pytest.mark.parametrize("last_line", ["3,sound,,,,,,", '3,"open too,,,,,,'])
+def test_where_values_may_span_lines_an_open_quote_refuses_the_file(home, last_line):
+    delivery = drop(home, "a.csv", f'{HEADER}\n1,"open,,,,,,\n2,sound,,,,,,\n{last_line}\n')
+    with pytest.raises(RefusedFile, match="quote is left open"):
+        read_feed(delivery, multiline=True)
+
+
 def test_a_numbered_row_is_kept_even_if_it_holds_column_names(home):
     delivery = drop(home, "a.csv", f"ROW_ID,{HEADER}\n7,{HEADER}\nROW_ID,{HEADER}\n")
     assert rows_of(read_feed(delivery, multiline=True), "row_id", "ss") == [(7, "SS")]
@@ -65,16 +80,16 @@ def test_row_ids_follow_the_file_through_many_splits(home, configure):
     assert [int(number) for _, number in rows_of(reports, "row_id", "ss")] == list(range(900))
 
 
-def test_parts_need_row_ids_and_one_header(home):
-    drop(home, "plain/part-0.csv", feed_of("1 5/1/2021 90"))
-    with pytest.raises(RefusedFile, match="ROW_ID"):
-        read_feed(home / "plain")
+def test_parts_follow_their_row_ids_or_their_names_and_need_one_header(home):
+    drop(home, "plain/part-0.csv", feed_of("2 5/1/2021 90"))
+    drop(home, "plain/part-1.csv", feed_of("3 5/1/2021 90", "1 5/1/2021 90"))
+    assert [ss for _, ss in rows_of(read_feed(home / "plain"), "row_id", "ss")] == ["2", "3", "1"]
     drop(home, "parts/part-0.csv", f"ROW_ID,{HEADER}\n8,1,,,,,,,\n")
     drop(home, "parts/part-1.csv", f"ROW_ID,{HEADER}\n3,2,,,,,,,\n")
     assert rows_of(read_feed(home / "parts"), "row_id", "ss") == [(3, "2"), (8, "1")]
     drop(home, "parts/part-2.csv", f"{HEADER},ROW_ID\n3,,,,,,,,9\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_feed(home / "parts").collect()
+    with pytest.raises(RefusedFile, match="different headers"):
+        read_feed(home / "parts")
 
 
 def test_month_scan_takes_only_that_months_deliveries(home):

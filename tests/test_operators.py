@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from feedrecon.operators import joins
+from feedrecon.operators import joins, sizes
 from feedrecon.operators.bloom import build_filter, probe_filter
 from feedrecon.operators.components import connected_components
 from feedrecon.operators.near_match import one_edit_candidates
@@ -64,7 +64,7 @@ def test_spread_join_refuses_joins_that_would_repeat_lookup_rows(spark, lookup):
 def test_dimension_is_broadcast_only_while_it_is_small(spark, lookup, monkeypatch):
     rows = skewed(spark, 900)
     small = joins.dimension_join(rows, lookup, ["key"], "inner", "id")
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", 10_000)
     large = joins.dimension_join(rows, lookup, ["key"], "inner", "id")
     assert "Broadcast" in physical_plan(small)
     assert "Broadcast" not in physical_plan(large)
@@ -73,8 +73,8 @@ def test_dimension_is_broadcast_only_while_it_is_small(spark, lookup, monkeypatc
 
 def test_a_few_long_rows_are_not_small(spark):
     texts = spark.range(20).select(F.repeat(F.lit("x"), 2**20).alias("text"))
-    assert not joins.is_small(texts)
-    assert joins.is_small(texts.limit(2)) and joins.is_small(texts.limit(0))
+    assert not sizes.is_small(texts)
+    assert sizes.is_small(texts.limit(2)) and sizes.is_small(texts.limit(0))
 
 
 def test_pair_join_with_a_key_that_is_heavy_on_both_sides(spark, monkeypatch):

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from feedrecon.operators import joins
+from feedrecon.operators import joins, sizes
 from feedrecon.queries.catalog import catalog
 from tests.comparison import assert_matches_sql, data_folder, physical_plan
 
@@ -27,10 +27,12 @@ SIZE_DEPENDENT = (
     "identity_check_before_entry",
     "link_keyless_reports",
     "lookup_entered_for_feed",
+    "master_with_provenance",
     "merge_clerk_entries",
     "near_key_candidates",
     "publish_report_bundle",
     "rebuild_master_from_files",
+    "reconcile_refreshed_master",
     "report_clusters",
     "review_queue_aging",
     "trace_entered_deaths",
@@ -56,12 +58,13 @@ REDUCED_FIRST = (
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_on_given_tables(spark, name):
+def test_query_on_given_tables(spark, name, stored_tables):
     folder = data_folder("sf0.01")
     result = QUERIES[name](spark, folder)
     assert_matches_sql(result, STATEMENTS[name], folder)
+    plans = "".join(map(physical_plan, [*stored_tables, result]))
     for slow_step in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas"):
-        assert slow_step not in physical_plan(result)
+        assert slow_step not in plans
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -72,7 +75,7 @@ def test_query_on_odd_rows(spark, name, odd_folder):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_query_with_keys_split_and_nothing_broadcast(spark, name, odd_folder, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "PROBE_SHARE", 1.0)
     monkeypatch.setattr(joins, "MIN_PROBE_HITS", 3)
     assert_matches_sql(QUERIES[name](spark, odd_folder), STATEMENTS[name], odd_folder)

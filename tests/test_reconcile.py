@@ -11,7 +11,7 @@ from feedrecon.functions.periods import moment
 from feedrecon.jobs.entry import enter_eligible
 from feedrecon.jobs.folder import reconcile_feed, run_delivery
 from feedrecon.jobs.reconciler import Reconciler
-from feedrecon.plans.master import apply_entries, narrowed_to
+from feedrecon.plans.master import apply_entries
 from feedrecon.rules import Rules
 from feedrecon.sources.formats import CSV
 from feedrecon.sources.master_store import ParquetMaster
@@ -85,6 +85,9 @@ def test_the_notice_lies_beside_the_report_which_is_the_months_latest(done):
     )
     assert done.report.summary["dod_prior"] == 2
     assert done.latest.summary == done.report.summary
+    latest = Path(done.home.path, "out/reports/2021/Jun-21/latest")
+    assert (latest / "notice.txt").read_text() == notice.read_text()
+    assert "Oak, Jr" in "".join(part.read_text() for part in latest.glob("not_entered/*.csv"))
 
 
 def test_a_second_run_enters_and_publishes_nothing(home, done):
@@ -116,7 +119,7 @@ def test_an_empty_feed_can_be_reported_with_empty_sections(spark, home):
 @pytest.mark.usefixtures("as_if_large")
 def test_a_short_feed_does_not_shuffle_the_master(done):
     master, entries = done.master.read(), done.run.work_list.read()
-    looked_up = narrowed_to(master, entries)
+    looked_up = done.master.look_up(entries)
     assert rows_of(looked_up, "rec_no") == WRITTEN_RECORDS
     for result in (looked_up, apply_entries(master, entries)):
         assert "hashpartitioning" not in physical_plan(result)

@@ -1,6 +1,7 @@
 """The services across restarts and repeated batches, against plain Python over the same rows."""
 
 import os
+import re
 from collections import Counter
 from datetime import datetime, time, timedelta
 from functools import partial
@@ -16,7 +17,7 @@ from feedrecon.jobs.reconciler import Reconciler
 from feedrecon.plans.deliveries import delivered
 from feedrecon.plans.feed import typed, with_route
 from feedrecon.sources.master_store import ParquetMaster
-from feedrecon.sources.tables import local_table, read_table, read_tables
+from feedrecon.sources.tables import SCHEMAS, local_table, read_table, read_tables
 from feedrecon.sources.watched_folder import WatchedFolder
 from feedrecon.streaming import calls as call_services
 from feedrecon.streaming import deliveries as delivery_services
@@ -25,7 +26,7 @@ from feedrecon.streaming.calls import EntryAlerts, LatestEntries, ReviewFollowUp
 from feedrecon.streaming.deliveries import DeliveryLanding, FolderWatcher
 from feedrecon.streaming.reports import DateRevisions, ReviewCaseQueue, WeeklyRouteCounts
 from feedrecon.streaming.service import arriving_table, start
-from tests.comparison import rows_of
+from tests.comparison import physical_plan, rows_of
 from tests.scenario import AS_OF, drop, feed_of, records
 
 WAVE_BOUNDS = (datetime(2000, 1, 1), datetime(2021, 4, 1), datetime(2021, 6, 5), datetime.max)
@@ -185,6 +186,58 @@ def test_follow_up_matches_calls_however_late_they_are_received(
     assert {row[-1] for row in expected} == {"answered", "overdue", "waiting"}
 
 
+def arrive(home, table, *rows):
+    """Let rows arrive, which may leave out their last columns, and give the table's stream."""
+    width = SCHEMAS[table].count(",") + 1
+    filled = [(*row, *[None] * (width - len(row))) for row in rows]
+    local_table(home.spark, filled, SCHEMAS[table]).write.parquet(f"{home}/{table}", "append")
+    return arriving_table(home / table, table)
+
+
+def three_files(spark):
+    rows = [(n, "2021/Jun-21", f"death_audit_{n}.csv", AS_OF, AS_OF) for n in range(3)]
+    return local_table(spark, rows, SCHEMAS["audit_files"])
+
+
+def uncertain_report(number, file_id):
+    return 100 * file_id + number, file_id, str(number), *[None] * 4, "6/1/2021", None, "90"
+
+
+def test_the_follow_up_reworks_only_the_batch_and_stores_no_answer_twice(home, stored_tables):
+    service = ReviewFollowUp(home, partial(three_files, home.spark))
+    reports = arrive(home, "audit_rows", *(uncertain_report(n, 0) for n in range(20)))
+    calls = arrive(home, "clerk_entries", *((n, f"{n:09d}", None, AS_OF) for n in range(20)))
+    service.start(reports, calls).awaitTermination()
+    sent_again = (3, "000000003", None, AS_OF)
+    calls = arrive(home, "clerk_entries", (99, "unrelated", None, AS_OF), sent_again)
+    stored_tables.clear()
+    service.start(reports, calls).awaitTermination()
+
+    (events,) = (table for table in stored_tables if "_slice" in table.columns)
+    assert rows_of(events, "ss") == [("000000003",), ("000000003",), ("unrelated",)]
+    assert home.spark.read.parquet(f"{home}/answers/data-*").count() == 20
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("service_type", [ReviewCaseQueue, DateRevisions])
+def test_master_and_state_are_narrowed_to_the_batch_before_any_shuffle(
+    spark, home, stored_tables, service_type
+):
+    records(spark).write.parquet(f"{home}/persons")
+    master = [partial(spark.read.parquet, f"{home}/persons")] * (service_type is ReviewCaseQueue)
+    service = service_type(home, partial(three_files, spark), *master)
+    for file_id in range(3):
+        reports = arrive(home, "audit_rows", uncertain_report(file_id, file_id))
+        stored_tables.clear()
+        service.start(reports).awaitTermination()
+
+    plans = "".join(map(physical_plan, stored_tables))
+    scans = re.findall(r"(?s)Exchange((?:(?!Exchange).)*?)FileScan parquet (\[.*?\])", plans)
+    narrowed = [columns for steps, columns in scans if "LeftSemi" in steps]
+    assert len(narrowed) == 1 + len(master)
+    assert all(columns in narrowed for _, columns in scans if re.search("ssn#|_batch#", columns))
+
+
 def test_each_delivery_lands_once(home, run):
     landing = DeliveryLanding(WatchedFolder(home / "in"), home / "landing")
     drop(home, "in/2021/May-21/death_audit_1.csv", feed_of("1 5/1/2021 90", "1 5/1/2021 90"))
