@@ -121,11 +121,14 @@ class Encoder:
         """The ids of all texts in one array, and the offsets of the texts in it."""
         data, text_bounds = flat_bytes(texts)
         bounds = _word_bounds(data, text_bounds) if self._word_by_word else np.unique(text_bounds)
-        words = self._look_up(binary_column(data, bounds))
-        lengths = self._lengths[words]
-        ids = self._ids[ranges(offsets_of(self._lengths)[words], lengths)]
-        self._forget_latest()
-        return ids, offsets_of(lengths)[np.searchsorted(bounds, text_bounds)]
+        ids, lengths = [self._ids[:0]], [self._lengths[:0]]
+        for some in bounded_slices(np.diff(bounds), _SLICE_BYTES):
+            words = self._look_up(binary_column(data, bounds[some.start : some.stop + 1]))
+            lengths.append(self._lengths[words])
+            ids.append(self._ids[ranges(offsets_of(self._lengths)[words], lengths[-1])])
+            self._forget_latest()
+        word_offsets = offsets_of(np.concatenate(lengths))
+        return np.concatenate(ids), word_offsets[np.searchsorted(bounds, text_bounds)]
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """Each word's place in the memory, after adding those that it lacks."""

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from feedrecon.llm import tokens
 from feedrecon.llm.tokens import Encoder, vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, prose
 
@@ -46,7 +47,8 @@ def test_any_text_has_the_tokenizers_own_ids(name, texts):
 
 
 @pytest.mark.parametrize("name", VOCABULARIES)
-def test_long_texts_and_every_latin_letter(name):
+def test_long_texts_and_every_latin_letter(name, monkeypatch):
+    monkeypatch.setattr(tokens, "_SLICE_BYTES", 30_000)
     letters = " ".join(f"{chr(point)}a{chr(point)}" for point in range(0x41, 0x250))
     for texts in ([text or "" for text in ODD_TEXTS], [letters, prose(7, 3_000, "bb")]):
         assert_same_ids(*both(name), texts)
