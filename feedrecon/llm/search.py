@@ -24,6 +24,9 @@ _ACCUMULATORS = 2**17
 # A posting list that covers this share of its shard is laid out as a full row, which adds faster.
 _DENSE_SHARE = 1 / 8
 
+# Shards are made smaller to occupy all partitions, but not below this many entries.
+_LEAST_SHARD_ENTRIES = 2**16
+
 _HITS = "query_id long, id long, score long"
 _LONG = np.iinfo(np.int64)
 
@@ -139,12 +142,22 @@ def _sound_rows(vectors: DataFrame) -> DataFrame:
     return first_per_group(sound, ["id"], ["terms", "weights"])
 
 
+def _grid(queries: DataFrame, candidates: DataFrame, tile_entries: int) -> tuple[int, int]:
+    """The number of blocks and of shards."""
+    entries = F.coalesce(F.sum(F.size("terms") + 1), F.lit(0))
+    asked, offered = (side.agg(entries).first()[0] for side in (queries, candidates))
+    n_blocks = asked // tile_entries + 1
+    partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for_parallelism = min(partitions // n_blocks, offered // _LEAST_SHARD_ENTRIES)
+    return n_blocks, max(offered // tile_entries + 1, for_parallelism)
+
+
 def top_matches(
     queries: DataFrame,
     candidates: DataFrame,
     k: int,
     skip_own_id: bool = True,
-    tile_rows: int = 8_192,
+    tile_entries: int = 2**21,
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``id`` and ``score`` of each query's ``k`` best candidates.
 
@@ -154,13 +167,13 @@ def top_matches(
     arrays of unequal length, take no part; of rows with the same id, the least does. If either
     table is empty, so is the result.
 
-    A task holds about ``tile_rows`` queries and as many candidates. Each side is copied once per
-    tile of the other, so use the largest tiles that fit in memory.
+    A task holds about ``tile_entries`` terms of queries at most, and as many of candidates. Each
+    side is copied once per part of the other, so use the largest tiles that fit in memory.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, candidates = materialize_all(_sound_rows(queries), _sound_rows(candidates))
-    n_blocks, n_shards = (side.count() // tile_rows + 1 for side in (queries, candidates))
+    n_blocks, n_shards = _grid(queries, candidates, tile_entries)
 
     def own(parts: int) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")

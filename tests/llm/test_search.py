@@ -47,7 +47,7 @@ def test_against_all_pairs_over_many_tiles(spark, n_terms, largest):
 
     common = vector()
     rows = [(n - 50, *(common if n % 3 == 0 else vector())) for n in range(200)]
-    found = top_matches(sparse(spark, rows[::4]), sparse(spark, rows), 4, tile_rows=40)
+    found = top_matches(sparse(spark, rows[::4]), sparse(spark, rows), 4, tile_entries=120)
     assert rows_of(found) == brute_force(rows[::4], rows, 4)
     assert not any(step in physical_plan(found) for step in ("Broadcast", "Cartesian"))
 
