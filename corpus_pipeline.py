@@ -2,10 +2,11 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns of ``documents`` and drop any others. An empty table passes
-through every stage. Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
+through every stage. ``spark-submit corpus_pipeline.py TABLES OUTPUT`` writes the sequences.
 """
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from feedrecon.llm import settings
 from feedrecon.llm.language import learn_languages, with_language
 from feedrecon.llm.mixing import mix_sources
-from feedrecon.llm.packing import pack_documents
+from feedrecon.llm.packing import assemble_sequences, pack_documents
 from feedrecon.llm.quality import learn_quality, with_quality
 from feedrecon.llm.queries import read_corpus_table
 from feedrecon.llm.simhash import drop_near_duplicates
@@ -66,11 +67,15 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return mix_sources(docs.select(COLUMNS), settings.MIXTURE).select(COLUMNS)
 
 
+def _packed(docs: DataFrame, keep_ids: bool) -> DataFrame:
+    path = vocabulary_file(settings.PACKING_VOCABULARY)
+    vocabulary = Vocabulary(docs.sparkSession, path, settings.PACKING_END_ID)
+    return pack_documents(docs, vocabulary, settings.SEQUENCE_TOKENS, keep_ids)
+
+
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every row, copies included, in a sequence. A null text is empty."""
-    path = vocabulary_file(settings.PACKING_VOCABULARY)
-    vocabulary = Vocabulary(spark, path, settings.PACKING_END_ID)
-    return pack_documents(docs, vocabulary, settings.SEQUENCE_TOKENS, keep_ids=False)
+    return _packed(docs, keep_ids=False)
 
 
 STAGES = [
@@ -82,17 +87,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet and read again."""
+def _apply(stages: list[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
 
 
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet and read again."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """As :func:`run`, but one row per sequence with its token ids instead of the layout."""
+    return assemble_sequences(_packed(_apply(STAGES[:-1], spark, sf_dir), keep_ids=True))
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the layout of the sequences")
+    parser.add_argument("output", help="new folder for the sequences")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    training_sequences(build_session(), arguments.tables).write.parquet(arguments.output)
