@@ -1,10 +1,9 @@
 """How far each source's dates can be trusted, learned by repeated weighted voting."""
 
-import json
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedrecon.operators.joins import dimension_join
 from feedrecon.plans.source_quality import ballots
 from feedrecon.sources.storage import materialize
 
@@ -28,22 +27,25 @@ def _contests(reports: DataFrame) -> DataFrame:
     )
 
 
-def _vote(contests: DataFrame, weights: dict[str, int]) -> DataFrame:
-    """Each source's claims, its claims on the winning day, and the weight that earns it."""
-    weight_of = F.from_json(F.lit(json.dumps(weights)), "map<string, bigint>")
+def _claims(contests: DataFrame) -> DataFrame:
+    """One row per ``contest``, ``place`` of a side in it, and ``source`` on that side."""
+    return (
+        contests.withColumn("contest", F.monotonically_increasing_id())
+        .select("contest", "n_persons", F.posexplode("sides").alias("place", "source"))
+        .withColumn("source", F.explode("source"))
+    )
 
-    def add(total: Column, source: Column) -> Column:
-        return total + F.coalesce(weight_of[source], F.lit(FULL_WEIGHT))
 
-    support = F.transform("sides", lambda side: F.aggregate(side, F.lit(0).cast("long"), add))
-    first_strongest = F.array_position("support", F.array_max("support")) - 1
+def _vote(weighted_claims: DataFrame) -> DataFrame:
+    """Each source's claims, its claims on the winning day, and the weight that earns it."""
+    support = F.sum("weight").over(Window.partitionBy("contest", "place"))
+    first_strongest = F.min_by("place", F.struct(-F.col("support"), "place"))
     won = F.when(F.col("place") == F.col("winner"), F.col("n_persons")).otherwise(0)
     earned = F.call_function("div", FULL_WEIGHT * (F.col("n_winning") + 1), F.col("n_claims") + 2)
-    return (
-        contests.withColumn("support", support)
-        .withColumn("winner", first_strongest)
-        .select("n_persons", "winner", F.posexplode("sides").alias("place", "side"))
-        .withColumn("source", F.explode("side"))
+    return materialize(
+        weighted_claims.repartition("contest")
+        .withColumn("support", support)
+        .withColumn("winner", first_strongest.over(Window.partitionBy("contest")))
         .groupBy("source")
         .agg(F.sum("n_persons").alias("n_claims"), F.sum(won).alias("n_winning"))
         .withColumn("weight", earned.cast("int"))
@@ -56,11 +58,11 @@ def source_weights(reports: DataFrame, votes: int = 10) -> DataFrame:
     All sources start equal, and each is then weighted by its smoothed share of winning claims.
     One number per source passes from vote to vote; once these stand still, so does the result.
     """
-    contests = materialize(_contests(reports))
-    weights: dict[str, int] = {}
+    claims = materialize(_claims(_contests(reports)))
+    result = _vote(claims.withColumn("weight", F.lit(FULL_WEIGHT)))
     for _ in range(votes - 1):
-        earned = dict(_vote(contests, weights).select("source", "weight").collect())
-        if earned == weights:
+        weights = result.select("source", "weight")
+        result = _vote(dimension_join(claims, weights, ["source"], "inner", "contest"))
+        if result.join(weights, weights.columns, "left_anti").isEmpty():
             break
-        weights = earned
-    return _vote(contests, weights)
+    return result

@@ -6,11 +6,13 @@ travel: the result is that of the plain join, whichever keys it finds.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedrecon.operators.sizes import is_small
+from feedrecon.session import run_together
 
 # A key is split if a look at this share of the rows meets it at least this often.
 PROBE_SHARE = 0.01
@@ -109,7 +111,8 @@ def pair_join(
     hint: str | None = None,
 ) -> DataFrame:
     """An inner join in which a key may be heavy on either side; ``hint`` is Spark's join hint."""
-    heavy_left, heavy_right = heavy_keys(left, on), heavy_keys(right, on)
+    looks = [partial(heavy_keys, side, on) for side in (left, right)]
+    heavy_left, heavy_right = run_together(left.sparkSession, looks)
     salts = []
     if heavy_left:
         left, right = _split_keys(left, right, on, heavy_left, left_id, "_left_salt")

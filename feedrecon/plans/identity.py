@@ -50,9 +50,12 @@ def _typing_error(typed: Column, meant: Column) -> Column:
 
 def near_keys(reports: DataFrame, master: DataFrame) -> DataFrame:
     """For each unknown key, the records with the same birth day that one typing error explains."""
-    unknown = without_key_in(best_per_key(keyed(reports)), by_feed_key(master), "ss")
+    best, records = materialize_all(
+        best_per_key(keyed(reports)).select("ss", "ln", "db"),
+        master.select("rec_no", "ssn", "last_name", day_of("born").alias("born")),
+    )
+    unknown = without_key_in(best, by_feed_key(records), "ss")
     probes = materialize(unknown.select("ss", "ln", parse_day("db").alias("born")))
-    records = master.select("rec_no", "ssn", "last_name", day_of("born").alias("born"))
     candidates = one_edit_candidates(
         probes, records, ["born"], ("ss", "ssn"), ("ss", "rec_no"), _WINDOWS, same_length=True
     )
@@ -160,7 +163,7 @@ def clusters(reports: DataFrame) -> DataFrame:
         clean_name("fn"),
     )
     node = F.coalesce(F.concat(F.lit(_KEY_NODE), personal_key("ss")), identity)
-    hung = reports.select("row_id", node.alias("node"), identity.alias("identity"))
+    hung = materialize(reports.select("row_id", node.alias("node"), identity.alias("identity")))
     sightings = materialize(
         hung.groupBy("node", "identity").agg(
             F.min("row_id").alias("cluster_id"), F.count("*").alias("n_rows")

@@ -1,6 +1,6 @@
 """Services on the stream of clerks' calls, which may come late, twice or out of order.
 
-A copy can follow its original by any time, so call ids are remembered without a watermark.
+A copy can follow its original by any time, so calls are remembered without a watermark.
 """
 
 from datetime import datetime, timedelta
@@ -24,8 +24,20 @@ from feedrecon.sources.versions import AppendTable, KeyedTable
 from feedrecon.streaming.service import Current, start, state_on_disk
 
 
-def _distinct_calls(calls: DataFrame) -> DataFrame:
-    return with_number(calls).select("ssn", *CALL_ORDER, "died").dropDuplicates(["entry_id"])
+def _new_calls(calls: DataFrame) -> DataFrame:
+    """In update mode, each call once: in the batch that brings its first copies.
+
+    Unlike ``dropDuplicates``, an aggregate merges copies ahead of the shuffle, however many there
+    are. In a stream the current time is that of the batch, also when the batch is repeated.
+    """
+    return (
+        with_number(calls)
+        .withColumn("seen_at", F.current_timestamp())
+        .groupBy("ssn", *CALL_ORDER, "died")
+        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 class LatestEntries:
@@ -41,19 +53,28 @@ class LatestEntries:
 
     def start(self, calls: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start updating the table, from where an earlier start left off."""
-        updates = (
-            _distinct_calls(calls)
-            .groupBy("ssn")
-            .agg(latest_call().alias("call"), F.count("*").alias("n_entries"))
-            .select("ssn", "call.*", "n_entries")
-        )
         with state_on_disk(calls.sparkSession):
-            return start(updates, self._table.upsert, self._home, every, "update")
+            return start(_new_calls(calls), self._on_batch, self._home, every, "update")
 
     def read(self) -> DataFrame:
         """One row per person."""
         return self._table.read()
 
+    @staticmethod
+    def _per_person(calls: DataFrame) -> DataFrame:
+        return (
+            calls.groupBy("ssn")
+            .agg(latest_call().alias("call"), F.sum("n_entries").alias("n_entries"))
+            .select("ssn", "call.*", "n_entries")
+        )
+
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        with Scratch(batch.sparkSession) as scratch:
+            counted = batch.withColumn("n_entries", F.lit(1))
+            persons = materialize(self._per_person(counted), scratch)
+            earlier = self._table.read(before=number, keys=persons).join(persons, "ssn", "semi")
+            self._table.upsert(self._per_person(persons.unionByName(earlier)), number)
+
 
 class EntryAlerts:
     """Audits each call against the master as it comes. A later correction withdraws no alert."""
@@ -68,7 +89,7 @@ class EntryAlerts:
     def start(self, calls: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start auditing, from where an earlier start left off."""
         with state_on_disk(calls.sparkSession):
-            return start(_distinct_calls(calls), self._on_batch, self._home, every)
+            return start(_new_calls(calls), self._on_batch, self._home, every, "update")
 
     def read(self) -> DataFrame:
         """The alerts so far."""
