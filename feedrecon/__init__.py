@@ -1,3 +1,3 @@
 """Reconcile death-audit deliveries with a master table of persons, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
