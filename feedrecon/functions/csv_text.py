@@ -15,22 +15,22 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a line, still quoted; null if its quoting is broken."""
+def split_values(line: Column) -> Column:
+    """The values of a line, without their quotes; null if its quoting is broken."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G{_FIELD}"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        F.array_join(fields, ",") == line, fields
-    )
 
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
-def unquote(field: Column) -> Column:
-    """The value of a field; null if it is empty, quoted or not."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        F.array_join(fields, ",") == line, F.transform(fields, unquoted)
+    )
 
 
 def header_names(header: str) -> tuple[str, ...]:
     """The names in a header line. One that is broken further on may still name its columns."""
-    is_sound = re.fullmatch(f"(?:{_FIELD})*+", f"{header},")
-    fields = re.findall(_FIELD, f"{header},") if is_sound else header.split(",")
+    if not re.fullmatch(f"(?:{_FIELD})*+", f"{header},"):
+        return tuple(name.strip('"') for name in header.split(","))
+    fields = re.findall(_FIELD, f"{header},")
     return tuple(name[1:-1].replace('""', '"') if name[:1] == '"' else name for name in fields)

@@ -19,8 +19,8 @@ _known_sizes: WeakKeyDictionary[DataFrame, Mapping[str, int]] = WeakKeyDictionar
 def size_measures(table: DataFrame) -> list[Column]:
     """Aggregates for the number of rows, and for the bytes in each text column."""
     texts = (name for name, kind in table.dtypes if kind == "string")
-    sums = (F.coalesce(F.sum(F.octet_length(name)), F.lit(0)).alias(name) for name in texts)
-    return [F.count(F.lit(1)).alias(_ROWS), *sums]
+    sums = (f"coalesce(sum(octet_length(`{name}`)), 0) AS `{name}`" for name in texts)
+    return list(map(F.expr, [f"count(1) AS {_ROWS}", *sums]))
 
 
 def remember_size(table: DataFrame, size: Mapping[str, int]) -> None:

@@ -67,7 +67,7 @@ def best_and_keyless(reports: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         scored(reports)
         .groupBy("ss", *by, F.when(F.col("ss").isNull(), F.col("row_id")))
         .agg(best_of_group(*rest).alias("best"), F.count("*").alias("n_lines"))
-        .select("ss", *by, *(f"best.{name}" for name in (*rest, "score")), "n_lines")
+        .selectExpr("ss", *by, *(f"best.{name}" for name in (*rest, "score")), "n_lines")
     )
 
 

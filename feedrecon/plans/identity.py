@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedrecon.functions.agreement import recorded_identity
-from feedrecon.functions.fields import clean_name, holds, parse_day, personal_key
+from feedrecon.functions.fields import clean_name, computed_once, holds, parse_day, personal_key
 from feedrecon.functions.periods import day_of
 from feedrecon.operators.components import connected_components
 from feedrecon.operators.diff import without_key_in
@@ -64,7 +64,7 @@ def near_keys(reports: DataFrame, master: DataFrame) -> DataFrame:
             "ss",
             "rec_no",
             "ssn",
-            _typing_error(F.col("ss"), F.col("ssn")).alias("kind"),
+            computed_once(_typing_error(F.col("ss"), F.col("ssn"))).alias("kind"),
             holds(clean_name("ln") == clean_name("last_name")).alias("same_last"),
         )
         .dropna(subset="kind")

@@ -4,8 +4,6 @@ A table of *writes* has a person's ``ssn`` and a struct ``write`` of the ``died`
 and ``provenance`` that the person's records are to get.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,16 +21,15 @@ PROVENANCE_TYPES = {
 }
 
 
-def provenance(known: Mapping[str, Column]) -> Column:
-    """A struct of :data:`PROVENANCE_TYPES`, with null for what is not known."""
-    fields = PROVENANCE_TYPES.items()
-    return F.struct(*(F.lit(known.get(name)).cast(kind).alias(name) for name, kind in fields))
-
-
 def _as_writes(rows: DataFrame, ssn: str, died: str, at: str) -> DataFrame:
-    origin = provenance({name: F.col(name) for name in rows.columns}).alias("provenance")
-    write = F.struct(F.col(died).alias("died"), F.col(at).alias("entered_date"), origin)
-    return rows.select(F.col(ssn).alias("ssn"), write.alias("write"))
+    """Fields of the provenance that the rows lack are null."""
+    known = rows.columns
+    origin = ", ".join(
+        f"CAST({name if name in known else 'NULL'} AS {kind}) AS {name}"
+        for name, kind in PROVENANCE_TYPES.items()
+    )
+    write = f"struct({died} AS died, {at} AS entered_date, struct({origin}) AS provenance)"
+    return rows.selectExpr(f"{ssn} AS ssn", f"{write} AS write")
 
 
 def entries_as_writes(entries: DataFrame) -> DataFrame:

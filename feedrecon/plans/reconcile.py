@@ -130,4 +130,4 @@ def write_receipts(verified: DataFrame) -> DataFrame:
 
 def count_outcomes(*outcomes: str) -> list[Column]:
     """Aggregates that count the cases of each outcome, named after it."""
-    return [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes]
+    return [F.expr(f"count_if(outcome = '{outcome}') AS {outcome}") for outcome in outcomes]

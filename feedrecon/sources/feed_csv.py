@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedrecon.functions.csv_text import BYTE_ORDER_MARK, header_names, split_fields, unquote
+from feedrecon.functions.csv_text import BYTE_ORDER_MARK, header_names, split_values
 from feedrecon.functions.fields import computed_once, holds
 from feedrecon.operators.ordering import carry_forward, with_position
 from feedrecon.plans.feed import FEED_COLUMNS, best_first
@@ -154,29 +154,29 @@ def _records(turn: int, delivery: Delivery) -> DataFrame:
     joined = spans.agg(
         F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("line_text")
     ).withColumns(without_return)
-    if not joined.where(~_has_width(split_fields(text), delivery)).isEmpty():
+    if not joined.where(~_has_width(split_values(text), delivery)).isEmpty():
         raise broken
     plain = marked.where(~is_spanned).withColumns(without_return)
     return plain.select(*lines.columns).union(joined.select(*lines.columns))
 
 
 def _parsed(lines: DataFrame, delivery: Delivery) -> DataFrame:
-    names, fields = delivery.names, F.col("fields")
-    is_sound = _has_width(fields, delivery)
+    names = delivery.names
+    is_sound = f"array_size(fields) = {len(names)}"
 
-    def value(name: str) -> Column:
+    def value(name: str) -> str:
         if name.upper() not in names:
-            return F.lit(None).cast("string")
-        return F.when(is_sound, unquote(F.get(fields, names.index(name.upper()))))
+            return "string(NULL)"
+        return f"if({is_sound}, nullif(get(fields, {names.index(name.upper())}), ''), NULL)"
 
     return (
         _data_lines(lines, delivery.header)
-        .withColumn("fields", computed_once(split_fields(F.col("line_text"))))
-        .select(
+        .withColumn("fields", computed_once(split_values(F.col("line_text"))))
+        .selectExpr(
             "turn",
-            F.coalesce(value("row_id").try_cast("long"), "line_no").alias("row_id"),
-            *(value(name).alias(name) for name in REPORT_COLUMNS[1:]),
-            F.when(~is_sound, F.col("line_text")).alias("line_text"),
+            f"coalesce(try_cast({value('row_id')} AS bigint), line_no) AS row_id",
+            *(f"{value(name)} AS {name}" for name in REPORT_COLUMNS[1:]),
+            f"if({is_sound}, NULL, line_text) AS line_text",
         )
     )
 

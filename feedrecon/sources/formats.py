@@ -34,7 +34,7 @@ class TableFormat:
         """Read folders that were written with the given schema."""
         paths = [folder.pattern for folder in folders]
         rows = folders[0].spark.read.load(paths, self.name, schema, **self.options)
-        return rows.select(*schema.names)
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
 PARQUET = TableFormat("parquet")

@@ -55,14 +55,14 @@ def _entering(entries: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _as_changes(written: DataFrame, version: int) -> DataFrame:
-    return written.select(
+    return written.selectExpr(
         "rec_no",
         "ssn",
         *(f"write.{name}" for name in _DATES),
         "seen_entry",
-        F.lit(version).alias("version"),
+        f"{version} AS version",
         "write.provenance.*",
-        (F.col("n_writes") + 1).alias("n_writes"),
+        "n_writes + 1 AS n_writes",
     )
 
 
@@ -257,9 +257,9 @@ class ParquetMaster:
         is_written = change.isNotNull()
         values = {name: F.when(is_written, change[name]).otherwise(F.col(name)) for name in _DATES}
         if marked:
-            origin = F.struct(*(change[name].alias(name) for name in PROVENANCE_TYPES))
+            origin = ", ".join(f"_change.{name}" for name in PROVENANCE_TYPES)
             values |= marks | {
-                "provenance": F.when(is_written, origin),
+                "provenance": F.when(is_written, F.expr(f"struct({origin})")),
                 "n_writes": F.coalesce(change["n_writes"], marks["n_writes"]),
                 "changed": holds(change["version"] == self._table.notes.next_number() - 1),
             }

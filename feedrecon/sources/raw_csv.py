@@ -9,7 +9,7 @@ Each file is read by its own header, under the same rules as a run reads it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedrecon.functions.csv_text import BYTE_ORDER_MARK, split_fields, unquote
+from feedrecon.functions.csv_text import BYTE_ORDER_MARK, split_values
 from feedrecon.functions.fields import computed_once, is_blank, parse_date, parse_score
 from feedrecon.operators.joins import dimension_join
 from feedrecon.plans.feed import FEED_COLUMNS
@@ -60,10 +60,10 @@ def file_layouts(headers: DataFrame) -> DataFrame:
     places = [F.coalesce(F.array_position("names", name), F.lit(0)) for name in REQUIRED_HEADER]
     missing = (F.when(place == 0, name) for place, name in zip(places, REQUIRED_HEADER))
     # A header that is broken further on may still name its columns.
-    fields = F.coalesce(split_fields(F.col("header")), F.split("header", ","))
+    loosely = F.transform(F.split("header", ","), lambda name: F.btrim(name, F.lit('"')))
     return (
         headers.withColumn("header", _without_mark(F.col("line_text")))
-        .withColumn("names", computed_once(F.transform(fields, unquote)))
+        .withColumn("names", computed_once(F.coalesce(split_values(F.col("header")), loosely)))
         .select(
             "filename",
             F.concat_ws(",", *missing).alias("missing_columns"),
@@ -92,16 +92,16 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """
     text = F.col("line_text")
     sound = F.array_size("fields").eqNullSafe(F.col("width"))
-    picked = {
-        name: F.when(sound, F.element_at("fields", F.col("places")[number]))
+    picked = (
+        F.expr(f"if(malformed, NULL, nullif(get(fields, places[{number}] - 1), '')) AS {name}")
         for number, name in enumerate(FEED_COLUMNS)
-    }
+    )
     return (
         dimension_join(lines.where(text != ""), layouts, ["filename"], "inner", "line_no")
         .where(F.col("accepted") & ~_is_header())
-        .withColumn("fields", computed_once(split_fields(text)))
-        .withColumns({"malformed": ~sound, **picked})
-        .select(*lines.columns, "malformed", *(unquote(F.col(name)).alias(name) for name in picked))
+        .withColumn("fields", computed_once(split_values(text)))
+        .withColumn("malformed", ~sound)
+        .select(*lines.columns, "malformed", *picked)
     )
 
 

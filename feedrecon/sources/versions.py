@@ -96,6 +96,7 @@ class VersionedTable:
         self._format = table_format
         self._partition_by = partition_by
         self._measured = measured
+        self._last_loaded: tuple[list[dict], DataFrame] | None = None
 
     def draft(self, rows: DataFrame, **details: object) -> dict:
         """Write the rows, and return the note that would make them count."""
@@ -107,10 +108,13 @@ class VersionedTable:
 
     def load(self, notes: list[dict]) -> DataFrame:
         """The rows of these drafts."""
+        if (last := self._last_loaded) and last[0] == notes:
+            return last[1]
         schema = StructType.fromJson(notes[-1]["schema"])
         rows = self._format.read([self.folder / note["data"] for note in notes], schema)
         if all(note.get("size") for note in notes):
             remember_size(rows, sum((Counter(note["size"]) for note in notes), Counter()))
+        self._last_loaded = notes, rows
         return rows
 
     def commit(self, note: dict, number: int) -> None:
