@@ -32,7 +32,7 @@ from feedrecon.llm.arrays import (
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # Bounds on a worker's memory: the text encoded at a time, and the words it remembers.
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 2 * 2**20
 _REMEMBERED_BYTES = 8 * 2**20
 
 # Steps of a vocabulary file that never look across the places where texts are cut here.
@@ -127,6 +127,7 @@ class Encoder:
             lengths.append(self._lengths[words])
             ids.append(self._ids[ranges(offsets_of(self._lengths)[words], lengths[-1])])
             self._forget_latest()
+            pa.default_memory_pool().release_unused()
         word_offsets = offsets_of(np.concatenate(lengths))
         return np.concatenate(ids), word_offsets[np.searchsorted(bounds, text_bounds)]
 
