@@ -104,7 +104,7 @@ def take_deliveries(
 
     def refuse(place: Location, feed: Feed, failure: NotTaken) -> None:
         notices.add(feed, failure.step, failure.reason)
-        refused.append(RefusedFile(place, failure.reason))
+        refused.append(RefusedFile(place, failure.reason, at_fault=failure.step == READ_FEED))
 
     def attempt(some: Sequence[tuple[Delivery, Feed]]) -> None:
         deliveries, feeds = zip(*some, strict=True)

@@ -39,12 +39,13 @@ _PART_SPAN = 2**44
 
 
 class RefusedFile(ValueError):
-    """A delivery that cannot be taken as a feed."""
+    """A delivery that cannot be taken as a feed. Unless it is ``at_fault``, that may pass."""
 
-    def __init__(self, delivery: Location, reason: str):
+    def __init__(self, delivery: Location, reason: str, at_fault: bool = True):
         super().__init__(f"{delivery.path}: {reason}")
         self.path = delivery.path
         self.reason = reason
+        self.at_fault = at_fault
 
 
 def _first_line(part: Location) -> str:

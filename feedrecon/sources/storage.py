@@ -23,6 +23,7 @@ class Entry:
     location: Location
     is_folder: bool
     modified_at: datetime
+    is_empty_file: bool
 
 
 class Location:
@@ -94,6 +95,7 @@ class Location:
                 Location(self.spark, status.getPath().toString()),
                 status.isDirectory(),
                 datetime.fromtimestamp(status.getModificationTime() / 1000),
+                status.getLen() == 0 and status.isFile(),
             )
             for status in self.file_system.globStatus(wanted.hadoop_path) or ()
         ]

@@ -21,7 +21,7 @@ from feedrecon.jobs.run import Feed
 from feedrecon.plans.feed import typed
 from feedrecon.rules import DEFAULT_RULES, REFUSED, Rules
 from feedrecon.sources.feed_csv import REQUIRED_HEADER, Delivery, count_data_lines
-from feedrecon.sources.storage import Location
+from feedrecon.sources.storage import Entry, Location
 from feedrecon.sources.tables import SCHEMAS, local_table
 from feedrecon.sources.versions import AppendTable, Notes
 from feedrecon.sources.watched_folder import WatchedFolder
@@ -37,8 +37,8 @@ class _Arrivals:
     """The stream of arriving files, and the choice of the deliveries that each batch takes.
 
     Spark announces a file only once. So the announced files are stored, and each batch takes all of
-    them that are still waiting, whether new, forgotten by a reset or refused before. A new note in
-    one of the ``signals``, or the correction of a refused file, starts a batch too.
+    them that are still waiting: new, forgotten by a reset, corrected, or failed through no fault of
+    their own. Those, and a new note in one of the ``signals``, start a batch too.
     """
 
     def __init__(
@@ -68,6 +68,7 @@ class _Arrivals:
         """Start the stream. Deliveries that were refused before are tried again at once."""
         if self.refused():
             self._retries.add({})
+            self._refusals.add({})
         spark, depth = self._home.spark, self._folder.root.uri.count("/")
 
         def files(pattern: str) -> DataFrame:
@@ -91,21 +92,35 @@ class _Arrivals:
         take: Callable[[DataFrame, Sequence[Feed]], object],
     ) -> None:
         """Hand the waiting deliveries to ``take``. ``taken`` names those that are done."""
-        new = {uri for (uri,) in batch.collect() if uri}
-        if new:
-            self._announced.add({"deliveries": sorted(new)}, number)
-        known = {uri for note in self._announced.all() for uri in note["deliveries"]}
-        entries = [entry for entry in self._folder.find() if entry.location.uri in known]
-        now = self._clock()
-        files = [
-            (place, Feed(place.name, logged_at if logged_at and place.uri in new else now))
-            for place, logged_at in self._folder.waiting(entries, taken)
-        ]
-        states = {place.path: place.state() for place, _ in files}
+        listed = self._folder.find()
+        new, known = self._announce(batch, number, listed)
+        arrived = [entry for entry in listed if entry.location.uri in known]
+        earlier, now = self._refusals.latest() or {}, self._clock()
+        files, states, left_out = [], {}, {}
+        for place, logged_at in self._folder.waiting(arrived, taken):
+            states[place.path] = place.state()
+            if place.path in earlier and earlier[place.path]["state"] == states[place.path]:
+                left_out[place.path] = earlier[place.path]
+            else:
+                as_of = logged_at if logged_at and place.uri in new else now
+                files.append((place, Feed(place.name, as_of)))
         refused = take_deliveries(files, take, self._notices, self._folder.multiline, self._misfit)
-        note = {each.path: {"reason": each.reason, "state": states[each.path]} for each in refused}
-        if note != (self._refusals.latest() or {}):
-            self._refusals.add(note)
+        for each in refused:
+            # Under the batch's number instead of its state, a file counts as changed at once.
+            state = states[each.path] if each.at_fault else number
+            left_out[each.path] = {"reason": each.reason, "state": state}
+        if left_out != earlier:
+            self._refusals.add(left_out)
+
+    def _announce(
+        self, batch: DataFrame, number: int, listed: Sequence[Entry]
+    ) -> tuple[set[str], set[str]]:
+        """The deliveries that are new in this batch, and all so far. Spark omits empty files."""
+        known = {uri for note in self._announced.all(before=number) for uri in note["deliveries"]}
+        empty = {entry.location.uri for entry in listed if entry.is_empty_file}
+        if new := ({uri for (uri,) in batch.collect() if uri} | empty) - known:
+            self._announced.add({"deliveries": sorted(new)}, number)
+        return new, known | new
 
     def refused(self) -> dict[str, str]:
         """The path of each delivery that the last batch had to leave out, with the reason."""
@@ -117,13 +132,13 @@ class _Arrivals:
 
     def _signal_corrections(self, query: StreamingQuery) -> None:
         while query.isActive:
-            corrected = {
-                path: state
+            changes = {
+                path: [refusal["state"], state]
                 for path, refusal in (self._refusals.latest() or {}).items()
                 if (state := Location(self._home.spark, path).state()) != refusal["state"]
             }
-            if corrected and corrected != self._retries.latest():
-                self._retries.add(corrected)
+            if changes and changes != self._retries.latest():
+                self._retries.add(changes)
             time.sleep(_CORRECTION_CHECK_SECONDS)
 
 

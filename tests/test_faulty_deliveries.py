@@ -111,11 +111,18 @@ def test_only_a_run_that_has_written_nothing_can_be_abandoned(home):
         locked.abandon()
 
 
+def wait_until(condition):
+    deadline = time.monotonic() + 180
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
 def test_the_standing_service_takes_reset_months_and_corrected_files_once(spark, home, monkeypatch):
     monkeypatch.setattr(deliveries, "_CORRECTION_CHECK_SECONDS", 0.2)
     may, faulty = "death_audit_202105.csv", "death_audit_202106.csv"
     drop(home, f"in/2021/May-21/{may}", feed_of("900000001 5/1/2021 100"))
-    drop(home, f"{JUNE}/{faulty}", "SS,LN\n900000002,Made\n")
+    drop(home, f"{JUNE}/{faulty}", "")
     reconciler = reconciler_at(home)
     watcher = FolderWatcher(WatchedFolder(home / "in"), reconciler, clock=lambda: AS_OF)
     watching = watcher.start("0.2 seconds")
@@ -128,12 +135,30 @@ def test_the_standing_service_takes_reset_months_and_corrected_files_once(spark,
 
         corrected = drop(home, "corrected", feed_of("900000002 5/1/2021 100"))
         os.replace(corrected.path, f"{home}/{JUNE}/{faulty}")
-        deadline = time.monotonic() + 120
-        while watcher.refused() and time.monotonic() < deadline:
-            watching.processAllAvailable()
+        wait_until(lambda: not watcher.refused())
+        watching.processAllAvailable()
     finally:
         watching.stop()
 
     assert [run.feeds[0].name for run in reconciler.finished_runs()] == [may, may, faulty]
     columns = ("filename", "auto_entered", "already_entered", "n_ledger_rows")
     assert rows_of(reconciler.counts(), *columns) == [(may, 1, 1, 1), (faulty, 1, 0, 1)]
+
+
+def test_the_standing_service_tries_again_until_the_master_is_back(spark, home, monkeypatch):
+    monkeypatch.setattr(deliveries, "_CORRECTION_CHECK_SECONDS", 0.2)
+    drop(home, f"{JUNE}/death_audit.csv", feed_of("900000001 5/1/2021 90"))
+    drop(home, f"{JUNE}/death_audit_faulty.csv", "SS,LN\n")
+    records(spark).write.parquet(f"{home}/unmounted")
+    reconciler = Reconciler(home, ParquetMaster(home / "master", home / "persons"))
+    watcher = FolderWatcher(WatchedFolder(home / "in"), reconciler)
+    watching = watcher.start("0.2 seconds")
+    try:
+        wait_until(lambda: len(watcher.refused()) == 2)
+        (home / "unmounted").move_to(home / "persons")
+        wait_until(lambda: len(watcher.refused()) == 1)
+    finally:
+        watching.stop()
+    assert rows_of(reconciler.ledger.read()) == [("death_audit.csv",)]
+    steps = Counter(notice.step for notice in reconciler.failures.read().collect())
+    assert steps["read_feed"] == 1 and steps["read_master"] >= 1
