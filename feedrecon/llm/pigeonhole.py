@@ -25,6 +25,9 @@ BITS = 64
 # Values are counted in pieces of a partition's key that are this wide at most.
 _PIECE_BITS = 11
 
+# A probe may have to be shuffled, so it costs about as much as verifying this many candidates.
+_PROBE_COST = 32.0
+
 
 @cache
 def flip_masks(width: int, radius: int) -> np.ndarray:
@@ -47,12 +50,12 @@ def _pieces(bits: list[int]) -> list[list[int]]:
 
 
 def partition_count(n_fingerprints: int, distance: int) -> int:
-    """The number of partitions that needs the fewest probes and candidates on uniform bits."""
+    """The number of partitions whose probes and candidates cost least on uniform bits."""
 
     def work(parts: int) -> float:
         width = BITS // parts
         probes = sum(_ball_size(width, (distance - part) // parts) for part in range(parts))
-        return probes * (1 + n_fingerprints / 2**width)
+        return probes * (_PROBE_COST + n_fingerprints / 2**width)
 
     return min(range(2, max(distance, 1) + 2), key=work)
 
@@ -126,10 +129,10 @@ class SearchPlan:
         return exactly.cumsum(axis=0)
 
     def thresholds(self, fingerprints: np.ndarray) -> np.ndarray:
-        """``[partition, row]``: the thresholds that promise the fewest probes and candidates."""
+        """``[partition, row]``: the thresholds whose probes and candidates should cost least."""
         costs = np.zeros((len(self.partitions), self.distance + 2, len(fingerprints)))
         for partition, bits in enumerate(self.partitions):
-            probes = [[float(_ball_size(len(bits), t))] for t in range(self.distance + 1)]
+            probes = [[_PROBE_COST * _ball_size(len(bits), t)] for t in range(self.distance + 1)]
             costs[partition, 1:] = probes + self.estimated_candidates(fingerprints, partition)
         return cheapest_thresholds(costs)
 
