@@ -70,6 +70,13 @@ class _Page:
         self.main_blocks.append(f"{before} {link}")
         return f'<{tag}>{before} <a href="/">{link}</a></{tag}>'
 
+    def _headline(self) -> str:
+        """Where markup sets the article apart, its headline may link to the page itself."""
+        if self._article_style == _BARE or self._random.random() < 0.7:
+            return self._main("h1", 1, 14)
+        self.main_blocks.append(self._words(1, 14))
+        return f'<h1><a href="/">{self.main_blocks[-1]}</a></h1>'
+
     def _passage(self) -> str:
         match self._random.randrange(12):
             case 0:
@@ -97,7 +104,7 @@ class _Page:
             advert=self._line(2, 18),
         )
         passages = (self._passage() for _ in range(self._random.randint(0, 10)))
-        article = self._main("h1", 1, 14) + self._main("p", 1, 120) + "".join(passages)
+        article = self._headline() + self._main("p", 1, 120) + "".join(passages)
         remarks = (f"<div>{self._link(1, 2)} said</div>{self._line(3, 30)}" for _ in range(3))
         below = self._some_parts(
             comments="".join(remarks),

@@ -8,6 +8,7 @@ a reader's comment or a long notice from the article, so what the markup says is
 import re
 from collections import Counter
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ FEATURES = (
     "next_link_density",
     "furniture_density",
     "in_article",
-    "is_heading",
+    "heading_weight",
     "is_prose",
 )
 
@@ -39,6 +40,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_SELF_CLOSED = re.compile(r"""(?<![^\s"'])/\Z""")
 
 # HTML elements by the part they play. Any element that is not inline ends a block.
 _INLINE = _names(
@@ -77,19 +79,27 @@ _COMMENTS_HEADING = re.compile(
     r"(\d+ )?(reader |user )?comments?( \(\d+\))?:?|leave a (comment|reply)", re.IGNORECASE
 )
 
+# A section's id of this many words repeats its heading, and does not name a part of the page.
+_ANCHOR_WORDS = 3
+
 # How firmly the markup calls a place the page's content.
-_UNMARKED, _MAIN, _ARTICLE = 0, 1, 2
+_UNMARKED, _NAMED, _MAIN, _ARTICLE = range(4)
 
 
 class _Context(NamedTuple):
-    """An open element, and what it and those around it say of the text inside."""
+    """An open element, and what it and those around it say of the text inside.
+
+    Elements are numbered from 1. ``furniture`` is the innermost one that is named like furniture,
+    and ``article`` the outermost ``article``; either is 0 if there is none.
+    """
 
     tag: str = ""
     element: str = ""
     scope: int = _UNMARKED
     unseen: bool = False
     link: bool = False
-    furniture: bool = False
+    furniture: int = 0
+    article: int = 0
     form: bool = False
 
 
@@ -100,8 +110,7 @@ class Block(NamedTuple):
     words: int
     link_density: float
     furniture_density: float
-    element: str
-    scope: int
+    context: _Context
 
 
 def _decoded(source: str) -> str:
@@ -109,29 +118,33 @@ def _decoded(source: str) -> str:
     return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", source))
 
 
-def _hint_words(attributes: dict[str, str]) -> set[str]:
-    """The words of an element's names, but not of those like ``has-sidebar``."""
+def _hint_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The words of an element's names, but not of ``has-sidebar`` or ``using-the-menu``."""
     found = set()
     for attribute in ("class", "id", "role", "itemprop"):
         for name in attributes.get(attribute, "").split():
             words = {word.lower() for word in _WORD.findall(name)}
-            if not words & _LAYOUT_WORDS:
+            is_anchor = attribute == "id" and (tag == "section" or tag in _HEADINGS)
+            if not (words & _LAYOUT_WORDS or (is_anchor and len(words) >= _ANCHOR_WORDS)):
                 found |= words
     return found
 
 
-def _entered(outer: _Context, tag: str, attributes: dict[str, str]) -> _Context:
-    hints = _hint_words(attributes) if attributes and tag not in ("html", "body") else set()
+def _entered(outer: _Context, tag: str, attributes: dict[str, str], number: int) -> _Context:
+    hints = _hint_words(tag, attributes) if attributes and tag not in ("html", "body") else set()
     if tag in _FURNITURE:
         hints.add(tag)
     marks = hints & (_FURNITURE | _FURNITURE_WORDS) if hints else hints
-    heads_article = marks == {"header"} and outer.scope == _ARTICLE
+    heads_article = marks == {"header"} and outer.scope >= _MAIN
     is_main = tag == "main" or attributes.get("role") == "main"
     scope = _UNMARKED
     if tag == "article":
         scope = _ARTICLE
-    elif is_main or (hints & _CONTENT_WORDS and not marks and tag not in _INLINE):
+    elif is_main:
         scope = _MAIN
+    elif hints & _CONTENT_WORDS and not marks and tag not in _INLINE:
+        scope = _NAMED
+    furniture = number if marks and not heads_article else outer.furniture
     hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     return _Context(
         tag=tag,
@@ -139,7 +152,8 @@ def _entered(outer: _Context, tag: str, attributes: dict[str, str]) -> _Context:
         scope=max(outer.scope, scope),
         unseen=outer.unseen or hidden or tag in _UNSEEN,
         link=outer.link or (tag == "a" and "href" in attributes),
-        furniture=not is_main and (outer.furniture or bool(marks and not heads_article)),
+        furniture=0 if is_main else furniture,
+        article=outer.article or (number if tag == "article" else 0),
         # Some sites wrap the whole page in one form.
         form=tag == "form" or (outer.form and not scope),
     )
@@ -150,6 +164,8 @@ class _BlockReader:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
+        self.furniture_around: dict[int, int] = {}
+        self._numbers = count(1)
         self._open = [_Context()]
         self._open_tags: Counter[str] = Counter()
         self._runs: list[tuple[str, _Context]] = []
@@ -165,8 +181,10 @@ class _BlockReader:
         if tag not in _VOID and not (tag in _UNSEEN and attributes.endswith("/")):
             pairs = _ATTRIBUTE.findall(attributes)
             values = {name.lower(): value.strip("\"'") for name, value in pairs}
-            self._open.append(_entered(self._open[-1], tag, values))
+            outer = self._open[-1]
+            self._open.append(_entered(outer, tag, values, next(self._numbers)))
             self._open_tags[tag] += 1
+            self.furniture_around.setdefault(self._open[-1].furniture, outer.furniture)
 
     def end_element(self, tag: str) -> None:
         if tag not in _INLINE and tag not in _UNSEEN and not self._open_tags["svg"]:
@@ -193,11 +211,40 @@ class _BlockReader:
         text = " ".join(words)
         furniture = sum(n for n, around in sized if around.furniture or around.form)
         if self._open[-1].tag in _HEADINGS - {"h1"} and _COMMENTS_HEADING.fullmatch(text):
-            furniture, self._open[-2] = size, self._open[-2]._replace(furniture=True)
+            furniture, self._open[-2] = size, self._open[-2]._replace(furniture=next(self._numbers))
+            context = context._replace(furniture=self._open[-2].furniture)
         linked = sum(n for n, around in sized if around.link)
-        self.blocks.append(
-            Block(text, len(words), linked / size, furniture / size, context.element, context.scope)
-        )
+        self.blocks.append(Block(text, len(words), linked / size, furniture / size, context))
+
+
+def _plain(blocks: list[Block]) -> list[Block]:
+    return [block for block in blocks if max(block.link_density, block.furniture_density) < 0.5]
+
+
+def _body_words(blocks: list[Block]) -> int:
+    return sum(block.words for block in _plain(blocks) if block.context.element not in _HEADINGS)
+
+
+def _unwrapped(blocks: list[Block], furniture_around: dict[int, int]) -> list[Block]:
+    """Disregard names like ``content-sidebar-wrap`` on the elements around the article's headline.
+
+    They are believed unless they hide more text than the page has outside all furniture.
+    """
+    places = (block.context for block in blocks)
+    headlines = [place for place in places if place.element == "h1" and place.scope]
+    if not headlines or not all(place.furniture for place in headlines):
+        return blocks
+    wrappers, number = set(), max(headlines, key=lambda place: place.scope).furniture
+    while number and number not in wrappers:
+        wrappers.add(number)
+        number = furniture_around.get(number)
+    freed = [
+        block._replace(furniture_density=0.0)
+        if block.context.furniture in wrappers and not block.context.form
+        else block
+        for block in blocks
+    ]
+    return freed if _body_words(freed) > 2 * _body_words(blocks) else blocks
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -207,42 +254,56 @@ def text_blocks(html: str) -> list[Block]:
         reader.add_text(html[position : markup.start()])
         tag, position = (markup["tag"] or "").lower(), markup.end()
         if tag in _RAW_TEXT and not markup["closing"]:
-            end = re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE)
-            position = end.search(html, position).end()
+            if not _SELF_CLOSED.search(markup["attributes"]):
+                end = re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE)
+                position = end.search(html, position).end()
         elif markup["closing"]:
             reader.end_element(tag)
         elif tag:
             reader.start_element(tag, markup["attributes"])
     reader.add_text(html[position:])
     reader.end_block()
-    return reader.blocks
+    return _unwrapped(reader.blocks, reader.furniture_around)
 
 
 def _article_scope(blocks: list[Block]) -> int:
     """The firmest scope that holds the headline or a fair share of the plain text."""
-    plain = [block for block in blocks if max(block.link_density, block.furniture_density) < 0.5]
+    plain = _plain(blocks)
     total = sum(block.words for block in plain)
-    for scope in (_ARTICLE, _MAIN):
-        inside = [block for block in plain if block.scope >= scope]
-        has_headline = any(block.element == "h1" for block in inside)
+    for scope in (_ARTICLE, _MAIN, _NAMED):
+        inside = [block for block in plain if block.context.scope >= scope]
+        has_headline = any(block.context.element == "h1" for block in inside)
         if has_headline or 5 * sum(block.words for block in inside) > total:
             return scope
     return _UNMARKED
 
 
+def _teasers(blocks: list[Block]) -> set[int]:
+    """The ``article`` elements, beside one that has a headline, whose heading leads elsewhere."""
+    headings = [b for b in blocks if b.context.article and b.context.element in _HEADINGS]
+    headlined = {block.context.article for block in headings if block.context.element == "h1"}
+    linked = {block.context.article for block in headings if block.link_density > 0.5}
+    return linked - headlined if headlined else set()
+
+
 def block_features(blocks: list[Block]) -> np.ndarray:
     """One row of :data:`FEATURES` per block.
 
     ``in_article`` is 1 inside the marked article, -1 outside it, and 0 if the page marks none.
+    ``heading_weight`` is 2 for a headline, 1 for a lesser heading, and else 0.
     """
-    scope = _article_scope(blocks)
+    scope, teasers = _article_scope(blocks), _teasers(blocks)
+
+    def in_article(place: _Context) -> int:
+        return -1 if place.scope < scope or place.article in teasers else int(scope != _UNMARKED)
+
     shallow = np.array([(0, 0), *((block.words, block.link_density) for block in blocks), (0, 0)])
     markup = [
         (
             block.furniture_density,
-            (1 if block.scope >= scope else -1) if scope else 0,
-            block.element in _HEADINGS,
-            block.element in _PROSE,
+            in_article(block.context),
+            (block.context.element in _HEADINGS) + (block.context.element == "h1"),
+            block.context.element in _PROSE,
         )
         for block in blocks
     ]

@@ -32,10 +32,29 @@ LAYOUTS = {
         <!-- note --><p hidden>Hidden</p><noscript><p>Enable it</p></noscript><form><p>{OTHER}</p>
         <button>Send</button></form><div><h3>2 Comments</h3><p>{OTHER}</p></div></article>""",
     "cut off": f'<p class="advert">{OTHER}<article>{BODY.replace("</p>", "")}<a hre',
+    "wrapped": f"""<div class="site menu-closed"><header><h1>Site</h1></header>
+        <div class="content-sidebar-wrap"><article>{BODY}<div class="ad">{OTHER}</div><form><p>
+        {OTHER}</form><h3>Comments</h3><p>{OTHER}</article><div class="sidebar"><p>{OTHER}""",
+    "article named like furniture": f'<article class="post comments-open">{BODY}</article>',
+    "unclosed furniture": f"<header>Site<nav>{MENU}<article>{BODY}</article><footer>{OTHER}",
+    "self-closed": f"""<script src="a.js"/><svg><title/></svg><article>{BODY}
+        <script src=/lib/>hidden()</script></article>""",
+    "header in main": f"<main><header>{BODY.replace('</h1>', '</h1></header>')}</main>",
+    "linked headline": f"<article>{BODY.replace('A title', '<a href=/t>A title</a>')}</article>",
+    "anchors": f'<article><section id="using-the-menu">{BODY}</section></article>',
+    "teasers": f"""<article>{BODY}</article><article><h3><a href="/x">Next</a></h3><p>{OTHER}
+        </article><aside><article><h1>Elsewhere</h1>{f"<p>{OTHER}" * 9}</article></aside>""",
 }
 
+WITHOUT_ARTICLE = [
+    f"<header><h1>Site</h1><p>{OTHER}</p></header><nav>{MENU}</nav>",
+    '<header><div class="content"><h1>Site</h1></div></header>',
+    f'<article></article><section id="comments"><article><p>{OTHER}</p></article></section>',
+]
+
 BROKEN_MARKUP = [
     *'<>/&#;! -[]="x',
+    *("<nav>", "<article>", "<main>", "<h1>", "</h2>"),
     *("<p>", "</p>", "<a", "<h2>", "Comments", "<svg>", "<td>", "<script", "&#" + "9" * 5_000),
 ]
 
@@ -50,6 +69,11 @@ def test_the_article_and_nothing_else(tree, layout):
     assert main_text(LAYOUTS[layout], tree) == ARTICLE
 
 
+@pytest.mark.parametrize("number", range(len(WITHOUT_ARTICLE)))
+def test_furniture_does_not_stand_in_for_a_missing_article(tree, number):
+    assert main_text(WITHOUT_ARTICLE[number], tree) == ""
+
+
 def test_references_white_space_and_inline_markup(tree):
     html = "<article><h1>x</h1><p>\n a&amp;lt;b&#233;&nbsp; <b>bo</b>ld<br>next\t&bogus; <p>1 < 2"
     assert main_text(html, tree) == "x a&lt;bé bold next &bogus; 1 < 2"
