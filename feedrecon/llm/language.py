@@ -173,16 +173,22 @@ def learn_languages(
 ) -> LanguageFilters:
     """Fill filters of ``2**slot_bits`` slots from texts whose language is known.
 
-    Of a language with more than ``texts_per_language`` rows, about that many are chosen by a hash
-    of their text. A language gets an n-gram only if it uses it at least ``least_ratio`` times as
+    Of a language with more than ``texts_per_language`` different texts, about that many are chosen
+    by their hash. A language gets an n-gram only if it uses it at least ``least_ratio`` times as
     often as the language that uses it most; else every quotation would make foreign n-grams its
-    own. Rows without a label or text teach nothing, and copies of a text count once.
+    own. Rows without a label or text teach nothing, and copies of a text count once, so neither
+    thins the sample.
     """
     labelled = docs.select(
         F.col(label).cast("string").alias("lang"), whole_text(text).alias("text")
     ).where(F.col("lang").isNotNull())
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    sizes = sizes.take(MAX_LANGUAGES + 1)
+    sizes = (
+        labelled.groupBy("lang")
+        .agg(F.count("*").alias("n_rows"), F.approx_count_distinct("text").alias("n_texts"))
+        .orderBy(F.desc("n_rows"), "lang")
+        .select("lang", "n_texts")
+        .take(MAX_LANGUAGES + 1)
+    )
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"Column {label} names more than {MAX_LANGUAGES} languages")
     if not sizes:

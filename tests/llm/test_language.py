@@ -62,6 +62,21 @@ def test_masks_of_several_bytes(spark):
     assert all(many.identify(text) == (lang, 1.0) for lang, text in texts.items())
 
 
+def test_copies_and_missing_texts_do_not_thin_the_sample(spark):
+    texts = [prose(n, 20, "cc") for n in range(5)]
+    text = F.get(F.lit(texts), (F.col("id") % 8).cast("int"))
+    copies = spark.range(40_000).select(F.lit("cc").alias("lang"), text.alias("text"))
+    learned = learn_languages(copies, texts_per_language=10)
+    assert [learned.identify(text) for text in texts] == [("cc", 1.0)] * len(texts)
+
+
+def test_the_sample_of_a_large_language_is_bounded(spark):
+    texts = ["".join(chr(0x4E00 + 9 * n + i) for i in range(9)) for n in range(1_000)]
+    docs = documents(spark, [(1, text, "zz") for text in texts])
+    learned = learn_languages(docs, texts_per_language=100)
+    assert 70 < sum(learned.identify(text)[1] == 1 for text in texts) < 130
+
+
 def test_too_many_labels_are_refused(spark):
     rows = spark.range(language.MAX_LANGUAGES + 1).select("id", F.lit("a").alias("text"))
     with pytest.raises(ValueError, match="languages"):
