@@ -91,9 +91,10 @@ def near_duplicate_groups(
 
     Fingerprints link if they differ in at most ``max_distance`` bits, and a component is named by
     the least id that its links reach. Null, empty and blank texts have fingerprint 0 and link like
-    any other. Rows with the same id are one document and share a component. A row without an id
-    links nothing; it gets the component of an equal fingerprint, or null. Other columns are
-    ignored, and an empty table stays empty.
+    any other. A row's component follows from its fingerprint, also if its id is repeated, but an
+    id that is the least of several fingerprints joins their components. A row without an id links
+    nothing; it gets the component of an equal fingerprint, or null. Other columns are ignored, and
+    an empty table stays empty.
     """
     fingerprinted = materialize(_fingerprinted(docs, key, text, shingle_words))
     components = _components(fingerprinted, max_distance).drop("node")

@@ -108,6 +108,13 @@ def test_groups_of_copies_and_near_copies(spark):
     assert 20 <= len(set(groups.values())) < 30 < len(set(fingerprints.values()))
 
 
+def test_one_id_on_different_texts(spark):
+    text_numbers = [(1, 0), (2, 1), (5, 0), (5, 1), (7, 2), (7, 3), (8, 3)]
+    docs = documents(spark, [(doc_id, prose(n, 80)) for doc_id, n in text_numbers])
+    found = rows_of(near_duplicate_groups(docs), "doc_id", "component_id")
+    assert found == [(1, 1), (2, 2), (5, 1), (5, 2), (7, 7), (7, 7), (8, 7)]
+
+
 def test_odd_rows(odd_docs, no_docs):
     hashed = [(n, simhash((text or "").encode())) for n, text, *_ in ODD_DOCUMENTS]
     groups = brute_force({n: fingerprint for n, fingerprint in hashed if n is not None}, 4)
