@@ -151,12 +151,25 @@ class TokenArchive:
         reader = self._spark.read.schema(f"{_BLOCK}, part int")
         return reader.parquet((self.folder / "blocks").pattern)
 
+    def _parts(self) -> DataFrame:
+        return self._spark.read.parquet((self.folder / "parts").pattern)
+
     def blocks(self) -> DataFrame:
         """The coded blocks, each with its ``start`` in the sequence of all ids."""
-        parts = self._spark.read.parquet((self.folder / "parts").pattern)
-        placed = dimension_join(self._stored_blocks(), parts, ["part"], "inner", "start_in_part")
+        stored = self._stored_blocks()
+        placed = dimension_join(stored, self._parts(), ["part"], "inner", "start_in_part")
         return placed.withColumn("start", F.col("part_start") + F.col("start_in_part"))
 
+    def _blocks_between(self, start: int, stop: int) -> DataFrame:
+        """The blocks that overlap a span. The scan skips the data of all other files."""
+        first, last = (
+            F.max(F.when(F.col("part_start") <= position, F.col("part")))
+            for position in (start, stop - 1)
+        )
+        ends = (part or 0 for part in self._parts().agg(first, last).first())
+        overlaps = (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start)
+        return self.blocks().where(F.col("part").between(*ends) & overlaps)
+
     def _frequencies(self) -> Broadcast:
         table = self._spark.read.parquet((self.folder / "frequencies").pattern).toArrow()
         return self._spark.sparkContext.broadcast(table.sort_by("id")["frequency"].to_numpy())
@@ -186,7 +199,8 @@ class TokenArchive:
     def span(self, start: int, stop: int) -> DataFrame:
         """The ids from position ``start`` up to ``stop``, as stretches of ``start`` and ``ids``.
 
-        Decoding begins at the nearest checkpoint, so training can resume anywhere at little cost.
+        Only the files that hold them are read, and decoding begins at the nearest checkpoint, so
+        training can resume anywhere at little cost.
         """
         frequencies = self._frequencies()
 
@@ -200,5 +214,4 @@ class TokenArchive:
                         ids = coder.decode(block["stream"], checkpoint)[low:high]
                         yield {"start": [first + low], "ids": [ids.tobytes()]}
 
-        overlaps = (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start)
-        return map_partitions(self.blocks().where(overlaps), decode, "start long, ids binary")
+        return map_partitions(self._blocks_between(start, stop), decode, "start long, ids binary")

@@ -1,5 +1,7 @@
 """Exact round trips through the coder and the archive. The damage to blocks is made up."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException, PythonException
@@ -10,7 +12,7 @@ from feedrecon.llm import rans
 from feedrecon.llm.token_archive import TokenArchive
 from feedrecon.llm.tokens import Vocabulary, vocabulary_file
 from feedrecon.sources.storage import Location
-from tests.comparison import rows_of
+from tests.comparison import physical_plan, rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, in_order
 
 
@@ -91,6 +93,19 @@ def test_any_span_can_be_read(archive, expected):
         assert b"".join(ids for _, ids in stretches) == everything[4 * start : 4 * stop]
 
 
+def test_a_span_reads_only_the_files_that_hold_it(spark, archive, expected):
+    everything = b"".join(ids for *_, ids in expected)
+    (before, _), (part, border) = rows_of(spark.read.parquet(f"{archive.folder}/parts"))[1:3]
+    for start, stop, first, last in [
+        (border - 1, border, before, before),
+        (border - 1, border + 1, before, part),
+        (border, border + 1, part, part),
+    ]:
+        span = archive.span(start, stop)
+        assert re.search(rf"part#\d+ >= {first}\)+ AND \(part#\d+ <= {last}\)", physical_plan(span))
+        assert b"".join(ids for _, ids in rows_of(span)) == everything[4 * start : 4 * stop]
+
+
 @pytest.mark.parametrize("damage", ["stream", "lengths"])
 def test_a_damaged_archive_is_not_read(spark, home, archive, damage):
     for table in ("frequencies", "parts"):
