@@ -118,7 +118,8 @@ def mix_sources(
 
     A null source is a source of its own. Null and empty texts have size 0 and follow their source's
     rate; a source with no text at all is left out. A row without an id is drawn by its text.
-    Repeated rows each count, and draw alike. An empty table stays empty.
+    Repeated rows each count, but draw alike and sort together, so ``key`` should tell rows apart.
+    An empty table stays empty.
     """
     group = spare_name(docs, "source_key")
     rates = repetition_rates(docs, mixture, source, text).select(
