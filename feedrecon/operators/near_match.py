@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedrecon.operators.joins import pair_join
+from feedrecon.operators.sizes import is_small
+from feedrecon.sources.storage import materialize
 
 
 def _with_signatures(
@@ -45,9 +47,16 @@ def one_edit_candidates(
     No such pair is missed, but others come along and a pair may come once per window: the caller
     applies its exact test and drops the repeats. More ``windows`` bring fewer false pairs for a
     larger shuffle. ``texts`` and ``ids`` name the columns of ``probes`` and of ``known``.
+
+    ``probes`` should be stored. While their signatures are measured to fit a broadcast, ``known``
+    is read once and not shuffled.
     """
     changes = (0,) if same_length else (-1, 0, 1)
     probes = _with_signatures(probes.dropna(subset=[*block, texts[0]]), texts[0], windows, changes)
-    known = _with_signatures(known.dropna(subset=[*block, texts[1]]), texts[1], windows, (0,))
+    known, on = known.dropna(subset=[*block, texts[1]]), ["_signature", *block]
+    few_probes = is_small(probes)
+    known = _with_signatures(known if few_probes else materialize(known), texts[1], windows, (0,))
+    if few_probes:
+        return F.broadcast(probes).join(known, on).drop("_signature")
     # Spark's size estimates ignore that the rows were multiplied, so it must not broadcast by them.
-    return pair_join(probes, known, ["_signature", *block], *ids, hint="merge").drop("_signature")
+    return pair_join(probes, known, on, *ids, hint="merge").drop("_signature")

@@ -12,7 +12,7 @@ from feedrecon.operators.joins import spread_join
 from feedrecon.operators.near_match import one_edit_candidates
 from feedrecon.plans.feed import best_per_key, keyed
 from feedrecon.plans.master import by_feed_key, is_entered
-from feedrecon.sources.storage import materialize, materialize_all
+from feedrecon.sources.storage import materialize
 
 # Two texts become candidates when about three quarters of their characters are the same.
 _WINDOWS = 4
@@ -50,11 +50,8 @@ def _typing_error(typed: Column, meant: Column) -> Column:
 
 def near_keys(reports: DataFrame, master: DataFrame) -> DataFrame:
     """For each unknown key, the records with the same birth day that one typing error explains."""
-    best, records = materialize_all(
-        best_per_key(keyed(reports)).select("ss", "ln", "db"),
-        master.select("rec_no", "ssn", "last_name", day_of("born").alias("born")),
-    )
-    unknown = without_key_in(best, by_feed_key(records), "ss")
+    records = master.select("rec_no", "ssn", "last_name", day_of("born").alias("born"))
+    unknown = without_key_in(best_per_key(keyed(reports)), by_feed_key(records), "ss")
     probes = materialize(unknown.select("ss", "ln", parse_day("db").alias("born")))
     candidates = one_edit_candidates(
         probes, records, ["born"], ("ss", "ssn"), ("ss", "rec_no"), _WINDOWS, same_length=True
@@ -89,9 +86,8 @@ def keyless_links(reports: DataFrame, master: DataFrame) -> DataFrame:
         clean_name("last_name").alias("last_name"),
         clean_name("first_name").alias("first_name"),
     ).agg(F.min("rec_no").alias("rec_no"), F.count("*").alias("n_records"))
-    unnumbered, identities = materialize_all(unnumbered, identities)
     candidates = one_edit_candidates(
-        unnumbered.withColumn("reported", F.concat("ln", "fn")),
+        materialize(unnumbered).withColumn("reported", F.concat("ln", "fn")),
         identities.withColumn("recorded", F.concat("last_name", "first_name")),
         ["born"],
         ("reported", "recorded"),

@@ -130,8 +130,10 @@ def test_components_of_long_chains_hubs_and_cycles(spark):
     assert rows_of(found) == sorted(expected)
 
 
+@pytest.mark.parametrize("broadcast", [False, True])
 @pytest.mark.parametrize("windows", [1, 4])
-def test_no_pair_within_one_edit_is_missed(spark, windows):
+def test_no_pair_within_one_edit_is_missed(spark, monkeypatch, windows, broadcast):
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", sizes.MAX_BROADCAST_BYTES * broadcast)
     texts = {"".join(letters) for size in range(1, 8) for letters in product("a😀", repeat=size)}
 
     def edits(text):
@@ -146,6 +148,8 @@ def test_no_pair_within_one_edit_is_missed(spark, windows):
     )
     expected = {(text, other) for text in texts for other in edits(text) if other in texts}
     assert expected <= set(rows_of(found, "a", "b"))
+    plan = physical_plan(found)
+    assert ("Broadcast" in plan, "hashpartitioning" in plan) == (broadcast, not broadcast)
 
 
 def test_bloom_filter_holds_all_its_keys_and_few_others(spark):
