@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrecon.functions.periods import moment
-from feedrecon.jobs.entry import enter_eligible, refresh_and_enter
+from feedrecon.jobs.entry import enter_eligible, refresh_and_enter, write_eligible
 from feedrecon.jobs.reconciler import Reconciler
 from feedrecon.jobs.retention import Retention, clean_up
 from feedrecon.jobs.run import Feed, Run
@@ -17,7 +17,7 @@ from feedrecon.rules import AUTO_ENTERED, DEFAULT_RULES, FAILED, REPORTED_OUTCOM
 from feedrecon.sources.feed_csv import CleanFeeds
 from feedrecon.sources.ledger_store import Ledger
 from feedrecon.sources.master_store import ParquetMaster
-from feedrecon.sources.storage import Scratch, materialize
+from feedrecon.sources.storage import Location, Scratch, materialize
 from feedrecon.sources.tables import EXTRACT_TIME, local_table, read_table, read_tables
 from feedrecon.sources.versions import SnapshotTable
 
@@ -26,12 +26,11 @@ def _feed_and_master(spark: SparkSession, folder: str) -> list[DataFrame]:
     return read_tables(spark, folder, "audit_rows", "person_records")
 
 
-def _enter(spark: SparkSession, folder: str, as_of: datetime) -> tuple[DataFrame, ParquetMaster]:
-    """Enter the feed into a scratch version of the master; returns the verified cases and that."""
+def _scratch_entry(spark: SparkSession, folder: str) -> tuple[DataFrame, ParquetMaster, Location]:
+    """The feed, a scratch version of the master to enter it into, and a folder for the output."""
     reports, records = _feed_and_master(spark, folder)
     output = Scratch(spark, "entry").folder
-    master = ParquetMaster(output / "master", records)
-    return enter_eligible(reports, master, output, as_of), master
+    return reports, ParquetMaster(output / "master", records), output
 
 
 def _run(spark: SparkSession, folder: str, as_of: datetime) -> tuple[Reconciler, Run]:
@@ -85,7 +84,8 @@ def enter_pending_deaths(
     spark: SparkSession, folder: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """Enter the certain, recent deaths, write out the updated master and read it back."""
-    _, master = _enter(spark, folder, as_of)
+    reports, master, output = _scratch_entry(spark, folder)
+    write_eligible(reports, master, output, as_of)
     updated = master.read_marked().drop("provenance", "n_writes")
     stored = SnapshotTable(Scratch(spark, "updated").folder).write(updated)
     return stored.select("rec_no", "ssn", "died", "entered_date", "inactive_file_date", "changed")
@@ -115,13 +115,13 @@ def auto_entered_deaths(
     spark: SparkSession, folder: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """The section 'Auto Entered': deaths just entered, with the date read back from the master."""
-    outcomes, _ = _enter(spark, folder, as_of)
+    outcomes = enter_eligible(*_scratch_entry(spark, folder), as_of)
     return report.outcome_section(outcomes, AUTO_ENTERED)
 
 
 def failed_entries(spark: SparkSession, folder: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
     """The section 'Auto Enter Failed': eligible deaths that the master lacks after the write."""
-    outcomes, _ = _enter(spark, folder, as_of)
+    outcomes = enter_eligible(*_scratch_entry(spark, folder), as_of)
     return report.outcome_section(outcomes, FAILED)
 
 

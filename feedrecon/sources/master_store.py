@@ -117,7 +117,8 @@ class ParquetMaster:
 
     def enter(self, entries: DataFrame) -> None:
         """Enter a stored work list into the records of its keys that are not entered."""
-        self.write(partial(_entering, entries), entries)
+        # A work list that is broadcast whole narrows the records by itself.
+        self.write(partial(_entering, entries), None if is_small(entries) else entries)
 
     def write(self, writer: Writer, persons: DataFrame | None = None) -> None:
         """Write some records once each, unless another job changes the master first.
