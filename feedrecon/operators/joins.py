@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedrecon.operators.names import spare_name
 from feedrecon.operators.sizes import is_small
 from feedrecon.session import run_together
 
@@ -80,8 +81,9 @@ def spread_join(
     heavy = heavy_keys(rows, on)
     if not heavy:
         return rows.join(lookup, list(on), how)
-    rows, lookup = _split_keys(rows, lookup, on, heavy, row_id, "_salt")
-    return rows.join(lookup, [*on, "_salt"], how).drop("_salt")
+    salt = spare_name("_salt", rows, lookup)
+    rows, lookup = _split_keys(rows, lookup, on, heavy, row_id, salt)
+    return rows.join(lookup, [*on, salt], how).drop(salt)
 
 
 def dimension_join(
@@ -102,6 +104,17 @@ def dimension_join(
     return spread_join(rows, dimension, on, how, row_id)
 
 
+def filter_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The rows whose key is (``left_semi``) or is not (``left_anti``) in the stored table ``keys``.
+
+    No column has to tell the rows apart: a heavy key is split by the partition that its rows come
+    from, which a retried task agrees on. The columns keep their order.
+    """
+    origin = spare_name("_origin", rows)
+    marked = rows.withColumn(origin, F.spark_partition_id())
+    return dimension_join(marked, keys, keys.columns, how, origin).to(rows.schema)
+
+
 def pair_join(
     left: DataFrame,
     right: DataFrame,

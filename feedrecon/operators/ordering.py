@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedrecon.operators.names import spare_name
 from feedrecon.sources.storage import Scratch, materialize
 
 _SLICE = "_slice"
@@ -24,8 +25,9 @@ def first_per_group(
     group, however heavy the group. Unlike an aggregate of whole rows, it lets unused columns be
     pruned from the scan.
     """
+    name = spare_name("_place", rows)
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    return rows.withColumn(name, place).where(F.col(name) == 1).drop(name)
 
 
 def _sorted_slices(

@@ -71,6 +71,16 @@ def test_dimension_is_broadcast_only_while_it_is_small(spark, lookup, monkeypatc
     assert rows_of(small) == rows_of(large)
 
 
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_filter_join_splits_a_key_whose_rows_are_all_equal(spark, lookup, monkeypatch, how):
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", 0)
+    rows = skewed(spark, 18_000).repartition(32).select(F.lit("own").alias("_salt"), "key")
+    kept = joins.filter_join(rows, lookup.select("key"), how)
+    assert kept.columns == rows.columns
+    assert rows_of(kept) == rows_of(rows.join(lookup, "key", how), *rows.columns)
+    assert largest_share(kept) < 0.3
+
+
 def test_a_few_long_rows_are_not_small(spark):
     texts = spark.range(20).select(F.repeat(F.lit("x"), 2**20).alias("text"))
     assert not sizes.is_small(texts)
