@@ -12,14 +12,6 @@ def whole_text(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
-def spare_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that clashes with none of the table's own."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def integer_table(spark: SparkSession, rows: Iterable[Sequence[int]], *names: str) -> DataFrame:
     """Rows of integers as long columns. They are part of the plan, so tasks need no Python."""
     values = F.from_json(F.lit(json.dumps(list(rows))), "array<array<long>>")

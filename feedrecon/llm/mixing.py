@@ -2,8 +2,8 @@
 
 A source's repetition rate is the amount of text it should supply over the amount it has. Each of
 its documents appears a Poisson-distributed number of times with that mean, so one rule both thins
-out and repeats. The draw is a hash of the document's id: a retried task, or a run on other
-partitions, gives the same mixture in the same order.
+out and repeats. The draw is a hash of the document's id, or of the whole row if others share that
+id: a retried task, or a run on other partitions, gives the same mixture in the same order.
 """
 
 import math
@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedrecon.llm.columns import spare_name
-from feedrecon.operators.joins import dimension_join
+from feedrecon.operators.joins import dimension_join, filter_join
+from feedrecon.operators.names import spare_name
 from feedrecon.sources.storage import materialize
 
 # Higher rates are drawn as a sum of several Poisson variables, so that exp(-mean) cannot underflow.
@@ -23,6 +23,13 @@ _MAX_MEAN = 64.0
 # Copies are listed in runs of this length, so that no row holds an array of all of them.
 _RUN = 4096
 
+# Rows are compared as JSON, which every type has. These options keep the microseconds in it.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -103,6 +110,46 @@ def repetition_rates(
     return weighted.select("source", "size", share.alias("target_share"), rate.alias("rate"))
 
 
+def _runs_below(count: Column) -> Column:
+    """One row per run of the numbers from 0 to below ``count``, as its first and last number."""
+    firsts = F.sequence(F.lit(0), count - 1, F.lit(_RUN))
+    runs = F.transform(firsts, lambda first: F.array(first, F.least(first + _RUN, count) - 1))
+    return F.explode(runs)
+
+
+def _numbers_in(run: Column) -> Column:
+    return F.explode(F.sequence(run[0], run[1]))
+
+
+def _told_apart(sharing: DataFrame) -> DataFrame:
+    """Hash each row's content, and its number among equal rows, into its ``shuffle_key``.
+
+    Equal rows are counted ahead of the shuffle, and listed again in runs dealt over all tasks.
+    """
+    partitions = int(sharing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    row = F.col("row")
+    return (
+        sharing.select(F.struct("*").alias("row"))
+        .groupBy(F.sha2(F.to_json(row, _EXACT_TIMES), 256).alias("content"))
+        .agg(F.any_value(row).alias("row"), F.count("*").alias("count"))
+        .withColumn("run", _runs_below(F.col("count")))
+        .repartition(partitions, "content", "run")
+        .withColumn("number", _numbers_in(F.col("run")))
+        .select(row.withField("shuffle_key", F.xxhash64("content", "number")).alias("row"))
+        .select("row.*")
+    )
+
+
+def _with_identities(docs: DataFrame, key: str, seed: int) -> DataFrame:
+    """Give every row a ``shuffle_key`` of its own. Only ids are read to find the shared ones."""
+    by_id = docs.withColumn("shuffle_key", F.xxhash64(F.lit(seed), F.col(key).cast("string")))
+    shared = materialize(by_id.groupBy("shuffle_key").count().where("count > 1").drop("count"))
+    if shared.isEmpty():
+        return by_id
+    alone, sharing = (filter_join(by_id, shared, how) for how in ("left_anti", "left_semi"))
+    return alone.union(_told_apart(sharing))
+
+
 def mix_sources(
     docs: DataFrame,
     mixture: Mixture,
@@ -114,19 +161,17 @@ def mix_sources(
 
     Adds ``target_share`` and ``rate`` of the source, ``copy`` (from 0) and ``shuffle_key``, by
     which the result is sorted, in place of any columns of those names. Copies get keys of their
-    own, so neither a large source nor a much repeated document gathers in one task.
+    own, so no large source, shared id or much repeated document gathers in one task.
 
     A null source is a source of its own. Null and empty texts have size 0 and follow their source's
-    rate; a source with no text at all is left out. A row without an id is drawn by its text.
-    Repeated rows each count, but draw alike and sort together, so ``key`` should tell rows apart.
-    An empty table stays empty.
+    rate; a source with no text at all is left out. Rows without an id, rows that share one and
+    repeated rows each count, and each have a draw of their own. An empty table stays empty.
     """
-    group = spare_name(docs, "source_key")
+    group = spare_name("source_key", docs)
     rates = repetition_rates(docs, mixture, source, text).select(
         _source_key(F.col("source")).alias(group), "target_share", "rate"
     )
-    identity = F.xxhash64(F.lit(mixture.seed), F.coalesce(F.col(key).cast("string"), F.col(text)))
-    marked = docs.withColumns({group: _source_key(F.col(source)), "shuffle_key": identity})
+    marked = _with_identities(docs, key, mixture.seed).withColumn(group, _source_key(F.col(source)))
     rated = dimension_join(
         marked.drop("target_share", "rate"), rates, [group], "inner", "shuffle_key"
     ).drop(group)
@@ -134,15 +179,11 @@ def mix_sources(
     # Through a generator, the count is drawn once and not again for the filter.
     count = F.explode(F.array(poisson_count(F.col("rate"), F.col("shuffle_key"))))
     copy = F.col("copy")
-    runs = F.transform(
-        F.sequence(F.lit(0), copy - 1, F.lit(_RUN)),
-        lambda first: F.array(first, F.least(first + _RUN, copy) - 1),
-    )
     return (
         rated.withColumn("copy", count)
         .where(copy > 0)
-        .withColumn("copy", F.explode(runs))
-        .withColumn("copy", F.explode(F.sequence(copy[0], copy[1])))
+        .withColumn("copy", _runs_below(copy))
+        .withColumn("copy", _numbers_in(copy))
         .withColumn("shuffle_key", F.xxhash64(copy, "shuffle_key"))
         .orderBy("shuffle_key")
     )

@@ -27,9 +27,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedrecon.llm.arrays import binary_column, offsets_of, ranges
-from feedrecon.llm.columns import integer_table, spare_name, whole_text
+from feedrecon.llm.columns import integer_table, whole_text
 from feedrecon.llm.tasks import Columns, map_partitions
 from feedrecon.llm.tokens import Vocabulary
+from feedrecon.operators.names import spare_name
 from feedrecon.sources.storage import materialize
 
 # Kinds of state rows. Gaps sort before pieces of the same size, which fit them exactly.
@@ -231,7 +232,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, length: str = "length") -> Dat
     Pieces of equal length are served in their input order. A row whose length is null, not positive
     or over the capacity stands alone at offset 0. An empty table stays empty.
     """
-    row_id = spare_name(pieces, "row_id")
+    row_id = spare_name("row_id", pieces)
     numbered = pieces.drop("sequence_id", "offset").withColumn(
         row_id, F.monotonically_increasing_id()
     )

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from feedrecon.llm.columns import spare_name, whole_text
+from feedrecon.llm.columns import whole_text
 from feedrecon.llm.hamming import hamming_links
 from feedrecon.llm.tasks import Columns, with_computed
 from feedrecon.operators.components import connected_components
-from feedrecon.operators.joins import spread_join
+from feedrecon.operators.joins import filter_join, spread_join
 from feedrecon.operators.ordering import first_per_group
 from feedrecon.sources.storage import materialize
 
@@ -111,12 +111,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the document that names each of :func:`near_duplicate_groups`.
 
-    Of several rows with that id, the one with the greatest text stays. Rows without an id cannot
-    be told apart, and all stay.
+    Of several rows with that id, however many, the one with the greatest text stays. Rows without
+    an id cannot be told apart, and all stay.
     """
-    name = spare_name(docs, "kept_id")
     components = _components(_fingerprinted(docs, key, text, shingle_words), max_distance)
     firsts = components.where(F.col("node") == F.col("component_id"))
-    kept = docs.join(firsts.select(F.col("node").alias(name)), F.col(key) == F.col(name), "semi")
+    kept = filter_join(docs, materialize(firsts.select(F.col("node").alias(key))), "left_semi")
     single = first_per_group(kept, [key], [F.desc(text)])
     return single.union(docs.where(F.col(key).isNull()))

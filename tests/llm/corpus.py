@@ -18,6 +18,7 @@ SYLLABLES = {
 CLASHING_NAMES = (
     *("score", "Slot", "shard", "copy", "rate", "fingerprint", "lang_pred", "offset", "id", "node"),
     *("source_key", "kept_id", "row_id", "ids", "start", "length", "size", "label", "held_out"),
+    *("_place", "_salt", "_origin", "row", "count", "content", "run", "number", "shuffle_key"),
 )
 
 

@@ -73,6 +73,32 @@ def test_a_document_may_be_repeated_very_often(spark):
     assert copies == list(range(len(copies))) and 9_600 < len(copies) < 10_400
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_that_share_an_id_draw_and_sort_on_their_own(spark, monkeypatch):
+    """A source each of one repeated row, of different rows without an id, and of unique ids."""
+    kind = F.col("id") % 3
+    docs = spark.range(15_000, numPartitions=4).select(
+        F.when(kind == 0, -1).when(kind == 2, F.col("id")).alias("doc_id"),
+        F.lit("x").alias("text"),
+        F.lit(["repeated", "no id", "unique"])[kind.cast("int")].alias("source"),
+        F.when(kind == 1, F.create_map(F.lit("page"), "id")).alias("notes"),
+        F.lit("extra").alias("_salt"),
+    )
+    mixed = mix_sources(docs, Mixture())
+    assert not any(step in physical_plan(mixed) for step in ("Python", "Arrow", "RDD"))
+    assert mixed.columns[:5] == docs.columns
+    rows = mixed.collect()
+    sources = ("repeated", "no id", "unique")
+    supplied = Counter(row.source for row in rows)
+    assert supplied == pytest.approx(dict.fromkeys(sources, 5_000), rel=0.05)
+    drawn = Counter(row.source for row in rows if row.copy == 0)
+    assert drawn == pytest.approx(dict.fromkeys(sources, 5_000 * (1 - 1 / math.e)), rel=0.05)
+    assert len({row.shuffle_key for row in rows}) == len(rows)
+
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", 0)
+    assert mix_sources(docs.repartition(5), Mixture()).collect() == rows
+
+
 def test_odd_rows(odd_docs, no_docs):
     mixed = mix_sources(odd_docs, Mixture(temperature=1, epochs=12))
     own = ("doc_id", "text", "source", "source_key")

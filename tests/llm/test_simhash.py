@@ -13,8 +13,15 @@ from feedrecon.llm.pigeonhole import cheapest_thresholds, plan_search
 from feedrecon.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from feedrecon.operators import sizes
 from feedrecon.sources.tables import local_table
-from tests.comparison import rows_of
-from tests.llm.corpus import ODD_DOCUMENTS, ODD_TEXTS, documents, in_order, prose
+from tests.comparison import physical_plan, rows_of
+from tests.llm.corpus import (
+    ODD_DOCUMENTS,
+    ODD_TEXTS,
+    documents,
+    in_order,
+    prose,
+    with_clashing_columns,
+)
 
 
 def signed(bits):
@@ -115,6 +122,17 @@ def test_one_id_on_different_texts(spark):
     assert found == [(1, 1), (2, 2), (5, 1), (5, 2), (7, 7), (7, 7), (8, 7)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_an_id_on_most_rows_is_split_and_kept_once(spark, monkeypatch):
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", 0)
+    distinct = [(n, prose(n, 30)) for n in range(20)]
+    docs = with_clashing_columns(documents(spark, distinct + [distinct[7]] * 5_000))
+    kept = drop_near_duplicates(docs)
+    assert "SPARK_PARTITION_ID" in physical_plan(kept).upper()
+    assert kept.dtypes == docs.dtypes
+    assert rows_of(kept, "doc_id", "text") == distinct
+
+
 def test_odd_rows(odd_docs, no_docs):
     hashed = [(n, simhash((text or "").encode())) for n, text, *_ in ODD_DOCUMENTS]
     groups = brute_force({n: fingerprint for n, fingerprint in hashed if n is not None}, 4)
