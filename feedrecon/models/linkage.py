@@ -6,8 +6,9 @@ its own record (``m``) than between strangers (``u``). ``u`` is measured on arbi
 ``m`` is fitted by expectation-maximisation to the counts of the candidates' agreement patterns.
 There are only 1,024 such patterns, however large the tables.
 
-One rule finds the candidates at every size. A record is one if it has the report's number; or its
-birth date and one of its names; or both names and a number or birth date one typing error away.
+One rule finds the candidates at every size. A record is one if it has the report's number, as
+written or as bare digits; or its birth date and one of its names; or both names and a close number
+or birth date. All other namesakes agree in one of a few ways, and are counted instead of paired.
 """
 
 import json
@@ -16,7 +17,7 @@ import math
 from collections import Counter
 from dataclasses import dataclass
 from functools import reduce
-from itertools import product
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from feedrecon.functions.agreement import (
     recorded_identity,
     reported_identity,
 )
+from feedrecon.functions.fields import KEY_WIDTH, pad_key
 from feedrecon.operators.joins import pair_join, spread_join
 from feedrecon.operators.ordering import with_position
 from feedrecon.session import run_together
@@ -40,12 +42,9 @@ from feedrecon.sources.tables import local_table
 
 log = logging.getLogger(__name__)
 
-# Spans of a number and of a yyyy-MM-dd date, as first and last position. A wrong digit, and in a
-# number also two swapped ones, fall within one span, and the rest of the text then agrees.
-_TYPO_SPANS = {
-    "number": [(1, 3), (3, 6), (6, 9)],
-    "born": [(1, 3), (4, 4), (6, 7), (9, 9), (10, 10)],
-}
+# Spans of a yyyy-MM-dd date, as first and last position. A wrong digit falls within one span, and
+# the rest of the text then agrees.
+_DATE_SPANS = [(1, 3), (4, 4), (6, 7), (9, 9), (10, 10)]
 
 # Every way in which two identities can agree. Rows refer to a pattern by its place in this list.
 PATTERNS = list(product(LEVELS, repeat=len(FIELDS)))
@@ -137,40 +136,77 @@ def _search_key(label: str, *values: Column) -> Column:
     return F.when(joined.isNotNull(), F.xxhash64(joined))
 
 
+def _number_remnants(number: Column) -> Column:
+    """What is left of a number's first ``KEY_WIDTH`` characters without any two of them.
+
+    No number is shorter than that, and an edit costs either number one character at most. So close
+    numbers share a remnant, whatever their lengths, also if one merely begins with the other.
+    """
+    choices = list(combinations(range(KEY_WIDTH, 0, -1), CLOSE_WITHIN["number"]))
+    return F.transform(
+        F.from_json(F.lit(json.dumps(choices)), "array<array<int>>"),
+        lambda places: F.aggregate(
+            places,
+            F.left(number, F.lit(KEY_WIDTH)),
+            lambda rest, place: F.overlay(rest, F.lit(""), place, 1),
+        ),
+    )
+
+
 def _by_search_keys(rows: DataFrame, row_id: str, identity: str) -> DataFrame:
     """Each row's id once per ``search_key``. Keys are selective, so few strangers share one."""
     fields = {field: F.col(identity)[field] for field in FIELDS}
-    names = fields["last"], fields["first"]
-    keys = [
-        _search_key("number", fields["number"]),
-        *(_search_key(name, fields[name], fields["born"]) for name in ("last", "first")),
+    number, born, names = fields["number"], fields["born"], (fields["last"], fields["first"])
+    keys = F.array(
+        _search_key("number", number),
+        _search_key("number", pad_key(F.regexp_replace(number, "[^0-9]", ""))),
+        *(_search_key(name, fields[name], born) for name in ("last", "first")),
         *(
-            _search_key(field, *names, F.overlay(fields[field], F.lit("?" * (end - at + 1)), at))
-            for field, spans in _TYPO_SPANS.items()
-            for at, end in spans
+            _search_key("born", *names, F.overlay(born, F.lit("?" * (end - at + 1)), at))
+            for at, end in _DATE_SPANS
         ),
-    ]
-    return rows.select(row_id, F.explode(F.array(*keys)).alias("search_key")).dropna()
+    )
+    close = F.transform(_number_remnants(number), lambda rest: _search_key("number", *names, rest))
+    return rows.select(row_id, F.explode(F.array_union(keys, close)).alias("search_key")).dropna()
 
 
-def _namesakes(reported: DataFrame, recorded: DataFrame) -> DataFrame:
-    """For each report, the records that have just its names, as the first of each kind.
+def _namesakes(reported: DataFrame, recorded: DataFrame, found: DataFrame) -> DataFrame:
+    """For each report, its namesakes that no key has ``found``, as the first of each kind.
 
-    Those of one gender that lack the same fields weigh the same, so the first ``stands_for`` all.
+    Neither their numbers nor their birth dates are close to the report's. So those of one gender
+    that lack the same fields weigh the same, and the first, which wins the tie, ``stands_for`` all.
     They compete for the report as a crowd, without being paired with it one by one.
     """
 
     def names(identity: str) -> Column:
         return _search_key("", F.col(identity)["last"], F.col(identity)["first"]).alias("names")
 
-    gaps = (F.col("recorded")[field].isNull() for field in _TYPO_SPANS)
-    kinds = (
-        recorded.groupBy(names("recorded"), "recorded.gender", *gaps)
-        .agg(F.min("rec_no").alias("rec_no"), F.count("*").alias("stands_for"))
-        .select("names", "rec_no", "stands_for")
+    kind = F.xxhash64("recorded.gender", F.isnull("recorded.number"), F.isnull("recorded.born"))
+    members = recorded.select(names("recorded"), kind.alias("kind"), "rec_no").dropna()
+    members = materialize(with_position(members, members.columns))
+    kinds = members.groupBy("names", "kind").agg(
+        F.min("position").alias("start"), F.count("*").alias("size")
+    )
+    paired = (
+        spread_join(found, members, ["rec_no"], "inner", "report_no")
+        .groupBy("report_no", "names", "kind")
+        .agg(F.sort_array(F.collect_list("position")).alias("taken"))
     )
+    taken = F.coalesce("taken", F.array())
+    skipped = F.size(F.filter(taken, lambda position, n: position == F.col("start") + n))
     named = reported.select("report_no", names("reported")).dropna()
-    return spread_join(named, kinds, ["names"], "inner", "report_no").drop("names")
+    crowds = (
+        spread_join(named, kinds, ["names"], "inner", "report_no")
+        .join(paired, ["report_no", "names", "kind"], "left")
+        .select(
+            "report_no",
+            (F.col("start") + skipped).alias("position"),
+            (F.col("size") - F.size(taken)).alias("stands_for"),
+        )
+        .where(F.col("stands_for") > 0)
+    )
+    firsts = spread_join(materialize(crowds), members, ["position"], "inner", "report_no")
+    return firsts.select("report_no", "rec_no", "stands_for")
 
 
 def _candidates(reported: DataFrame, recorded: DataFrame) -> DataFrame:
@@ -178,12 +214,10 @@ def _candidates(reported: DataFrame, recorded: DataFrame) -> DataFrame:
     reports = _by_search_keys(reported, "report_no", "reported")
     records = _by_search_keys(recorded, "rec_no", "recorded")
     # Spark's size estimates ignore that the rows were multiplied, so it must not broadcast by them.
-    found = pair_join(reports, records, ["search_key"], "report_no", "rec_no", hint="merge")
+    hits = pair_join(reports, records, ["search_key"], "report_no", "rec_no", hint="merge")
+    found = materialize(hits.select("report_no", "rec_no").distinct())
     pairs = materialize(
-        found.select("report_no", "rec_no", F.lit(1).alias("stands_for"))
-        .unionByName(_namesakes(reported, recorded))
-        .groupBy("report_no", "rec_no")
-        .agg(F.min("stands_for").alias("stands_for"))
+        found.withColumn("stands_for", F.lit(1)).unionByName(_namesakes(reported, recorded, found))
     )
     with_record = spread_join(pairs, recorded, ["rec_no"], "inner", "report_no")
     person = F.when(F.isnull("recorded.number"), F.col("rec_no")).otherwise(

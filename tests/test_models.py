@@ -7,9 +7,10 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from feedrecon.functions.agreement import agreement, recorded_identity, reported_identity
 from feedrecon.models import confirmation
 from feedrecon.models.delivery_norms import LEAST_HISTORY, DeliveryScreen, judge, profiles
-from feedrecon.models.linkage import RecordLinkage
+from feedrecon.models.linkage import PATTERNS, RecordLinkage
 from feedrecon.models.verdicts import safe_limits
 from feedrecon.plans.deliveries import deliveries
 from feedrecon.plans.feed import routed_reports
@@ -180,6 +181,50 @@ def test_a_mistyped_report_finds_its_record_among_any_number_of_namesakes(spark,
     assert linkage.pairs.count() < 5 * len(reports)
 
 
+def test_a_close_number_without_a_birth_date_finds_the_later_of_two_namesakes(spark, tmp_path):
+    records, reports, _ = population_and_reports(seed=3)
+    # Made up for the test: two persons, and corrupted forms of the second one's number.
+    records += [
+        (10_000, "555001111", None, None, None, "twin", "jo", datetime(1940, 2, 3), "F"),
+        (10_001, "912386407", None, None, None, "twin", "jo", datetime(1951, 7, 19), "F"),
+    ]
+    forms = ["912-38-6407", "912 38 6407", " 912386407", "9123864071234", "9123586407"]
+    forms += ["91238407", "912XX6407", "812386408", "123864075"]
+    reports += [(n, 1, form, "twin", "jo", None, "F") for n, form in enumerate(forms, 10_000)]
+    folder = write_tables(tmp_path, person_records=records, audit_rows=reports)
+    links = RecordLinkage(*read_tables(spark, folder, "audit_rows", "person_records")).links()
+    assert rows_of(links.where("row_id >= 10000"), "rec_no") == [(10_001,)] * len(forms)
+
+
+def test_namesakes_are_weighed_as_if_each_were_compared(spark, tmp_path):
+    dice = random.Random(5)
+
+    def person():
+        number = "".join(dice.choices("1112-", k=dice.randint(8, 12)))
+        born = datetime(dice.choice([1940, 1941, 1952]), dice.randint(9, 12), dice.randint(8, 13))
+        return dice.choice([number, number, None]), dice.choice([born, None]), dice.choice("FMU")
+
+    persons = list(enumerate(dict.fromkeys(person() for _ in range(300))))
+    folder = write_tables(
+        tmp_path,
+        person_records=[(n, p[0], None, None, None, "twin", "jo", *p[1:]) for n, p in persons],
+        audit_rows=[
+            (n, 1, number, "twin", "jo", born and f"{born:%Y%m%d}", gender)
+            for n, (number, born, gender) in persons
+        ],
+    )
+    reports, master = read_tables(spark, folder, "audit_rows", "person_records")
+    compared = (
+        reports.select(reported_identity().alias("a"))
+        .crossJoin(master.select("rec_no", recorded_identity().alias("b")))
+        .groupBy(*agreement("a", "b").values())
+        .agg(F.count("*"), F.min("rec_no"))
+    )
+    pairs = RecordLinkage(reports, master).pairs
+    weighed = pairs.groupBy("pattern").agg(F.sum("stands_for"), F.min("rec_no")).collect()
+    assert sorted((*PATTERNS[place], *rest) for place, *rest in weighed) == rows_of(compared)
+
+
 def test_rare_classes_are_pooled_so_that_each_aspect_adds_up(spark, tmp_path):
     sources = [f"junk {n}" for n in range(1_200)] + ["OBIT"] * 800
     folder = write_tables(
