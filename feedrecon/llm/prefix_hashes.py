@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedrecon.llm.arrays import bounded_slices, byte_lengths, code_points, offsets_of
+from feedrecon.llm.arrays import bounded_slices, byte_lengths, code_points, offsets_of, ranges
 from feedrecon.llm.columns import whole_text
 from feedrecon.llm.tasks import Columns, with_computed
 
@@ -26,6 +26,10 @@ from feedrecon.llm.tasks import Columns, with_computed
 PRIMES = (4_294_967_291, 4_294_967_279, 4_294_967_231)
 BASES = (2_654_435_761, 2_246_822_519, 3_266_489_917)
 
+# The shortest passage that counts as shared wherever it lies: about four words. Unrelated texts
+# have many shorter ones in common.
+SHORTEST_PASSAGE = 24
+
 _MODULUS = np.array(PRIMES, np.uint64)[:, None]
 
 # Characters summed at a time, and the text for which a task holds prefix arrays at a time.
@@ -44,8 +48,31 @@ def _powers(exponents: np.ndarray) -> np.ndarray:
 
 
 @cache
-def _window_powers() -> np.ndarray:
-    return _powers(np.arange(_WINDOW + 1))
+def _window_powers(sign: int = 1) -> np.ndarray:
+    return _powers(sign * np.arange(_WINDOW + 1))
+
+
+def _may_occur(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """A quick test that is true of all keys that occur ``among`` the others, and of a few more."""
+    seen = np.zeros(16 << len(among).bit_length(), bool)
+    seen[among & (len(seen) - 1)] = True
+    return seen[keys & (len(seen) - 1)]
+
+
+def _paired(own: np.ndarray, theirs: np.ndarray) -> list[np.ndarray]:
+    """Which columns of each side find an equal one on the other. None serves as a partner twice."""
+    keys = np.hstack([own, theirs])
+    order = np.lexsort(keys)
+    keys = keys.take(order, axis=1)
+    is_first = np.ones(len(order), bool)
+    is_first[1:] = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
+    bounds = np.append(np.flatnonzero(is_first), len(order))
+    n_own = np.diff(offsets_of(order < own.shape[1])[bounds])
+    n_pairs = np.minimum(n_own, np.diff(bounds) - n_own)
+    paired = np.zeros(len(order), bool)
+    for starts in (bounds[:-1], bounds[:-1] + n_own):
+        paired[order[ranges(starts, n_pairs)]] = True
+    return np.split(paired, [own.shape[1]])
 
 
 class PrefixHashes:
@@ -100,6 +127,43 @@ class PrefixHashes:
         suffix = self.extensions(self.lengths, other, other.lengths, backward=True)
         return prefix, np.minimum(suffix, np.minimum(self.lengths, other.lengths) - prefix)
 
+    def _passage_hashes(self, places: np.ndarray, row: int) -> np.ndarray:
+        """By one prime, the hashes of the shortest passages at these places of the joined texts."""
+        prime, prefixes = _MODULUS[row, 0], self._prefixes[row]
+        sums = (prefixes[SHORTEST_PASSAGE:][places] + prime - prefixes[places]) % prime
+        shifts = [pow(BASES[row], -at, PRIMES[row]) for at in range(0, len(prefixes), _WINDOW)]
+        window = places // _WINDOW
+        sums = sums * np.array(shifts, np.uint64)[window] % prime
+        return sums * _window_powers(-1)[row][places - window * _WINDOW] % prime
+
+    def shared_between(
+        self, other: "PrefixHashes", prefix: np.ndarray, suffix: np.ndarray
+    ) -> np.ndarray:
+        """How many characters between the shared ends lie in passages that both texts have there.
+
+        Every position is looked up, so no passage of :data:`SHORTEST_PASSAGE` characters is missed.
+        A repeated one counts as often as both have it. Of the two texts' counts, the lesser holds.
+        """
+        sides, places, owners, keys = (self, other), [], [], []
+        for texts in sides:
+            counts = np.maximum(texts.lengths - prefix - suffix - SHORTEST_PASSAGE + 1, 0)
+            places.append(ranges(texts._origins + prefix, counts))
+            owners.append(np.repeat(np.arange(len(counts)), counts))
+            hashes = texts._passage_hashes(places[-1], 0).view(np.int64)
+            keys.append(owners[-1] << 32 | hashes ^ owners[-1])
+
+        # Only the passages that pass a quick test are hashed by the other primes and sorted.
+        for n, kept in enumerate([_may_occur(*keys), _may_occur(*reversed(keys))]):
+            places[n], owners[n] = places[n][kept], owners[n][kept]
+            second, third = (sides[n]._passage_hashes(places[n], row) for row in (1, 2))
+            keys[n] = np.vstack([(second << 32 | third).view(np.int64), keys[n][kept]])
+
+        covered = []
+        for starts, owner, paired in zip(places, owners, _paired(*keys), strict=True):
+            added = np.minimum(np.diff(starts[paired], prepend=-SHORTEST_PASSAGE), SHORTEST_PASSAGE)
+            covered.append(np.bincount(owner[paired], added, len(self.lengths)))
+        return np.minimum(*covered).astype(np.int64)
+
 
 def _hashed(*columns: pa.Array) -> Iterator[tuple[slice, list[PrefixHashes]]]:
     for rows in bounded_slices(sum(map(byte_lengths, columns)), _SLICE_BYTES):
@@ -118,7 +182,8 @@ def with_fingerprints(
 
     ``others`` maps a name to a text column. Each adds ``<name>_fingerprint``; ``<name>_prefix`` and
     ``<name>_suffix``, the common beginning and ending, between which the texts differ; and
-    ``near_<name>``, the share of the longer text that those cover, which is 1 only for equal texts.
+    ``near_<name>``, the share of the longer text that those and all shared passages between them
+    cover. It is 1 only for equal texts: the same passages in another order differ by one character.
     """
     names = list(others or {})
 
@@ -128,9 +193,12 @@ def with_fingerprints(
             for name, other in zip(names, rest, strict=True):
                 prefix, suffix = own.shared_ends(other)
                 longer = np.maximum(own.lengths, other.lengths)
+                between = longer - prefix - suffix
+                unshared = between - own.shared_between(other, prefix, suffix)
+                unshared = np.maximum(unshared, between > 0)
                 result[f"{name}_fingerprint"] = other.fingerprints()
                 result[f"{name}_prefix"], result[f"{name}_suffix"] = prefix, suffix
-                result[f"near_{name}"] = 1 - (longer - prefix - suffix) / np.maximum(longer, 1)
+                result[f"near_{name}"] = 1 - unshared / np.maximum(longer, 1)
             yield result
 
     schema = "fingerprint string" + "".join(

@@ -1,13 +1,16 @@
 """Prefix hashes against comparing the texts themselves."""
 
+from collections import Counter
 from os.path import commonprefix
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedrecon.llm.prefix_hashes import (
     BASES,
     PRIMES,
+    SHORTEST_PASSAGE,
     PrefixHashes,
     with_common_extension,
     with_fingerprints,
@@ -28,6 +31,36 @@ def plain_fingerprint(text):
     return "".join(f"{field:08x}" for field in fields)
 
 
+def plain_cover(one, other):
+    def passages(text):
+        return (text[at : at + SHORTEST_PASSAGE] for at in range(len(text) - SHORTEST_PASSAGE + 1))
+
+    unused, covered = Counter(passages(other)), set()
+    for at, passage in enumerate(passages(one)):
+        if unused.get(passage):
+            unused[passage] -= 1
+            covered.update(range(at, at + SHORTEST_PASSAGE))
+    return len(covered)
+
+
+def plain_likeness(one, other):
+    if one == other:
+        return 1.0
+    prefix = len(commonprefix([one, other]))
+    suffix = len(commonprefix([one[prefix:][::-1], other[prefix:][::-1]]))
+    left, right = (text[prefix : len(text) - suffix] for text in (one, other))
+    shared = prefix + suffix + min(plain_cover(left, right), plain_cover(right, left))
+    longer = max(len(one), len(other))
+    return min(shared, longer - 1) / longer
+
+
+def likenesses(spark, pairs):
+    rows = [(n, *pair) for n, pair in enumerate(pairs)]
+    table = local_table(spark, rows, "n int, text string, new string").coalesce(2)
+    compared = with_fingerprints(table, others={"new": "new"})
+    return [near for _, near in rows_of(compared, "n", "near_new")]
+
+
 def test_odd_rows_have_the_hashes_of_their_definition(odd_docs, no_docs):
     expected = [(n, plain_fingerprint(text or "")) for n, text, *_ in ODD_DOCUMENTS]
     assert rows_of(with_fingerprints(odd_docs), "doc_id", "fingerprint") == in_order(expected)
@@ -56,6 +89,31 @@ def test_an_edit_is_located_and_measured(spark):
     assert compared.where(is_equal != (F.col("near_new") == 1)).isEmpty()
 
 
+def test_text_between_scattered_edits_counts_as_shared(spark):
+    text = prose(1, 6_000)[:20_000]
+    # Made up for the test: one character in 200 is corrupted, and so is the last.
+    edited = "".join(c if n % 200 else "#" for n, c in enumerate(text))[:-1] + "#"
+    others = [edited, text[9_000:] + text[:9_000], text[50:1_050] * 20, prose(2, 6_000)[:20_000]]
+    scattered, moved, repeated, unrelated = likenesses(spark, [(text, new) for new in others])
+    assert scattered == pytest.approx(1 - 101 / 20_000)
+    assert 0.999 < moved < 1
+    assert repeated == pytest.approx(0.05, abs=0.001)
+    assert unrelated < 0.01
+
+
+def test_likeness_follows_its_definition_under_any_edits(spark):
+    dice, pairs = Random(1), []
+    # Made up for the test: texts corrupted by insertions, deletions and repeated passages.
+    for _ in range(300):
+        text = new = prose(dice.randrange(5), dice.randrange(120))
+        for _ in range(dice.randrange(8)):
+            at = dice.randrange(len(new) + 1)
+            added = dice.choice(["", "😀", "z" * 40, text[10:70]])
+            new = new[:at] + added + new[at + dice.randrange(30) :]
+        pairs.append(dice.sample([text, new], 2))
+    assert likenesses(spark, pairs) == pytest.approx([plain_likeness(*pair) for pair in pairs])
+
+
 def test_spans_and_extensions_at_any_position(spark):
     dice, rows, expected = Random(0), [], []
     for number in range(600):
