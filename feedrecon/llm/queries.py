@@ -11,7 +11,7 @@ from feedrecon.llm.mixing import mix_sources
 from feedrecon.llm.packing import pack_documents
 from feedrecon.llm.quality import learn_quality, with_quality
 from feedrecon.llm.search import quantized_vectors, top_matches
-from feedrecon.llm.sharding import with_shard
+from feedrecon.llm.sharding import with_shard, write_shards
 from feedrecon.llm.simhash import near_duplicate_groups
 from feedrecon.llm.token_archive import TokenArchive
 from feedrecon.llm.tokens import Vocabulary, vocabulary_file
@@ -36,8 +36,11 @@ def _is_held_out(folds: int, fold: int) -> Column:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with the slot and the shard that its id places it on."""
-    return with_shard(read_corpus_table(spark, folder, "documents"), settings.N_SHARDS)
+    """Write every document to the shard that its id places it on, and read the shards back."""
+    placed = with_shard(read_corpus_table(spark, folder, "documents"), settings.N_SHARDS)
+    shards = Scratch(spark, "shards").folder / "documents"
+    write_shards(placed, shards.path)
+    return spark.read.schema(placed.schema).parquet(shards.pattern)
 
 
 def archived_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,9 +7,11 @@ import zlib
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedrecon.llm import queries, settings
+from feedrecon.llm.sharding import with_shard
 from feedrecon.llm.tokens import vocabulary_file
 from tests.comparison import data_folder, rows_of
 from tests.llm.test_packing import sequence_sizes, sequential_best_fit
@@ -31,6 +33,17 @@ def test_every_document_has_a_shard(spark):
     assert all(0 <= shard < settings.N_SHARDS for _, shard in placed)
 
 
+def test_documents_are_read_back_from_the_folders_of_their_shards(spark, home, odd_docs, no_docs):
+    for name, docs in {"odd": odd_docs, "empty": no_docs}.items():
+        docs.write.parquet(f"{home}/{name}/documents.parquet")
+        sharded = queries.document_shards(spark, f"{home}/{name}")
+        placed = with_shard(docs, settings.N_SHARDS)
+        assert sharded.dtypes == placed.dtypes
+        assert rows_of(sharded) == rows_of(placed)
+        files = sharded.select("shard", F.input_file_name()).collect()
+        assert all(f"/shard={shard}/" in file for shard, file in files)
+
+
 def test_archived_tokens(spark):
     tokenizer = Tokenizer.from_file(vocabulary_file(settings.ARCHIVE_VOCABULARY))
     expected, start = [], 0
