@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrecon.llm import settings
-from feedrecon.llm.language import learn_languages, with_language
+from feedrecon.llm.language import learn_languages, with_known_language
 from feedrecon.llm.mixing import mix_sources
 from feedrecon.llm.packing import assemble_sequences, pack_documents
 from feedrecon.llm.quality import learn_quality, with_quality
@@ -34,8 +34,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     filters = learn_languages(docs)
     if not filters.languages:
         return docs.where(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
-    scored = with_language(docs, filters)
-    return scored.where(F.col("score") >= settings.LEAST_LANGUAGE_SCORE).select(COLUMNS)
+    limits = settings.LEAST_LANGUAGE_SCORE, settings.LEAST_JOINT_LANGUAGE_SCORE
+    return with_known_language(docs, filters, *limits).where("known_language").select(COLUMNS)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -89,18 +89,32 @@ class LanguageFilters:
         """For each language, the chance that its filter claims an n-gram it was never given."""
         return (self._popcounts(self.masks) / len(self.masks)) ** len(_PROBES)
 
+    def _probed(self, text: str) -> Iterator[np.ndarray]:
+        """For each of the text's n-grams, the mask of the languages that have it."""
+        for hashes in ngram_hashes(text):
+            probed = self.masks.take(_slots(hashes, len(self.masks).bit_length() - 1), axis=0)
+            yield np.bitwise_and.reduce(probed)
+
     def coverage(self, text: str) -> np.ndarray | None:
         """The share of the text's n-grams that each language has; ``None`` without a letter."""
         hits, total = np.zeros(len(self.languages)), 0
-        for hashes in ngram_hashes(text):
-            probed = self.masks.take(_slots(hashes, len(self.masks).bit_length() - 1), axis=0)
-            hits += self._popcounts(np.bitwise_and.reduce(probed))
-            total += len(hashes)
+        for masks in self._probed(text):
+            hits += self._popcounts(masks)
+            total += len(masks)
         if not total:
             return None
         by_chance = self.false_positive_rates
         return np.clip((hits / total - by_chance) / np.maximum(1 - by_chance, 1e-9), 0, 1)
 
+    def joint_coverage(self, text: str) -> float:
+        """The share of the text's n-grams that any of the languages has; 0 without a letter."""
+        hits = total = 0
+        for masks in self._probed(text):
+            hits += masks.any(axis=1).sum()
+            total += len(masks)
+        by_chance = 1 - np.prod(1 - self.false_positive_rates)
+        return float(np.clip((hits / max(total, 1) - by_chance) / max(1 - by_chance, 1e-9), 0, 1))
+
     def identify(self, text: str) -> tuple[str, float]:
         """The language with the highest :meth:`coverage`, and that coverage."""
         coverage = self.coverage(text) if self.languages else None
@@ -223,3 +237,27 @@ def with_language(docs: DataFrame, filters: LanguageFilters, text: str = "text")
         yield {"lang_pred": [lang for lang, _ in found], "score": [score for _, score in found]}
 
     return with_computed(docs, [whole_text(text)], identify, "lang_pred string, score double")
+
+
+def with_known_language(
+    docs: DataFrame,
+    filters: LanguageFilters,
+    least_score: float,
+    least_joint_score: float,
+    text: str = "text",
+) -> DataFrame:
+    """Add ``known_language``, in place of any column of that name.
+
+    It is true if one language has ``least_score`` of the text's n-grams, or if all together have
+    ``least_joint_score``, as for a text that changes between them. Without a letter both are 0.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
+
+    def is_known(content: str) -> bool:
+        _, score = shared.value.identify(content)
+        return score >= least_score or shared.value.joint_coverage(content) >= least_joint_score
+
+    def judge(texts: pa.Array) -> Iterator[Columns]:
+        yield {"known_language": [is_known(text.as_py()) for text in texts]}
+
+    return with_computed(docs, [whole_text(text)], judge, "known_language boolean")

@@ -11,8 +11,10 @@ PACKING_VOCABULARY = "byte_bpe_50k.json"
 PACKING_END_ID = 0
 SEQUENCE_TOKENS = 2048
 
-# Below this share of known n-grams, a text is in none of the learned languages.
-LEAST_LANGUAGE_SCORE = 0.3
+# The share of a text's n-grams that one learned language must have, or else all of them together.
+# Held-out texts of a learned language score from 0.58, other languages of its script about 0.4.
+LEAST_LANGUAGE_SCORE = 0.5
+LEAST_JOINT_LANGUAGE_SCORE = 0.9
 LEAST_QUALITY_SCORE = 0.7
 
 # Each source's target weight is the square root of its size, which tempers dominant sources.

@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from feedrecon.sources.storage import materialize
-from tests.comparison import rows_of
+from tests.comparison import data_folder, rows_of
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.llm.test_packing import sequence_sizes
 from tests.llm.test_quality import example, labels
@@ -55,6 +55,23 @@ def test_each_filter_drops_what_was_planted_for_it_and_nothing_else(after):
     assert ids(after[2]) - ids(after[3]) == Counter([*COPIES, 2])
 
 
+def test_unlearned_languages_of_the_same_script_go_and_a_mix_of_learned_ones_stays(spark):
+    folder = data_folder("sf0.01")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    # Made up for the test: Italian, Finnish, Dutch, Portuguese, and a patchwork of documents.
+    foreign = [
+        "Domani mattina andiamo al mercato per comprare il pane e la frutta",
+        "Huomenna aamulla menemme torille ostamaan leipää ja hedelmiä",
+        "Morgenochtend gaan we naar de markt om brood en fruit te kopen",
+        "Amanhã de manhã vamos ao mercado comprar pão e fruta",
+    ]
+    by_language = dict(rows_of(docs.where("n_chars > 300"), "lang", "text"))
+    mixed = " ".join(text[:300] for text in by_language.values())
+    planted = documents(spark, [(-1, mixed), *((-2, text) for text in foreign)])
+    kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(planted), folder)
+    assert ids(kept) == ids(docs) + Counter([-1])
+
+
 def test_every_copy_that_the_mixture_makes_is_packed(after):
     assert max(ids(after[4]).values()) > 1
     assert ids(after[5].where("piece = 0")) == ids(after[4])
