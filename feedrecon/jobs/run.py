@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property, partial
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from feedrecon.rules import DEFAULT_RULES, KEYLESS, MALFORMED, OUTCOMES, Rules
 from feedrecon.session import run_together
 from feedrecon.sources.feed_csv import REPORT_COLUMNS, CleanFeeds
 from feedrecon.sources.master_store import Master
-from feedrecon.sources.report_store import Report
+from feedrecon.sources.report_store import ReportBatch
 from feedrecon.sources.storage import Location, Scratch
 from feedrecon.sources.tables import local_table
 from feedrecon.sources.versions import SnapshotTable
@@ -162,23 +163,26 @@ class Run:
         """The :meth:`summaries` in turn."""
         return sorted(self.summaries().collect())
 
-    def reports_due(self) -> list[Report]:
-        """The report of each feed that is to have one, in turn."""
+    def reports_due(self) -> list[ReportBatch]:
+        """The reports of the feeds that are to have one, in turn, batched by their run time."""
         outcomes, audited = _in_few_parts(self.outcomes.read()), _in_few_parts(self.audited.read())
-        reports = []
-        for feed, summary in zip(self.feeds, self.summary_rows, strict=True):
-            if summary.send:
-                sections = report.sections(
-                    outcomes.where(F.col("turn") == summary.turn),
-                    audited.where(F.col("first_turn") <= summary.turn),
-                    feed.as_of,
-                    self._rules,
-                )
-                reports.append(Report(feed.name, feed.as_of, sections, summary.asDict()))
-        return reports
+        due = [pair for pair in zip(self.feeds, self.summary_rows, strict=True) if pair[1].send]
+        batches = []
+        for as_of, members in groupby(due, lambda pair: pair[0].as_of):
+            summaries = [(feed.name, summary.asDict()) for feed, summary in members]
+            turns = [summary["turn"] for _, summary in summaries]
+            sections = report.sections(
+                outcomes.where(f"turn IN ({', '.join(map(str, turns))})"),
+                audited.where(F.col("first_turn") <= turns[-1]),
+                as_of,
+                self._rules,
+            )
+            batches.append(ReportBatch(as_of, sections, summaries))
+        return batches
 
     def _as_of(self) -> Column:
-        return F.element_at(F.array(*(moment(feed.as_of) for feed in self.feeds)), F.col("turn"))
+        moments = {as_of: moment(as_of) for as_of in {feed.as_of for feed in self.feeds}}
+        return F.element_at(F.array(*(moments[feed.as_of] for feed in self.feeds)), F.col("turn"))
 
     def _unused_lines(self) -> DataFrame:
         why = F.when(F.col("line_text").isNull(), KEYLESS).otherwise(MALFORMED)

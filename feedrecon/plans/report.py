@@ -51,9 +51,9 @@ NOTICE_LABELS = {
 }
 
 
-def outcome_section(outcomes: DataFrame, outcome: str) -> DataFrame:
+def outcome_section(outcomes: DataFrame, outcome: str, *carried: str) -> DataFrame:
     """The section that lists the persons with one outcome."""
-    return outcomes.where(F.col("outcome") == outcome).select(*OUTCOME_COLUMNS[outcome])
+    return outcomes.where(F.col("outcome") == outcome).select(*OUTCOME_COLUMNS[outcome], *carried)
 
 
 def review_queue(routed: DataFrame, master: DataFrame) -> DataFrame:
@@ -85,16 +85,18 @@ def audited_records(master: DataFrame, since: datetime, rules: Rules = DEFAULT_R
     )
 
 
-def dod_prior(master: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def dod_prior(
+    master: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES, *carried: str
+) -> DataFrame:
     """Records entered lately whose person was already dead when their file was completed."""
-    return master.where(is_dod_prior(as_of, rules)).select("rec_no", "ssn")
+    return master.where(is_dod_prior(as_of, rules)).select("rec_no", "ssn", *carried)
 
 
-def mismatches(master: DataFrame) -> DataFrame:
+def mismatches(master: DataFrame, *carried: str) -> DataFrame:
     """Each number that has a record marked as entered without a date, and its first such entry."""
     return (
         master.where(_is_mismatch())
-        .groupBy(F.col("ssn").alias("ss"), F.col("died").alias("master_dod"))
+        .groupBy(F.col("ssn").alias("ss"), F.col("died").alias("master_dod"), *carried)
         .agg(F.min("entered_date").alias("entered_date"))
     )
 
@@ -102,14 +104,29 @@ def mismatches(master: DataFrame) -> DataFrame:
 def sections(
     outcomes: DataFrame, master_after: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
-    """The six sections. Both audits cover the whole master, whomever the feed names."""
+    """The six sections of any number of feeds, from which :func:`of_turn` takes those of one.
+
+    Both audits cover the whole master, whomever a feed names. So their lines are not repeated for
+    each ``turn``, but carry the ``first_turn`` from which the records of their number are listed.
+    """
     return {
-        **{outcome: outcome_section(outcomes, outcome) for outcome in OUTCOME_COLUMNS},
-        DOD_PRIOR: dod_prior(master_after, as_of, rules),
-        MISMATCHES: mismatches(master_after),
+        **{outcome: outcome_section(outcomes, outcome, "turn") for outcome in OUTCOME_COLUMNS},
+        DOD_PRIOR: dod_prior(master_after, as_of, rules, "first_turn"),
+        MISMATCHES: mismatches(master_after, "first_turn"),
     }
 
 
+def of_turn(shared: dict[str, DataFrame], turn: int) -> dict[str, DataFrame]:
+    """One feed's lines of the :func:`sections`."""
+
+    def lines(name: str) -> DataFrame:
+        if name in OUTCOME_COLUMNS:
+            return shared[name].where(F.col("turn") == turn).drop("turn")
+        return shared[name].where(F.col("first_turn") <= turn).drop("first_turn")
+
+    return {name: lines(name) for name in shared}
+
+
 def with_notice(counts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """To a feed's ``as_of`` and counts, add whether to ``send`` a report, and the notice."""
     body = "".join(f"{label}: %d\n" for label in NOTICE_LABELS.values())

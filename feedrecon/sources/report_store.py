@@ -1,5 +1,6 @@
 """Published reports, under ``<yyyy>/<MMM-yy>/<MMM-dd>/<feed>`` and as each month's ``latest``."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedrecon.functions.periods import month_folder, report_name
-from feedrecon.plans.report import SECTION_TITLES
+from feedrecon.plans.report import SECTION_TITLES, of_turn
 from feedrecon.session import run_together
 from feedrecon.sources.formats import PARQUET, TableFormat
 from feedrecon.sources.storage import Location, new_folder, remove_own
@@ -23,6 +24,9 @@ DATED, LATEST = "dated", "latest"
 # A report up to this size is copied file by file. A larger one is copied by Spark.
 _PLAIN_COPY_BYTES = 16 * 2**20
 
+# Up to this many reports of one run time get tables of their own. More of them share their tables.
+MAX_SEPARATE_REPORTS = 16
+
 
 @dataclass(frozen=True)
 class Report:
@@ -34,36 +38,75 @@ class Report:
     summary: dict
 
 
+@dataclass(frozen=True)
+class ReportBatch:
+    """The reports of one run time: the sections of them all, and each feed's name and summary."""
+
+    as_of: datetime
+    sections: dict[str, DataFrame]
+    summaries: Sequence[tuple[str, dict]]
+
+
 def _as_of(note: dict) -> datetime:
     return datetime.fromisoformat(note["as_of"])
 
 
+def _notice(summary: dict) -> str:
+    return f"{summary['subject']}\n\n{summary['body']}"
+
+
+def _schemas(sections: dict[str, DataFrame]) -> dict[str, dict]:
+    return {name: rows.schema.jsonValue() for name, rows in sections.items()}
+
+
+def _add_notes(home: Location, notes: Sequence[dict]) -> None:
+    for note in notes:
+        Notes(home).add(note)
+
+
 class ReportStore:
     """A report appears with all its sections or not at all; publishing it again supersedes it.
 
     ``<yyyy>/<MMM-yy>/latest`` holds a copy of the month's last report, sections and notice, for
     readers who want a fixed path.
+
+    Every report audits the whole master, so separate copies grow with feeds times records. A large
+    batch therefore stores each section once, under ``<yyyy>/<MMM-yy>/reports-<id>``, and its dated
+    reports are read from there. They have the same run time, so they also expire together.
     """
 
     def __init__(self, folder: Location, table_format: TableFormat = PARQUET):
         self._folder = folder
         self._format = table_format
 
-    def publish(self, reports: Sequence[Report], run: str) -> None:
+    def publish(self, batches: Sequence[ReportBatch], run: str) -> None:
         """Publish reports in order, except those that this ``run`` has published before."""
-        new_notes, writes, last_of_month = [], [], {}
-        for report in reports:
-            home = self._home(report.as_of, report.feed)
-            note = Notes(home).latest()
-            if not note or note["run"] != run:
-                data = new_folder(home, "report")
-                note = self._describe(report, run, data.name)
-                new_notes.append((home, note))
-                writes += self._writes(report, data, self._format)
-            last_of_month[month_folder(report.as_of)] = note
-        run_together(self._folder.spark, writes)
-        for home, note in new_notes:
-            Notes(home).add(note)
+        spark, new_notes, writes, last_of_month = self._folder.spark, defaultdict(list), [], {}
+        for batch in batches:
+            month, shared = month_folder(batch.as_of), None
+            for feed, summary in batch.summaries:
+                home = self._home(batch.as_of, feed)
+                note = Notes(home).latest()
+                if not note or note["run"] != run:
+                    if len(batch.summaries) <= MAX_SEPARATE_REPORTS:
+                        sections = of_turn(batch.sections, summary["turn"])
+                        report = Report(feed, batch.as_of, sections, summary)
+                        data = new_folder(home, "report")
+                        writes += self._writes(report, data, self._format)
+                        note = self._describe(report, run, data.name)
+                    else:
+                        if not shared:
+                            shared = new_folder(self._folder / month, "reports")
+                            writes += self._table_writes(batch.sections, shared, self._format)
+                        notice = shared / "notices" / f"{summary['turn']}.txt"
+                        writes.append(partial(notice.create, _notice(summary)))
+                        report = Report(feed, batch.as_of, batch.sections, summary)
+                        note = self._describe(report, run, shared.name) | {"shared": True}
+                    new_notes[home.path].append(note)
+                last_of_month[month] = note
+        run_together(spark, writes)
+        commits = (partial(_add_notes, Location(spark, at), new) for at, new in new_notes.items())
+        run_together(spark, commits)
         for month, note in last_of_month.items():
             self._make_latest(self._folder / month, note)
 
@@ -86,7 +129,8 @@ class ReportStore:
         """The dated reports of runs before a moment, and the copies that are no longer latest."""
         notes = (note for home in self._dated_homes() for note in Notes(home).all())
         former = (entry.location for entry in self._folder.find(f"*/*/{LATEST}-*"))
-        return [*(self._data(note) for note in notes if _as_of(note) < before), *former]
+        dated = {note["data"]: self._data(note) for note in notes if _as_of(note) < before}
+        return [*dated.values(), *former]
 
     def inventory(self) -> DataFrame:
         """The number of lines in each section of each copy that is stored."""
@@ -116,20 +160,23 @@ class ReportStore:
         return self._folder / month_folder(day) / report_name(day) / feed
 
     def _data(self, note: dict) -> Location:
+        if note.get("shared"):
+            return self._folder / month_folder(_as_of(note)) / note["data"]
         return self._home(_as_of(note), note["feed"]) / note["data"]
 
     def _make_latest(self, month: Location, note: dict) -> None:
         """Prepare the copy beside ``latest`` and swap the two, so that none is seen in part."""
         latest, dated = month / LATEST, self._data(note)
         former = Notes(latest).latest()
-        if former and former["data"] == note["data"]:
+        if former and all(former[key] == note[key] for key in ("data", "summary")):
             return
         copy = new_folder(month, LATEST)
-        if dated.size() <= _PLAIN_COPY_BYTES:
+        if not note.get("shared") and dated.size() <= _PLAIN_COPY_BYTES:
             dated.copy_to(copy)
         else:
-            writes = self._writes(self._load(note, dated), copy, TableFormat(*note["format"]))
-            run_together(month.spark, writes)
+            report = self._load(note, dated)
+            run_together(month.spark, self._writes(report, copy, TableFormat(*note["format"])))
+            note = note | {"shared": False, "schemas": _schemas(report.sections)}
         Notes(copy).add(note | {"copy": copy.name})
         if former:
             latest.move_to(month / former["copy"])
@@ -145,16 +192,19 @@ class ReportStore:
             "data": data,
             "format": [self._format.name, dict(self._format.options)],
             "summary": report.summary,
-            "schemas": {name: rows.schema.jsonValue() for name, rows in report.sections.items()},
+            "schemas": _schemas(report.sections),
         }
 
     @staticmethod
-    def _writes(report: Report, folder: Location, table_format: TableFormat) -> list[partial]:
-        notice = f"{report.summary['subject']}\n\n{report.summary['body']}"
-        tables = report.sections.items()
+    def _table_writes(
+        tables: dict[str, DataFrame], folder: Location, table_format: TableFormat
+    ) -> list[partial]:
+        return [partial(table_format.write, rows, folder / name) for name, rows in tables.items()]
+
+    def _writes(self, report: Report, folder: Location, table_format: TableFormat) -> list[partial]:
         return [
-            *(partial(table_format.write, rows, folder / name) for name, rows in tables),
-            partial((folder / NOTICE_FILE).create, notice),
+            *self._table_writes(report.sections, folder, table_format),
+            partial((folder / NOTICE_FILE).create, _notice(report.summary)),
         ]
 
     @staticmethod
@@ -163,4 +213,6 @@ class ReportStore:
             name: TableFormat(*note["format"]).read([folder / name], StructType.fromJson(schema))
             for name, schema in note["schemas"].items()
         }
+        if note.get("shared"):
+            sections = of_turn(sections, note["summary"]["turn"])
         return Report(note["feed"], _as_of(note), sections, note["summary"])
