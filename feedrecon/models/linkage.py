@@ -9,14 +9,18 @@ There are only 1,024 such patterns, however large the tables.
 One rule finds the candidates at every size. A record is one if it has the report's number, as
 written or as bare digits; or its birth date and one of its names; or both names and a close number
 or birth date. All other namesakes agree in one of a few ways, and are counted instead of paired.
+
+Identities travel as one short ``text`` and are compared where a search brings them together, so
+neither the many keys of a namesake nor the pairs are shuffled to be compared.
 """
 
 import json
 import logging
 import math
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
@@ -33,11 +37,12 @@ from feedrecon.functions.agreement import (
     recorded_identity,
     reported_identity,
 )
-from feedrecon.functions.fields import KEY_WIDTH, pad_key
-from feedrecon.operators.joins import pair_join, spread_join
+from feedrecon.functions.fields import KEY_WIDTH, computed_once, holds, pad_key
+from feedrecon.operators.crowds import search_groups
+from feedrecon.operators.joins import spread_join
 from feedrecon.operators.ordering import with_position
 from feedrecon.session import run_together
-from feedrecon.sources.storage import materialize, materialize_all
+from feedrecon.sources.storage import materialize_all
 from feedrecon.sources.tables import local_table
 
 log = logging.getLogger(__name__)
@@ -49,6 +54,10 @@ _DATE_SPANS = [(1, 3), (4, 4), (6, 7), (9, 9), (10, 10)]
 # Every way in which two identities can agree. Rows refer to a pattern by its place in this list.
 PATTERNS = list(product(LEVELS, repeat=len(FIELDS)))
 
+# What parts the fields of an identity's text, and how it is escaped within them, without any digit.
+_SEPARATOR = "|"
+_ESCAPES = [("~", "~a"), (_SEPARATOR, "~b")]
+
 _FIRST_GUESS = {SAME: 0.9, CLOSE: 0.05, DIFFERENT: 0.05}
 
 # The levels that a known value can have. Two genders are never close.
@@ -124,10 +133,49 @@ def _pattern() -> Column:
     return reduce(lambda number, place: number * len(LEVELS) + place, places)
 
 
-def _report_no() -> Column:
+def _as_text(identity: str) -> Column:
+    """An identity in one piece, which takes less room in a shuffle than five fields."""
+
+    def escaped(value: Column) -> Column:
+        for sign, code in _ESCAPES:
+            value = F.replace(value, F.lit(sign), F.lit(code))
+        return F.coalesce(value, F.lit(""))
+
+    values = (escaped(F.col(identity)[field]) for field in FIELDS)
+    return F.concat_ws(_SEPARATOR, *values).alias("text")
+
+
+def _escaped_field(field: str, text: str = "text") -> Column:
+    """One field as it stands in :func:`_as_text`, which will do to tell whether two are equal."""
+    so_far = F.substring_index(text, _SEPARATOR, FIELDS.index(field) + 1)
+    value = F.substring_index(so_far, _SEPARATOR, -1)
+    return F.when(value != "", value)
+
+
+def _field(field: str, text: str = "text") -> Column:
+    """One field of an identity that is given :func:`_as_text`."""
+    value = _escaped_field(field, text)
+    for sign, code in reversed(_ESCAPES):
+        value = F.replace(value, F.lit(code), F.lit(sign))
+    return value
+
+
+def _unpacked(pairs: DataFrame) -> DataFrame:
+    """To the texts ``probe`` and ``member``, add the identities ``reported`` and ``recorded``."""
+    for identity, text in (("reported", "probe"), ("recorded", "member")):
+        fields = F.struct(*(_field(field, text).alias(field) for field in FIELDS))
+        pairs = pairs.withColumn(identity, computed_once(fields))
+    return pairs
+
+
+def _report_no(field: Callable[[str], Column]) -> Column:
     """A hash that stands for a reported identity, so that its text need not travel with it."""
-    values = (F.coalesce(F.col("reported")[field], F.lit("")) for field in FIELDS)
-    return F.xxhash64(*values).alias("report_no")
+    return F.xxhash64(*(F.coalesce(field(name), F.lit("")) for name in FIELDS))
+
+
+def _bare_number(number: Column) -> Column:
+    """The digits of a number if it has any. Numbers that are written alike agree in this too."""
+    return F.coalesce(pad_key(F.regexp_replace(number, "[^0-9]", "")), number)
 
 
 def _search_key(label: str, *values: Column) -> Column:
@@ -136,110 +184,135 @@ def _search_key(label: str, *values: Column) -> Column:
     return F.when(joined.isNotNull(), F.xxhash64(joined))
 
 
-def _number_remnants(number: Column) -> Column:
+def _number_remnants(number: Column) -> list[list[Column]]:
     """What is left of a number's first ``KEY_WIDTH`` characters without any two of them.
 
     No number is shorter than that, and an edit costs either number one character at most. So close
     numbers share a remnant, whatever their lengths, also if one merely begins with the other.
     """
-    choices = list(combinations(range(KEY_WIDTH, 0, -1), CLOSE_WITHIN["number"]))
-    return F.transform(
-        F.from_json(F.lit(json.dumps(choices)), "array<array<int>>"),
-        lambda places: F.aggregate(
-            places,
-            F.left(number, F.lit(KEY_WIDTH)),
-            lambda rest, place: F.overlay(rest, F.lit(""), place, 1),
-        ),
-    )
+    characters = [F.substring(number, place, 1) for place in range(1, KEY_WIDTH + 1)]
+    return list(map(list, combinations(characters, KEY_WIDTH - CLOSE_WITHIN["number"])))
 
 
-def _by_search_keys(rows: DataFrame, row_id: str, identity: str) -> DataFrame:
-    """Each row's id once per ``search_key``. Keys are selective, so few strangers share one."""
-    fields = {field: F.col(identity)[field] for field in FIELDS}
-    number, born, names = fields["number"], fields["born"], (fields["last"], fields["first"])
-    keys = F.array(
-        _search_key("number", number),
-        _search_key("number", pad_key(F.regexp_replace(number, "[^0-9]", ""))),
-        *(_search_key(name, fields[name], born) for name in ("last", "first")),
-        *(
-            _search_key("born", *names, F.overlay(born, F.lit("?" * (end - at + 1)), at))
-            for at, end in _DATE_SPANS
-        ),
-    )
-    close = F.transform(_number_remnants(number), lambda rest: _search_key("number", *names, rest))
-    return rows.select(row_id, F.explode(F.array_union(keys, close)).alias("search_key")).dropna()
+def _names(text: str = "text") -> Column:
+    return _search_key("", _escaped_field("last", text), _escaped_field("first", text))
 
 
-def _namesakes(reported: DataFrame, recorded: DataFrame, found: DataFrame) -> DataFrame:
-    """For each report, its namesakes that no key has ``found``, as the first of each kind.
+def _with_namesake_keys(rows: DataFrame) -> DataFrame:
+    """Add the ``keys`` that namesakes share if their numbers or birth dates are close.
 
-    Neither their numbers nor their birth dates are close to the report's. So those of one gender
-    that lack the same fields weigh the same, and the first, which wins the tie, ``stands_for`` all.
-    They compete for the report as a crowd, without being paired with it one by one.
+    All other namesakes of one gender that lack the same fields weigh the same, and are a ``kind``.
     """
+    names, number, born = F.col("group"), F.col("number"), F.col("born")
+    remnants = [[_bare_number(number)], *_number_remnants(number)]
+    by_number = F.array(*(F.xxhash64(names, *rest) for rest in remnants))
+    blurred = (F.overlay(born, F.lit("?" * (end - at + 1)), at) for at, end in _DATE_SPANS)
+    by_date = F.transform(F.array(*blurred), lambda date: F.xxhash64(names, F.lit("born"), date))
+    known = F.struct(*(_field(field).alias(field) for field in ("number", "born", "gender")))
+    return rows.select("*", F.inline(F.array(known))).select(
+        *rows.columns,
+        F.xxhash64("gender", number.isNull(), born.isNull()).alias("kind"),
+        F.concat(
+            F.when(number.isNull(), F.array()).otherwise(by_number),
+            F.when(born.isNull(), F.array()).otherwise(by_date),
+        ).alias("keys"),
+    )
+
+
+def _with_number_key(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("keys", F.array("group"))
 
-    def names(identity: str) -> Column:
-        return _search_key("", F.col(identity)["last"], F.col(identity)["first"]).alias("names")
 
-    kind = F.xxhash64("recorded.gender", F.isnull("recorded.number"), F.isnull("recorded.born"))
-    members = recorded.select(names("recorded"), kind.alias("kind"), "rec_no").dropna()
-    members = materialize(with_position(members, members.columns))
-    kinds = members.groupBy("names", "kind").agg(
-        F.min("position").alias("start"), F.count("*").alias("size")
+def _with_name_keys(rows: DataFrame) -> DataFrame:
+    """Add the ``keys`` that persons of one birth date share if they have a name in common."""
+    born = _escaped_field("born")
+    keys = (_search_key(name, _escaped_field(name), born) for name in ("last", "first"))
+    return rows.withColumn("keys", F.array_compact(F.array(*keys)))
+
+
+def _compared(pairs: DataFrame, *carried: str) -> DataFrame:
+    """What is kept of a pair. ``person`` is null if the record is the only one of its person."""
+    return _unpacked(pairs).select(
+        _report_no(F.col("reported").getField).alias("report_no"),
+        F.col("id").alias("rec_no"),
+        F.when(F.col("mark"), F.xxhash64("recorded.number")).alias("person"),
+        _pattern().alias("pattern"),
+        "stands_for",
+        *carried,
     )
-    paired = (
-        spread_join(found, members, ["rec_no"], "inner", "report_no")
-        .groupBy("report_no", "names", "kind")
-        .agg(F.sort_array(F.collect_list("position")).alias("taken"))
+
+
+def _candidates(reported: DataFrame, recorded: DataFrame, n_rows: int) -> DataFrame:
+    """The stored candidate pairs with their ``pattern``, each from the first search that finds it.
+
+    Of the namesakes that no key finds, the first of each kind, which wins the tie, ``stands_for``
+    all. They compete for the report as a crowd, without being paired with it one by one.
+    """
+
+    def number(text: str = "text") -> Column:
+        return _bare_number(_escaped_field("number", text))
+
+    search = partial(search_groups, reported, recorded, n_rows)
+    other_names = ~holds(_names("probe") == _names("member"))
+    other_number = ~holds(number("probe") == number("member"))
+    by_number = search(_search_key("", number()), _with_number_key).where(other_names)
+    by_birth = search(_search_key("", _escaped_field("born")), _with_name_keys)
+    namesakes, *others = materialize_all(
+        _compared(search(_names(), _with_namesake_keys), "crowd"),
+        _compared(by_number),
+        _compared(by_birth.where(other_names & other_number)),
     )
-    taken = F.coalesce("taken", F.array())
-    skipped = F.size(F.filter(taken, lambda position, n: position == F.col("start") + n))
-    named = reported.select("report_no", names("reported")).dropna()
-    crowds = (
-        spread_join(named, kinds, ["names"], "inner", "report_no")
-        .join(paired, ["report_no", "names", "kind"], "left")
-        .select(
-            "report_no",
-            (F.col("start") + skipped).alias("position"),
-            (F.col("size") - F.size(taken)).alias("stands_for"),
-        )
-        .where(F.col("stands_for") > 0)
+    first = F.min(F.struct("rec_no", "person", "pattern")).alias("first")
+    reunited = (
+        namesakes.dropna(subset="crowd")
+        .groupBy("report_no", "crowd")
+        .agg(first, F.sum("stands_for").alias("stands_for"))
+        .select("report_no", "first.*", "stands_for")
     )
-    firsts = spread_join(materialize(crowds), members, ["position"], "inner", "report_no")
-    return firsts.select("report_no", "rec_no", "stands_for")
-
-
-def _candidates(reported: DataFrame, recorded: DataFrame) -> DataFrame:
-    """The candidate pairs with their ``pattern``. Only ids are shuffled to find them."""
-    reports = _by_search_keys(reported, "report_no", "reported")
-    records = _by_search_keys(recorded, "rec_no", "recorded")
-    # Spark's size estimates ignore that the rows were multiplied, so it must not broadcast by them.
-    hits = pair_join(reports, records, ["search_key"], "report_no", "rec_no", hint="merge")
-    found = materialize(hits.select("report_no", "rec_no").distinct())
-    pairs = materialize(
-        found.withColumn("stands_for", F.lit(1)).unionByName(_namesakes(reported, recorded, found))
+    whole = namesakes.where(F.isnull("crowd")).drop("crowd")
+    return reduce(DataFrame.union, [whole, reunited, *others])
+
+
+def _in_arbitrary_order(rows: DataFrame, label: str, number: Column) -> DataFrame:
+    """The rows, stored, with a ``position`` that follows from a hash of their number."""
+    return with_position(rows, [F.xxhash64(F.lit(label), number), number])
+
+
+def _distinct_reports(identified: DataFrame) -> DataFrame:
+    """The ``text`` of each reported identity."""
+    texts = identified.select(_as_text("reported")).distinct()
+    return _in_arbitrary_order(texts, "report_no", _report_no(_field))
+
+
+def _distinct_records(master: DataFrame) -> DataFrame:
+    """Each recorded ``text``, its first record as ``id``, and a ``mark`` if its number has more."""
+    records = master.select("rec_no", computed_once(recorded_identity()).alias("recorded")).select(
+        "rec_no", "recorded.number", _as_text("recorded")
     )
-    with_record = spread_join(pairs, recorded, ["rec_no"], "inner", "report_no")
-    person = F.when(F.isnull("recorded.number"), F.col("rec_no")).otherwise(
-        F.xxhash64("recorded.number")
+    shared = (
+        records.groupBy("number")
+        .agg((F.min(F.xxhash64("text")) != F.max(F.xxhash64("text"))).alias("mark"))
+        .where("mark")
     )
-    return with_record.join(reported, "report_no").select(
-        "report_no", "rec_no", person.alias("person"), _pattern().alias("pattern"), "stands_for"
+    firsts = (
+        spread_join(records, shared, ["number"], "left", "rec_no")
+        .groupBy("text", "mark")
+        .agg(F.min("rec_no").alias("id"))
     )
+    return _in_arbitrary_order(firsts, "rec_no", F.col("id"))
 
 
 def _strangers(reported: DataFrame, recorded: DataFrame, n_seats: int) -> DataFrame:
     """The ``pattern`` of arbitrary pairs in which every report and every record takes part.
 
-    Both sides are shuffled and dealt onto ``n_seats``, the size of the shorter one.
+    Both sides are dealt onto ``n_seats``, the size of the shorter one.
     """
 
-    def seated(rows: DataFrame, number: str) -> DataFrame:
-        shuffled = with_position(rows, [F.xxhash64(F.lit(number), number), number])
-        return shuffled.withColumn("seat", F.col("position") % max(n_seats, 1))
+    def seated(rows: DataFrame, text: str) -> DataFrame:
+        return rows.select(F.col("position") % max(n_seats, 1), "text").toDF("seat", text)
 
-    pairs = seated(reported, "report_no").join(seated(recorded, "rec_no"), "seat")
-    return pairs.select(_pattern().alias("pattern"))
+    pairs = seated(reported, "probe").join(seated(recorded, "member"), "seat")
+    return _unpacked(pairs).select(_pattern().alias("pattern"))
 
 
 def _count_patterns(pairs: DataFrame) -> Patterns:
@@ -251,19 +324,19 @@ class RecordLinkage:
 
     def __init__(self, reports: DataFrame, master: DataFrame):
         self._spark = reports.sparkSession
-        identified = reports.select("row_id", reported_identity().alias("reported"))
-        records = master.select("rec_no", recorded_identity().alias("recorded"))
-        self._reports = identified.select("row_id", _report_no())
-        reported, recorded = materialize_all(
-            identified.select("reported").distinct().select("reported", _report_no()),
-            records.groupBy("recorded").agg(F.min("rec_no").alias("rec_no")),
+        identified = reports.select("row_id", computed_once(reported_identity()).alias("reported"))
+        self._reports = identified.select(
+            "row_id", _report_no(F.col("reported").getField).alias("report_no")
+        )
+        reported, recorded = run_together(
+            self._spark, [lambda: _distinct_reports(identified), lambda: _distinct_records(master)]
         )
         n_reported, n_recorded = run_together(self._spark, [reported.count, recorded.count])
         n_seats = min(n_reported, n_recorded)
         self.pairs, strangers = run_together(
             self._spark,
             [
-                lambda: materialize(_candidates(reported, recorded)),
+                lambda: _candidates(reported, recorded, n_reported + n_recorded),
                 lambda: _count_patterns(_strangers(reported, recorded, n_seats)),
             ],
         )
@@ -288,11 +361,16 @@ class RecordLinkage:
         odds = self.weights.prior_odds * F.pow(2.0, "best.match_weight")
         all_odds = F.sum(odds * F.col("best.stands_for"))
         ranked = F.struct("match_weight", F.bitwise_not("rec_no"), "rec_no", "stands_for")
-        likeliest = (
-            self.pairs.withColumn("match_weight", self.weights.total())
-            .repartition("report_no")
+        weighed = self.pairs.withColumn("match_weight", self.weights.total())
+        best_of_person = (
+            weighed.dropna(subset="person")
             .groupBy("report_no", "person")
             .agg(F.max(ranked).alias("best"))
+        )
+        likeliest = (
+            weighed.where(F.isnull("person"))
+            .select("report_no", ranked.alias("best"))
+            .union(best_of_person.drop("person"))
             .groupBy("report_no")
             .agg(F.max("best").alias("best"), all_odds.alias("all_odds"))
             .withColumn("probability", odds / (1 + F.col("all_odds")))

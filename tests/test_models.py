@@ -17,7 +17,7 @@ from feedrecon.plans.feed import routed_reports
 from feedrecon.plans.report import review_queue
 from feedrecon.queries import estimates, estimates_sql
 from feedrecon.sources.tables import read_tables
-from tests.comparison import data_folder, rows_of, run_sql
+from tests.comparison import data_folder, physical_plan, rows_of, run_sql
 from tests.invented import write_tables
 
 CUTOFF = datetime(2021, 4, 1)
@@ -225,6 +225,52 @@ def test_namesakes_are_weighed_as_if_each_were_compared(spark, tmp_path):
     assert sorted((*PATTERNS[place], *rest) for place, *rest in weighed) == rows_of(compared)
 
 
+def test_linkage_shuffles_no_identity_once_per_search_key(spark, tmp_path, stored_tables):
+    records, reports, _ = population_and_reports(seed=3)
+    folder = write_tables(tmp_path, person_records=records, audit_rows=reports)
+    RecordLinkage(*read_tables(spark, folder, "audit_rows", "person_records"))
+    searches = [plan for plan in map(physical_plan, stored_tables) if "overlay(" in plan]
+    after_the_keys = [plan.split("overlay(")[0] for plan in searches]
+    assert after_the_keys
+    assert not any("Exchange" in steps for steps in after_the_keys)
+
+
+def test_cutting_heavy_blocks_changes_no_candidate(spark, tmp_path, monkeypatch):
+    dice = random.Random(6)
+
+    # Made up for the test: corrupted numbers, and names with the signs that an identity escapes.
+    def person():
+        number = "".join(dice.choices("1112-|", k=dice.randint(8, 10)))
+        names = dice.choice([("a|b", "c"), ("a", "b|c"), ("a~b", "c"), ("a|b", None), ("~", "|")])
+        born = datetime(dice.choice([1940, 1952]), 9, dice.randint(9, 11))
+        return dice.choice([number, number, None]), *names, dice.choice([born, born, None])
+
+    folder = write_tables(
+        tmp_path,
+        person_records=[(n, (p := person())[0], *[None] * 3, *p[1:], "F") for n in range(200)],
+        audit_rows=[(n, 1, *(p := person())[:3], p[3] and f"{p[3]:%Y%m%d}") for n in range(200)],
+    )
+    reports, master = read_tables(spark, folder, "audit_rows", "person_records")
+    whole = RecordLinkage(reports, master).pairs
+    digits = "lpad(regexp_replace({}.number, '[^0-9]', ''), 10, '0')".format
+    expected = (
+        reports.select(reported_identity().alias("a"))
+        .crossJoin(master.select(recorded_identity().alias("b")))
+        .distinct()
+        .where(
+            f"{digits('a')} = {digits('b')} OR a.last = b.last AND a.first = b.first"
+            " OR a.born = b.born AND (a.last = b.last OR a.first = b.first)"
+        )
+        .groupBy(*agreement("a", "b").values())
+        .count()
+    )
+    weighed = whole.groupBy("pattern").sum("stands_for").collect()
+    assert sorted((*PATTERNS[place], n) for place, n in weighed) == rows_of(expected)
+
+    monkeypatch.setattr("feedrecon.operators.crowds.BLOCK_ROWS", 8)
+    assert rows_of(RecordLinkage(reports, master).pairs) == rows_of(whole)
+
+
 def test_rare_classes_are_pooled_so_that_each_aspect_adds_up(spark, tmp_path):
     sources = [f"junk {n}" for n in range(1_200)] + ["OBIT"] * 800
     folder = write_tables(
