@@ -13,7 +13,7 @@ from datetime import datetime
 from functools import cached_property, partial
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from feedrecon.functions.fields import is_blank
@@ -138,13 +138,23 @@ class Run:
             run_together(self.folder.spark, steps)
 
     def summaries(self) -> DataFrame:
-        """For each ``turn``: its counts, whether to ``send`` a report, and the notice for it."""
-        turns = local_table(self.folder.spark, zip(self._turns), "turn int")
+        """For each ``turn``: its counts, whether to ``send`` a report, and the notice for it.
+
+        Over a stretch of feeds with one run time, an audited record stays listed once it is. So it
+        is counted at its first turn in the stretch, and the counts are added up from there.
+        """
+        by_time = groupby(self._turns, lambda turn: self.feeds[turn - 1].as_of)
+        stretches = [list(turns) for _, turns in by_time]
+        listed = [(turn, stretch[0]) for stretch in stretches for turn in stretch]
+        turns = local_table(self.folder.spark, listed, "turn int, stretch int")
+        ends = (F.expr(f"struct({each[0]} AS turn, {each[-1]} AS last_turn)") for each in stretches)
+        so_far = Window.partitionBy("stretch").orderBy("turn")
         prior = (
             self.audited.read()
-            .withColumn("turn", F.explode(F.sequence("first_turn", F.lit(len(self.feeds)))))
+            .select("*", F.inline(F.array(*ends)))
+            .where(F.col("first_turn") <= F.col("last_turn"))
             .where(report.is_dod_prior(self._as_of(), self._rules))
-            .select("turn", F.lit(report.DOD_PRIOR).alias("outcome"))
+            .select(F.greatest("turn", "first_turn"), F.lit(report.DOD_PRIOR))
         )
         counts = (
             self.outcomes.read()
@@ -153,10 +163,14 @@ class Run:
             .union(prior)
             .unionByName(turns, allowMissingColumns=True)
             .groupBy("turn")
-            .agg(*reconcile.count_outcomes(*COUNTED, report.DOD_PRIOR))
+            .agg(
+                *reconcile.count_outcomes(*COUNTED, report.DOD_PRIOR),
+                F.max("stretch").alias("stretch"),
+            )
+            .withColumn(report.DOD_PRIOR, F.sum(report.DOD_PRIOR).over(so_far))
             .withColumn("as_of", self._as_of())
         )
-        return report.with_notice(counts, self._rules).drop("as_of")
+        return report.with_notice(counts, self._rules).drop("as_of", "stretch")
 
     @cached_property
     def summary_rows(self) -> list[Row]:

@@ -46,6 +46,24 @@ class ReportBatch:
     sections: dict[str, DataFrame]
     summaries: Sequence[tuple[str, dict]]
 
+    def separately(self) -> list[Report]:
+        """Each report with its own lines."""
+        return [
+            Report(feed, self.as_of, of_turn(self.sections, summary["turn"]), summary)
+            for feed, summary in self.summaries
+        ]
+
+
+def _by_storage(reports: Sequence[Report | ReportBatch]) -> Iterator[list[Report]]:
+    """The reports in order, grouped by the tables that are to hold them."""
+    for each in reports:
+        if isinstance(each, Report):
+            yield [each]
+        elif len(each.summaries) <= MAX_SEPARATE_REPORTS:
+            yield from ([report] for report in each.separately())
+        else:
+            yield [Report(feed, each.as_of, each.sections, its) for feed, its in each.summaries]
+
 
 def _as_of(note: dict) -> datetime:
     return datetime.fromisoformat(note["as_of"])
@@ -79,29 +97,25 @@ class ReportStore:
         self._folder = folder
         self._format = table_format
 
-    def publish(self, batches: Sequence[ReportBatch], run: str) -> None:
+    def publish(self, reports: Sequence[Report | ReportBatch], run: str) -> None:
         """Publish reports in order, except those that this ``run`` has published before."""
         spark, new_notes, writes, last_of_month = self._folder.spark, defaultdict(list), [], {}
-        for batch in batches:
-            month, shared = month_folder(batch.as_of), None
-            for feed, summary in batch.summaries:
-                home = self._home(batch.as_of, feed)
+        for group in _by_storage(reports):
+            month, data, shared = month_folder(group[0].as_of), None, len(group) > 1
+            for report in group:
+                home = self._home(report.as_of, report.feed)
                 note = Notes(home).latest()
                 if not note or note["run"] != run:
-                    if len(batch.summaries) <= MAX_SEPARATE_REPORTS:
-                        sections = of_turn(batch.sections, summary["turn"])
-                        report = Report(feed, batch.as_of, sections, summary)
+                    if shared:
+                        if not data:
+                            data = new_folder(self._folder / month, "reports")
+                            writes += self._table_writes(report.sections, data, self._format)
+                        notice = data / "notices" / f"{report.summary['turn']}.txt"
+                        writes.append(partial(notice.create, _notice(report.summary)))
+                    else:
                         data = new_folder(home, "report")
                         writes += self._writes(report, data, self._format)
-                        note = self._describe(report, run, data.name)
-                    else:
-                        if not shared:
-                            shared = new_folder(self._folder / month, "reports")
-                            writes += self._table_writes(batch.sections, shared, self._format)
-                        notice = shared / "notices" / f"{summary['turn']}.txt"
-                        writes.append(partial(notice.create, _notice(summary)))
-                        report = Report(feed, batch.as_of, batch.sections, summary)
-                        note = self._describe(report, run, shared.name) | {"shared": True}
+                    note = self._describe(report, run, data.name) | {"shared": shared}
                     new_notes[home.path].append(note)
                 last_of_month[month] = note
         run_together(spark, writes)

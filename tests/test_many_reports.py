@@ -9,12 +9,14 @@ import pytest
 from feedrecon.jobs.folder import visit_month
 from feedrecon.jobs.reconciler import Reconciler
 from feedrecon.jobs.retention import Retention, clean_up
+from feedrecon.jobs.run import Feed
 from feedrecon.sources import report_store
+from feedrecon.sources.feed_csv import open_delivery, read_deliveries
 from feedrecon.sources.formats import CSV, PARQUET
 from feedrecon.sources.master_store import ParquetMaster
 from feedrecon.sources.tables import SCHEMAS, local_table
 from feedrecon.sources.watched_folder import WatchedFolder
-from tests.comparison import rows_of
+from tests.comparison import physical_plan, rows_of
 from tests.scenario import AS_OF, drop, feed_of, records
 
 
@@ -55,6 +57,18 @@ def test_many_deliveries_take_fewer_writes_than_there_are_deliveries(home, store
     assert rows_of(latest, "ss") == [(numbers[-1],)]
 
 
+def test_audited_records_are_counted_without_a_row_for_each_delivery(home):
+    numbers = [str(900000100 + n) for n in range(5)]
+    persons = [(n, number, None, None, AS_OF) for n, number in enumerate(numbers)]
+    master = local_table(home.spark, persons, SCHEMAS["person_records_prior"])
+    files = [drop(home, f"{number}.csv", feed_of(f"{number} 5/1/2021 100")) for number in numbers]
+    feeds = [Feed(file.name, AS_OF + timedelta(days)) for file, days in zip(files, [0, 0, 3, 3, 0])]
+    reconciler = Reconciler(home, ParquetMaster(home / "master", master))
+    run = reconciler.reconcile(read_deliveries(list(map(open_delivery, files))), feeds)
+    assert [summary.dod_prior for summary in run.summary_rows] == [1, 2, 1, 2, 5]
+    assert "explode(sequence(" not in physical_plan(run.summaries())
+
+
 @pytest.mark.parametrize("report_format", [PARQUET, CSV], ids=lambda each: each.name)
 def test_reports_that_share_tables_equal_separate_ones(home, monkeypatch, report_format):
     feeds = [
