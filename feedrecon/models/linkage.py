@@ -11,7 +11,9 @@ written or as bare digits; or its birth date and one of its names; or both names
 or birth date. All other namesakes agree in one of a few ways, and are counted instead of paired.
 
 Identities travel as one short ``text`` and are compared where a search brings them together, so
-neither the many keys of a namesake nor the pairs are shuffled to be compared.
+neither the many keys of a namesake nor the pairs are shuffled to be compared. Strangers share a
+name and a birth date by chance, so the pairs grow with the square of the tables. They are therefore
+added up in the task that finds them: by pattern for the fit, by report and pattern for the links.
 """
 
 import json
@@ -20,7 +22,7 @@ import math
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
@@ -38,11 +40,11 @@ from feedrecon.functions.agreement import (
     reported_identity,
 )
 from feedrecon.functions.fields import KEY_WIDTH, computed_once, holds, pad_key
-from feedrecon.operators.crowds import search_groups
+from feedrecon.operators.crowds import fold_neighbours, search_groups
 from feedrecon.operators.joins import spread_join
 from feedrecon.operators.ordering import with_position
 from feedrecon.session import run_together
-from feedrecon.sources.storage import materialize_all
+from feedrecon.sources.storage import materialize
 from feedrecon.sources.tables import local_table
 
 log = logging.getLogger(__name__)
@@ -230,7 +232,7 @@ def _with_name_keys(rows: DataFrame) -> DataFrame:
     return rows.withColumn("keys", F.array_compact(F.array(*keys)))
 
 
-def _compared(pairs: DataFrame, *carried: str) -> DataFrame:
+def _compared(pairs: DataFrame) -> DataFrame:
     """What is kept of a pair. ``person`` is null if the record is the only one of its person."""
     return _unpacked(pairs).select(
         _report_no(F.col("reported").getField).alias("report_no"),
@@ -238,15 +240,17 @@ def _compared(pairs: DataFrame, *carried: str) -> DataFrame:
         F.when(F.col("mark"), F.xxhash64("recorded.number")).alias("person"),
         _pattern().alias("pattern"),
         "stands_for",
-        *carried,
+        "crowd",
+        F.lit(1).cast("long").alias("n_pairs"),
     )
 
 
 def _candidates(reported: DataFrame, recorded: DataFrame, n_rows: int) -> DataFrame:
-    """The stored candidate pairs with their ``pattern``, each from the first search that finds it.
+    """The candidate pairs with their ``pattern``, each from the first search that finds it.
 
     Of the namesakes that no key finds, the first of each kind, which wins the tie, ``stands_for``
-    all. They compete for the report as a crowd, without being paired with it one by one.
+    all. They compete for the report as a crowd, without being paired with it one by one. A crowd
+    that was cut over several tasks comes as one row per part, and only those rows name a ``crowd``.
     """
 
     def number(text: str = "text") -> Column:
@@ -257,20 +261,40 @@ def _candidates(reported: DataFrame, recorded: DataFrame, n_rows: int) -> DataFr
     other_number = ~holds(number("probe") == number("member"))
     by_number = search(_search_key("", number()), _with_number_key).where(other_names)
     by_birth = search(_search_key("", _escaped_field("born")), _with_name_keys)
-    namesakes, *others = materialize_all(
-        _compared(search(_names(), _with_namesake_keys), "crowd"),
-        _compared(by_number),
-        _compared(by_birth.where(other_names & other_number)),
-    )
+    namesakes = search(_names(), _with_namesake_keys)
+    return _compared(namesakes.union(by_number).union(by_birth.where(other_names & other_number)))
+
+
+def _folded(found: DataFrame) -> DataFrame:
+    """Let the first of a report's candidates of one pattern, which wins the tie, stand for all.
+
+    Records that have a ``person`` stay apart, since only the best of each person competes.
+    """
+    rows = found.withColumn("apart", F.when(F.isnotnull("person"), F.col("rec_no")))
+    measures = {"rec_no": "min", "stands_for": "sum", "n_pairs": "sum"}
+    return fold_neighbours(rows, measures).drop("apart")
+
+
+def _with_whole_crowds(found: DataFrame) -> DataFrame:
+    """Stored candidates, with the parts of each ``crowd`` as one row."""
     first = F.min(F.struct("rec_no", "person", "pattern")).alias("first")
     reunited = (
-        namesakes.dropna(subset="crowd")
+        found.dropna(subset="crowd")
         .groupBy("report_no", "crowd")
         .agg(first, F.sum("stands_for").alias("stands_for"))
         .select("report_no", "first.*", "stands_for")
     )
-    whole = namesakes.where(F.isnull("crowd")).drop("crowd")
-    return reduce(DataFrame.union, [whole, reunited, *others])
+    return found.where(F.isnull("crowd")).select(reunited.columns).union(reunited)
+
+
+def _tallies(found: DataFrame) -> DataFrame:
+    """The ``n_pairs`` of the candidates' patterns, in one pass. A whole crowd is one pair."""
+    is_part = F.isnotnull("crowd")
+    tally = F.when(is_part, F.col("report_no")).otherwise(F.col("pattern")).alias("tally")
+    return found.groupBy("crowd", tally).agg(
+        F.min_by("pattern", "rec_no").alias("pattern"),
+        F.when(is_part, 1).otherwise(F.sum("n_pairs")).alias("n_pairs"),
+    )
 
 
 def _in_arbitrary_order(rows: DataFrame, label: str, number: Column) -> DataFrame:
@@ -312,17 +336,22 @@ def _strangers(reported: DataFrame, recorded: DataFrame, n_seats: int) -> DataFr
         return rows.select(F.col("position") % max(n_seats, 1), "text").toDF("seat", text)
 
     pairs = seated(reported, "probe").join(seated(recorded, "member"), "seat")
-    return _unpacked(pairs).select(_pattern().alias("pattern"))
+    return _unpacked(pairs).select(_pattern().alias("pattern"), F.lit(1).alias("n_pairs"))
 
 
 def _count_patterns(pairs: DataFrame) -> Patterns:
-    return {PATTERNS[place]: n for place, n in sorted(pairs.groupBy("pattern").count().collect())}
+    counts = pairs.groupBy("pattern").sum("n_pairs").collect()
+    return {PATTERNS[place]: n for place, n in sorted(counts)}
 
 
 class RecordLinkage:
-    """Learns the :attr:`weights` from the candidate :attr:`pairs` of distinct identities."""
+    """Learns the :attr:`weights` from the candidate :attr:`pairs` of distinct identities.
+
+    What :meth:`links` needs of the candidates is stored on the way. With ``weights_only`` nothing
+    of them is, and a call of :meth:`links` has to search for them again.
+    """
 
-    def __init__(self, reports: DataFrame, master: DataFrame):
+    def __init__(self, reports: DataFrame, master: DataFrame, weights_only: bool = False):
         self._spark = reports.sparkSession
         identified = reports.select("row_id", computed_once(reported_identity()).alias("reported"))
         self._reports = identified.select(
@@ -333,16 +362,24 @@ class RecordLinkage:
         )
         n_reported, n_recorded = run_together(self._spark, [reported.count, recorded.count])
         n_seats = min(n_reported, n_recorded)
-        self.pairs, strangers = run_together(
+        self._found = _candidates(reported, recorded, n_reported + n_recorded)
+        candidates, strangers = run_together(
             self._spark,
             [
-                lambda: _candidates(reported, recorded, n_reported + n_recorded),
+                lambda: _count_patterns(_tallies(self._found if weights_only else self._rivals)),
                 lambda: _count_patterns(_strangers(reported, recorded, n_seats)),
             ],
         )
-        self.weights = fit_weights(
-            _count_patterns(self.pairs), strangers, n_reported * n_recorded, n_reported
-        )
+        self.weights = fit_weights(candidates, strangers, n_reported * n_recorded, n_reported)
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        """The candidates one by one, for inspection. They are searched and stored on first use."""
+        return _with_whole_crowds(materialize(self._found))
+
+    @cached_property
+    def _rivals(self) -> DataFrame:
+        return materialize(_folded(self._found))
 
     def weight_table(self) -> DataFrame:
         """What was learned: ``m``, ``u`` and the weight in bits per field and level."""
@@ -361,7 +398,7 @@ class RecordLinkage:
         odds = self.weights.prior_odds * F.pow(2.0, "best.match_weight")
         all_odds = F.sum(odds * F.col("best.stands_for"))
         ranked = F.struct("match_weight", F.bitwise_not("rec_no"), "rec_no", "stands_for")
-        weighed = self.pairs.withColumn("match_weight", self.weights.total())
+        weighed = _with_whole_crowds(self._rivals).withColumn("match_weight", self.weights.total())
         best_of_person = (
             weighed.dropna(subset="person")
             .groupBy("report_no", "person")

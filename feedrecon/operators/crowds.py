@@ -3,7 +3,7 @@
 Each row travels once, to the block that holds its group. Its keys are derived and matched there.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -131,3 +131,21 @@ def search_groups(
         .groupBy(*place)
         .applyInArrow(_block_search(), _PAIRS)
     )
+
+
+def fold_neighbours(rows: DataFrame, measures: Mapping[str, str]) -> DataFrame:
+    """Merge nearby rows that differ only in the ``measures``, without any shuffle.
+
+    ``measures`` gives ``min``, ``max`` or ``sum`` for columns of type long. Rows meet only within
+    one Arrow batch, so the caller must still add up what comes back. That is little if equal rows
+    lie side by side, as the pairs of one probe do after :func:`search_groups`.
+    """
+    keys = [name for name in rows.columns if name not in measures]
+    steps, names = list(measures.items()), [*keys, *measures]
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(keys, use_threads=False)
+            yield from groups.aggregate(steps).rename_columns(names).to_batches()
+
+    return rows.mapInArrow(fold, rows.select(names).schema.toNullable())

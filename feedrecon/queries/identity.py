@@ -51,4 +51,4 @@ def learned_record_linkage(spark: SparkSession, folder: str) -> DataFrame:
 
 def linkage_weights(spark: SparkSession, folder: str) -> DataFrame:
     """What agreement on number, names, birth date and gender turns out to be worth."""
-    return RecordLinkage(*_feed_and_master(spark, folder)).weight_table()
+    return RecordLinkage(*_feed_and_master(spark, folder), weights_only=True).weight_table()
